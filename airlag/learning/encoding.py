@@ -7,7 +7,7 @@ vectors of :meth:`FeatureEncoder.with_vectors`.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
@@ -91,9 +91,10 @@ class FeatureEncoder:
         return len(self.scaler.means) + sum(self.widths.values())
 
     @property
-    def offsets(self) -> dict[str, int]:
-        """The index of each categorical feature's first slot among all slots."""
-        return dict(zip(self.widths, accumulate(self.widths.values(), initial=len(self.scaler.means))))
+    def blocks(self) -> dict[str, slice]:
+        """Where each categorical feature's slots lie among all slots."""
+        edges = accumulate(self.widths.values(), initial=len(self.scaler.means))
+        return {name: slice(*ends) for name, ends in zip(self.widths, pairwise(edges))}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the features' gaps, and add their scores and slot numbers. ``rows`` may be a stream."""
@@ -114,11 +115,13 @@ class FeatureEncoder:
             )
             for name, width in self.widths.items()
         ]
-        inputs, blocks = ([f"_{part}_{name}" for name in self.widths] for part in ("number", "block"))
+        inputs = [f"_number_{name}" for name in self.widths]
+        outputs = [f"_indicators_{name}" for name in self.widths]
         numbered = encoded.select("*", *numbers)
-        expanded = OneHotEncoder(inputCols=inputs, outputCols=blocks).fit(numbered).transform(numbered)
-        assembler = VectorAssembler(inputCols=[*self.scaler.scaled_columns, *blocks], outputCol="features")
-        return assembler.transform(expanded).drop(*inputs, *blocks)
+        expanded = OneHotEncoder(inputCols=inputs, outputCols=outputs).fit(numbered).transform(numbered)
+        assembler = VectorAssembler(inputCols=[*self.scaler.scaled_columns, *outputs], outputCol="features")
+        # MLlib would ship a description of every slot with each tree node, a third of the training time.
+        return assembler.transform(expanded).drop(*inputs, *outputs).withMetadata("features", {})
 
     def slots(self) -> DataFrame:
         """``slot_index`` and ``slot_name`` of every slot, with the training ``flights`` of an indicator."""
@@ -126,15 +129,15 @@ class FeatureEncoder:
         numbers = self.categories.sparkSession.range(1, numPartitions=1).select(
             F.posexplode(names).alias("slot_index", "slot_name")
         )
-        offsets = F.create_map(*[F.lit(part) for pair in self.offsets.items() for part in pair])
-        index = (offsets.cast("map<string, int>")[F.col("feature")] + F.col("slot")).alias("slot_index")
+        starts = [F.when(F.col("feature") == name, block.start) for name, block in self.blocks.items()]
+        index = (F.coalesce(*starts, F.lit(0)) + F.col("slot")).alias("slot_index")
         indicators = self.categories.groupBy(index, "slot_name").agg(F.sum("flights").alias("flights"))
         return numbers.unionByName(indicators, allowMissingColumns=True)
 
     def slot_values(self, encoded: DataFrame) -> DataFrame:
         """Encoded rows in long form: a row for each numeric slot and for each indicator that is set."""
         entries = [f"{index}, {name}" for index, name in enumerate(self.scaler.scaled_columns)]
-        entries += [f"{offset} + slot_{name}, 1D" for name, offset in self.offsets.items()]
+        entries += [f"{block.start} + slot_{name}, 1D" for name, block in self.blocks.items()]
         values = encoded.selectExpr(ROW_ID, f"stack({len(entries)}, {', '.join(entries)}) AS (slot_index, value)")
         names = Lookup(self.slots().drop("flights"), ["slot_index"], self.broadcastable)
         named = left_join(values.where("slot_index IS NOT NULL"), names)

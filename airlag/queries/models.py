@@ -13,6 +13,7 @@ from airlag.plans import training
 from airlag.queries import sql_parts as sql
 from airlag.queries.inputs import read_modeling_rows, read_modeling_table
 from airlag.scratch import materialize
+from airlag.session import over_all_cores
 from airlag.sources.outputs import OutputFolder
 from airlag.sources.tables import read_table
 
@@ -114,7 +115,7 @@ def best_model_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_flight_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random forest's probability and predicted class for every training and test flight."""
     experiment = _random_holdout(spark, data_dir)
-    scored = experiment.train(Forest).score(experiment.split.rows)
+    scored = experiment.train(Forest).score(over_all_cores(experiment.split.rows, ROW_ID))
     return scored.select(ROW_ID, LABEL, "split", "probability", "prediction")
 
 

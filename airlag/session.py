@@ -37,6 +37,17 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, "1000000"))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def over_all_cores(stored: DataFrame, key: str) -> DataFrame:
+    """Deal out a stored table for costly work per row, if it is too small to occupy every core."""
+    wanted = cores(stored.sparkSession)
+    return stored.repartition(wanted, key) if stored.rdd.getNumPartitions() < wanted else stored
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few computed rows, or none, as a one-partition table. Arrow spares it the Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

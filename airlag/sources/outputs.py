@@ -13,7 +13,7 @@ from airlag.errors import MissingInputError
 from airlag.scratch import new_folder
 from airlag.session import concurrently
 from airlag.sources.csv_files import CSV_OPTIONS
-from airlag.sources.tables import required_input
+from airlag.sources.tables import read_parquet, required_input
 
 
 @dataclass(frozen=True)
@@ -81,5 +81,4 @@ class OutputFolder:
 
     def read_table(self, name: str) -> DataFrame:
         """Read what :meth:`write_table` wrote."""
-        with required_input(self.path(name)):
-            return self.spark.read.parquet(self.path(name))
+        return read_parquet(self.spark, self.path(name))

@@ -23,13 +23,17 @@ def required_input(path: str) -> Iterator[None]:
         raise
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    path = f"{data_dir}/{name}.parquet"
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """One Parquet file or a folder of them, which must exist."""
     with required_input(path):
         return spark.read.parquet(path)
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``<data_dir>/<name>.parquet``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, whose files are listed side by side."""
     return concurrently(spark, *[partial(read_table, spark, data_dir, name) for name in names])
