@@ -8,6 +8,7 @@ vectors of :meth:`FeatureEncoder.with_vectors`.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
+from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
@@ -63,27 +64,27 @@ class FeatureEncoder:
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
         min_flights: int = MIN_CATEGORY_FLIGHTS,
-    ) -> "FeatureEncoder":
+    ) -> Self:
         """Learn from the known values of those features that the rows have."""
         spark = rows.sparkSession
         numeric = [name for name in numeric if name in rows.columns]
         categorical = [name for name in categorical if name in rows.columns]
         typical_numbers, scaler, categories = concurrently(
             spark,
-            lambda: medians(value_counts(rows, numeric, "double")),
+            lambda: medians(value_counts(rows, numeric, "double"), numeric),
             lambda: Scaler.fit(rows, numeric),
             lambda: materialize(category_slots(value_counts(rows, categorical, "string"), min_flights)),
         )
         typical_texts, widths, broadcastable = concurrently(
             spark,
-            lambda: modes(categories.withColumnRenamed("category", "value")),
+            lambda: modes(categories.withColumnRenamed("category", "value"), categorical),
             lambda: dict(categories.groupBy("feature").agg(F.max("slot") + 1).collect()),
             lambda: fits_broadcast(categories),
         )
         if sum(widths.values()) > MAX_SLOTS:
             raise InputError(f"The categories need over {MAX_SLOTS} slots ({widths}); raise min_flights.")
         widths = {name: widths[name] for name in categorical if name in widths}
-        return cls(Imputer(typical_numbers | typical_texts), scaler, categories, widths, broadcastable)
+        return cls(Imputer(typical_numbers, typical_texts), scaler, categories, widths, broadcastable)
 
     @property
     def slot_count(self) -> int:
@@ -150,7 +151,7 @@ class FeatureEncoder:
         folder.write_table("categories", self.categories)
 
     @classmethod
-    def load(cls, folder: OutputFolder) -> "FeatureEncoder":
+    def load(cls, folder: OutputFolder) -> Self:
         """Read a saved encoder."""
         saved, categories = folder.read_document("parameters"), folder.read_table("categories")
         imputer, scaler = Imputer(**saved["imputer"]), Scaler(**saved["scaler"])

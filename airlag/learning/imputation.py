@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +27,25 @@ def value_counts(rows: DataFrame, features: Sequence[str], kind: str) -> DataFra
     return values.groupBy("feature", "value").agg(F.count("*").alias("flights"))
 
 
-def medians(counts: DataFrame) -> dict[str, float]:
-    """The exact median of each feature, from its value counts."""
+def medians(counts: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
+    """The exact median of each feature, from its value counts; None for a feature without values."""
     running = running_totals(counts, "value", ["flights"], by=["feature"])
-    return dict(running.groupBy("feature").agg(quantile("value", "flights", 0.5)).collect())
+    found = running.groupBy("feature").agg(quantile("value", "flights", 0.5))
+    return dict.fromkeys(features) | dict(found.collect())
 
 
-def modes(counts: DataFrame) -> dict[str, str]:
-    """The commonest value of each feature, the smallest on a tie, from its value counts."""
-    return dict(counts.groupBy("feature").agg(commonest("value", "flights")).collect())
+def modes(counts: DataFrame, features: Sequence[str]) -> dict[str, str | None]:
+    """Likewise the commonest value of each feature, the smallest on a tie."""
+    found = counts.groupBy("feature").agg(commonest("value", "flights"))
+    return dict.fromkeys(features) | dict(found.collect())
 
 
 @dataclass(frozen=True)
 class Imputer:
     """The value that fills the gaps of each feature. (MLlib's imputer has no exact median and no text.)"""
 
-    fills: dict[str, float | str]
+    numbers: dict[str, float | None]
+    texts: dict[str, str | None]
 
     @classmethod
     def fit(
@@ -49,17 +53,18 @@ class Imputer:
         rows: DataFrame,
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
-    ) -> "Imputer":
+    ) -> Self:
         """Learn the median of each numeric feature and the mode of each categorical one."""
         numbers, texts = concurrently(
             rows.sparkSession,
-            lambda: medians(value_counts(rows, numeric, "double")),
-            lambda: modes(value_counts(rows, categorical, "string")),
+            lambda: medians(value_counts(rows, numeric, "double"), numeric),
+            lambda: modes(value_counts(rows, categorical, "string"), categorical),
         )
-        return cls(numbers | texts)
+        return cls(numbers, texts)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Fill the gaps in place and count them in ``filled_count``."""
-        gaps = " + ".join(["0", *[f"INT({name} IS NULL)" for name in self.fills]])
-        filled = {name: F.coalesce(name, F.lit(fill)) for name, fill in self.fills.items()}
-        return rows.withColumns({"filled_count": F.expr(gaps), **filled})
+        """Fill the gaps in place and count them in ``filled_count``. Numeric features become doubles."""
+        fills = {name: fill for name, fill in (self.numbers | self.texts).items() if fill is not None}
+        gaps = " + ".join(["0", *[f"INT({name} IS NULL)" for name in fills]])
+        doubles = {name: F.col(name).cast("double") for name in self.numbers}
+        return rows.withColumns({**doubles, "filled_count": F.expr(gaps)}).fillna(fills)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ class Scaler:
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Measure all columns in one pass. A constant column is centred on its value and divided by 1."""
         means, deviations = {}, {}
         figures = ", ".join(f"array(min({c}), max({c}), avg({c}), stddev_pop({c}))" for c in columns)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Lookup:
     broadcastable: bool
 
     @classmethod
-    def measured(cls, table: DataFrame, *keys: str) -> "Lookup":
+    def measured(cls, table: DataFrame, *keys: str) -> Self:
         """Measure a stored or materialized table and make it a lookup."""
         return cls(table, keys, fits_broadcast(table))
 

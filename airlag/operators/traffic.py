@@ -1,6 +1,7 @@
 """Which routes are busy."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,13 @@ class BusyRoutes:
     routes: Lookup
 
     @classmethod
-    def among(cls, flights: DataFrame, quantile: float = BUSY_ROUTE_QUANTILE) -> "BusyRoutes":
+    def among(cls, flights: DataFrame, quantile: float = BUSY_ROUTE_QUANTILE) -> Self:
         """Find the busy routes, counting every one of the given flights."""
         marked = mark_busy(route_traffic(flights), quantile)
         return cls.listed_in(marked.where(F.col("is_busy_route") == YES))
 
     @classmethod
-    def listed_in(cls, table: DataFrame) -> "BusyRoutes":
+    def listed_in(cls, table: DataFrame) -> Self:
         """Take every ``route`` of a stored table as busy."""
         return cls(Lookup.measured(table.select("route", F.lit(YES).alias("is_busy_route")), "route"))
 
@@ -57,7 +58,7 @@ class ModelingTable:
     busy_routes: BusyRoutes
 
     @classmethod
-    def of(cls, flights: DataFrame) -> "ModelingTable":
+    def of(cls, flights: DataFrame) -> Self:
         """Traffic counts all completed flights, also those that lack a feature and are then dropped."""
         busy_routes = BusyRoutes.among(completed_flights(flights))
         return cls(busy_routes.flag(modeling_rows(flights)), busy_routes)

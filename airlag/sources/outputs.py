@@ -2,9 +2,9 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ class OutputFolder:
     root: str
 
     @classmethod
-    def given_or_new(cls, spark: SparkSession, root: str | None, purpose: str) -> "OutputFolder":
+    def given_or_new(cls, spark: SparkSession, root: str | None, purpose: str) -> Self:
         """The folder at ``root`` or, without one, a fresh folder in the cluster's shared storage."""
         return cls(spark, root or new_folder(spark, purpose))
 
@@ -38,9 +38,9 @@ class OutputFolder:
             raise ValueError(f"{name!r} does not name a result inside the output folder.")
         return f"{self.root}/{name}"
 
-    def subfolder(self, name: str) -> "OutputFolder":
+    def subfolder(self, name: str) -> Self:
         """A folder for a result that has several parts."""
-        return OutputFolder(self.spark, self.path(name))
+        return replace(self, root=self.path(name))
 
     def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write rows as Parquet and return the written table."""
