@@ -1,4 +1,4 @@
-"""Expressions that derive one fact about a flight from its own columns."""
+"""Expressions that derive one fact about a flight from the named columns of its own row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,63 +10,65 @@ from airlag.conventions import (
     MEDIUM_HAUL,
     MORNING,
     NIGHT,
-    NO,
     SHORT_HAUL,
     SMALL_HOURS,
     UNKNOWN_PERIOD,
-    YES,
 )
 
 
-def clock_minutes(clock: Column) -> Column:
-    """Minutes after midnight of an HHMM clock, given as a number or as text; null if it is invalid.
+def clock_minutes(clock: str) -> Column:
+    """Minutes after midnight of a numeric HHMM clock; null if it is invalid.
 
     Both 0 and 2400 are midnight, and a fraction is cut off.
     """
-    hhmm = clock.try_cast("double").try_cast("int")
-    hour, minute = F.floor(hhmm / 100), hhmm % 100
-    return F.when(hhmm.between(0, 2400) & (minute < 60), hour % 24 * 60.0 + minute)
+    hhmm = f"try_cast({clock} AS BIGINT)"
+    return F.expr(
+        f"""CASE WHEN {hhmm} >= 0 AND {hhmm} <= 2400 AND {hhmm} % 100 < 60
+                 THEN DOUBLE({hhmm} DIV 100 % 24 * 60 + {hhmm} % 100) END"""
+    )
+
+
+def text_clock_minutes(clock: str) -> Column:
+    """:func:`clock_minutes` of a clock given as text, such as ``0930``; null if it is no number."""
+    return clock_minutes(f"try_cast({clock} AS DOUBLE)")
 
 
-def day_period(minutes: Column) -> Column:
+def day_period(minutes: str) -> Column:
     """The quarter of the day in which a time falls. Times outside the day count as night."""
-    quarter = F.floor(minutes / 360)
-    return (
-        F.when(minutes.isNull(), UNKNOWN_PERIOD)
-        .when(quarter == 0, SMALL_HOURS)
-        .when(quarter == 1, MORNING)
-        .when(quarter == 2, AFTERNOON)
-        .otherwise(NIGHT)
+    return F.expr(
+        f"""CASE WHEN {minutes} IS NULL THEN '{UNKNOWN_PERIOD}'
+                 WHEN {minutes} >= 1080 OR {minutes} < 0 THEN '{NIGHT}'
+                 WHEN {minutes} >= 720 THEN '{AFTERNOON}'
+                 WHEN {minutes} >= 360 THEN '{MORNING}'
+                 ELSE '{SMALL_HOURS}' END"""
     )
 
 
-def distance_band(miles: Column) -> Column:
+def distance_band(miles: str) -> Column:
     """Short haul through 500 miles, medium haul through 1,500 and long haul beyond; null for null."""
-    return F.when(miles <= 500, SHORT_HAUL).when(miles <= 1500, MEDIUM_HAUL).when(miles > 1500, LONG_HAUL)
+    return F.expr(
+        f"""CASE WHEN {miles} <= 500 THEN '{SHORT_HAUL}'
+                 WHEN {miles} <= 1500 THEN '{MEDIUM_HAUL}'
+                 WHEN {miles} > 1500 THEN '{LONG_HAUL}' END"""
+    )
 
 
-def route_key(origin: Column, destination: Column) -> Column:
+def route_key(origin: str, destination: str) -> Column:
     """The directed route, such as ``JFK-LAX``; null if either end is unknown."""
-    return F.concat(origin, F.lit("-"), destination)
+    return F.expr(f"{origin} || '-' || {destination}")
 
 
-def late_flag(delay: Column, threshold: float = DELAY_THRESHOLD) -> Column:
+def late_flag(delay: str, threshold: float = DELAY_THRESHOLD) -> Column:
     """1 if the delay exceeds the threshold, otherwise 0, also when it is unknown."""
-    return F.when(delay > threshold, 1).otherwise(0)
+    return F.expr(f"if({delay} > {threshold}, 1, 0)")
 
 
-def is_clear(flag: Column) -> Column:
+def is_clear(flag: str) -> Column:
     """Whether a cancelled or diverted flag is not raised. A missing flag is not."""
-    return flag.isNull() | (flag == 0)
-
-
-def yes_or_no(condition: Column) -> Column:
-    """The yes or no label of a condition; unknown is no."""
-    return F.when(condition, YES).otherwise(NO)
+    return F.expr(f"{flag} IS NULL OR {flag} = 0")
 
 
-def calendar_date(year: Column, month: Column, day: Column) -> Column:
+def calendar_date(year: str, month: str, day: str) -> Column:
     """The date of three calendar parts; null unless it is a real one in the years 1 to 9999."""
-    parts = [part.try_cast("int") for part in (year, month, day)]
-    midnight = F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(year.between(1, 9999), midnight.cast("date"))
+    parts = ", ".join(f"try_cast({part} AS INT)" for part in (year, month, day))
+    return F.expr(f"if({year} BETWEEN 1 AND 9999, DATE(try_make_timestamp_ntz({parts}, 0, 0, 0)), NULL)")

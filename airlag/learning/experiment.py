@@ -10,7 +10,7 @@ from airlag.conventions import SEED, TEST_SHARE
 from airlag.learning.classifiers import Classifier, Majority, TrainingSet
 from airlag.learning.evaluation import METRICS, classification_metrics, tally_scores
 from airlag.learning.model import DelayModel
-from airlag.learning.split import TEST, TRAIN, Split, class_sizes, held_out_sizes, stratified_split
+from airlag.learning.split import Split, class_sizes, held_out_sizes, stratified_split
 from airlag.operators.preparation import completed_flights, model_inputs, modeling_rows
 from airlag.operators.traffic import BusyRoutes, ModelingTable
 from airlag.scratch import materialize, store
@@ -40,13 +40,13 @@ class Experiment:
         earlier = F.col("month") <= last_training_month
         busy_routes = BusyRoutes.among(completed_flights(flights).where(earlier))
         inputs = store(model_inputs(busy_routes.flag(modeling_rows(flights))), "model-inputs")
-        return cls._on(Split(inputs.withColumn("split", F.when(earlier, TRAIN).otherwise(TEST))), busy_routes)
+        return cls._on(Split.holding_out(inputs, ~earlier), busy_routes)
 
     @classmethod
     def on_everything(cls, modeling: ModelingTable) -> Self:
         """Hold nothing out, for a model that is going to score planned flights."""
         inputs = store(model_inputs(modeling.rows), "model-inputs")
-        return cls._on(Split(inputs.withColumn("split", F.lit(TRAIN))), modeling.busy_routes)
+        return cls._on(Split.holding_out(inputs, F.lit(False)), modeling.busy_routes)
 
     @classmethod
     def _on(cls, split: Split, busy_routes: BusyRoutes) -> Self:

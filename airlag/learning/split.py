@@ -3,8 +3,9 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlag.conventions import LABEL, ROW_ID, SEED, TEST_SHARE
@@ -46,6 +47,11 @@ class Split:
 
     rows: DataFrame
 
+    @classmethod
+    def holding_out(cls, rows: DataFrame, is_test_row: Column) -> Self:
+        """Split rows by a condition."""
+        return cls(rows.withColumn("split", F.when(is_test_row, TEST).otherwise(TRAIN)))
+
     @property
     def train(self) -> DataFrame:
         """The rows to learn from."""
@@ -58,7 +64,12 @@ class Split:
 
 
 def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
-    """Hold out exactly :func:`held_out_sizes` rows of each class, drawn at random.
+    """Hold out exactly :func:`held_out_sizes` rows of each class, drawn at random."""
+    return Split.holding_out(rows, draw_test_rows(rows, test_share, seed))
+
+
+def draw_test_rows(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """The condition on row id and label that picks the test rows of :func:`stratified_split`.
 
     The rows with the smallest seeded hash of their id are held out. This hash maps different bigints
     to different values, so one cutoff per class decides every row on its own: nothing is sorted or
@@ -68,5 +79,4 @@ def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
         raise ValueError(f"The test share must lie between 0 and 1, but is {test_share}.")
     ticket = F.xxhash64(F.lit(seed), F.col(ROW_ID).cast("bigint"))
     cutoffs = cutoff_keys(rows, F.col(LABEL), ticket, lambda sizes: held_out_sizes(sizes, test_share))
-    held_out = any_of((F.col(LABEL) == label) & (ticket <= cutoff) for label, cutoff in cutoffs.items())
-    return Split(rows.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN)))
+    return any_of((F.col(LABEL) == label) & (ticket <= cutoff) for label, cutoff in cutoffs.items())

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import DELAY_THRESHOLD, FEATURES, LABEL, POST_DEPARTURE_COLUMNS, ROW_ID
 from airlag.errors import LeakageError
-from airlag.functions.flights import clock_minutes, day_period, distance_band, is_clear, late_flag, route_key
+from airlag.functions.flights import (
+    clock_minutes,
+    day_period,
+    distance_band,
+    is_clear,
+    late_flag,
+    route_key,
+    text_clock_minutes,
+)
 from airlag.functions.general import all_of
 
-_CLOCK_FEATURES = ("scheduled_departure_minutes", "scheduled_arrival_minutes")
+_CLOCKS = {clock: f"{clock}_minutes" for clock in ("scheduled_departure", "scheduled_arrival")}
 
 
 def is_completed(flights: DataFrame) -> Column:
@@ -28,23 +36,26 @@ def completed_flights(flights: DataFrame) -> DataFrame:
 
 def with_route(flights: DataFrame) -> DataFrame:
     """Add the directed ``route``."""
-    return flights.withColumn("route", route_key(F.col("origin_airport"), F.col("destination_airport")))
+    return flights.withColumn("route", route_key("origin_airport", "destination_airport"))
 
 
 def with_label(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFrame:
     """Add ``is_delayed``: 1 for an arrival more than ``threshold`` minutes late, otherwise 0."""
-    return flights.withColumn(LABEL, late_flag(F.col("arrival_delay"), threshold))
+    return flights.withColumn(LABEL, late_flag("arrival_delay", threshold))
 
 
 def with_schedule_features(flights: DataFrame) -> DataFrame:
     """Add route, clock minutes, period of the day and distance band. Planned flights have them too."""
-    timed = with_route(flights).withColumns(
-        {name: clock_minutes(F.col(name.removesuffix("_minutes"))) for name in _CLOCK_FEATURES}
-    )
+    kinds = dict(flights.dtypes)
+    minutes = {
+        feature: text_clock_minutes(clock) if kinds[clock] == "string" else clock_minutes(clock)
+        for clock, feature in _CLOCKS.items()
+    }
+    timed = with_route(flights).withColumns(minutes)
     return timed.withColumns(
         {
-            "departure_period": day_period(F.col("scheduled_departure_minutes")),
-            "distance_category": distance_band(F.col("distance")),
+            "departure_period": day_period("scheduled_departure_minutes"),
+            "distance_category": distance_band("distance"),
         }
     )
 
@@ -72,7 +83,7 @@ def modeling_funnel(flights: DataFrame) -> DataFrame:
     rows = with_schedule_features(flights)
     tests = {
         **_completion_tests(rows),
-        "bad_clock": _all_known(rows, _CLOCK_FEATURES),
+        "bad_clock": _all_known(rows, list(_CLOCKS.values())),
         "missing_feature": _all_known(rows, FEATURES),
     }
     outcome = F.coalesce(*[F.when(~passed, failure) for failure, passed in tests.items()], F.lit("modeled"))
@@ -82,9 +93,9 @@ def modeling_funnel(flights: DataFrame) -> DataFrame:
 
 def _completion_tests(flights: DataFrame) -> dict[str, Column]:
     """The tests that a completed flight passes, each under the name of its failure."""
-    tests = {flag: is_clear(F.col(flag)) for flag in ("cancelled", "diverted") if flag in flights.columns}
+    tests = {flag: is_clear(flag) for flag in ("cancelled", "diverted") if flag in flights.columns}
     if "arrival_delay" in flights.columns:
-        tests["no_arrival_delay"] = F.col("arrival_delay").isNotNull()
+        tests["no_arrival_delay"] = F.expr("arrival_delay IS NOT NULL")
     return tests
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.conventions import BUSY_ROUTE_QUANTILE, NO, YES
-from airlag.functions.flights import yes_or_no
 from airlag.operators.lookup import Lookup, left_join
 from airlag.operators.preparation import completed_flights, modeling_rows, with_route
 from airlag.scratch import materialize
@@ -25,7 +24,8 @@ def mark_busy(routes: DataFrame, quantile: float = BUSY_ROUTE_QUANTILE) -> DataF
     # The exact percentile keeps one entry per distinct count, and n flights allow at most sqrt(2n).
     (cutoff,) = routes.agg(F.percentile("flights", quantile)).first()
     cutoff = F.lit(cutoff or 0.0)
-    return routes.withColumns({"cutoff": cutoff, "is_busy_route": yes_or_no(F.col("flights") >= cutoff)})
+    is_busy = F.when(F.col("flights") >= cutoff, YES).otherwise(NO)
+    return routes.withColumns({"cutoff": cutoff, "is_busy_route": is_busy})
 
 
 @dataclass(frozen=True)

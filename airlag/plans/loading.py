@@ -19,7 +19,7 @@ QUARANTINED = "quarantined"
 def with_status(parsed: DataFrame) -> DataFrame:
     """Sort parsed lines into ``accepted`` and ``quarantined``. Only the latter keep their raw text."""
     accepted = F.col("verdict") == ACCEPTED
-    return parsed.drop("field_count").withColumns(
+    return parsed.withColumns(
         {"line": F.when(~accepted, F.col("line")), STATUS: F.when(accepted, ACCEPTED).otherwise(QUARANTINED)}
     )
 

@@ -12,16 +12,21 @@ from airlag.operators.preparation import model_inputs, with_schedule_features
 from airlag.operators.traffic import ModelingTable
 from airlag.queries import sql_parts as sql
 from airlag.queries.inputs import read_modeling_rows, read_modeling_table
+from airlag.session import concurrently
 from airlag.sources.outputs import OutputFolder
 from airlag.sources.tables import read_table
 
 
 def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the model inputs as a training and a test set of equal class balance; return who is where."""
-    inputs = model_inputs(read_modeling_table(spark, data_dir).rows)
+    modeling, is_test_row = concurrently(
+        spark,
+        lambda: read_modeling_table(spark, data_dir),
+        lambda: split.draw_test_rows(read_modeling_rows(spark, data_dir)),
+    )
+    both_sets = split.Split.holding_out(model_inputs(modeling.rows), is_test_row).rows
     output = OutputFolder.given_or_new(spark, output_dir, "split")
-    both_sets = output.write_table("tables/model_inputs", split.stratified_split(inputs).rows, "split")
-    return both_sets.select(ROW_ID, LABEL, "split")
+    return output.write_table("tables/model_inputs", both_sets, "split").select(ROW_ID, LABEL, "split")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,22 @@ from airlag.sources.tables import required_input
 
 # The ways in which deliveries spell a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "NULL", "null")
+# Further spellings that spreadsheets and statistics tools leave in a file; pandas knows the same ones.
+_TOOL_MISSING_VALUES = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "None",
+    "n/a",
+    "nan",
+)
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -31,7 +47,7 @@ class Dialect:
     A file with line breaks in its text cannot be split among tasks, so it should be of moderate size.
     """
 
-    missing_values: tuple[str, ...] = MISSING_VALUES
+    missing_values: tuple[str, ...] = MISSING_VALUES + _TOOL_MISSING_VALUES
     line_breaks: bool = False
 
 
@@ -86,11 +102,10 @@ def _read_text(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
 
 def _typed_columns(text: DataFrame, schema: StructType, dialect: Dialect) -> list[Column]:
     declared = {field.name: field.dataType for field in schema}
-    missing = F.lit(list(dialect.missing_values))
     columns = []
     for header in text.columns:
         name, field = header.lower(), F.col(quoted(header))
-        value = F.when(~F.array_contains(missing, field), field)
+        value = F.when(~field.isin(*dialect.missing_values), field)
         columns.append(_convert(value, declared.get(name, StringType())).alias(name))
     return columns
 
@@ -98,7 +113,7 @@ def _typed_columns(text: DataFrame, schema: StructType, dialect: Dialect) -> lis
 def _convert(text: Column, kind: DataType) -> Column:
     if kind == LongType():
         # Some tools write the whole numbers of a column that has gaps as 12.0.
-        return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
+        return text.try_cast("decimal(38, 18)").try_cast("bigint")
     if kind == DoubleType():
         return F.nanvl(text.try_cast("double"), F.lit(None))
     return text.try_cast(kind.simpleString())

@@ -1,61 +1,69 @@
 """Raw CSV deliveries, judged line by line so that a broken line is set aside rather than guessed at."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from airlag.errors import MissingInputError
-from airlag.functions.general import quoted
 from airlag.sources.csv_files import CSV_OPTIONS, MISSING_VALUES
 from airlag.sources.tables import required_input
 
-# A line's verdict is the first of these that applies.
+# A line's verdict is the first of these that applies. Unbalanced quotes count as a bad number.
 SKIPPED, OVERLONG, BAD_NUMBER, ACCEPTED = VERDICTS = ("skipped", "overlong", "bad_number", "accepted")
 
-# Well-formed numbers by type: ASCII digits with an optional minus, and for doubles an optional fraction.
-_NUMBER_PATTERNS = {"bigint": r"\A-?[0-9]+\z", "double": r"\A-?[0-9]+(\.[0-9]+)?\z"}
-
 # With a separator that no line contains, Spark's CSV source hands over whole lines. Unlike the text
 # source it drops the header of each file, and it still splits large files among tasks.
 _WHOLE_LINES = {"header": "true", "sep": "\n", "quote": ""}
 
+_MISSING = "|".join(re.escape(text) for text in MISSING_VALUES if text)
+_QUOTED = '(?:"[^"]*+")++'
+# Matches a field that spells a missing value, or else captures a quoted field so that it is left whole.
+_MISSING_OR_QUOTED = f'(?<![^,])(?:(?:{_MISSING}|"(?:{_MISSING})")(?![^,])|({_QUOTED}))'
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of all lines below the header of a file, or of each file in a folder."""
+    """``file_name`` and ``line`` of the non-blank lines below the header of a file or a folder's files."""
     with required_input(path):
         lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path)
-    if lines.isEmpty() and not lines.inputFiles():
+    if not lines.inputFiles():
         raise MissingInputError(f"No files at {path}")
     return lines.select("_metadata.file_name", "line")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """:func:`read_lines` as a stream, a bounded number of files per batch."""
-    reader = spark.readStream.schema("line string").options(maxFilesPerTrigger=files_per_batch, **_WHOLE_LINES)
+    reader = spark.readStream.schema("line string").option("maxFilesPerTrigger", files_per_batch)
     with required_input(folder):
-        return reader.csv(folder).select("_metadata.file_name", "line")
+        return reader.options(**_WHOLE_LINES).csv(folder).select("_metadata.file_name", "line")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add to each ``line`` its ``verdict``, its ``field_count`` and its fields, typed by position.
+def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add to each ``line`` its ``field_count`` and ``verdict``. Given a ``line_no``, line 1 is a header.
 
-    Fields that a short line lacks are null. If there is a ``line_no`` column, line 1 is a header.
-    The fields are meaningful only where the verdict is ``accepted``.
+    Spark's CSV parser takes ``1e3`` or ``+5`` for numbers and does not say why a line is corrupt,
+    so one pattern, made from the schema, checks the whole line first.
     """
-    as_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
-    bare = """regexp_replace(line, '"[^"]*"', '')"""
-    counted = lines.selectExpr("*", f"octet_length({bare}) - octet_length(replace({bare}, ',')) + 1 AS field_count")
-    # The CSV parser gives up on a line with many thousand fields, so overlong lines never reach it.
-    fitting_line = F.when(F.col("field_count") <= len(schema), F.col("line"))
-    split = counted.withColumn("_fields", F.from_csv(fitting_line, as_text, CSV_OPTIONS))
-    is_header = "line_no = 1" if "line_no" in lines.columns else "false"
-    any_malformed = " OR ".join(_is_malformed(field) for field in schema if field.dataType != StringType())
-    verdict = f"""CASE WHEN {is_header} OR trim(line) = '' THEN '{SKIPPED}'
-                       WHEN field_count > {len(schema)} THEN '{OVERLONG}'
-                       WHEN {any_malformed or "false"} THEN '{BAD_NUMBER}'
-                       ELSE '{ACCEPTED}' END AS verdict"""
-    fields = [f"{_value(field)} AS {quoted(field.name)}" for field in schema]
-    return split.selectExpr(*lines.columns, verdict, "field_count", *fields)
+    line = F.col("line")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
+    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
+    is_header = F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(False)
+    verdict = (
+        F.when(is_header | (F.trim(line) == ""), SKIPPED)
+        .when(line.rlike(_line_pattern(schema)), ACCEPTED)
+        .when(commas >= len(schema), OVERLONG)
+        .otherwise(BAD_NUMBER)
+    )
+    return lines.withColumns({"field_count": commas + 1, "verdict": verdict})
+
+
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add to each line its ``verdict`` and, if accepted, its fields; those a short line lacks are null."""
+    emptied = F.regexp_replace("line", _MISSING_OR_QUOTED, "$1")
+    fields = F.from_csv(F.when(F.col("verdict") == ACCEPTED, emptied), schema.toDDL(), CSV_OPTIONS)
+    parsed = judge_lines(lines, schema).withColumn("_fields", fields)
+    return parsed.select(*lines.columns, "verdict", "_fields.*")
 
 
 def accepted_rows(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -65,25 +73,42 @@ def accepted_rows(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def audit_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per file, the number of lines with each verdict, and of accepted lines that lack fields."""
-    counts = [F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in VERDICTS]
-    short = F.expr(f"count_if(verdict = '{ACCEPTED}' AND field_count < {len(schema)}) AS short_lines")
-    return parse_lines(lines, schema).groupBy("file_name").agg(F.count("*").alias("total_lines"), *counts, short)
-
-
-def _text(field: StructField) -> str:
-    return f"_fields.{quoted(field.name)}"
-
-
-def _is_present(field: StructField) -> str:
-    return f"{_text(field)} NOT IN {MISSING_VALUES!r}"
-
-
-def _value(field: StructField) -> str:
-    return f"try_cast(CASE WHEN {_is_present(field)} THEN {_text(field)} END AS {field.dataType.simpleString()})"
-
-
-def _is_malformed(field: StructField) -> str:
-    text, kind = _text(field), field.dataType.simpleString()
-    # Only a long number can be too large for its type.
-    fits = f"(octet_length({text}) <= 18 OR nvl(abs(DOUBLE(try_cast({text} AS {kind}))) < DOUBLE('inf'), false))"
-    return f"({_is_present(field)} AND NOT ({text} RLIKE r'{_NUMBER_PATTERNS[kind]}' AND {fits}))"
+    return (
+        judge_lines(lines, schema)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("total_lines"),
+            *[F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in VERDICTS],
+            F.expr(f"count_if(verdict = '{ACCEPTED}' AND field_count < {len(schema)}) AS short_lines"),
+        )
+    )
+
+
+def _line_pattern(schema: StructType) -> str:
+    """Matches a line with at most the schema's fields, each of them missing or well formed."""
+    *leading, last = (_field_pattern(field.dataType.simpleString()) for field in schema)
+    # Atomic groups keep a failing line from trying earlier fields again, so matching takes linear time.
+    return r"\A" + "".join(rf"(?>{field}(?:,|\z))" for field in leading) + rf"{last}\z"
+
+
+def _field_pattern(kind: str) -> str:
+    """Numbers are ASCII digits that fit their type, with an optional minus; doubles may add a fraction."""
+    if kind == "string":
+        return f'(?:[^,"][^,]*+|{_QUOTED}|)'
+    numbers = {
+        "bigint": f"-?0*(?:{_digits_up_to(2**63 - 1)})|-0*{2**63}",
+        "double": r"-?0*[0-9]{1,308}(?:\.[0-9]+)?",
+    }
+    value = f"{numbers[kind]}||{_MISSING}"
+    return f'(?:{value}|"(?:{value})")'
+
+
+def _digits_up_to(limit: int) -> str:
+    """Matches numbers with fewer digits than the limit, with a smaller digit somewhere, or the limit."""
+    digits = str(limit)
+    smaller = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "|".join([f"[0-9]{{1,{len(digits) - 1}}}", *smaller, digits])

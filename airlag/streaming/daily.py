@@ -25,16 +25,16 @@ _SCHEMA = f"""
 
 def daily_totals(flights: DataFrame) -> DataFrame:
     """Counts and summed arrival delay per real calendar date and known origin."""
-    completed_delay = F.when(is_completed(flights), F.col("arrival_delay"))
-    totals = flights.groupBy("year", "month", "day", "origin_airport").agg(
+    rows = flights.withColumn("delay", F.when(is_completed(flights), F.col("arrival_delay")))
+    totals = rows.groupBy("year", "month", "day", "origin_airport").agg(
         F.count("*").alias("flights"),
         F.count_if(F.col("cancelled") == 1).alias("cancelled_flights"),
         F.count_if(F.col("diverted") == 1).alias("diverted_flights"),
-        F.count(completed_delay).alias("completed_flights"),
-        F.sum(late_flag(completed_delay)).alias("delayed_flights"),
-        F.sum(completed_delay).alias("delay_sum"),
+        F.count("delay").alias("completed_flights"),
+        F.sum(late_flag("delay")).alias("delayed_flights"),
+        F.sum("delay").alias("delay_sum"),
     )
-    dated = totals.withColumn("flight_date", calendar_date(F.col("year"), F.col("month"), F.col("day")))
+    dated = totals.withColumn("flight_date", calendar_date("year", "month", "day"))
     year_month = "year(flight_date) * 100 + month(flight_date) AS year_month"
     return dated.dropna(subset=_KEYS).selectExpr(*_KEYS, *_COUNTS, "delay_sum", year_month)
 

@@ -1,6 +1,8 @@
 """Comparing results, and plain single-machine versions of what Spark computes."""
 
 import csv
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,10 +22,10 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[name] for row in rows.collect()]
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().explainString(
-        rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
+def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
 
 
 def read_report(folder: str) -> list[dict]:

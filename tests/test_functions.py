@@ -3,9 +3,16 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
-from airlag.functions.flights import calendar_date, clock_minutes, day_period, distance_band, late_flag, route_key
+from airlag.functions.flights import (
+    calendar_date,
+    clock_minutes,
+    day_period,
+    distance_band,
+    late_flag,
+    route_key,
+    text_clock_minutes,
+)
 from airlag.functions.general import commonest, double_array, quoted
 from airlag.session import small_table
 from tests.support import column
@@ -14,7 +21,7 @@ from tests.support import column
 def evaluate(spark, function, kind: str, *arguments: list) -> list:
     names = [f"argument_{position}" for position in range(len(arguments))]
     rows = small_table(spark, list(zip(*arguments)), ", ".join(f"{name} {kind}" for name in names))
-    return column(rows.select(function(*map(F.col, names)).alias("result")), "result")
+    return column(rows.select(function(*names).alias("result")), "result")
 
 
 @pytest.mark.parametrize(
@@ -22,7 +29,7 @@ def evaluate(spark, function, kind: str, *arguments: list) -> list:
     [
         (clock_minutes, "bigint", {0: 0, 5: 5, 930: 570, 2359: 1439, 2400: 0}),
         (clock_minutes, "bigint", dict.fromkeys([1260, 2401, 2500, -5, -100, 2**62, None])),
-        (clock_minutes, "string", {"0005": 5, "930.7": 570, "x": None, "09:35": None, "": None}),
+        (text_clock_minutes, "string", {"0005": 5, "930.7": 570, "x": None, "09:35": None, "": None}),
         (clock_minutes, "double", {-0.5: 0, 2400.9: 0, float("inf"): None, float("nan"): None}),
         (day_period, "double", {0: "madrugada", 359: "madrugada", 360: "manha", 719: "manha", 720: "tarde"}),
         (day_period, "double", {1079: "tarde", 1080: "noite", 1440: "noite", -1: "noite", None: "desconhecido"}),
