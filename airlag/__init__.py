@@ -1,3 +1 @@
 """Flight delay analytics on Apache Spark: data quality, delay reports, classifiers and clusters."""
-
-__version__ = "0.1.0"

@@ -118,19 +118,21 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[paths, *options], help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=[paths, *options], help=purpose, description=purpose)
         added.set_defaults(run=run)
         return added
 
     study = command("study", _study)
     study.add_argument("--max-rows", type=int, default=0, help="use only the first flights; 0 means all")
-    study.add_argument("--skip-models", dest="save_models", action="store_false", help="do not save the models")
+    study.add_argument("--no-save", dest="save_models", action="store_false", help="do not save the models")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     command("load-flights", _load_flights)
     command("load-lookups", _load_lookups)
     command("train", _train).add_argument("--classifier", choices=CLASSIFIERS, default=Logistic.name)
     command("score", _score, with_model)
-    command("refresh-routes", _refresh_routes).add_argument("--delivery", help="its name; by default its path")
+    refresh = command("refresh-routes", _refresh_routes)
+    refresh.add_argument("--delivery", help="a name that identifies the delivery; by default its path")
     ingest = command("stream-ingest", _stream_ingest, paced)
     ingest.add_argument("--lookups", required=True, help="folder with airlines.parquet and airports.parquet")
     command("stream-ranking", _stream_ranking, paced)

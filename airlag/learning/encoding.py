@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROW_ID
 from airlag.errors import InputError
-from airlag.learning.imputation import Imputer, medians, modes, value_counts
+from airlag.learning.counts import value_counts
+from airlag.learning.imputation import Imputer, medians, modes
 from airlag.learning.scaling import Scaler
 from airlag.operators.lookup import Lookup, fits_broadcast, left_join
 from airlag.operators.running import running_totals
@@ -102,7 +103,8 @@ class FeatureEncoder:
 
         def slot_lookup(name: str) -> Lookup:
             known = self.categories.where(F.col("feature") == name)
-            return Lookup(known.selectExpr(f"category AS {name}", f"slot AS slot_{name}"), [name], self.broadcastable)
+            slots = known.selectExpr(f"category AS {name}", f"slot AS slot_{name}")
+            return Lookup(slots, [name], self.broadcastable)
 
         return self.scaler.transform(left_join(self.imputer.transform(rows), *map(slot_lookup, self.widths)))
 
@@ -139,10 +141,10 @@ class FeatureEncoder:
         """Encoded rows in long form: a row for each numeric slot and for each indicator that is set."""
         entries = [f"{index}, {name}" for index, name in enumerate(self.scaler.scaled_columns)]
         entries += [f"{block.start} + slot_{name}, 1D" for name, block in self.blocks.items()]
-        values = encoded.selectExpr(ROW_ID, f"stack({len(entries)}, {', '.join(entries)}) AS (slot_index, value)")
+        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (slot_index, value)"
+        values = encoded.selectExpr(ROW_ID, stacked).where("slot_index IS NOT NULL")
         names = Lookup(self.slots().drop("flights"), ["slot_index"], self.broadcastable)
-        named = left_join(values.where("slot_index IS NOT NULL"), names)
-        return named.select(ROW_ID, "slot_index", "slot_name", "value")
+        return left_join(values, names).select(ROW_ID, "slot_index", "slot_name", "value")
 
     def save(self, folder: OutputFolder) -> None:
         """Write everything that :meth:`load` needs."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import LABEL, NUMERIC_FEATURES
 from airlag.functions.general import sum_or_zero
-from airlag.learning.imputation import feature_values
+from airlag.learning.counts import feature_values
 from airlag.operators.distribution import equal_width_bins
 from airlag.operators.running import running_totals
 from airlag.session import small_table
@@ -102,7 +102,8 @@ def roc_curve(tally: DataFrame) -> DataFrame:
 
 def calibration(tally: DataFrame, bands: int = 10) -> DataFrame:
     """Mean predicted probability next to the observed share of late arrivals, in equal bands."""
-    amounts = tally.selectExpr("*", "positives + negatives AS flights", "score * (positives + negatives) AS mass")
+    flights = F.col("positives") + F.col("negatives")
+    amounts = tally.withColumns({"flights": flights, "mass": F.col("score") * flights})
     return equal_width_bins(amounts, "score", 0.0, 1.0, bands, ["flights", "positives", "mass"]).selectExpr(
         "bin AS band",
         "bin_start AS band_start",
@@ -131,7 +132,8 @@ def feature_separation(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
 def _with_groups(tallies: DataFrame, group: str, names: Sequence[str | None]) -> DataFrame:
     """Make sure that these groups occur, by adding entries that count nothing."""
     schema = f"{group} string, score double, positives bigint, negatives bigint"
-    return tallies.unionByName(small_table(tallies.sparkSession, [(name, 0.0, 0, 0) for name in names], schema))
+    nothing = small_table(tallies.sparkSession, [(name, 0.0, 0, 0) for name in names], schema)
+    return tallies.unionByName(nothing)
 
 
 def _ascending_totals(tallies: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,24 +9,11 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from airlag.functions.general import commonest
+from airlag.learning.counts import value_counts
 from airlag.operators.running import quantile, running_totals
 from airlag.session import concurrently
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], kind: str, *keep: str) -> DataFrame:
-    """One row per input row and feature, with its ``feature`` name and its ``value`` as type ``kind``."""
-    if not features:
-        return rows.selectExpr(*keep, "'' AS feature", f"CAST(NULL AS {kind}) AS value").limit(0)
-    typed = rows.selectExpr(*keep, *[f"CAST({name} AS {kind}) AS {name}" for name in features])
-    return typed.unpivot(list(keep), list(features), "feature", "value")
-
-
-def value_counts(rows: DataFrame, features: Sequence[str], kind: str) -> DataFrame:
-    """How many ``flights`` have each non-null ``value`` of each ``feature``, from one pass."""
-    values = feature_values(rows, features, kind).where("value IS NOT NULL")
-    return values.groupBy("feature", "value").agg(F.count("*").alias("flights"))
-
-
 def medians(counts: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each feature, from its value counts; None for a feature without values."""
     running = running_totals(counts, "value", ["flights"], by=["feature"])

@@ -44,7 +44,8 @@ class RouteTable:
     def current(self) -> DataFrame:
         """One row per route with completed flights in any merged delivery."""
         version, _ = self._ledger_state()
-        return self._version(version).select("route", "flights", "avg_arrival_delay", "delayed_rate", "is_busy_route")
+        columns = ("route", "flights", "avg_arrival_delay", "delayed_rate", "is_busy_route")
+        return self._version(version).select(*columns)
 
     def _ledger_state(self, delivery: str | None = None) -> tuple[int, bool]:
         """The current version, 0 before the first, and whether the delivery is in the ledger."""

@@ -81,8 +81,9 @@ def airport_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport cluster's member codes and their mean operating profile."""
     airports = AirportSegments.find(read_modeling_rows(spark, data_dir)).airports
-    members = [F.count("*").alias("airports"), F.array_sort(F.collect_list("origin_airport")).alias("members")]
-    return sweep.cluster_profiles(airports, airport_profiles.PROFILE_FEATURES, *members)
+    size = F.count("*").alias("airports")
+    members = F.array_sort(F.collect_list("origin_airport")).alias("members")
+    return sweep.cluster_profiles(airports, airport_profiles.PROFILE_FEATURES, size, members)
 
 
 def busiest_clustered_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +111,5 @@ def approx_service_silhouette(spark: SparkSession, data_dir: str, k: int = 4) ->
     points = delay_points(read_modeling_rows(spark, data_dir), "airline", "flight_number")
     services = kmeans(points, k).assign(points.rows)
     (estimate,) = silhouette.mean_silhouettes(services, points.count, ["cluster"], silhouette.ESTIMATE_POINTS)
-    return services.select(*points.profile_columns, "cluster", F.lit(estimate).cast("double").alias("silhouette"))
+    rated = services.withColumn("silhouette", F.lit(estimate).cast("double"))
+    return rated.select(*points.profile_columns, "cluster", "silhouette")

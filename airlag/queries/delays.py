@@ -74,7 +74,8 @@ culprits AS (
     SELECT route, airline AS top_airline, sum(is_delayed)::BIGINT AS top_airline_delayed
     FROM modeling_rows GROUP BY route, airline
     QUALIFY row_number() OVER (PARTITION BY route ORDER BY top_airline_delayed DESC, airline) = 1)
-SELECT route, flights, delayed_rate, {sql.criticality()} AS criticality_score, top_airline, top_airline_delayed
+SELECT route, flights, delayed_rate, {sql.criticality()} AS criticality_score,
+    top_airline, top_airline_delayed
 FROM routes JOIN culprits USING (route)"""
 
 
@@ -177,11 +178,12 @@ measured AS (
     SELECT x, min(x) OVER () AS low, max(x) OVER () - low AS span,
         stddev_samp(x) OVER () * pow(count(*) OVER (), -0.2) AS bandwidth
     FROM clamped),
-terms AS (SELECT *, unnest(range(1, 201)) AS point FROM measured WHERE span > 0)
-SELECT point::INT AS point, low + span * (point - 1) / 199 AS delay_minutes,
-    avg(exp(-pow((low + span * (point - 1) / 199 - x) / bandwidth, 2) / 2) / bandwidth) / sqrt(2 * pi()) AS density,
+grid AS (SELECT *, unnest(range(1, 201)) AS point FROM measured WHERE span > 0),
+terms AS (SELECT *, low + span * (point - 1) / 199 AS delay_minutes FROM grid)
+SELECT point::INT AS point, delay_minutes,
+    avg(exp(-pow((delay_minutes - x) / bandwidth, 2) / 2) / bandwidth) / sqrt(2 * pi()) AS density,
     density * count(*) * span / 80 AS scaled_flights
-FROM terms GROUP BY point, low, span"""
+FROM terms GROUP BY point, delay_minutes, span"""
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlag.conventions import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES, ROW_ID
 from airlag.learning import encoding, evaluation, split
-from airlag.learning.imputation import Imputer, value_counts
+from airlag.learning.counts import value_counts
+from airlag.learning.imputation import Imputer
 from airlag.learning.scaling import Scaler
 from airlag.operators.preparation import model_inputs, with_schedule_features
 from airlag.operators.traffic import ModelingTable
@@ -97,7 +98,8 @@ def _upcoming_features(spark: SparkSession, data_dir: str, past: ModelingTable)
 def impute_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of planned flights, their gaps filled with the medians and modes of past flights."""
     past = read_modeling_table(spark, data_dir)
-    return Imputer.fit(past.rows).transform(_upcoming_features(spark, data_dir, past)).select(*_IMPUTED_COLUMNS)
+    filled = Imputer.fit(past.rows).transform(_upcoming_features(spark, data_dir, past))
+    return filled.select(*_IMPUTED_COLUMNS)
 
 
 _TYPICAL = {name: f"SELECT median({name})::DOUBLE FROM modeling_table" for name in NUMERIC_FEATURES} | {
@@ -111,7 +113,8 @@ _IMPUTED = f"""imputed AS (
     FROM (SELECT planned.*, coalesce(is_busy_route, 'nao') AS is_busy_route
           FROM ({sql.with_schedule_features("upcoming_flights")}) planned
           LEFT JOIN route_traffic USING (route)) u)"""
-IMPUTED_FLIGHTS_SQL = f"WITH {sql.MODELING_TABLE}, {_IMPUTED} SELECT {', '.join(_IMPUTED_COLUMNS)} FROM imputed"
+IMPUTED_FLIGHTS_SQL = f"""
+WITH {sql.MODELING_TABLE}, {_IMPUTED} SELECT {", ".join(_IMPUTED_COLUMNS)} FROM imputed"""
 
 
 def encode_upcoming_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +131,8 @@ moments AS (
     FROM ({sql.stacked("modeling_table", NUMERIC_FEATURES, "DOUBLE")}) GROUP BY name),
 slots AS (
     SELECT feature AS name, category AS value, slot_name,
-        6 + dense_rank() OVER (ORDER BY list_position({list(CATEGORICAL_FEATURES)}, feature), slot) AS slot_index
+        6 + dense_rank() OVER (ORDER BY list_position({list(CATEGORICAL_FEATURES)}, feature), slot)
+            AS slot_index
     FROM categories)
 SELECT row_id, (list_position({list(NUMERIC_FEATURES)}, name) - 1)::INT AS slot_index,
     'num__' || name AS slot_name, (value - coalesce(mean, 0)) / coalesce(deviation, 1) AS value
@@ -150,4 +154,5 @@ ranked AS (
     FROM ({sql.stacked("modeling_rows", NUMERIC_FEATURES, "DOUBLE", "is_delayed")}))
 SELECT feature, avg(value) FILTER (is_delayed = 1) AS mean_delayed,
     avg(value) FILTER (is_delayed = 0) AS mean_on_time, {sql.RANK_SUM_AUC} AS roc_auc
-FROM (SELECT unnest({list(NUMERIC_FEATURES)}) AS feature) LEFT JOIN ranked ON name = feature GROUP BY feature"""
+FROM (SELECT unnest({list(NUMERIC_FEATURES)}) AS feature) LEFT JOIN ranked ON name = feature
+GROUP BY feature"""

@@ -51,7 +51,8 @@ def departure_rule_metrics(spark: SparkSession, data_dir: str, output_dir: str |
     with_overall = evaluation.with_overall_tally(tallies, "airline")
     rated = evaluation.classification_metrics(with_overall, ["airline"], threshold=DELAY_THRESHOLD)
     metrics = materialize(rated.select("airline", *CONFUSION_COUNTS, *METRICS))
-    OutputFolder.given_or_new(spark, output_dir, "departure-rule").write_json("departure_rule_metrics", metrics)
+    output = OutputFolder.given_or_new(spark, output_dir, "departure-rule")
+    output.write_json("departure_rule_metrics", metrics)
     return metrics
 
 
@@ -77,7 +78,8 @@ FROM ranked GROUP BY airline"""
 
 def departure_rule_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of departure delay as a score for a late arrival."""
-    return evaluation.roc_curve(evaluation.tally_scores(read_modeling_rows(spark, data_dir), "departure_delay"))
+    tally = evaluation.tally_scores(read_modeling_rows(spark, data_dir), "departure_delay")
+    return evaluation.roc_curve(tally)
 
 
 DEPARTURE_RULE_ROC_CURVE_SQL = f"""
@@ -87,7 +89,8 @@ steps AS (
     FROM modeling_rows WHERE departure_delay IS NOT NULL GROUP BY threshold
     UNION ALL SELECT NULL, 0, 0)
 SELECT row_number() OVER falling - 1 AS point, threshold,
-    (sum(late) OVER falling)::BIGINT AS true_positives, (sum(on_time) OVER falling)::BIGINT AS false_positives,
+    (sum(late) OVER falling)::BIGINT AS true_positives,
+    (sum(on_time) OVER falling)::BIGINT AS false_positives,
     true_positives / nullif(sum(late) OVER (), 0) AS true_positive_rate,
     false_positives / nullif(sum(on_time) OVER (), 0) AS false_positive_rate
 FROM steps WINDOW falling AS (ORDER BY threshold DESC NULLS FIRST)"""

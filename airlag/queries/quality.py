@@ -79,7 +79,9 @@ def arrival_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARRIVAL_DELAY_DISTRIBUTION_SQL = """
-SELECT unnest(['count', 'mean', 'std', 'min', 'max', '1%', '5%', '25%', '50%', '75%', '95%', '99%']) AS statistic,
+SELECT
+    unnest(['count', 'mean', 'std', 'min', 'max',
+            '1%', '5%', '25%', '50%', '75%', '95%', '99%']) AS statistic,
     unnest([count(x), avg(x), stddev_samp(x), min(x), max(x)]
            || coalesce(quantile_cont(x, [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]), [])) AS arrival_delay
 FROM (SELECT arrival_delay AS x FROM flights)"""
@@ -173,16 +175,15 @@ def reference_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.repeated_codes(flights, **delivered)
 
 
+_USES_CODE = {
+    "airlines": "airline IS NOT DISTINCT FROM iata_code",
+    "airports": """origin_airport IS NOT DISTINCT FROM iata_code
+                   OR destination_airport IS NOT DISTINCT FROM iata_code""",
+}
 REPEATED_CODES_SQL = " UNION ALL ".join(
-    f"""SELECT *, (SELECT count(*) FROM flights WHERE {is_used}) AS flights_affected
+    f"""SELECT *, (SELECT count(*) FROM flights WHERE {uses_code}) AS flights_affected
         FROM (SELECT '{table}' AS table_name, iata_code, count(*) AS copies, count(DISTINCT entry) AS versions
               FROM ({sql.accepted_lookup_rows(f"{table}.csv", _INPUTS[table])}) entry
               GROUP BY iata_code HAVING copies > 1)"""
-    for table, is_used in [
-        ("airlines", "airline IS NOT DISTINCT FROM iata_code"),
-        (
-            "airports",
-            "origin_airport IS NOT DISTINCT FROM iata_code OR destination_airport IS NOT DISTINCT FROM iata_code",
-        ),
-    ]
+    for table, uses_code in _USES_CODE.items()
 )

@@ -11,7 +11,8 @@ def with_schedule_features(table: str) -> str:
     """A SELECT that adds route, clock minutes, period and distance band to a table."""
     minutes = ", ".join(
         f"""CASE WHEN {clock} = 2400 THEN 0
-                 WHEN {clock} BETWEEN 0 AND 2359 AND {clock} % 100 < 60 THEN {clock} // 100 * 60 + {clock} % 100
+                 WHEN {clock} BETWEEN 0 AND 2359 AND {clock} % 100 < 60
+                 THEN {clock} // 100 * 60 + {clock} % 100
             END::DOUBLE AS {clock}_minutes"""
         for clock in ("scheduled_departure", "scheduled_arrival")
     )
@@ -93,7 +94,8 @@ def parsed_lines(lines: str, schema: StructType) -> str:
         typed.append(f"try_cast({text} AS {kind}) AS {field.name}")
         if kind in patterns:
             fits = f"coalesce(isfinite(try_cast({text} AS {kind})), false)"
-            malformed.append(f"({text} IS NOT NULL AND NOT ({text} SIMILAR TO '{patterns[kind]}' AND {fits}))")
+            well_formed = f"{text} SIMILAR TO '{patterns[kind]}' AND {fits}"
+            malformed.append(f"({text} IS NOT NULL AND NOT ({well_formed}))")
     return f"""
         SELECT file_name, len(fields) AS field_count, {", ".join(typed)},
             CASE WHEN line_no = 1 OR trim(line, ' ') = '' THEN 'skipped'

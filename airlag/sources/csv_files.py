@@ -92,9 +92,9 @@ def read_numbered_csv(
 
 def _read_text(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     # Without enforceSchema, Spark checks that every file of a folder has the same header.
-    reader = spark.read.options(header=True, enforceSchema=False, multiLine=dialect.line_breaks, **CSV_OPTIONS)
+    reader = spark.read.options(header=True, enforceSchema=False, **CSV_OPTIONS)
     with required_input(path):
-        text = reader.csv(path)
+        text = reader.csv(path, multiLine=dialect.line_breaks)
     if not text.columns:
         raise MissingInputError(f"No header found at {path}")
     return text

@@ -1,4 +1,4 @@
-"""Raw CSV deliveries, judged line by line so that a broken line is set aside rather than guessed at."""
+"""Raw CSV deliveries, checked line by line so that a broken line is set aside rather than guessed at."""
 
 import re
 
@@ -39,7 +39,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
         return reader.options(**_WHOLE_LINES).csv(folder).select("_metadata.file_name", "line")
 
 
-def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add to each ``line`` its ``field_count`` and ``verdict``. Given a ``line_no``, line 1 is a header.
 
     Spark's CSV parser takes ``1e3`` or ``+5`` for numbers and does not say why a line is corrupt,
@@ -62,7 +62,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add to each line its ``verdict`` and, if accepted, its fields; those a short line lacks are null."""
     emptied = F.regexp_replace("line", _MISSING_OR_QUOTED, "$1")
     fields = F.from_csv(F.when(F.col("verdict") == ACCEPTED, emptied), schema.toDDL(), CSV_OPTIONS)
-    parsed = judge_lines(lines, schema).withColumn("_fields", fields)
+    parsed = check_lines(lines, schema).withColumn("_fields", fields)
     return parsed.select(*lines.columns, "verdict", "_fields.*")
 
 
@@ -74,7 +74,7 @@ def accepted_rows(lines: DataFrame, schema: StructType) -> DataFrame:
 def audit_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per file, the number of lines with each verdict, and of accepted lines that lack fields."""
     return (
-        judge_lines(lines, schema)
+        check_lines(lines, schema)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("total_lines"),

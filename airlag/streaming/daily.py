@@ -83,4 +83,5 @@ def start_daily_delays(flights_dir: str, output: OutputFolder, pace: Pace = CATC
     """Follow a folder of Parquet flight files and upsert each batch into ``daily_airport_delays``."""
     flights = stream_table(output.spark, flights_dir, schemas.FLIGHTS, pace.files_per_batch)
     table = DailyTable(output)
-    return StreamingJob(start(flights.writeStream.foreachBatch(table.upsert), output, _TABLE, pace), table.current)
+    query = start(flights.writeStream.foreachBatch(table.upsert), output, _TABLE, pace)
+    return StreamingJob(query, table.current)

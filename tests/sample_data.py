@@ -105,6 +105,7 @@ def random_flights(count: int, seed: int = 1) -> list[dict]:
     flights = []
     for _ in range(count):
         origin = rng.choices(["HUB", "AAA", "BBB", "CCC", "DDD", "EEE"], [40, 25, 25, 5, 3, 2])[0]
+        destination = rng.choices(["DDD", "EEE", "FFF", f"T{rng.randrange(30)}"], [88, 5, 4, 3])[0]
         airline, hour = rng.choice(["A1", "B2", "C3"]), rng.randrange(24)
         delay = round(rng.gauss(-25 + 2 * hour + 15 * (airline == "B2"), 15) * 4) / 4
         flights.append(
@@ -115,7 +116,7 @@ def random_flights(count: int, seed: int = 1) -> list[dict]:
                 airline=airline,
                 flight_number=rng.randrange(60),
                 origin_airport=origin,
-                destination_airport=rng.choices(["DDD", "EEE", "FFF", f"T{rng.randrange(30)}"], [88, 5, 4, 3])[0],
+                destination_airport=destination,
                 scheduled_departure=hour * 100 + rng.randrange(60),
                 scheduled_arrival=(hour + 2) % 24 * 100,
                 scheduled_time=float(rng.randrange(40, 300, 10)),
@@ -172,24 +173,30 @@ ODD_FLIGHT_LINES = [
     *[flight_line(distance=text) for text in (2**63, "12.0", "+5", " 5", "1,204", "٣", "5 ")],
     *[flight_line(arrival_delay=text) for text in ("12 min", "1e3", ".5", "5.", "nan", "9" * 400)],
 ]
+_FLIGHT_FILES = {
+    "odd.csv": [FLIGHT_HEADER, *ODD_FLIGHT_LINES],
+    "only_a_header.csv": [FLIGHT_HEADER],
+    "no_header": [flight_line()] * 3,
+}
+_LOOKUP_FILES = {
+    "airlines.csv": ["CODE,NAME", "A1,Alpha", "A1,Alpha", 'A1,"Old, Alpha"', "NA,x", ",y", "B2", "B2,a,b"],
+    "airports.csv": ["", "HUB,Hub", "HUB,Hub,,,,,", "Q,q,,,,0,1", "Q,q,,,,-0.0,1.0", "DDD", "DDD,d,,,,4°N,1"],
+    "notes.csv": ["NOTE", "A1", "A1"],
+}
 
 
 def odd_tables() -> dict[str, list[dict]]:
     """All six tables, skewed and dirty."""
-    lookup_files = {
-        "airlines.csv": ["IATA_CODE,AIRLINE", "A1,Alpha", "A1,Alpha", 'A1,"Old, Alpha"', "NA,x", ",y", "B2", "B2,a,b"],
-        "airports.csv": ["", "HUB,Hub", "HUB,Hub,,,,,", "Q,q,,,,0,1", "Q,q,,,,-0.0,1.0", "DDD", "DDD,d,,,,41°N,1"],
-        "notes.csv": ["NOTE", "A1", "A1"],
-    }
-    flight_files = {"a.csv": [FLIGHT_HEADER, *ODD_FLIGHT_LINES], "b.csv": [FLIGHT_HEADER], "c": [flight_line()] * 3}
-    planned = [row | {"airline": "NEW"} if index % 20 == 0 else row for index, row in enumerate(random_flights(500, 3))]
+    planned = random_flights(500, seed=3)
+    for row in planned[::20]:
+        row["airline"] = "NEW"
     return {
         "flights": spoiled(random_flights(6000)),
         "upcoming_flights": [*spoiled(planned, seed=4), {"row_id": 0}],
         "airlines": AIRLINES,
         "airports": AIRPORTS,
-        "flight_lines": _line_rows(flight_files),
-        "reference_lines": _line_rows(lookup_files),
+        "flight_lines": _line_rows(_FLIGHT_FILES),
+        "reference_lines": _line_rows(_LOOKUP_FILES),
     }
 
 

@@ -47,13 +47,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order, with doubles equal up to rounding noise."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
-    assert [part.null_count for part in actual.columns] == [part.null_count for part in expected.columns]
-    fields = sorted(actual.schema, key=lambda field: field.type == pa.float64())
-    order = [(field.name, "ascending") for field in fields]
-    actual, expected = (table.sort_by(order).to_pandas(integer_object_nulls=True) for table in (actual, expected))
-    pd.testing.assert_frame_equal(actual.select_dtypes(exclude=float), expected.select_dtypes(exclude=float))
-    np.testing.assert_allclose(actual.select_dtypes(float), expected.select_dtypes(float), rtol=1e-9, atol=1e-11)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    others = [name for name in actual.schema.names if name not in doubles]
+    order = [(name, "ascending") for name in others + doubles]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in others:
+        assert actual[name].equals(expected[name]), name
+    for name in doubles:
+        assert actual[name].is_null().equals(expected[name].is_null()), name
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-11, err_msg=name)
 
 
 def pairwise_auc(scores, labels) -> float:

@@ -28,7 +28,7 @@ from tests.support import (
 
 def plane_points(spark, coordinates, labels=None, partitions: int = 1) -> Points:
     labels = [""] * len(coordinates) if labels is None else labels
-    rows = [(key, float(x), float(y), str(label)) for key, ((x, y), label) in enumerate(zip(coordinates, labels))]
+    rows = [(key, float(x), float(y), str(labels[key])) for key, (x, y) in enumerate(coordinates)]
     table = small_table(spark, rows, "key int, x double, y double, label string")
     return Points.of(table.repartition(partitions, "key"), ["key"], ["x", "y"])
 
@@ -51,7 +51,8 @@ def assert_good_clustering(table: pd.DataFrame, features, k: int) -> np.ndarray:
 
 @pytest.fixture(scope="module")
 def profiles(small_dir) -> pd.DataFrame:
-    return run_sql(clusters.AIRPORT_FEATURES_SQL, small_dir).to_pandas().set_index("origin_airport").sort_index()
+    table = run_sql(clusters.AIRPORT_FEATURES_SQL, small_dir).to_pandas()
+    return table.set_index("origin_airport").sort_index()
 
 
 def by_origin(result) -> pd.DataFrame:
@@ -129,10 +130,12 @@ def test_the_clustering_job_picks_the_best_silhouette_and_reports_it(spark, smal
     best = sweep.loc[sweep.silhouette.idxmax()]
     assert set(zip(result.chosen_k, result.silhouette)) == {(best.k, best.silhouette)}
     assert best.inertia == pytest.approx(assert_good_clustering(result, PROFILE_FEATURES, int(best.k)).sum())
-    assert best.silhouette == pytest.approx(silhouettes(standardized(result, PROFILE_FEATURES), result.cluster).mean())
+    scores = silhouettes(standardized(result, PROFILE_FEATURES), result.cluster)
+    assert best.silhouette == pytest.approx(scores.mean())
 
     assert len(read_report(output.path("reports/airport_clusters"))) == len(profiles)
-    means = pd.DataFrame(read_report(output.path("reports/cluster_profiles"))).astype(float).set_index("cluster")
+    written = pd.DataFrame(read_report(output.path("reports/cluster_profiles")))
+    means = written.astype(float).set_index("cluster")
     np.testing.assert_allclose(means, result.groupby("cluster")[list(PROFILE_FEATURES)].mean(), atol=0.000501)
 
 
@@ -158,11 +161,13 @@ def test_services_in_four_groups_with_their_silhouette(spark, odd_dir):
     result = clusters.approx_service_silhouette(spark, odd_dir).toPandas()
     assert result.flight_number.notna().all()
     assert_good_clustering(result, DELAY_FIGURES, 4)
-    np.testing.assert_allclose(result.silhouette, silhouettes(standardized(result, DELAY_FIGURES), result.cluster).mean())
+    scores = silhouettes(standardized(result, DELAY_FIGURES), result.cluster)
+    np.testing.assert_allclose(result.silhouette, scores.mean())
 
 
 def test_states_are_rated_in_the_space_of_all_airports(spark, small_dir, profiles):
-    states = pd.read_parquet(f"{small_dir}/airports.parquet").set_index("iata_code").state.reindex(profiles.index)
+    airports = pd.read_parquet(f"{small_dir}/airports.parquet").set_index("iata_code")
+    states = airports.state.reindex(profiles.index)
     points, states = standardized(profiles, PROFILE_FEATURES)[states.notna()], states.dropna().to_numpy()
     scores = silhouettes(points, states)
     result = clusters.state_grouping_quality(spark, small_dir).collect()

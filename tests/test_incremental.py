@@ -40,8 +40,9 @@ def stopped_after_writing(path_ending: str) -> Iterator[None]:
         if path.endswith(path_ending):
             raise OSError("simulated stop")
 
-    with patch.object(DataFrameWriter, "parquet", write_then_fail), pytest.raises(Exception, match="simulated stop"):
-        yield
+    with patch.object(DataFrameWriter, "parquet", write_then_fail):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
 
 
 def test_the_route_table_survives_repeats_and_stops(spark, output):

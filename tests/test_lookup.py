@@ -38,7 +38,8 @@ def test_long_text_counts_towards_the_broadcast_limit(spark, settings):
 
 
 def test_enrichment_matches_codes_exactly_and_does_not_shuffle(spark):
-    flights = flights_frame(spark, [flight(), flight(airline="a1", origin_airport="HUB ", destination_airport="BBB")])
+    misspelt = flight(airline="a1", origin_airport="HUB ", destination_airport="BBB")
+    flights = flights_frame(spark, [flight(), misspelt])
     enriched = enrich(flights, frame(spark, "airlines", AIRLINES), frame(spark, "airports", AIRPORTS))
     assert tuples(enriched.select("airline_name", "origin_city", "destination_state")) == [
         ('Alpha "Night" Air, Inc.', "São Hub", "N1"),
@@ -56,5 +57,6 @@ def test_enrichment_matches_codes_exactly_and_does_not_shuffle(spark):
     ],
 )
 def test_a_repeated_code_stops_enrichment_even_if_unused(spark, airlines, airports, message):
+    lookups = frame(spark, "airlines", airlines), frame(spark, "airports", airports)
     with pytest.raises(RepeatedKeyError, match=message):
-        enrich(flights_frame(spark, [flight()]), frame(spark, "airlines", airlines), frame(spark, "airports", airports))
+        enrich(flights_frame(spark, [flight()]), *lookups)

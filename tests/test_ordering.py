@@ -38,17 +38,21 @@ def test_quantiles_interpolate_like_numpy(spark, any_slicing):
     shares = [0.0, 0.01, 0.5, 0.777, 1.0]
     running = running_totals(small_table(spark, list(counts.items()), "x double, n int"), "x", ["n"])
     expected = np.quantile(np.repeat(list(counts), list(counts.values())), shares)
-    assert list(running.agg(*[quantile("x", "n", share) for share in shares]).first()) == pytest.approx(expected)
+    found = running.agg(*[quantile("x", "n", share) for share in shares]).first()
+    assert list(found) == pytest.approx(expected)
 
 
 def test_ranks_average_their_ties(spark):
-    running = running_totals(small_table(spark, [(10, 1), (20, 1), (20, 1), (30, 1)], "x int, n int"), "x", ["n"])
+    table = small_table(spark, [(10, 1), (20, 1), (20, 1), (30, 1)], "x int, n int")
+    running = running_totals(table, "x", ["n"])
     assert sorted(column(running.select(percentile_rank("n").alias("r")), "r")) == [0.25, 0.625, 0.625, 1]
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
-    keys=strategies.sets(strategies.integers(-(2**63), 2**63 - 1) | strategies.integers(-9, 9000), min_size=1),
+    keys=strategies.sets(
+        strategies.integers(-(2**63), 2**63 - 1) | strategies.integers(-9, 9000), min_size=1
+    ),
     data=strategies.data(),
 )
 def test_the_cutoff_is_the_nth_smallest_key(spark, keys, data):
@@ -72,5 +76,6 @@ def test_a_negative_limit_is_refused(spark):
 
 
 def test_top_places_break_ties_by_name(spark):
-    table = small_table(spark, [("b", 2), ("a", 2), ("z", 3), ("Z", 2), ("n", None)], "name string, score int")
+    scores = [("b", 2), ("a", 2), ("z", 3), ("Z", 2), ("n", None)]
+    table = small_table(spark, scores, "name string, score int")
     assert tuples(top_places(table, 3, "score", "name")) == [(1, "z", 3), (2, "Z", 2), (3, "a", 2)]

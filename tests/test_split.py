@@ -14,7 +14,14 @@ def labelled(spark, on_time: int, late: int):
 
 @pytest.mark.parametrize(
     ("sizes", "held_out"),
-    [((80, 20), (20, 5)), ((4, 1), (2, 0)), ((6, 2), (1, 1)), ((0, 9), (0, 3)), ((0, 0), (0, 0)), ((30_001, 9_000), (7501, 2250))],
+    [
+        ((80, 20), (20, 5)),
+        ((4, 1), (2, 0)),
+        ((6, 2), (1, 1)),
+        ((0, 9), (0, 3)),
+        ((0, 0), (0, 0)),
+        ((30_001, 9_000), (7501, 2250)),
+    ],
 )
 def test_the_test_set_has_exactly_its_share_of_each_class(spark, sizes, held_out):
     split = stratified_split(labelled(spark, *sizes))
