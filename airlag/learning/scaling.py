@@ -1,5 +1,6 @@
 """Put numeric columns on a common scale."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,7 +23,8 @@ class Scaler:
         figures = ", ".join(f"array(min({c}), max({c}), avg({c}), stddev_pop({c}))" for c in columns)
         (measured,) = rows.agg(F.expr(f"array({figures})")).first()
         for name, (least, greatest, mean, deviation) in zip(columns, measured):
-            constant = least == greatest
+            # Scaling would blow up a difference that is mere rounding noise.
+            constant = least is None or math.isclose(least, greatest, rel_tol=1e-12)
             means[name] = (least or 0.0) if constant else mean
             deviations[name] = 1.0 if constant else deviation
         return cls(means, deviations)
