@@ -1,11 +1,11 @@
-"""Expressions that are not specific to flights."""
+"""Expressions and column helpers that are not specific to flights."""
 
 import json
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def present(frame: DataFrame, *names: str) -> list[str]:
+    """Those of the names that the frame has as columns. Like Spark, this ignores case."""
+    columns = {column.lower() for column in frame.columns}
+    return [name for name in names if name.lower() in columns]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROW_ID
 from airlag.errors import InputError
+from airlag.functions.general import present
 from airlag.learning.counts import value_counts
 from airlag.learning.imputation import Imputer, medians, modes
 from airlag.learning.scaling import Scaler
@@ -68,8 +69,7 @@ class FeatureEncoder:
     ) -> Self:
         """Learn from the known values of those features that the rows have."""
         spark = rows.sparkSession
-        numeric = [name for name in numeric if name in rows.columns]
-        categorical = [name for name in categorical if name in rows.columns]
+        numeric, categorical = present(rows, *numeric), present(rows, *categorical)
         typical_numbers, scaler, categories = concurrently(
             spark,
             lambda: medians(value_counts(rows, numeric, "double"), numeric),

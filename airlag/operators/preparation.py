@@ -16,7 +16,7 @@ from airlag.functions.flights import (
     route_key,
     text_clock_minutes,
 )
-from airlag.functions.general import all_of
+from airlag.functions.general import all_of, present
 
 _CLOCKS = {clock: f"{clock}_minutes" for clock in ("scheduled_departure", "scheduled_arrival")}
 
@@ -46,9 +46,9 @@ def with_label(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> DataFr
 
 def with_schedule_features(flights: DataFrame) -> DataFrame:
     """Add route, clock minutes, period of the day and distance band. Planned flights have them too."""
-    kinds = dict(flights.dtypes)
+    kinds = {name.lower(): kind for name, kind in flights.dtypes}
     minutes = {
-        feature: text_clock_minutes(clock) if kinds[clock] == "string" else clock_minutes(clock)
+        feature: text_clock_minutes(clock) if kinds.get(clock) == "string" else clock_minutes(clock)
         for clock, feature in _CLOCKS.items()
     }
     timed = with_route(flights).withColumns(minutes)
@@ -75,7 +75,7 @@ def model_inputs(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     leaking = [name for name in features if name.lower() in POST_DEPARTURE_COLUMNS]
     if leaking:
         raise LeakageError(f"Known only after departure, so unfit as features: {', '.join(leaking)}")
-    return rows.select(ROW_ID, *[name for name in features if name in rows.columns], LABEL)
+    return rows.select(ROW_ID, *present(rows, *features), LABEL)
 
 
 def modeling_funnel(flights: DataFrame) -> DataFrame:
@@ -93,11 +93,11 @@ def modeling_funnel(flights: DataFrame) -> DataFrame:
 
 def _completion_tests(flights: DataFrame) -> dict[str, Column]:
     """The tests that a completed flight passes, each under the name of its failure."""
-    tests = {flag: is_clear(flag) for flag in ("cancelled", "diverted") if flag in flights.columns}
-    if "arrival_delay" in flights.columns:
+    tests = {flag: is_clear(flag) for flag in present(flights, "cancelled", "diverted")}
+    if present(flights, "arrival_delay"):
         tests["no_arrival_delay"] = F.expr("arrival_delay IS NOT NULL")
     return tests
 
 
 def _all_known(rows: DataFrame, names: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names if name in rows.columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in present(rows, *names)))

@@ -13,6 +13,7 @@ from airlag.operators.lookup import left_join
 from airlag.plans.segmentation import AirportSegments, airport_points, delay_points
 from airlag.queries import sql_parts as sql
 from airlag.queries.inputs import read_modeling_rows
+from airlag.session import small_table
 from airlag.sources.outputs import OutputFolder
 from airlag.sources.tables import read_table
 
@@ -78,6 +79,14 @@ def airport_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.transform(points.rows).select("origin_airport", "pca_1", "pca_2", *shares)
 
 
+def airport_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each profile feature weighs on the two axes, which is what makes the map readable."""
+    points = airport_points(read_modeling_rows(spark, data_dir))
+    points.require_distinct(3)
+    loadings = zip(airport_profiles.PROFILE_FEATURES, *Projection.fit(points).axes.tolist())
+    return small_table(spark, list(loadings), "feature string, loading_1 double, loading_2 double")
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport cluster's member codes and their mean operating profile."""
     airports = AirportSegments.find(read_modeling_rows(spark, data_dir)).airports

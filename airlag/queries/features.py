@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlag.conventions import CATEGORICAL_FEATURES, FEATURES, LABEL, NUMERIC_FEATURES, ROW_ID
 from airlag.learning import encoding, evaluation, split
 from airlag.learning.counts import value_counts
+from airlag.learning.coverage import category_coverage
 from airlag.learning.imputation import Imputer
 from airlag.learning.scaling import Scaler
 from airlag.operators.preparation import model_inputs, with_schedule_features
@@ -106,13 +107,15 @@ _TYPICAL = {name: f"SELECT median({name})::DOUBLE FROM modeling_table" for name
     name: f"SELECT {name} FROM modeling_table GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1"
     for name in CATEGORICAL_FEATURES
 }
-_IMPUTED = f"""imputed AS (
+_UPCOMING = f"""upcoming AS (
+    SELECT planned.*, coalesce(is_busy_route, 'nao') AS is_busy_route
+    FROM ({sql.with_schedule_features("upcoming_flights")}) planned LEFT JOIN route_traffic USING (route))"""
+_IMPUTED = f"""{_UPCOMING},
+imputed AS (
     SELECT row_id, {", ".join(f"coalesce(u.{name}, ({_TYPICAL[name]})) AS {name}" for name in FEATURES)},
         {" + ".join(f"(u.{name} IS NULL AND ({_TYPICAL[name]}) IS NOT NULL)::INT" for name in FEATURES)}
             AS filled_count
-    FROM (SELECT planned.*, coalesce(is_busy_route, 'nao') AS is_busy_route
-          FROM ({sql.with_schedule_features("upcoming_flights")}) planned
-          LEFT JOIN route_traffic USING (route)) u)"""
+    FROM upcoming u)"""
 IMPUTED_FLIGHTS_SQL = f"""
 WITH {sql.MODELING_TABLE}, {_IMPUTED} SELECT {", ".join(_IMPUTED_COLUMNS)} FROM imputed"""
 
@@ -142,6 +145,21 @@ SELECT row_id, slot_index::INT, slot_name, 1
 FROM ({sql.stacked("imputed", CATEGORICAL_FEATURES, "VARCHAR", "row_id")}) JOIN slots USING (name, value)"""
 
 
+def upcoming_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many planned flights have categories that a model knows little about: a sign to retrain."""
+    past = read_modeling_table(spark, data_dir)
+    return category_coverage(past.rows, _upcoming_features(spark, data_dir, past))
+
+
+CATEGORY_COVERAGE_SQL = f"""
+WITH {sql.MODELING_TABLE}, {_UPCOMING}, {_CATEGORIES}
+SELECT name AS feature, count(*) AS flights, count(*) - count(value) AS missing,
+    count(value) - count(slot) AS unseen,
+    count(*) FILTER (is_rare) AS rare, count(*) FILTER (NOT is_rare) AS frequent
+FROM ({sql.stacked("upcoming", CATEGORICAL_FEATURES, "VARCHAR")})
+LEFT JOIN categories ON feature = name AND category = value GROUP BY name"""
+
+
 def numeric_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature, taken alone, separates late from on-time arrivals."""
     return evaluation.feature_separation(read_modeling_rows(spark, data_dir))

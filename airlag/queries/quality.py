@@ -165,6 +165,18 @@ SELECT file_name, count(*) AS total_lines,
 FROM ({sql.parsed_lines("flight_lines", schemas.FLIGHTS)}) GROUP BY file_name"""
 
 
+def malformed_flight_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable number in the raw flight files by file, line and column, for the sender to fix."""
+    return csv_lines.malformed_fields(read_table(spark, data_dir, "flight_lines"), schemas.FLIGHTS)
+
+
+MALFORMED_FLIGHT_FIELDS_SQL = f"""
+SELECT file_name, line_no, {schemas.FLIGHTS.names}[position] AS column_name, fields[position] AS text
+FROM (SELECT *, unnest(malformed) AS is_malformed, generate_subscripts(malformed, 1) AS position
+      FROM ({sql.parsed_lines("flight_lines", schemas.FLIGHTS)}) WHERE verdict = 'bad_number')
+WHERE is_malformed"""
+
+
 def reference_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that repeat in a new delivery of the lookup files, and the flights each would multiply."""
     lines, flights = read_tables(spark, data_dir, "reference_lines", "flights")

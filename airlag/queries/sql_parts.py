@@ -86,21 +86,21 @@ def stacked(table: str, columns: tuple[str, ...], kind: str, *keep: str) -> str:
 
 
 def parsed_lines(lines: str, schema: StructType) -> str:
-    """A SELECT that gives each CSV line its verdict, its number of fields and its typed fields."""
+    """A SELECT that gives each CSV line its verdict, and its fields as text, typed and checked."""
     patterns = {"bigint": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?"}
-    typed, malformed = [], ["false"]
+    typed, malformed = [], []
     for position, field in enumerate(schema, start=1):
         text, kind = f"fields[{position}]", field.dataType.simpleString()
         typed.append(f"try_cast({text} AS {kind}) AS {field.name}")
-        if kind in patterns:
-            fits = f"coalesce(isfinite(try_cast({text} AS {kind})), false)"
-            well_formed = f"{text} SIMILAR TO '{patterns[kind]}' AND {fits}"
-            malformed.append(f"({text} IS NOT NULL AND NOT ({well_formed}))")
+        fits = f"coalesce(isfinite(try_cast({text} AS {kind})), false)"
+        well_formed = f"{text} SIMILAR TO '{patterns[kind]}' AND {fits}" if kind in patterns else "true"
+        malformed.append(f"{text} IS NOT NULL AND NOT ({well_formed})")
     return f"""
-        SELECT file_name, len(fields) AS field_count, {", ".join(typed)},
+        SELECT file_name, line_no, fields, len(fields) AS field_count, {", ".join(typed)},
+            [{", ".join(malformed)}] AS malformed,
             CASE WHEN line_no = 1 OR trim(line, ' ') = '' THEN 'skipped'
                  WHEN len(fields) > {len(schema)} THEN 'overlong'
-                 WHEN {" OR ".join(malformed)} THEN 'bad_number' ELSE 'accepted' END AS verdict
+                 WHEN list_contains(malformed, true) THEN 'bad_number' ELSE 'accepted' END AS verdict
         FROM (
             SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw,
                 [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS unquoted,

@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured and not (current and _lies_in(current, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="airlag-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="airlag-"))
     return context.getCheckpointDir()
 
 
@@ -39,3 +43,8 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _lies_in(folder: str, parent: str) -> bool:
+    """Whether a fully qualified folder is directly inside one that may be given without its scheme."""
+    return posixpath.dirname(folder).endswith(urlparse(parent).path.lstrip(".").rstrip("/"))

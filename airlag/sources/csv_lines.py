@@ -2,9 +2,9 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from airlag.errors import MissingInputError
 from airlag.sources.csv_files import CSV_OPTIONS, MISSING_VALUES
@@ -84,20 +84,34 @@ def audit_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def malformed_fields(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Why lines have a bad number: one row per malformed field, with its ``column_name`` and ``text``."""
+    rejected = check_lines(lines, schema).where(F.col("verdict") == BAD_NUMBER)
+    fields = F.from_csv("line", ", ".join(f"{name} string" for name in schema.names), CSV_OPTIONS)
+    origin = [name for name in lines.columns if name != "line"]
+    texts = rejected.select(*origin, F.inline(F.array(fields))).unpivot(origin, None, "column_name", "text")
+
+    def is_malformed(kind: DataType) -> Column:
+        has_kind = F.col("column_name").isin([field.name for field in schema if field.dataType == kind])
+        return has_kind & ~F.col("text").rlike(rf"\A{_field_pattern(kind)}\z")
+
+    return texts.where(is_malformed(LongType()) | is_malformed(DoubleType()))
+
+
 def _line_pattern(schema: StructType) -> str:
     """Matches a line with at most the schema's fields, each of them missing or well formed."""
-    *leading, last = (_field_pattern(field.dataType.simpleString()) for field in schema)
+    *leading, last = (_field_pattern(field.dataType) for field in schema)
     # Atomic groups keep a failing line from trying earlier fields again, so matching takes linear time.
     return r"\A" + "".join(rf"(?>{field}(?:,|\z))" for field in leading) + rf"{last}\z"
 
 
-def _field_pattern(kind: str) -> str:
+def _field_pattern(kind: DataType) -> str:
     """Numbers are ASCII digits that fit their type, with an optional minus; doubles may add a fraction."""
-    if kind == "string":
+    if kind == StringType():
         return f'(?:[^,"][^,]*+|{_QUOTED}|)'
     numbers = {
-        "bigint": f"-?0*(?:{_digits_up_to(2**63 - 1)})|-0*{2**63}",
-        "double": r"-?0*[0-9]{1,308}(?:\.[0-9]+)?",
+        LongType(): f"-?0*(?:{_digits_up_to(2**63 - 1)})|-0*{2**63}",
+        DoubleType(): r"-?0*[0-9]{1,308}(?:\.[0-9]+)?",
     }
     value = f"{numbers[kind]}||{_MISSING}"
     return f'(?:{value}|"(?:{value})")'

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlag.errors import MissingInputError
+from airlag.errors import InputError, MissingInputError
 from airlag.functions.flights import calendar_date, late_flag
 from airlag.operators.preparation import is_completed
 from airlag.scratch import materialize
@@ -51,7 +51,10 @@ class DailyTable:
 
     def upsert(self, flights: DataFrame, batch_id: int) -> None:
         """Add a batch of flights to their days. Repeating the latest batch changes nothing."""
-        if self._pending_batch() != batch_id:
+        latest = self._latest_batch()
+        if batch_id < latest:
+            raise InputError(f"Batch {batch_id} would count twice: the table is already at batch {latest}.")
+        if batch_id > latest:
             self.output.write_table(_PENDING_ROWS, self._merged_months(materialize(daily_totals(flights))))
             self.output.write_document(_PENDING_BATCH, {"batch_id": batch_id})
         writer = self._read(_PENDING_ROWS).write.option("partitionOverwriteMode", "dynamic")
@@ -69,11 +72,11 @@ class DailyTable:
         sums = [F.sum(name).alias(name) for name in (*_COUNTS, "delay_sum")]
         return both.groupBy(*_KEYS, "year_month").agg(*sums)
 
-    def _pending_batch(self) -> int | None:
+    def _latest_batch(self) -> int:
         try:
             return self.output.read_document(_PENDING_BATCH)["batch_id"]
         except MissingInputError:
-            return None
+            return -1
 
     def _read(self, name: str) -> DataFrame:
         return read_or_empty(self.output.spark, self.output.path(name), _SCHEMA)

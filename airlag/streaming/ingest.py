@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from airlag.operators.enrichment import enrich
 from airlag.operators.preparation import with_label, with_route
 from airlag.plans.loading import STATUS, with_status
+from airlag.scratch import materialize
 from airlag.sources import schemas
 from airlag.sources.csv_lines import parse_lines, stream_lines
 from airlag.sources.outputs import OutputFolder
@@ -17,8 +18,9 @@ def start_ingest(
     """Parse, enrich and label each new file's lines and append them to ``ingested_flights``.
 
     The table has the layout of a ``plans.loading.LoadedTable``, so rejected lines are quarantined in
-    the same commit. A repeated code in a lookup table stops the job before it starts.
+    the same commit. The lookup tables are used as they are at the start, and a repeated code in one
+    of them stops the job.
     """
     parsed = parse_lines(stream_lines(output.spark, csv_dir, pace.files_per_batch), schemas.FLIGHTS)
-    flights = with_label(with_route(enrich(parsed, airlines, airports)))
+    flights = with_label(with_route(enrich(parsed, materialize(airlines), materialize(airports))))
     return start_appending(with_status(flights), output, "ingested_flights", pace, partition_by=STATUS)

@@ -75,7 +75,7 @@ def test_clusters_do_not_depend_on_how_the_points_are_stored(spark):
 def test_a_cluster_that_empties_gets_a_new_centre(spark):
     points = plane_points(spark, [(0, 0), (0, 1), (9, 0), (9, 1)])
     run = _Run(3, np.array([[-1.0, 0.0], [1.0, 0.0], [50.0, 50.0]]))
-    _Search(points.rows, points.dimensions, np.random.default_rng(0)).converge([run], tolerance=0)
+    _Search(points.rows, np.random.default_rng(0)).converge([run])
     assert (len(run.centres), run.inertia) == (3, pytest.approx(2))
 
 
@@ -116,8 +116,11 @@ def test_the_map_axes_are_the_signed_eigenvectors(spark, small_dir, profiles):
     result = by_origin(clusters.airport_pca(spark, small_dir))
     points = standardized(profiles, PROFILE_FEATURES)
     variances, axes = np.linalg.eigh(np.cov(points.T))
+    loadings = clusters.airport_pca_loadings(spark, small_dir).toPandas()
+    assert tuple(loadings.feature) == PROFILE_FEATURES
     for number in (1, 2):
         axis = axes[:, -number] * np.sign(axes[np.abs(axes[:, -number]).argmax(), -number])
+        np.testing.assert_allclose(loadings[f"loading_{number}"], axis, atol=1e-9)
         np.testing.assert_allclose(result[f"pca_{number}"], points @ axis, atol=1e-9)
         np.testing.assert_allclose(result[f"explained_{number}"], variances[-number] / variances.sum())
 

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from airlag.errors import RepeatedKeyError
+from airlag.errors import InputError, RepeatedKeyError
 from airlag.learning.model import DelayModel
 from airlag.operators.criticality import airport_criticality
 from airlag.operators.enrichment import enrich
@@ -102,6 +102,8 @@ def test_a_late_record_rewrites_only_its_own_month(spark, tmp_path, output):
     table.upsert(flights_frame(spark, [flight(month=1)]), 1)
     assert {path.parent.name for path in before & set(folder.glob("*/*.parquet"))} == {"year_month=202506"}
     assert [row.flights for row in sorted(table.current().collect())] == [2, 1]
+    with pytest.raises(InputError, match="would count twice"):
+        table.upsert(flights_frame(spark, [flight()]), 0)
 
 
 @pytest.mark.parametrize("last_write", ["/rows", "/daily_airport_delays"])
