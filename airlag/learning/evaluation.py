@@ -25,10 +25,15 @@ METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
 def tally_scores(scored: DataFrame, score: str = "probability", by: Sequence[str] = ()) -> DataFrame:
     """The late (``positives``) and on-time (``negatives``) flights per group and non-null ``score``."""
+    # A filter on the score would be pushed below the model that computes it, which would then run twice.
     return (
-        scored.where(F.col(score).isNotNull())
-        .groupBy(*by, F.col(score).cast("double").alias("score"))
-        .agg(F.expr(f"count_if({LABEL} = 1) AS positives"), F.expr(f"count_if({LABEL} = 0) AS negatives"))
+        scored.select(*by, F.col(score).cast("double").alias("score"), LABEL)
+        .groupBy(*by, "score")
+        .agg(
+            F.expr(f"count_if({LABEL} = 1 AND score IS NOT NULL) AS positives"),
+            F.expr(f"count_if({LABEL} = 0 AND score IS NOT NULL) AS negatives"),
+        )
+        .where("positives + negatives > 0")
     )
 
 

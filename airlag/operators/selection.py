@@ -81,8 +81,9 @@ def top_places(table: DataFrame, count: int, score: str, name: str) -> DataFrame
     """The ``count`` rows with the highest score, ties by name, with their ``place`` from 1 in front."""
     order = [F.desc(score), F.asc(name)]
     leaders = table.orderBy(*order).limit(count)
-    # The window sees only the leaders.
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    # A limit leaves its rows in one partition, so this window numbers them all, and nothing else.
+    podium = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
+    return leaders.select(F.row_number().over(podium).alias("place"), "*")
 
 
 def _count_cells(keyed: DataFrame, shift: int) -> dict[Hashable, list[_Cell]]:
