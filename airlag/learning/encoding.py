@@ -20,7 +20,7 @@ from airlag.functions.general import present
 from airlag.learning.counts import value_counts
 from airlag.learning.imputation import Imputer, medians, modes
 from airlag.learning.scaling import Scaler
-from airlag.operators.lookup import Lookup, fits_broadcast, left_join
+from airlag.operators.lookup import Lookup, left_join, parts_fitting_broadcast
 from airlag.operators.running import running_totals
 from airlag.scratch import materialize
 from airlag.session import concurrently
@@ -50,14 +50,15 @@ class FeatureEncoder:
     """Fitted imputation, scaling and indicator slots.
 
     Dirty data can hold any number of rare categories, so ``categories`` stays a table that is joined.
-    ``widths`` is the number of slots of each categorical feature.
+    ``widths`` is the number of slots of each categorical feature, and ``broadcastable`` names the
+    features whose categories were measured small.
     """
 
     imputer: Imputer
     scaler: Scaler
     categories: DataFrame
     widths: dict[str, int]
-    broadcastable: bool
+    broadcastable: set[str]
 
     @classmethod
     def fit(
@@ -80,7 +81,7 @@ class FeatureEncoder:
             spark,
             lambda: modes(categories.withColumnRenamed("category", "value"), categorical),
             lambda: dict(categories.groupBy("feature").agg(F.max("slot") + 1).collect()),
-            lambda: fits_broadcast(categories),
+            lambda: parts_fitting_broadcast(categories, "feature"),
         )
         if sum(widths.values()) > MAX_SLOTS:
             raise InputError(f"The categories need over {MAX_SLOTS} slots ({widths}); raise min_flights.")
@@ -104,7 +105,7 @@ class FeatureEncoder:
         def slot_lookup(name: str) -> Lookup:
             known = self.categories.where(F.col("feature") == name)
             slots = known.selectExpr(f"category AS {name}", f"slot AS slot_{name}")
-            return Lookup(slots, [name], self.broadcastable)
+            return Lookup(slots, [name], name in self.broadcastable)
 
         return self.scaler.transform(left_join(self.imputer.transform(rows), *map(slot_lookup, self.widths)))
 
@@ -143,7 +144,7 @@ class FeatureEncoder:
         entries += [f"{block.start} + slot_{name}, 1D" for name, block in self.blocks.items()]
         stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (slot_index, value)"
         values = encoded.selectExpr(ROW_ID, stacked).where("slot_index IS NOT NULL")
-        names = Lookup(self.slots().drop("flights"), ["slot_index"], self.broadcastable)
+        names = Lookup.measured(materialize(self.slots().drop("flights")), "slot_index")
         return left_join(values, names).select(ROW_ID, "slot_index", "slot_name", "value")
 
     def save(self, folder: OutputFolder) -> None:
@@ -157,4 +158,5 @@ class FeatureEncoder:
         """Read a saved encoder."""
         saved, categories = folder.read_document("parameters"), folder.read_table("categories")
         imputer, scaler = Imputer(**saved["imputer"]), Scaler(**saved["scaler"])
-        return cls(imputer, scaler, categories, saved["widths"], fits_broadcast(categories))
+        broadcastable = parts_fitting_broadcast(categories, "feature")
+        return cls(imputer, scaler, categories, saved["widths"], broadcastable)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlag.errors import RepeatedKeyError
@@ -34,11 +34,12 @@ class Lookup:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of plain columns, held as a hash table, stays within the broadcast limit."""
-    fixed_bytes = 32 + 8 * len(table.columns)
-    text_bytes = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{fixed_bytes}L", *text_bytes])
-    (size,) = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()
-    return size <= broadcast_bytes(table.sparkSession)
+    return table.agg(_within_limit(table)).first().fits
+
+
+def parts_fitting_broadcast(table: DataFrame, part: str) -> set[str]:
+    """:func:`fits_broadcast` for a table that holds a few lookups: the values of ``part`` that fit."""
+    return {row[part] for row in table.groupBy(part).agg(_within_limit(table)).collect() if row.fits}
 
 
 def require_unique(table: DataFrame, key: str, table_name: str) -> None:
@@ -66,6 +67,13 @@ def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
+def _within_limit(table: DataFrame) -> Column:
+    fixed_bytes = 32 + 8 * len(table.columns)
+    text_bytes = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{fixed_bytes}L", *text_bytes])
+    return F.expr(f"nvl(sum({row_bytes}), 0) <= {broadcast_bytes(table.sparkSession)} AS fits")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys)

@@ -157,6 +157,7 @@ def flight_line(**changes) -> str:
     return csv_line(flight(**changes).values())
 
 
+# Made up for the tests: seven lines that load, two blank ones, two overlong ones, then bad numbers.
 ODD_FLIGHT_LINES = [
     flight_line(),
     flight_line(),

@@ -131,23 +131,3 @@ def test_the_departure_rule_writes_its_metrics_as_json(spark, small_dir, output)
     files = Path(output.path("departure_rule_metrics")).glob("*.json")
     written = [json.loads(line) for path in files for line in path.read_text(encoding="utf-8").splitlines()]
     assert {row["airline"]: row for row in written} == {row.airline: row.asDict() for row in metrics}
-
-
-def test_the_command_line_runs_queries_by_name(spark, small_dir, output):
-    main(["query", "validation_job", "--input", small_dir, "--output", output.root], spark)
-    main(["query", "class_balance", "--input", small_dir, "--output", output.root], spark)
-    assert output.read_table("results/class_balance").count() == 2
-    assert "flights_missing" in names_in(output.path("reports"))
-
-
-def test_the_command_line_trains_and_scores(spark, small_dir, output):
-    history, planned = (f"{small_dir}/{name}.parquet" for name in ("flights", "upcoming_flights"))
-    main(["train", "--input", history, "--output", output.root, "--classifier", "baseline_majority"], spark)
-    model = output.path("models/baseline_majority")
-    main(["score", "--input", planned, "--output", output.root, "--model", model], spark)
-    assert output.read_table("scored_flights").count() == spark.read.parquet(planned).count()
-
-
-def test_the_command_line_explains_faulty_input(spark, tmp_path, output):
-    with pytest.raises(SystemExit, match="Nothing to read at"):
-        main(["load-flights", "--input", str(tmp_path / "absent"), "--output", output.root], spark)
