@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def feature_values(rows: DataFrame, features: Sequence[str], kind: str, *keep: str) -> DataFrame:
-    """One row per input row and feature, with its ``feature`` name and its ``value`` as type ``kind``."""
-    if not features:
-        return rows.selectExpr(*keep, "'' AS feature", f"CAST(NULL AS {kind}) AS value").limit(0)
-    typed = rows.selectExpr(*keep, *[f"CAST({name} AS {kind}) AS {name}" for name in features])
-    return typed.unpivot(list(keep), list(features), "feature", "value")
-
-
-def value_counts(rows: DataFrame, features: Sequence[str], kind: str) -> DataFrame:
-    """How many ``flights`` have each non-null ``value`` of each ``feature``."""
-    values = feature_values(rows, features, kind).where("value IS NOT NULL")
-    return values.groupBy("feature", "value").agg(F.count("*").alias("flights"))
+def value_counts(
+    rows: DataFrame, features: Sequence[str], kind: str, by: Sequence[str] = (), with_nulls: bool = False
+) -> DataFrame:
+    """How many ``flights`` of each group have each ``value``, cast to ``kind``, of each ``feature``."""
+    values = F.array(*[F.col(name).cast(kind) for name in features]).cast(f"array<{kind}>")
+    # Positions are cheaper to group by than names, so the names are put in after counting.
+    pairs = rows.select(*by, F.posexplode(values).alias("position", "value"))
+    counts = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("flights"))
+    name = F.lit(list(features)).cast("array<string>")[F.col("position")]
+    named = counts.select(*by, name.alias("feature"), "value", "flights")
+    return named if with_nulls else named.where("value IS NOT NULL")

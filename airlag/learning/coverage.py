@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import CATEGORICAL_FEATURES
 from airlag.functions.general import sum_or_zero
-from airlag.learning.counts import feature_values, value_counts
+from airlag.learning.counts import value_counts
 from airlag.learning.encoding import MIN_CATEGORY_FLIGHTS
 
 
@@ -22,13 +22,13 @@ def category_coverage(
     A model scores all four without complaint, but knows something specific only about the last.
     """
     seen = value_counts(past, features, "string").withColumnRenamed("flights", "past_flights")
-    counts = feature_values(new, features, "string").groupBy("feature", "value").count()
+    counts = value_counts(new, features, "string", with_nulls=True)
     kinds = {
         "missing": F.col("value").isNull(),
         "unseen": F.col("value").isNotNull() & F.col("past_flights").isNull(),
         "rare": F.col("past_flights") < min_flights,
         "frequent": F.col("past_flights") >= min_flights,
     }
-    sizes = [sum_or_zero(F.when(test, F.col("count"))).alias(kind) for kind, test in kinds.items()]
+    sizes = [sum_or_zero(F.when(test, F.col("flights"))).alias(kind) for kind, test in kinds.items()]
     compared = counts.join(seen, ["feature", "value"], "left")
-    return compared.groupBy("feature").agg(F.sum("count").alias("flights"), *sizes)
+    return compared.groupBy("feature").agg(F.sum("flights").alias("flights"), *sizes)

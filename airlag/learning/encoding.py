@@ -21,6 +21,7 @@ from airlag.learning.counts import value_counts
 from airlag.learning.imputation import Imputer, medians, modes
 from airlag.learning.scaling import Scaler
 from airlag.operators.lookup import Lookup, left_join, parts_fitting_broadcast
+from airlag.operators.preparation import refuse_leakage
 from airlag.operators.running import running_totals
 from airlag.scratch import materialize
 from airlag.session import concurrently
@@ -69,6 +70,7 @@ class FeatureEncoder:
         min_flights: int = MIN_CATEGORY_FLIGHTS,
     ) -> Self:
         """Learn from the known values of those features that the rows have."""
+        refuse_leakage([*numeric, *categorical])
         spark = rows.sparkSession
         numeric, categorical = present(rows, *numeric), present(rows, *categorical)
         typical_numbers, scaler, categories = concurrently(

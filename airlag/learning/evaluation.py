@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airlag.conventions import LABEL, NUMERIC_FEATURES
 from airlag.functions.general import sum_or_zero
-from airlag.learning.counts import feature_values
+from airlag.learning.counts import value_counts
 from airlag.operators.distribution import equal_width_bins
 from airlag.operators.running import running_totals
 from airlag.session import small_table
@@ -122,7 +122,10 @@ def calibration(tally: DataFrame, bands: int = 10) -> DataFrame:
 
 def feature_separation(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
     """Each numeric feature's mean in both classes, and its ROC area when used alone as the score."""
-    tallies = tally_scores(feature_values(rows, features, "double", LABEL), "value", by=["feature"])
+    counts = value_counts(rows, features, "double", by=[LABEL])
+    tallies = counts.groupBy("feature", F.col("value").alias("score")).agg(
+        F.expr(f"sum(flights * {LABEL}) AS positives"), F.expr(f"sum(flights * (1 - {LABEL})) AS negatives")
+    )
     return (
         _ascending_totals(_with_groups(tallies, "feature", features), ["feature"])
         .groupBy("feature")

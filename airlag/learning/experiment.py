@@ -28,11 +28,16 @@ class Experiment:
     training: TrainingSet
     busy_routes: BusyRoutes
 
+    @classmethod
+    def on(cls, split: Split, busy_routes: BusyRoutes, **encoding: Any) -> Self:
+        """Use any split, passing any settings on to ``FeatureEncoder.fit``."""
+        return cls(split, TrainingSet.of(split.train, **encoding), busy_routes)
+
     @classmethod
     def stratified(cls, modeling: ModelingTable, test_share: float = TEST_SHARE, seed: int = SEED) -> Self:
         """Hold out a random share of each class."""
         inputs = store(model_inputs(modeling.rows), "model-inputs")
-        return cls._on(stratified_split(inputs, test_share, seed), modeling.busy_routes)
+        return cls.on(stratified_split(inputs, test_share, seed), modeling.busy_routes)
 
     @classmethod
     def temporal(cls, flights: DataFrame, last_training_month: int) -> Self:
@@ -40,17 +45,13 @@ class Experiment:
         earlier = F.col("month") <= last_training_month
         busy_routes = BusyRoutes.among(completed_flights(flights).where(earlier))
         inputs = store(model_inputs(busy_routes.flag(modeling_rows(flights))), "model-inputs")
-        return cls._on(Split.holding_out(inputs, ~earlier), busy_routes)
+        return cls.on(Split.holding_out(inputs, ~earlier), busy_routes)
 
     @classmethod
     def on_everything(cls, modeling: ModelingTable) -> Self:
         """Hold nothing out, for a model that is going to score planned flights."""
         inputs = store(model_inputs(modeling.rows), "model-inputs")
-        return cls._on(Split.holding_out(inputs, F.lit(False)), modeling.busy_routes)
-
-    @classmethod
-    def _on(cls, split: Split, busy_routes: BusyRoutes) -> Self:
-        return cls(split, TrainingSet.of(split.train), busy_routes)
+        return cls.on(Split.holding_out(inputs, F.lit(False)), modeling.busy_routes)
 
     def train(self, classifier: type[Classifier], **settings: Any) -> DelayModel:
         """Fit a classifier on the training rows, passing any settings on to its ``fit``."""

@@ -70,11 +70,16 @@ def modeling_rows(flights: DataFrame, threshold: float = DELAY_THRESHOLD) -> Dat
     return rows.where(_all_known(rows, FEATURES))
 
 
-def model_inputs(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Keep only the row id, those of the features that are present, and the label."""
+def refuse_leakage(features: Sequence[str]) -> None:
+    """Stop if any of the features is known only after departure."""
     leaking = [name for name in features if name.lower() in POST_DEPARTURE_COLUMNS]
     if leaking:
         raise LeakageError(f"Known only after departure, so unfit as features: {', '.join(leaking)}")
+
+
+def model_inputs(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Keep only the row id, those of the features that are present, and the label."""
+    refuse_leakage(features)
     return rows.select(ROW_ID, *present(rows, *features), LABEL)
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from airlag.errors import InputError
+from airlag.errors import InputError, LeakageError
 from airlag.learning import encoding
 from airlag.learning.encoding import FeatureEncoder
 from airlag.learning.imputation import Imputer
@@ -76,6 +76,19 @@ def test_the_long_form_of_a_reloaded_encoder_agrees_with_the_vectors(encoder, ne
     assert set(tuples(entries)) == expected
 
 
+def test_an_encoder_refuses_to_learn_from_the_outcome(training_rows):
+    with pytest.raises(LeakageError, match="departure_delay"):
+        FeatureEncoder.fit(training_rows, numeric=["distance", "departure_delay"])
+
+
+@pytest.mark.parametrize(("absent", "slots"), [(["distance"], 4), (["airline", "origin_airport"], 1)])
+def test_one_kind_of_feature_is_enough(training_rows, absent, slots):
+    rows = training_rows.drop(*absent)
+    narrow = FeatureEncoder.fit(rows)
+    assert len(narrow.with_vectors(narrow.transform(rows)).first().features) == slots
+    assert narrow.slots().count() == slots
+
+
 def test_a_model_cannot_grow_without_bound(training_rows, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_SLOTS", 3)
     with pytest.raises(InputError, match="raise min_flights"):
