@@ -24,6 +24,13 @@ def test_the_configured_folder_is_used(folder_in_use, is_changed):
     assert session.sparkContext.setCheckpointDir.mock_calls == [call("hdfs:///shared/")] * is_changed
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    session = fake_session("local[4]", {})
+    shared_folder(session)
+    (folder,) = session.sparkContext.setCheckpointDir.call_args.args
+    assert Path(folder).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
