@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from airlag.errors import RepeatedKeyError
 from airlag.functions.general import all_of, quoted
@@ -33,7 +34,7 @@ class Lookup:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns, held as a hash table, stays within the broadcast limit."""
+    """Whether a table, held as a hash table, stays within the broadcast limit."""
     return table.agg(_within_limit(table)).first().fits
 
 
@@ -68,12 +69,21 @@ def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def _within_limit(table: DataFrame) -> Column:
-    fixed_bytes = 32 + 8 * len(table.columns)
-    text_bytes = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{fixed_bytes}L", *text_bytes])
+    row_bytes = " + ".join(["32L", *[_bytes_of(quoted(field.name), field.dataType) for field in table.schema]])
     return F.expr(f"nvl(sum({row_bytes}), 0) <= {broadcast_bytes(table.sparkSession)} AS fits")
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + nvl(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 24L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *[_bytes_of(f"{value}.{quoted(part.name)}", part.dataType) for part in kind]])
+    return "8"
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys)
