@@ -21,20 +21,28 @@ _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, partition_bytes: int = 2**27
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+    *,
+    partition_bytes: int = 2**27,
 ) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files in and below a folder.
 
-    Filters on ``record_type``, on the other header columns and on ``content_length`` or ``file`` are tested
-    before a record's block is touched. Name the ``columns`` to read: without ``payload`` and ``http_headers``,
-    no block is decoded at all. A header that a record lacks is null, an empty folder has no rows, and a
-    damaged file stops the job with its name. Files are dealt to partitions of about ``partition_bytes``.
+    What ``where`` asks of ``record_type``, the other header columns, ``content_length`` or ``file`` is pushed
+    down and tested before a record's block is touched. Name the ``columns`` that you and ``where`` need:
+    without ``payload`` and ``http_headers``, no block is decoded at all. A header that a record lacks is null,
+    an empty folder has no rows, and a damaged file stops the job with its name. Files are dealt to partitions
+    of about ``partition_bytes``.
     """
     _register(spark)
     schema = StructType.fromDDL(RECORD_SCHEMA)
     schema = StructType([schema[name] for name in columns or schema.names])
     reader = spark.read.format("warc").options(partitionBytes=partition_bytes, minPartitions=cores(spark))
-    return reader.schema(schema).load(path)
+    # Spark 4.1 keeps the filters last pushed into a Python source for all further scans of the same DataFrame,
+    # which then lose rows. No later filter is pushed past this one, so every scan gets the same.
+    return reader.schema(schema).load(path).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, *, compress: bool = True, file_bytes: int = 2**27) -> None:
@@ -89,11 +97,11 @@ def page_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
     page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id")
     common = ["record_type", "target_uri", "headers"]
-    responses = read_warc(spark, path, [*common, "record_id", "payload"]).where("record_type = 'response'")
+    responses = read_warc(spark, path, [*common, "record_id", "payload"], "record_type = 'response'")
     measures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")]
     responses = settle(responses.select(page_id, *measures, "record_type", "target_uri", "record_id"))
 
-    revisits = read_warc(spark, path, [*common, "refers_to"]).where("record_type = 'revisit'")
+    revisits = read_warc(spark, path, [*common, "refers_to"], "record_type = 'revisit'")
     revisits = revisits.select(page_id, "record_type", "target_uri", F.col("refers_to").alias("record_id"))
     targets = responses.select("record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
     revisits = left_join(revisits, Lookup.measured(settle(targets.distinct()), "record_id"))

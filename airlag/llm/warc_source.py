@@ -1,5 +1,6 @@
 """The ``warc`` data source: read and write web archives on any file system that PyArrow reaches."""
 
+import gzip
 import heapq
 import io
 import math
@@ -7,6 +8,7 @@ import operator
 import os
 import posixpath
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -115,7 +117,7 @@ class WarcReader(source.DataSourceReader):
             with io.BufferedReader(system.open_input_file(path), 2**16) as file:
                 try:
                     yield from filter(None, (self._row(record, path) for record in scan_records(file)))
-                except (MalformedArchiveError, EOFError) as error:
+                except (MalformedArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                     raise MalformedArchiveError(f"{path}: {error}") from error
 
     def _row(self, record: Record, path: str) -> dict[str, Any] | None:
