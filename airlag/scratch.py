@@ -1,19 +1,21 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import os
 import posixpath
-import tempfile
 import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "AIRLAG_LOCAL_SCRATCH"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting. It uses the folder that the environment variable
+    ``AIRLAG_LOCAL_SCRATCH`` names, or else one in its warehouse.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
@@ -22,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif not current:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="airlag-"))
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        context.setCheckpointDir(os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse))
     return context.getCheckpointDir()
 
 
@@ -38,10 +41,15 @@ def materialize(summary: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`materialize` for flight-sized data: as Parquet, so later passes prune columns."""
+    """Like :func:`materialize` for flight-sized data: as Parquet, so later passes prune columns.
+
+    The table gets a folder of its own, which is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """Where jobs put their results."""
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,6 +16,10 @@ from airlag.session import concurrently
 from airlag.sources.csv_files import CSV_OPTIONS
 from airlag.sources.tables import read_parquet, required_input
 
+RESULTS_DIR = "spark.airlag.resultsDir"
+# CSV whose text may hold line breaks is read by one task per file, so files are kept to this many rows.
+ROWS_PER_CSV_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -29,7 +34,12 @@ class OutputFolder:
 
     @classmethod
     def given_or_new(cls, spark: SparkSession, root: str | None, purpose: str) -> Self:
-        """The folder at ``root`` or, without one, a fresh folder in the cluster's shared storage."""
+        """The folder at ``root``, or a fresh one under ``spark.airlag.resultsDir``.
+
+        Without either, the results count as intermediate ones and lie under ``spark.checkpoint.dir``.
+        """
+        if not root and (results := spark.conf.get(RESULTS_DIR, None)):
+            root = f"{results}/{purpose}-{uuid.uuid4().hex}"
         return cls(spark, root or new_folder(spark, purpose))
 
     def path(self, name: str) -> str:
@@ -51,7 +61,7 @@ class OutputFolder:
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write UTF-8 CSV files with a header. Sorted rows stay sorted through the files in name order."""
         writer = rows.write.options(header=True, emptyValue="", lineSep="\n", **CSV_OPTIONS)
-        writer.csv(self.path(name), mode="overwrite")
+        writer.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(self.path(name), mode="overwrite")
 
     def write_reports(
         self, reports: Mapping[str, DataFrame], charts: Mapping[str, DataFrame] | None = None

@@ -37,6 +37,14 @@ def test_long_text_counts_towards_the_broadcast_limit(spark, settings):
     assert not fits_broadcast(small_table(spark, [("long" * 300,)], "text string"))
 
 
+def test_nested_values_count_towards_the_broadcast_limit(spark, settings):
+    settings({BROADCAST_BYTES: "1000"})
+    nested = "parts struct<numbers: array<int>, blobs: array<binary>>"
+    assert fits_broadcast(small_table(spark, [(([1, None], None),), (None,)], nested))
+    assert not fits_broadcast(small_table(spark, [((list(range(300)), []),)], nested))
+    assert not fits_broadcast(small_table(spark, [(([], [bytes(1200)]),)], nested))
+
+
 def test_enrichment_matches_codes_exactly_and_does_not_shuffle(spark):
     misspelt = flight(airline="a1", origin_airport="HUB ", destination_airport="BBB")
     flights = flights_frame(spark, [flight(), misspelt])

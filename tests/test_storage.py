@@ -6,8 +6,9 @@ from unittest.mock import Mock, call
 
 import pytest
 
-from airlag.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder
+from airlag.scratch import CHECKPOINT_DIR, LOCAL_SCRATCH_VARIABLE, materialize, new_folder, shared_folder
 from airlag.session import concurrently, small_table
+from airlag.sources import outputs
 from tests.support import read_report
 
 
@@ -24,11 +25,26 @@ def test_the_configured_folder_is_used(folder_in_use, is_changed):
     assert session.sparkContext.setCheckpointDir.mock_calls == [call("hdfs:///shared/")] * is_changed
 
 
-def test_a_local_session_without_the_setting_gets_a_temporary_folder():
-    session = fake_session("local[4]", {})
+def test_a_local_session_without_the_setting_uses_a_named_folder_or_its_warehouse(monkeypatch):
+    session = fake_session("local[4]", {"spark.sql.warehouse.dir": "file:/warehouse"})
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE, raising=False)
     shared_folder(session)
-    (folder,) = session.sparkContext.setCheckpointDir.call_args.args
-    assert Path(folder).is_dir()
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/named")
+    shared_folder(session)
+    assert session.sparkContext.setCheckpointDir.mock_calls == [call("file:/warehouse/_scratch"), call("/named")]
+
+
+def test_results_without_a_folder_of_their_own_go_to_the_results_setting(spark, settings):
+    settings({outputs.RESULTS_DIR: "/results"})
+    assert outputs.OutputFolder.given_or_new(spark, None, "job").root.startswith("/results/job-")
+    assert outputs.OutputFolder.given_or_new(spark, "/given", "job").root == "/given"
+
+
+def test_csv_files_are_of_bounded_size(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "ROWS_PER_CSV_FILE", 10)
+    output.write_csv("report", spark.range(115, numPartitions=1))
+    assert len(list(Path(output.path("report")).glob("*.csv"))) == 12
+    assert [int(row["id"]) for row in read_report(output.path("report"))] == list(range(115))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
