@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.conventions import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROW_ID
-from airlag.errors import InputError
 from airlag.functions.general import present
+from airlag.learning.binning import Bins
 from airlag.learning.counts import value_counts
 from airlag.learning.imputation import Imputer, medians, modes
 from airlag.learning.scaling import Scaler
@@ -29,8 +29,6 @@ from airlag.sources.outputs import OutputFolder
 
 # Categories with fewer flights share one slot.
 MIN_CATEGORY_FLIGHTS = 20
-# Every task of a fit holds a few numbers per slot, so their number must be bounded.
-MAX_SLOTS = 1_000_000
 
 
 def category_slots(counts: DataFrame, min_flights: int = MIN_CATEGORY_FLIGHTS) -> DataFrame:
@@ -85,8 +83,6 @@ class FeatureEncoder:
             lambda: dict(categories.groupBy("feature").agg(F.max("slot") + 1).collect()),
             lambda: parts_fitting_broadcast(categories, "feature"),
         )
-        if sum(widths.values()) > MAX_SLOTS:
-            raise InputError(f"The categories need over {MAX_SLOTS} slots ({widths}); raise min_flights.")
         widths = {name: widths[name] for name in categorical if name in widths}
         return cls(Imputer(typical_numbers, typical_texts), scaler, categories, widths, broadcastable)
 
@@ -111,8 +107,10 @@ class FeatureEncoder:
 
         return self.scaler.transform(left_join(self.imputer.transform(rows), *map(slot_lookup, self.widths)))
 
-    def with_vectors(self, encoded: DataFrame) -> DataFrame:
-        """Add all slots of encoded rows as the sparse vector ``features``."""
+    def with_vectors(self, encoded: DataFrame, bins: Bins | None = None) -> DataFrame:
+        """Add all slots of encoded rows as the sparse vector ``features``. Bin numbers may replace the scores."""
+        if bins:
+            encoded = bins.transform(encoded, self.scaler.scaled_columns)
         # Unseen categories get one more number, the last, whose indicator the one-hot encoder drops.
         # Declaring the number of values spares it a pass over the rows.
         numbers = [

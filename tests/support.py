@@ -66,6 +66,12 @@ def pairwise_auc(scores, labels) -> float:
     return float((np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2)
 
 
+def rank_auc(scores: pd.Series, labels: pd.Series) -> float:
+    """The same share from the rank sum of the positives, for more rows than can be paired."""
+    positives = labels.sum()
+    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
+
+
 def standardized(table: pd.DataFrame, features) -> np.ndarray:
     values = table[list(features)].to_numpy(float)
     return (values - values.mean(axis=0)) / np.where(values.std(axis=0) > 0, values.std(axis=0), 1)

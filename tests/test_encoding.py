@@ -3,8 +3,7 @@
 import numpy as np
 import pytest
 
-from airlag.errors import InputError, LeakageError
-from airlag.learning import encoding
+from airlag.errors import LeakageError
 from airlag.learning.encoding import FeatureEncoder
 from airlag.learning.imputation import Imputer
 from airlag.learning.scaling import Scaler
@@ -89,7 +88,8 @@ def test_one_kind_of_feature_is_enough(training_rows, absent, slots):
     assert narrow.slots().count() == slots
 
 
-def test_a_model_cannot_grow_without_bound(training_rows, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_SLOTS", 3)
-    with pytest.raises(InputError, match="raise min_flights"):
-        FeatureEncoder.fit(training_rows)
+def test_over_a_million_slots_can_be_encoded(spark):
+    rows = spark.range(1_000_001).selectExpr("id AS row_id", "format_string('%07d', id) AS airline")
+    wide = FeatureEncoder.fit(rows, min_flights=1)
+    assert wide.slot_count == 1_000_001
+    assert column(wide.transform(rows.where("row_id = 1000000")), "slot_airline") == [1_000_000]
