@@ -115,10 +115,12 @@ def route_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     return kmeans(points, k).assign(points.rows).select(*points.profile_columns, "cluster")
 
 
-def approx_service_silhouette(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """All recurring flight numbers grouped like routes, with a silhouette estimated in linear time."""
+def approx_service_silhouette(
+    spark: SparkSession, data_dir: str, k: int = 4, tolerance: float = 0.015
+) -> DataFrame:
+    """All recurring flight numbers grouped like routes, with a silhouette that is off by at most ``tolerance``."""
     points = delay_points(read_modeling_rows(spark, data_dir), "airline", "flight_number")
     services = kmeans(points, k).assign(points.rows)
-    (estimate,) = silhouette.mean_silhouettes(services, points.count, ["cluster"], silhouette.ESTIMATE_POINTS)
+    estimate = silhouette.estimate_silhouette(services, points.count, points.dimensions, "cluster", tolerance)
     rated = services.withColumn("silhouette", F.lit(estimate).cast("double"))
     return rated.select(*points.profile_columns, "cluster", "silhouette")

@@ -4,18 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airlag.clustering.kmeans import _Run, _Search, kmeans
+from airlag.clustering.kmeans import _Run, _Search, converged_starts, kmeans
 from airlag.clustering.points import Points
-from airlag.clustering.silhouette import mean_silhouettes, point_silhouettes
+from airlag.clustering.silhouette import estimate_silhouette, mean_silhouettes, point_silhouettes
 from airlag.clustering.sweep import Sweep
 from airlag.errors import TooLittleDataError
 from airlag.operators.airport_profiles import PROFILE_FEATURES
 from airlag.operators.delays import DELAY_FIGURES
 from airlag.queries import clusters
 from airlag.session import small_table
-from tests.sample_data import AIRPORTS, flight, numbered, write_tables
+from tests.sample_data import AIRPORTS, flight, numbered, random_flights, spoiled, write_tables
 from tests.support import (
-    column,
     distances_to_means,
     least_inertia,
     read_report,
@@ -72,6 +71,23 @@ def test_clusters_do_not_depend_on_how_the_points_are_stored(spark):
     np.testing.assert_allclose(one.centres, many.centres)
 
 
+def test_every_start_converges_and_the_best_is_kept(spark):
+    points = plane_points(spark, np.random.default_rng(2).uniform(size=(200, 2)))
+    coordinates, starts = np.stack(points.rows.toPandas().coordinates), converged_starts(points, [6])[6]
+    assert len(starts) == 20
+    for start in starts:
+        distances = ((coordinates[:, None] - start.centres) ** 2).sum(axis=2)
+        np.testing.assert_allclose(distances_to_means(coordinates, distances.argmin(axis=1)), distances)
+        assert start.inertia == pytest.approx(distances.min(axis=1).sum())
+    assert kmeans(points, 6).inertia == min(start.inertia for start in starts)
+
+
+def test_running_out_of_passes_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr("airlag.clustering.kmeans.MAX_PASSES", 1)
+    kmeans(plane_points(spark, np.random.default_rng(2).uniform(size=(50, 2))), 2, starts=3)
+    assert "3 of 3 k-means runs had not converged" in caplog.text
+
+
 def test_a_cluster_that_empties_gets_a_new_centre(spark):
     points = plane_points(spark, [(0, 0), (0, 1), (9, 0), (9, 1)])
     run = _Run(3, np.array([[-1.0, 0.0], [1.0, 0.0], [50.0, 50.0]]))
@@ -97,12 +113,11 @@ def test_silhouettes_are_exact_across_tiles_with_singletons_and_copies(spark):
     assert list(result.score[-5:]) == [0] * 5
 
 
-def test_the_estimated_silhouette_is_close_to_the_exact_one(spark):
+@pytest.mark.parametrize("tolerance", [0.02, 0.001])
+def test_the_estimated_silhouette_keeps_its_tolerance(spark, tolerance):
     points = plane_points(spark, *blobs(4000, 1500, 500, spread=0.4))
     (exact,) = mean_silhouettes(points.rows, points.count, ["label"])
-    probes = column(point_silhouettes(points.rows, points.count, ["label"], max_probes=1500), "score")
-    assert len(probes) == pytest.approx(1500, rel=0.1)
-    assert np.mean(probes) == pytest.approx(exact, abs=0.02)
+    assert estimate_silhouette(points.rows, points.count, 2, "label", tolerance) == pytest.approx(exact, abs=tolerance)
 
 
 def test_airports_in_four_groups(spark, small_dir, profiles):
@@ -160,12 +175,14 @@ def test_routes_in_four_groups(spark, odd_dir):
     assert_good_clustering(clusters.route_clusters(spark, odd_dir).toPandas(), DELAY_FIGURES, 4)
 
 
-def test_services_in_four_groups_with_their_silhouette(spark, odd_dir):
-    result = clusters.approx_service_silhouette(spark, odd_dir).toPandas()
+def test_services_in_four_groups_with_their_silhouette(spark, tmp_path):
+    rows = [row | {"flight_number": number % 3000} for number, row in enumerate(random_flights(12_000))]
+    result = clusters.approx_service_silhouette(spark, write_tables(tmp_path, flights=spoiled(rows))).toPandas()
+    assert len(result) > 5000
     assert result.flight_number.notna().all()
     assert_good_clustering(result, DELAY_FIGURES, 4)
     scores = silhouettes(standardized(result, DELAY_FIGURES), result.cluster)
-    np.testing.assert_allclose(result.silhouette, scores.mean())
+    np.testing.assert_allclose(result.silhouette, scores.mean(), atol=0.015)
 
 
 def test_states_are_rated_in_the_space_of_all_airports(spark, small_dir, profiles):
