@@ -12,7 +12,7 @@ from airlag.conventions import LABEL, ROW_ID, SEED, TEST_SHARE
 from airlag.functions.general import any_of
 from airlag.operators.selection import Counts, cutoff_keys
 
-TRAIN, TEST = "train", "test"
+TRAIN, CALIBRATION, TEST = "train", "calibration", "test"
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def held_out_sizes(sizes: Counts, test_share: float = TEST_SHARE) -> Counts:
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with a ``split`` column that says ``train`` or ``test``."""
+    """Rows with a ``split`` column that says ``train``, ``test`` or, if asked for, ``calibration``."""
 
     rows: DataFrame
 
@@ -52,15 +52,24 @@ class Split:
         """Split rows by a condition."""
         return cls(rows.withColumn("split", F.when(is_test_row, TEST).otherwise(TRAIN)))
 
+    def with_calibration_rows(self, share: float = TEST_SHARE, seed: int = SEED) -> Self:
+        """Set a share of each class of the training rows aside, as :func:`stratified_split` does."""
+        drawn = (F.col("split") == TRAIN) & draw_test_rows(self.train, share, seed)
+        return type(self)(self.rows.withColumn("split", F.when(drawn, CALIBRATION).otherwise(F.col("split"))))
+
+    def part(self, name: str) -> DataFrame:
+        """The rows on one side of the split."""
+        return self.rows.where(F.col("split") == name).drop("split")
+
     @property
     def train(self) -> DataFrame:
         """The rows to learn from."""
-        return self.rows.where(F.col("split") == TRAIN).drop("split")
+        return self.part(TRAIN)
 
     @property
     def test(self) -> DataFrame:
         """The rows held out for evaluation."""
-        return self.rows.where(F.col("split") == TEST).drop("split")
+        return self.part(TEST)
 
 
 def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:

@@ -107,10 +107,7 @@ _TYPICAL = {name: f"SELECT median({name})::DOUBLE FROM modeling_table" for name
     name: f"SELECT {name} FROM modeling_table GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1"
     for name in CATEGORICAL_FEATURES
 }
-_UPCOMING = f"""upcoming AS (
-    SELECT planned.*, coalesce(is_busy_route, 'nao') AS is_busy_route
-    FROM ({sql.with_schedule_features("upcoming_flights")}) planned LEFT JOIN route_traffic USING (route))"""
-_IMPUTED = f"""{_UPCOMING},
+_IMPUTED = f"""{sql.UPCOMING},
 imputed AS (
     SELECT row_id, {", ".join(f"coalesce(u.{name}, ({_TYPICAL[name]})) AS {name}" for name in FEATURES)},
         {" + ".join(f"(u.{name} IS NULL AND ({_TYPICAL[name]}) IS NOT NULL)::INT" for name in FEATURES)}
@@ -152,7 +149,7 @@ def upcoming_category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATEGORY_COVERAGE_SQL = f"""
-WITH {sql.MODELING_TABLE}, {_UPCOMING}, {_CATEGORIES}
+WITH {sql.MODELING_TABLE}, {sql.UPCOMING}, {_CATEGORIES}
 SELECT name AS feature, count(*) AS flights, count(*) - count(value) AS missing,
     count(value) - count(slot) AS unseen,
     count(*) FILTER (is_rare) AS rare, count(*) FILTER (NOT is_rare) AS frequent

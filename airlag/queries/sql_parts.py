@@ -58,6 +58,10 @@ ROUTE_TRAFFIC = """route_traffic AS (
 MODELING_TABLE = f"""{MODELING_ROWS}, {ROUTE_TRAFFIC},
 modeling_table AS (SELECT m.*, is_busy_route FROM modeling_rows m JOIN route_traffic USING (route))"""
 
+UPCOMING = f"""upcoming AS (
+    SELECT planned.*, coalesce(is_busy_route, 'nao') AS is_busy_route
+    FROM ({with_schedule_features("upcoming_flights")}) planned LEFT JOIN route_traffic USING (route))"""
+
 
 def percentile_rank(value: str, *by: str) -> str:
     """The rank of a value with ties averaged, over the size of its group."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airlag.queries import clusters, delays, disruptions, features, flights, models, quality
+from airlag.queries import clusters, delays, disruptions, features, flights, models, quality, upkeep
 from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
@@ -53,6 +53,9 @@ STATEMENTS = {
     models.departure_rule_roc_curve: models.DEPARTURE_RULE_ROC_CURVE_SQL,
     clusters.origin_period_delay_rates: clusters.ORIGIN_PERIOD_DELAY_RATES_SQL,
     clusters.airport_features: clusters.AIRPORT_FEATURES_SQL,
+    upkeep.airport_id_repair_job: upkeep.REPAIRED_AIRPORTS_SQL,
+    upkeep.delay_history_job: upkeep.DELAY_HISTORY_SQL,
+    upkeep.drift_monitoring_job: upkeep.FEATURE_DRIFT_SQL,
 }
 
 # The queries that join lookups or rank many values, and so take other paths on large data.
@@ -66,6 +69,9 @@ SIZE_DEPENDENT = [
     features.numeric_feature_auc,
     models.departure_rule_metrics,
     models.departure_rule_roc_curve,
+    upkeep.airport_id_repair_job,
+    upkeep.delay_history_job,
+    upkeep.drift_monitoring_job,
 ]
 
 
