@@ -14,8 +14,9 @@ from airlag.plans import loading
 from airlag.plans.route_refresh import RouteTable
 from airlag.plans.study import run_study
 from airlag.plans.training import publish_model
-from airlag.queries import clusters, delays, disruptions, features, flights, models, quality
+from airlag.queries import clusters, delays, disruptions, features, flights, models, quality, upkeep
 from airlag.session import build_session
+from airlag.sources.csv_files import MISSING_VALUES, Dialect
 from airlag.sources.outputs import OutputFolder
 from airlag.sources.tables import read_parquet, read_tables
 from airlag.streaming.criticality import start_airport_ranking
@@ -26,7 +27,7 @@ from airlag.streaming.scoring import start_scoring
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (quality, flights, delays, disruptions, features, models, clusters)
+    for module in (quality, flights, delays, disruptions, features, models, clusters, upkeep)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -36,7 +37,9 @@ Arguments = argparse.Namespace
 
 def _study(args: Arguments, output: OutputFolder) -> None:
     """Run the whole study on airlines.csv, airports.csv and flights.csv."""
-    run_study(args.input, output, args.max_rows, args.save_models).show(vertical=True, truncate=False)
+    dialect = Dialect(tuple(args.missing_values), args.line_breaks)
+    summary = run_study(args.input, output, args.max_rows, args.save_models, dialect)
+    summary.show(vertical=True, truncate=False)
 
 
 def _query(args: Arguments, output: OutputFolder) -> None:
@@ -97,7 +100,7 @@ def _stream_scores(args: Arguments, output: OutputFolder) -> None:
 
 
 def _pace(args: Arguments) -> Pace:
-    return Pace(args.files_per_batch, args.interval)
+    return Pace(args.files_per_batch, args.interval, args.bytes_per_batch)
 
 
 def _show_verdicts(table: loading.LoadedTable) -> None:
@@ -109,7 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--input", required=True, help="file or folder to read")
     paths.add_argument("--output", required=True, help="folder for the results")
     paced = argparse.ArgumentParser(add_help=False)
-    paced.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+    paced.add_argument("--bytes-per-batch", type=int, default=Pace.bytes_per_batch)
+    paced.add_argument("--files-per-batch", type=int, help="bound batches by files rather than by bytes")
     paced.add_argument("--interval", help='keep running and look for files this often, such as "5 minutes"')
     with_model = argparse.ArgumentParser(add_help=False)
     with_model.add_argument("--model", required=True, help="folder of a saved model")
@@ -126,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     study = command("study", _study)
     study.add_argument("--max-rows", type=int, default=0, help="use only the first flights; 0 means all")
     study.add_argument("--no-save", dest="save_models", action="store_false", help="do not save the models")
+    study.add_argument("--missing-values", nargs="+", default=MISSING_VALUES, help="fields that read as null")
+    study.add_argument("--line-breaks", action="store_true", help="quoted text may hold line breaks")
     command("query", _query).add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
     command("load-flights", _load_flights)
     command("load-lookups", _load_lookups)

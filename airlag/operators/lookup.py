@@ -16,6 +16,8 @@ from airlag.session import broadcast_bytes
 # A salted join leaves no key with much more than one part in this many of the rows. Fewer keys than
 # this can be over that share, which bounds the list of hot keys.
 _SALT_PARTS = 10_000
+# The hot keys of a stream are not known beforehand, so each of its keys is spread over this many salts.
+_STREAM_SALTS = 16
 _SALT, _SALTS = "_salt", "_salts"
 
 
@@ -55,14 +57,14 @@ def left_join(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Append each lookup's other columns to the rows that share its keys; null matches null.
 
     A small lookup is broadcast, so the rows are not shuffled at all. A large one is joined by a
-    shuffle in which hot keys are salted. A stream needs no salt, as its batches are of bounded size.
+    shuffle in which hot keys are salted.
     """
     joined = rows
     for lookup in lookups:
         if lookup.broadcastable:
             joined = _join(joined, F.broadcast(lookup.table), lookup.keys)
         elif rows.isStreaming:
-            joined = _join(joined, lookup.table, lookup.keys)
+            joined = _salted_stream_join(joined, lookup)
         else:
             joined = _salted_join(joined, lookup, _hot_keys(rows, lookup.keys))
     return joined
@@ -98,6 +100,12 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.select(*keys, F.least(salts, "count").alias(_SALTS)).where(F.col(_SALTS) > 1)
 
 
+def _salted_stream_join(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    spread = rows.withColumn(_SALT, F.pmod(F.hash(*map(quoted, rows.columns)), F.lit(_STREAM_SALTS)))
+    copied = lookup.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return _join(spread, copied.hint("merge"), [*lookup.keys, _SALT]).drop(_SALT)
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: DataFrame) -> DataFrame:
     hot_keys = F.broadcast(hot_keys)
     salts = F.coalesce(_SALTS, F.lit(1))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from airlag.session import concurrently
 from airlag.sources import schemas
-from airlag.sources.csv_files import EXPORTED, read_csv
-from airlag.sources.csv_lines import ACCEPTED, parse_lines, read_lines
+from airlag.sources.csv_files import ACCEPTED, EXPORTED, read_csv
+from airlag.sources.csv_lines import parse_lines, read_lines
 from airlag.sources.outputs import OutputFolder
 
 STATUS = "status"
@@ -71,7 +71,7 @@ def code_directory(airlines: DataFrame, airports: DataFrame) -> DataFrame:
 def export_csv(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Write rows as a folder of CSV files and return them as read back; only empty text turns null."""
     output.write_csv(name, rows)
-    return read_csv(output.spark, output.path(name), rows.schema, EXPORTED)
+    return read_csv(output.spark, output.path(name), rows.schema, EXPORTED).rows
 
 
 def _load(lines: DataFrame, schema: StructType, output: OutputFolder, name: str) -> LoadedTable:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlag.operators import distribution, preparation, selection
-from airlag.operators.enrichment import enrich
+from airlag.operators.enrichment import enrich, flight_lookups
 from airlag.operators.traffic import BusyRoutes
 from airlag.plans.loading import export_csv
 from airlag.plans.modeling import build_modeling_table, enrich_and_count
@@ -123,8 +123,9 @@ _MODELING_COLUMNS = (
 def modeling_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the modeling table with all enriched and derived columns; return its main ones."""
     output = OutputFolder.given_or_new(spark, output_dir, "modeling")
-    enriched = enrich(*read_tables(spark, data_dir, *_STAR))
-    return build_modeling_table(enriched, output).rows.select(*_MODELING_COLUMNS)
+    flights, airlines, airports = read_tables(spark, data_dir, *_STAR)
+    lookups = flight_lookups(airlines, airports)
+    return build_modeling_table(flights, lookups, output).rows.select(*_MODELING_COLUMNS)
 
 
 MODELING_TABLE_SQL = f"""

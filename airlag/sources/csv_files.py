@@ -1,9 +1,12 @@
-"""Well-formed CSV files with a header: read them by column name, and write them without loss.
+"""CSV files with a header: read them by column name, and write them without loss.
 
-For deliveries in which some lines may be broken, see :mod:`airlag.sources.csv_lines`.
+For deliveries whose columns are in a fixed order and whose every line must be accounted for, see
+:mod:`airlag.sources.csv_lines`.
 """
 
+import math
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +22,16 @@ from airlag.sources.tables import required_input
 
 # The ways in which deliveries spell a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "NaN", "NULL", "null")
-# Further spellings that spreadsheets and statistics tools leave in a file; pandas knows the same ones.
-_TOOL_MISSING_VALUES = (
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "None",
-    "n/a",
-    "nan",
-)
+
+# A line's verdict is the first of these that applies. Unbalanced quotes count as a bad number.
+SKIPPED, OVERLONG, BAD_NUMBER, ACCEPTED = VERDICTS = ("skipped", "overlong", "bad_number", "accepted")
+REPEATED_HEADER = "repeated_header"
 
 # Inner quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+QUOTED_FIELD = '(?:"[^"]*+")++'
+
+_MISSHAPEN, _REJECTION = "_misshapen_record", "_rejection"
 
 
 @dataclass(frozen=True)
@@ -47,7 +41,7 @@ class Dialect:
     A file with line breaks in its text cannot be split among tasks, so it should be of moderate size.
     """
 
-    missing_values: tuple[str, ...] = MISSING_VALUES + _TOOL_MISSING_VALUES
+    missing_values: tuple[str, ...] = MISSING_VALUES
     line_breaks: bool = False
 
 
@@ -55,65 +49,122 @@ DELIVERED = Dialect()
 EXPORTED = Dialect(missing_values=("",), line_breaks=True)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: Dialect = DELIVERED) -> DataFrame:
+@dataclass(frozen=True)
+class CsvInput:
+    """Parsed records. One that cannot be read as it is written is set aside, never changed to fit."""
+
+    records: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The typed rows of the readable records. Fields that a short record lacks are null."""
+        return self.records.where(F.col(_REJECTION).isNull()).drop(_REJECTION)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """``file_name, verdict, line`` of the records that repeat the header, are overlong or have a bad number."""
+        return self.records.where(F.col(_REJECTION).isNotNull()).select(f"{_REJECTION}.*")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: Dialect = DELIVERED) -> CsvInput:
     """Read a file or a folder of files. Header names are lower-cased and typed as ``schema`` declares.
 
-    Columns may come in any order or be absent, and undeclared ones stay text. A number that cannot be
-    read becomes null.
+    Columns may come in any order or be absent, and undeclared ones stay text. A number must be finite, and a
+    whole number may be written as ``12.0`` but not as ``12.5``.
     """
-    text = _read_text(spark, path, dialect)
-    return text.select(*_typed_columns(text, schema, dialect))
+    return CsvInput(_parse(_read_text(spark, path, dialect), schema, dialect))
 
 
 def read_numbered_csv(
-    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = DELIVERED
-) -> DataFrame:
-    """Like :func:`read_csv`, with a ``row_id`` that counts from 1 through the files in name order.
+    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = DELIVERED, max_records: int = 0
+) -> CsvInput:
+    """Like :func:`read_csv`, with a ``row_id`` that counts the records from 1 through the files in name order.
 
     The text is parsed once and kept as Parquet. Each file split numbers its own rows and learns its
     offset from the splits' sizes, so no row is shuffled and the ids do not depend on the cluster.
+    With ``max_records`` above 0, only the first ones count, and the files after them are not parsed.
     """
+    if max_records < 0:
+        raise ValueError(f"The row limit must not be negative, but is {max_records}.")
     text = _read_text(spark, path, dialect)
-    parsed = text.select(
-        *_typed_columns(text, schema, dialect),
+    if max_records:
+        text = _first_files(text, dialect, max_records)
+    position = [
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_serial"),
-    )
-    rows = store(parsed.drop(ROW_ID), "parsed-csv")
+    ]
+    rows = store(_parse(text, schema, dialect, *position).drop(ROW_ID), "parsed-csv")
     splits = rows.groupBy("_file", "_start").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     offsets = running_totals(splits, F.struct("_file", "_start"), ["size"]).selectExpr(
         "_file", "_start", "size_before + 1 - first AS _offset"
     )
     numbered = left_join(rows, Lookup.measured(materialize(offsets), "_file", "_start"))
     row_id = (F.col("_serial") + F.col("_offset")).alias(ROW_ID)
-    return numbered.select(row_id, "*").drop("_file", "_start", "_serial", "_offset")
+    records = numbered.select(row_id, "*").drop("_file", "_start", "_serial", "_offset")
+    return CsvInput(records.where(F.col(ROW_ID) <= max_records) if max_records else records)
 
 
-def _read_text(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+def field_count(line: Column) -> Column:
+    """The number of fields in a line of CSV."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, QUOTED_FIELD, "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+
+def _options(dialect: Dialect) -> dict:
     # Without enforceSchema, Spark checks that every file of a folder has the same header.
-    reader = spark.read.options(header=True, enforceSchema=False, **CSV_OPTIONS)
+    layout = {"header": True, "enforceSchema": False, "multiLine": dialect.line_breaks}
+    return CSV_OPTIONS | layout | {"columnNameOfCorruptRecord": _MISSHAPEN}
+
+
+def _read_text(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+    """Every field as text, followed by the whole record if it has more or fewer fields than the header."""
     with required_input(path):
-        text = reader.csv(path, multiLine=dialect.line_breaks)
-    if not text.columns:
+        fields = spark.read.options(**_options(dialect)).csv(path).schema
+    if not fields:
         raise MissingInputError(f"No header found at {path}")
+    return spark.read.options(**_options(dialect)).csv(path, fields.add(_MISSHAPEN, "string"))
+
+
+def _first_files(text: DataFrame, dialect: Dialect, records: int) -> DataFrame:
+    """As few files, in name order, as hold that many records."""
+    reader, needed = text.sparkSession.read.options(**_options(dialect)).schema(text.schema), []
+    for file in sorted(text.inputFiles()):
+        needed.append(unquote(file))
+        records -= reader.csv(needed[-1]).limit(min(records, 2**31 - 1)).count()
+        if not records:
+            return reader.csv(needed)
     return text
 
 
-def _typed_columns(text: DataFrame, schema: StructType, dialect: Dialect) -> list[Column]:
-    declared = {field.name: field.dataType for field in schema}
-    columns = []
-    for header in text.columns:
-        name, field = header.lower(), F.col(quoted(header))
-        value = F.when(~field.isin(*dialect.missing_values), field)
-        columns.append(_convert(value, declared.get(name, StringType())).alias(name))
-    return columns
+def _parse(text: DataFrame, schema: StructType, dialect: Dialect, *also: Column) -> DataFrame:
+    """The typed columns, any further ones, and why a record is rejected, if it is."""
+    headers = [header for header in text.columns if header != _MISSHAPEN]
+    declared = {field.name: field.dataType for field in schema if field.dataType != StringType()}
+    fields = {header.lower(): F.col(quoted(header)).cast("string") for header in headers}
+    values = {name: F.when(~field.isin(*dialect.missing_values), field) for name, field in fields.items()}
+    numbers = {name: _convert(values[name], declared[name]) for name in values if name in declared}
+
+    # Arrays keep this out of the code generated for the whole stage, which would grow too large to compile.
+    written = F.array_compact(F.array(*[values[name] for name in numbers]).cast("array<string>"))
+    converted = F.array_remove(F.array(F.lit(True), *[number.isNull() for number in numbers.values()]), True)
+    # Java would take 12d, 12f and 0x1p3 for numbers.
+    has_letters = F.array_join(written, "").rlike("[a-df-zA-DF-Z]")
+    verdict = (
+        F.when(field_count(F.col(_MISSHAPEN)) > len(headers), OVERLONG)
+        .when(F.array(*fields.values()) == F.lit(headers), REPEATED_HEADER)
+        .when((F.size(written) != F.size(converted)) | has_letters, BAD_NUMBER)
+    )
+    line = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*fields.values()), CSV_OPTIONS))
+    rejection = F.struct("_metadata.file_name", verdict.alias("verdict"), line.alias("line"))
+    typed = [value.alias(name) for name, value in (values | numbers).items()]
+    return text.select(*typed, *also, F.when(verdict.isNotNull(), rejection).alias(_REJECTION))
 
 
 def _convert(text: Column, kind: DataType) -> Column:
+    """The value, or null if the text does not spell one."""
     if kind == LongType():
         # Some tools write the whole numbers of a column that has gaps as 12.0.
-        return text.try_cast("decimal(38, 18)").try_cast("bigint")
-    if kind == DoubleType():
-        return F.nanvl(text.try_cast("double"), F.lit(None))
-    return text.try_cast(kind.simpleString())
+        return F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", "")).otherwise(text).try_cast(kind)
+    number = text.try_cast(kind)
+    return F.when(F.abs(number) < math.inf, number) if kind == DoubleType() else number

@@ -1,42 +1,67 @@
 """Raw CSV deliveries, checked line by line so that a broken line is set aside rather than guessed at."""
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from airlag.errors import MissingInputError
-from airlag.sources.csv_files import CSV_OPTIONS, MISSING_VALUES
+from airlag.sources.csv_files import (
+    ACCEPTED,
+    BAD_NUMBER,
+    CSV_OPTIONS,
+    MISSING_VALUES,
+    OVERLONG,
+    QUOTED_FIELD,
+    SKIPPED,
+    VERDICTS,
+    field_count,
+)
 from airlag.sources.tables import required_input
 
-# A line's verdict is the first of these that applies. Unbalanced quotes count as a bad number.
-SKIPPED, OVERLONG, BAD_NUMBER, ACCEPTED = VERDICTS = ("skipped", "overlong", "bad_number", "accepted")
-
-# With a separator that no line contains, Spark's CSV source hands over whole lines. Unlike the text
-# source it drops the header of each file, and it still splits large files among tasks.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": ""}
-
 _MISSING = "|".join(re.escape(text) for text in MISSING_VALUES if text)
-_QUOTED = '(?:"[^"]*+")++'
 # Matches a field that spells a missing value, or else captures a quoted field so that it is left whole.
-_MISSING_OR_QUOTED = f'(?<![^,])(?:(?:{_MISSING}|"(?:{_MISSING})")(?![^,])|({_QUOTED}))'
+_MISSING_OR_QUOTED = f'(?<![^,])(?:(?:{_MISSING}|"(?:{_MISSING})")(?![^,])|({QUOTED_FIELD}))'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of the non-blank lines below the header of a file or a folder's files."""
+    """``file_name`` and ``line`` of a file or a folder's files, less each first line and lines of spaces."""
     with required_input(path):
-        lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path)
+        lines = spark.read.text(path)
     if not lines.inputFiles():
         raise MissingInputError(f"No files at {path}")
-    return lines.select("_metadata.file_name", "line")
+    return _below_headers(lines)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """:func:`read_lines` as a stream, a bounded number of files per batch."""
-    reader = spark.readStream.schema("line string").option("maxFilesPerTrigger", files_per_batch)
+def stream_lines(spark: SparkSession, folder: str, limit: dict[str, int]) -> DataFrame:
+    """:func:`read_lines` as a stream, in batches that the ``limit`` option bounds."""
     with required_input(folder):
-        return reader.options(**_WHOLE_LINES).csv(folder).select("_metadata.file_name", "line")
+        return _below_headers(spark.readStream.options(**limit).text(folder))
+
+
+def _below_headers(text: DataFrame) -> DataFrame:
+    """Drop exactly the first physical line of each file, and the lines that are empty or only spaces.
+
+    No built-in expression knows a line's place in its file without a shuffle. So a task, which gets its
+    splits one after another, marks where they start. It sees one number per line, and not the text.
+    """
+
+    def split_starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            splits = batch.to_numpy()
+            yield pa.array(np.append(splits[:1] != previous, splits[1:] != splits[:-1]))
+            previous = splits[-1]
+
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    starts_split = F.arrow_udf(split_starts, "boolean").asNondeterministic()(split)
+    is_header = starts_split & (F.col("_metadata.file_block_start") == 0)
+    lines = text.select("_metadata.file_name", F.col("value").alias("line"), is_header.alias("is_header"))
+    return lines.where("NOT is_header AND trim(line) != ''").drop("is_header")
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -46,16 +71,14 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     so one pattern, made from the schema, checks the whole line first.
     """
     line = F.col("line")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED, "")).otherwise(line)
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
     is_header = F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(False)
     verdict = (
         F.when(is_header | (F.trim(line) == ""), SKIPPED)
         .when(line.rlike(_line_pattern(schema)), ACCEPTED)
-        .when(commas >= len(schema), OVERLONG)
+        .when(field_count(line) > len(schema), OVERLONG)
         .otherwise(BAD_NUMBER)
     )
-    return lines.withColumns({"field_count": commas + 1, "verdict": verdict})
+    return lines.withColumns({"field_count": field_count(line), "verdict": verdict})
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -108,7 +131,7 @@ def _line_pattern(schema: StructType) -> str:
 def _field_pattern(kind: DataType) -> str:
     """Numbers are ASCII digits that fit their type, with an optional minus; doubles may add a fraction."""
     if kind == StringType():
-        return f'(?:[^,"][^,]*+|{_QUOTED}|)'
+        return f'(?:[^,"][^,]*+|{QUOTED_FIELD}|)'
     numbers = {
         LongType(): f"-?0*(?:{_digits_up_to(2**63 - 1)})|-0*{2**63}",
         DoubleType(): r"-?0*[0-9]{1,308}(?:\.[0-9]+)?",

@@ -48,7 +48,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return small_table(spark, [], schema)
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The Parquet files of a folder as a stream, a bounded number of them per batch."""
+def stream_table(spark: SparkSession, folder: str, schema: StructType, limit: dict[str, int]) -> DataFrame:
+    """The Parquet files of a folder as a stream, in batches that the ``limit`` option bounds."""
     with required_input(folder):
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        return spark.readStream.schema(schema).options(**limit).parquet(folder)

@@ -1,36 +1,74 @@
 """Keep the airport criticality ranking current."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airlag.conventions import MIN_FLIGHTS
 from airlag.operators.criticality import airport_criticality
 from airlag.operators.preparation import modeling_rows
 from airlag.operators.totals import delay_totals
+from airlag.session import small_table
 from airlag.sources import schemas
 from airlag.sources.outputs import OutputFolder
 from airlag.sources.tables import read_or_empty, stream_table
 from airlag.streaming.job import CATCH_UP, Pace, StreamingJob, start
 
 _TABLE = "airport_criticality"
+_LEDGER, _LEDGER_SCHEMA = f"{_TABLE}/ledger", "version bigint"
+_VERSIONS_KEPT = 16
 _SCHEMA = """
     origin_airport string, flights bigint, avg_arrival_delay double, delayed_rate double,
     destinations bigint, criticality_score double"""
 
 
+@dataclass(frozen=True)
+class PublishedRanking:
+    """The ranking as numbered versions, of which the last in the ledger is the current one.
+
+    A version is written in full before it enters the ledger, so neither a reader nor a stop meets half of
+    one. Versions take turns in a fixed number of folders.
+    """
+
+    output: OutputFolder
+
+    def publish(self, ranking: DataFrame) -> None:
+        """Make a ranking the current one."""
+        version = self._version() + 1
+        self.output.write_table(self._name(version), ranking)
+        entry = small_table(self.output.spark, [(version,)], _LEDGER_SCHEMA)
+        entry.write.parquet(self.output.path(_LEDGER), mode="append")
+
+    def current(self) -> DataFrame:
+        """The latest complete ranking, which has no rows before the first."""
+        if version := self._version():
+            return self.output.read_table(self._name(version))
+        return small_table(self.output.spark, [], _SCHEMA)
+
+    def _version(self) -> int:
+        ledger = read_or_empty(self.output.spark, self.output.path(_LEDGER), _LEDGER_SCHEMA)
+        return ledger.agg(F.max("version")).first()[0] or 0
+
+    def _name(self, version: int) -> str:
+        return f"{_TABLE}/versions/{version % _VERSIONS_KEPT}"
+
+
 def start_airport_ranking(
     flights_dir: str, output: OutputFolder, pace: Pace = CATCH_UP, min_flights: int = MIN_FLIGHTS
 ) -> StreamingJob:
-    """Follow a folder of Parquet flight files and rewrite ``airport_criticality`` after each batch.
+    """Follow a folder of Parquet flight files and update the :class:`PublishedRanking` after each batch.
 
     The state is one row of totals per pair of airports. It keeps the count of destinations exact and
     never expires, so a flight counts however late it comes. Every rank depends on all airports, which
     is why the ranking is replaced as a whole; repeating that after a stop does no harm.
     """
-    flights = stream_table(output.spark, flights_dir, schemas.FLIGHTS, pace.files_per_batch)
+    flights = stream_table(output.spark, flights_dir, schemas.FLIGHTS, pace.limit)
     totals = delay_totals(modeling_rows(flights), "origin_airport", "destination_airport")
+    ranking = PublishedRanking(output)
 
     def publish(totals_so_far: DataFrame, _batch_id: int) -> None:
-        output.write_table(_TABLE, airport_criticality(totals_so_far, min_flights))
+        ranking.publish(airport_criticality(totals_so_far, min_flights))
 
     query = start(totals.writeStream.outputMode("complete").foreachBatch(publish), output, _TABLE, pace)
-    return StreamingJob(query, lambda: read_or_empty(output.spark, output.path(_TABLE), _SCHEMA))
+    return StreamingJob(query, ranking.current)

@@ -84,7 +84,7 @@ class DailyTable:
 
 def start_daily_delays(flights_dir: str, output: OutputFolder, pace: Pace = CATCH_UP) -> StreamingJob:
     """Follow a folder of Parquet flight files and upsert each batch into ``daily_airport_delays``."""
-    flights = stream_table(output.spark, flights_dir, schemas.FLIGHTS, pace.files_per_batch)
+    flights = stream_table(output.spark, flights_dir, schemas.FLIGHTS, pace.limit)
     table = DailyTable(output)
     query = start(flights.writeStream.foreachBatch(table.upsert), output, _TABLE, pace)
     return StreamingJob(query, table.current)

@@ -21,6 +21,6 @@ def start_ingest(
     the same commit. The lookup tables are used as they are at the start, and a repeated code in one
     of them stops the job.
     """
-    parsed = parse_lines(stream_lines(output.spark, csv_dir, pace.files_per_batch), schemas.FLIGHTS)
+    parsed = parse_lines(stream_lines(output.spark, csv_dir, pace.limit), schemas.FLIGHTS)
     flights = with_label(with_route(enrich(parsed, materialize(airlines), materialize(airports))))
     return start_appending(with_status(flights), output, "ingested_flights", pace, partition_by=STATUS)

@@ -12,13 +12,22 @@ from airlag.sources.tables import read_or_empty
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files make a batch, and how often to look for new ones, such as ``"5 minutes"``.
+    """How much input makes a batch, and how often to look for new files, such as ``"5 minutes"``.
 
-    Without an interval, a job works off the files that are there and stops.
+    A batch is bounded by its bytes, unless a number of files is given instead. Without an interval, a job
+    works off the files that are there and stops.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     interval: str | None = None
+    bytes_per_batch: int = 8 * 2**30
+
+    @property
+    def limit(self) -> dict[str, int]:
+        """The option that bounds the batches of a file source."""
+        if self.files_per_batch:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.bytes_per_batch}
 
 
 CATCH_UP = Pace()

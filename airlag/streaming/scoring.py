@@ -16,6 +16,6 @@ def start_scoring(
     The saved model must not be replaced while the job runs.
     """
     model = DelayModel.load(saved_model)
-    planned = stream_table(output.spark, planned_dir, schemas.PLANNED_FLIGHTS, pace.files_per_batch)
+    planned = stream_table(output.spark, planned_dir, schemas.PLANNED_FLIGHTS, pace.limit)
     scores = model.score_planned(planned).select(ROW_ID, "route", "probability", "prediction")
     return start_appending(scores, output, "flight_scores", pace)

@@ -3,6 +3,8 @@
 import pytest
 
 from airlag.cli import main
+from airlag.streaming.criticality import PublishedRanking
+from airlag.streaming.daily import DailyTable
 from tests.sample_data import AIRLINES, AIRPORTS, flight, numbered, write_csv, write_parquet
 
 
@@ -45,13 +47,10 @@ def test_csv_files_load_at_once_or_as_a_stream(run, tmp_path, odd_dir, output):
     assert {table: output.read_table(table).count() for table in sizes} == sizes
 
 
-@pytest.mark.parametrize(
-    ("command", "table"),
-    [("stream-ranking", "airport_criticality"), ("stream-daily", "daily_airport_delays")],
-)
+@pytest.mark.parametrize(("command", "table"), [("stream-ranking", PublishedRanking), ("stream-daily", DailyTable)])
 def test_streams_work_off_their_folder(run, deliveries, output, command, table):
     run(command, deliveries, "--files-per-batch", "5")
-    assert output.read_table(table).first().flights == 1000
+    assert table(output).current().first().flights == 1000
 
 
 def test_a_repeated_delivery_is_recognized_by_its_path(run, deliveries, capsys):

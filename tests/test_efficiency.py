@@ -3,11 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from airlag.operators.enrichment import enrich
-from airlag.operators.quality import table_summary
+from airlag.operators.enrichment import enrich, flight_lookups
+from airlag.operators.preparation import modeling_rows
+from airlag.operators.quality import repeated_rows, table_summary
 from airlag.operators.traffic import ModelingTable
+from airlag.plans.exploration import explore_delays
 from airlag.plans.loading import with_status
+from airlag.plans.modeling import build_modeling_table
 from airlag.queries import delays, disruptions
 from airlag.sources import schemas
 from airlag.sources.csv_files import read_csv
@@ -30,6 +34,19 @@ def test_reports_push_their_filters_and_read_only_their_columns(spark, small_dir
     assert "ReadSchema: struct<cancelled:bigint,cancellation_reason:string>" in plan
 
 
+@pytest.mark.parametrize(("job", "scans"), [("exploration", 3), ("modeling table", 2), ("repeated rows", 2)])
+def test_jobs_scan_the_flights_no_more_often_than_needed(spark, small_dir, output, job, scans):
+    flights, *lookups = read_tables(spark, small_dir, "flights", "airlines", "airports")
+    seen = spark.sparkContext.accumulator(0)
+    watched = flights.where(F.udf(lambda: seen.add(1) is None, "boolean").asNondeterministic()())
+    {
+        "exploration": lambda: explore_delays(watched, modeling_rows(watched), output),
+        "modeling table": lambda: build_modeling_table(watched, flight_lookups(*lookups), output),
+        "repeated rows": lambda: repeated_rows(watched).collect(),
+    }[job]()
+    assert seen.value == scans * flights.count()
+
+
 def test_loading_matches_and_parses_each_line_once(spark, tmp_path):
     lines = read_lines(spark, write_csv(tmp_path / "flights.csv", [flight()]))
     plan = physical_plan(with_status(parse_lines(lines, schemas.FLIGHTS)))
@@ -42,7 +59,7 @@ def test_the_widest_stages_stay_small_enough_to_be_compiled(spark, small_dir, tm
     flights, *lookups = read_tables(spark, small_dir, "flights", "airlines", "airports")
     path = write_csv(tmp_path / "flights.csv", [flight()])
     build = {
-        "reading": lambda: read_csv(spark, path, schemas.FLIGHTS),
+        "reading": lambda: read_csv(spark, path, schemas.FLIGHTS).records,
         "ingest": lambda: enrich(parse_lines(read_lines(spark, path), schemas.FLIGHTS), *lookups),
         "modeling table": lambda: ModelingTable.of(enrich(flights, *lookups)).rows,
         "duplicates": lambda: table_summary(flights, "flights"),

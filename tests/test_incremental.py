@@ -16,7 +16,7 @@ from airlag.operators.preparation import modeling_rows, with_label, with_route
 from airlag.plans.loading import LoadedTable, load_flights
 from airlag.plans.route_refresh import RouteTable
 from airlag.plans.training import publish_model
-from airlag.streaming.criticality import start_airport_ranking
+from airlag.streaming.criticality import PublishedRanking, start_airport_ranking
 from airlag.streaming.daily import DailyTable, start_daily_delays
 from airlag.streaming.ingest import start_ingest
 from airlag.streaming.job import Pace
@@ -80,8 +80,9 @@ def test_the_streamed_ranking_resumes_after_a_stop(spark, tmp_path, output):
         return sorted(tuples(airport_criticality(modeling_rows(flights_frame(spark, rows)), 10)))
 
     assert sorted(tuples(deliver_and_run(0))) == ranking_of(DELIVERIES[0])
-    with stopped_after_writing("airport_criticality"):
+    with stopped_after_writing("airport_criticality/versions/2"):
         deliver_and_run(1)
+    assert sorted(tuples(PublishedRanking(output).current())) == ranking_of(DELIVERIES[0])
     assert sorted(tuples(deliver_and_run(2))) == ranking_of(FLIGHTS)
 
 
@@ -139,6 +140,18 @@ def test_ingest_appends_each_file_once_across_restarts(spark, tmp_path, output):
         start_ingest(str(folder), airlines.union(airlines), airports, output)
 
 
+def test_a_stream_salts_its_joins_and_bounds_batches_by_bytes(spark, tmp_path, output, tight_limits, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    airlines, airports = frame(spark, "airlines", AIRLINES), frame(spark, "airports", AIRPORTS)
+    for name in "ab":
+        sample_data.write_csv(tmp_path / "in" / name, [flight(flight_number=number) for number in range(200)])
+    job = start_ingest(str(tmp_path / "in"), airlines, airports, output, Pace(bytes_per_batch=20_000))
+    table = job.result()
+    assert tuples(table.select("origin_city", "destination_state")) == [("São Hub", "N1")] * 400
+    assert len(job.query.recentProgress) == 2
+    assert len(table.inputFiles()) > 8
+
+
 def test_streamed_scores_equal_batch_scores_across_restarts(spark, tmp_path, output):
     saved_model = publish_model(flights_frame(spark, sample_data.random_flights(400, seed=7)), output)
     folder = tmp_path / "in"

@@ -48,13 +48,14 @@ def write_study_input(folder: Path, rows: list[dict], airlines: list[dict] = AIR
 def test_the_whole_study_and_a_capped_rerun(spark, tmp_path, output, capsys):
     not_modeled = [flight(cancelled=1, cancellation_reason="B"), flight(airline="NA")]
     rows = not_modeled + sample_data.random_flights(3200)
-    input_dir = write_study_input(tmp_path / "in", rows)
+    input_dir = write_study_input(tmp_path / "in", [*rows, flight(cancelled="yes"), flight(distance=500.9)])
     summary = run_study(input_dir, output).first()
 
     def report(name: str) -> list[dict]:
         return read_report(output.path(f"reports/{name}"))
 
     assert tuple(summary)[:8] == (3202, 3200, 800, 14, 3, 1, 1, 6)
+    assert [tuple(row.values()) for row in read_report(output.path("summaries/quarantine"))] == [("flights", "bad_number", "2")]
     assert names_in(output.path("reports")) == STUDY_REPORTS
     assert names_in(output.path("models")) == {"baseline_majority", "logistic_regression", "random_forest"}
     assert all(read_report(output.path(f"charts/{name}")) for name in names_in(output.path("charts")))
@@ -69,7 +70,11 @@ def test_the_whole_study_and_a_capped_rerun(spark, tmp_path, output, capsys):
     bystander = Path(output.path("reports/notes.txt"))
     bystander.write_text("not the job's")
     saved_models = set(Path(output.path("models")).rglob("*"))
-    main(["study", "--input", input_dir, "--output", output.root, "--max-rows", "202", "--no-save"], spark)
+    models_run = output.read_document("models/random_forest/manifest")["run_id"]
+    assert output.read_document("summaries/training")["run_id"] == models_run
+    options = ["--max-rows", "202", "--no-save", "--line-breaks", "--missing-values", "", "NA"]
+    main(["study", "--input", input_dir, "--output", output.root, *options], spark)
+    assert output.read_document("summaries/training")["run_id"] != models_run
     (rerun,) = read_report(output.path("summaries/run"))
     assert list(rerun.values())[:7] == ["202", "200", "50", "14", "0", "0", "0"]
     assert "flights_loaded" in capsys.readouterr().out
@@ -92,8 +97,10 @@ def test_faulty_input_stops_the_study_before_it_writes(tmp_path, output, rows, a
 
 def test_validation_skips_what_absent_columns_cannot_tell(spark, output):
     rows = flights_frame(spark, [flight(), flight(diverted=1)]).drop("cancelled", "arrival_delay")
+    validate({"flights": flights_frame(spark, [flight()])}, output)
     validation = validate({"flights": rows}, output)
-    assert validation.reports == ["flights_missing"] == list(names_in(output.path("reports")))
+    assert validation.reports == ["flights_missing"]
+    assert read_report(output.path("reports/arrival_delay_distribution")) == []
     summary = validation.summary.first()
     assert (summary.column_count, summary.cancelled_rate, summary.diverted_rate) == (29, None, 0.5)
     profile = read_report(output.path("reports/flights_missing"))
