@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.llm import arrays, trigrams
@@ -37,6 +37,7 @@ class TrigramModels:
 
     vocabulary: Broadcast
     shards: DataFrame
+    shard_count: int
 
     @classmethod
     def train(
@@ -45,28 +46,26 @@ class TrigramModels:
         *,
         vocabulary_size: int = 50_000,
         max_training_bytes: int = 2**28,
-        shard_bytes: int = 5 * 2**20,
+        shard_count: int = 16,
     ) -> Self:
         """Train on ``model, text``.
 
         A model with more than ``max_training_bytes`` of text learns from about that much, in whole texts
-        picked by hash. This also bounds the shard of the commonest word. A model has a shard for every
-        ``shard_bytes`` of its text. The models share the ``vocabulary_size`` words that are relatively most
+        picked by hash. This also bounds the shard of the commonest word. Each model has ``shard_count``
+        shards, and a scored text gets a partial sum from each. The models share the ``vocabulary_size`` words that are relatively most
         frequent in any of them.
         """
         if not 0 < vocabulary_size <= trigrams.MAX_VOCABULARY:
             raise ValueError(f"The vocabulary holds 1 to {trigrams.MAX_VOCABULARY} words, not {vocabulary_size}.")
         with Workspace(texts.sparkSession, "trigram-training") as work:
             used = F.least("bytes", F.lit(max_training_bytes))
-            plans = _volumes(texts).select(
-                "model", (used / F.col("bytes")).alias("share"), used.alias("bytes"), _parts(used, shard_bytes, "shards")
-            )
+            plans = _volumes(texts).select("model", (used / F.col("bytes")).alias("share"), used.alias("bytes"))
             plans = Lookup.measured(work.store(plans), "model")
             draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(2**40)) / 2**40
             sample = left_join(texts.select("model", "text"), plans).where(draw < F.col("share"))
             vocabulary = texts.sparkSession.sparkContext.broadcast(_vocabulary(sample, vocabulary_size))
 
-            counts = map_partitions(sample, partial(_count_trigrams, vocabulary), _COUNTS)
+            counts = map_partitions(sample, partial(_count_trigrams, vocabulary, shard_count), _COUNTS)
             merge = partial(_merge_counts, len(vocabulary.value) + trigrams.FIRST_WORD)
             statistics = "tallies array<long>, preceding_words array<long>"
             merged = work.store(map_groups(counts, _SHARD, merge, f"{_COUNTS}, {statistics}"))
@@ -74,10 +73,11 @@ class TrigramModels:
                 merged.select("model", "tallies", "preceding_words"),
                 ["model"],
                 _sum_statistics,
-                "model long, shards int, tallies binary, preceding_words binary",
+                "model long, tallies binary, preceding_words binary",
             )
-            shards = merged.drop("tallies", "preceding_words")
-            return cls(vocabulary, settle(left_join(shards, Lookup.measured(work.store(totals), "model"))))
+            totals = Lookup.measured(work.store(totals), "model")
+            shards = settle(left_join(merged.drop("tallies", "preceding_words"), totals))
+            return cls(vocabulary, shards, shard_count)
 
     def perplexities(self, texts: DataFrame, *, split_bytes: int = 2**29) -> DataFrame:
         """``id, variant, perplexity`` per token, the end of the text included, from ``id, variant, model, text``.
@@ -85,12 +85,12 @@ class TrigramModels:
         Texts without words or without a trained model get no row. Every ``split_bytes`` of a model's texts
         meet their own copy of its shards, so no word, however common, makes a task grow with the corpus.
         """
-        plans = _volumes(texts).join(self.shards.where("shard = 0").select("model", "shards"), "model")
-        plans = settle(plans.select("model", "shards", _parts(F.col("bytes"), split_bytes, "splits")))
-        plans = Lookup.measured(plans, "model")
-        planned = left_join(texts.select(*KEY, "model", "text"), plans).where(F.col("shards").isNotNull())
-        questions = map_partitions(planned, partial(_ask_shards, self.vocabulary), _QUESTIONS)
-        copies = left_join(self.shards.drop("shards"), plans)
+        plans = _volumes(texts).join(self.shards.where("shard = 0").select("model"), "model")
+        splits = F.ceil(F.col("bytes") / split_bytes).cast("int").alias("splits")
+        plans = Lookup.measured(settle(plans.select("model", splits)), "model")
+        planned = left_join(texts.select(*KEY, "model", "text"), plans).where(F.col("splits").isNotNull())
+        questions = map_partitions(planned, partial(_ask_shards, self.vocabulary, self.shard_count), _QUESTIONS)
+        copies = left_join(self.shards, plans)
         copies = copies.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
         costs = map_group_pairs(copies, questions, [*_SHARD, "split"], _answer, "id long, variant int, cost long, tokens long")
         return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
@@ -100,10 +100,6 @@ def _volumes(texts: DataFrame) -> DataFrame:
     return texts.groupBy("model").agg(F.sum(F.octet_length("text")).alias("bytes")).where("bytes > 0")
 
 
-def _parts(amount: Column, part: int, name: str) -> Column:
-    return F.ceil(amount / part).cast("int").alias(name)
-
-
 def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         models = batch["model"].to_numpy()
@@ -134,11 +130,11 @@ def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     return enumerate(np.split(np.argsort(shard, kind="stable"), bounds))
 
 
-def _count_trigrams(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for model, batch in _by_model(batches):
         keys, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary.value)[0], return_counts=True)
         if len(keys):
-            for shard, own in _deal(keys, batch["shards"][0].as_py()):
+            for shard, own in _deal(keys, shards):
                 yield {"model": [model], "shard": [shard]} | _packed(trigrams=keys[own], counts=counts[own])
 
 
@@ -162,15 +158,15 @@ def _merge_counts(tokens: int, blocks: pa.Table) -> Columns:
 
 def _sum_statistics(shards: pa.Table) -> Columns:
     totals = {name: shards[name].to_numpy().sum() for name in ("tallies", "preceding_words")}
-    return {"model": shards["model"][:1], "shards": [shards.num_rows]} | _packed(**totals)
+    return {"model": shards["model"][:1]} | _packed(**totals)
 
 
-def _ask_shards(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _ask_shards(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for model, batch in _by_model(batches):
         keys, lengths = trigrams.trigrams_of(batch["text"], vocabulary.value)
         (ids, variants), owners = arrays.numbers(batch, *KEY), arrays.owners_of(lengths)
         split = int(arrays.scramble(ids ^ variants).sum()) % batch["splits"][0].as_py()
-        for shard, own in _deal(keys, batch["shards"][0].as_py()):
+        for shard, own in _deal(keys, shards):
             if len(own):
                 starts = arrays.run_starts(owners[own])
                 asking = owners[own[starts]]
