@@ -115,8 +115,9 @@ class _Verifier:
 
     def __init__(self, texts: DataFrame, lists: DataFrame, scheme: Scheme, block: int, work: Workspace) -> None:
         self.texts, self.lists, self.scheme, self.work = texts, lists, scheme, work
-        hubs = lists.groupBy("list").agg(F.min("set_id").alias("hub"))
-        spokes = lists.join(work.store(hubs), "list").select("set_id", "hub")
+        entries = lists.select("set_id", F.explode("lists").alias("list"))
+        hubs = entries.groupBy("list").agg(F.min("set_id").alias("hub"))
+        spokes = entries.join(work.store(hubs), "list").select("set_id", "hub")
         families = connected_components(spokes, work).toDF("set_id", "family")
         share = F.greatest(F.col("n_shingles") / block, F.lit(1 / _BLOCK_SETS))
         self.members = families.join(texts.select("set_id", F.least(share, F.lit(1.0)).alias("share")), "set_id")
@@ -155,6 +156,7 @@ class _Verifier:
     def _tiles_sharing_lists(self, blocks: DataFrame) -> DataFrame:
         """Send a set to meet each block with which it shares a list, unless they are of one component."""
         listed = self.lists.join(blocks.select("set_id", "block", "component"), "set_id")
+        listed = listed.withColumn("list", F.explode("lists"))
         offered = listed.select("list", F.col("block").alias("other"), F.col("component").alias("its_component"))
         apart = F.coalesce(F.col("component") != F.col("its_component"), F.lit(True))
         meetings = listed.join(self.work.store(offered.distinct()), "list").where(apart)

@@ -76,7 +76,7 @@ def contested_memberships(texts: DataFrame, memberships: DataFrame, scheme: Sche
 
 
 def candidate_lists(contested: DataFrame, scheme: Scheme, work: Workspace) -> DataFrame:
-    """``list, set_id``, such that any two matching sets share a list, from ``set_id, band, text``.
+    """``set_id, lists``, such that any two matching sets share a list, from ``set_id, band, text``.
 
     Lists are counted before they are joined, and adaptive execution splits the joins on long ones.
     """
@@ -88,7 +88,7 @@ def candidate_lists(contested: DataFrame, scheme: Scheme, work: Workspace) -> Da
     hits = work.store(postings.join(shared, "key"))
     probes = work.store(_cheapest_probes(hits))
     posted = hits.select(_list_of(F.col("whole")), "set_id").join(probes.select("list").distinct(), "list")
-    return work.store(posted.unionByName(probes))
+    return work.store(posted.unionByName(probes).groupBy("set_id").agg(F.collect_set("list").alias("lists")))
 
 
 def _list_of(whole: Column) -> Column:
