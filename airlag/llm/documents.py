@@ -41,11 +41,10 @@ def attach(docs: DataFrame, verdicts: DataFrame, *content: str) -> tuple[DataFra
 
     Returns the rows and the name of their new struct column, which is null where there is no verdict.
     """
-    name = unused_name()
-    packed = broadcast_if_small(verdicts).select(F.struct("*").alias(name))
-    row_id, variant = _key_of(content)
-    same_key = (row_id == F.col(name)["id"]) & (variant == F.col(name)["variant"])
-    return docs.join(packed, same_key, "left"), name
+    name, key = unused_name(), [unused_name() for _ in KEY]
+    packed = broadcast_if_small(verdicts).select(*KEY, F.struct("*")).toDF(*key, name)
+    # With the key computed beforehand, a shuffle join moves the content only if the caller goes on to use it.
+    return docs.withColumns(dict(zip(key, _key_of(content)))).join(packed, key, "left").drop(*key), name
 
 
 def with_verdicts(docs: DataFrame, verdicts: DataFrame, *content: str) -> DataFrame:
@@ -58,4 +57,5 @@ def with_verdicts(docs: DataFrame, verdicts: DataFrame, *content: str) -> DataFr
 def _key_of(content: Sequence[str]) -> tuple[Column, Column]:
     # Spark's hash skips nulls, so the null flags are hashed too.
     parts = [part for name in content for part in (F.col(name).isNull(), F.col(name).cast("string"))]
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.hash(*parts)
+    stand_in = _LAST_ID - F.pmod(F.xxhash64(*parts), F.lit(2**40))
+    return F.coalesce(F.col("doc_id").cast("long"), stand_in), F.hash(*parts)
