@@ -1,7 +1,7 @@
 """Train word trigram models as sharded count tables, and score documents by joining them to the shards.
 
 Trigrams are dealt to shards by their middle word and cross the network in compressed blocks rather than as
-rows. Only the vocabulary, whose size is a parameter, passes through the driver.
+rows. Only the vocabulary, whose size is a parameter, is collected.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -165,7 +165,8 @@ def _ask_shards(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordB
     for model, batch in _by_model(batches):
         keys, lengths = trigrams.trigrams_of(batch["text"], vocabulary.value)
         (ids, variants), owners = arrays.numbers(batch, *KEY), arrays.owners_of(lengths)
-        split = int(arrays.scramble(ids ^ variants).sum()) % batch["splits"][0].as_py()
+        # A task that is run again asks the same copy, in whatever order its rows come.
+        split = TaskContext.get().partitionId() % batch["splits"][0].as_py()
         for shard, own in _deal(keys, shards):
             if len(own):
                 starts = arrays.run_starts(owners[own])

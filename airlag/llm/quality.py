@@ -50,8 +50,9 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, quantile: float, slack: float
         vouched = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
         vouched = broadcast_if_small(work.store(vouched))
         rows, half = keyed(docs, *_CONTENT), F.pmod(F.xxhash64("text"), F.lit(2))
-        examples = rows.join(vouched, "doc_id").withColumn("model", F.xxhash64("lang", half))
-        models = TrigramModels.train(examples, **training)
+        with Workspace(docs.sparkSession, "trusted-text") as training_work:
+            examples = rows.join(vouched, "doc_id").select(F.xxhash64("lang", half).alias("model"), "text")
+            models = TrigramModels.train(training_work.store(examples), **training)
         perplexities = models.perplexities(rows.withColumn("model", F.xxhash64("lang", 1 - half)))
 
         worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("worded")
