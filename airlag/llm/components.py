@@ -1,5 +1,7 @@
 """Connected components by repeated contraction."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,18 +17,18 @@ from airlag.session import rows_per_slice
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """``node, component`` for both ends of every edge, given as two long columns.
 
-    A component is named after one of its nodes. In each round every node merges into the neighbour with the
-    lowest random priority, which shrinks any graph, chains included, by a constant factor. The rounds end
+    A component is named after one of its nodes. In each step every node merges into the neighbour with the
+    lowest random priority, which shrinks any graph, chains included, by a constant factor. The steps end
     when the remaining edges are few enough for one task (``spark.airlag.rowsPerSlice``).
     """
     edges, limit = work.store(edges.toDF("a", "b").distinct()), rows_per_slice(edges.sparkSession)
-    rounds = []
+    steps = []
     while edges.count() > limit:
-        rounds.append(work.store(_leaders(edges, seed=len(rounds))))
-        merged = _renamed(_renamed(edges, "a", rounds[-1]), "b", rounds[-1]).where("a != b")
+        steps.append(work.store(_leaders(edges, seed=len(steps))))
+        merged = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]).where("a != b")
         edges = work.store(merged.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
     labels = work.store(map_partitions(edges.coalesce(1), _label_rest, "node long, component long"))
-    for leaders in reversed(rounds):
+    for leaders in reversed(steps):
         labels = work.store(_renamed(leaders, "component", labels))
     return labels
 
@@ -54,7 +56,7 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
-def _label_rest(batches) -> list[Columns]:
+def _label_rest(batches: Iterable[pa.RecordBatch]) -> list[Columns]:
     batches = list(batches)
     if not batches:
         return []

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.llm import arrays
@@ -30,6 +30,9 @@ _DESCRIPTIONS = """id long, variant int, doc_id long, n_shingles long, digest bi
 # A task holds a square matrix over its sets, so however small they are, a block takes about this many.
 _BLOCK_SETS = 1000
 _ROWS_AT_ONCE = 128
+_BUNDLE = 1000
+# The component of a block whose sets are not known to be connected. No set has a negative id.
+_MIXED = -1
 
 
 def jaccard_groups(
@@ -124,7 +127,7 @@ class _Verifier:
 
     def components_and_links(self) -> DataFrame:
         """Verify every two blocks that share a list."""
-        unconnected = self.members.withColumn("component", F.lit(None).cast("long"))
+        unconnected = self.members.withColumn("component", F.lit(_MIXED))
         found = self._verify(self._tiles_sharing_lists(self._cut(unconnected, "family")))
         return self._close(found).join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
 
@@ -148,18 +151,23 @@ class _Verifier:
         return self.work.store(dealt.withColumn("block", F.xxhash64(*keys, "part")))
 
     def _cut_by_component(self, members: DataFrame) -> DataFrame:
-        """Give large components blocks of their own. In the mixed blocks, ``component`` is null."""
+        """Give large components blocks of their own, and put the other sets of a family into mixed ones."""
         large = members.groupBy("component").agg((F.sum("share") > 0.5).alias("large")).where("large")
         members = left_join(members, Lookup.measured(self.work.store(large), "component"))
-        return self._cut(members.withColumn("component", F.when(F.col("large"), F.col("component"))), "family", "component")
+        component = F.when(F.col("large"), F.col("component")).otherwise(_MIXED)
+        return self._cut(members.withColumn("component", component), "family", "component")
 
     def _tiles_sharing_lists(self, blocks: DataFrame) -> DataFrame:
         """Send a set to meet each block with which it shares a list, unless they are of one component."""
-        listed = self.lists.join(blocks.select("set_id", "block", "component"), "set_id")
+        listed = self.lists.join(blocks.select("set_id", "block", "part", "component"), "set_id")
         listed = listed.withColumn("list", F.explode("lists"))
-        offered = listed.select("list", F.col("block").alias("other"), F.col("component").alias("its_component"))
-        apart = F.coalesce(F.col("component") != F.col("its_component"), F.lit(True))
-        meetings = listed.join(self.work.store(offered.distinct()), "list").where(apart)
+        # Blocks are offered in bundles, so that a set passes over many of its own component at once.
+        bundle = F.col("component").alias("its_component"), F.floor(F.col("part") / _BUNDLE).alias("bundle")
+        offered = listed.groupBy("list", *bundle).agg(F.sort_array(F.collect_set("block")).alias("others"))
+        apart = (F.col("component") != F.col("its_component")) | (F.col("component") == _MIXED)
+        meetings = listed.join(self.work.store(offered), "list").where(apart)
+        meetings = meetings.select("set_id", "block", "others").distinct()
+        meetings = meetings.withColumn("other", F.explode("others"))
         low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
         return meetings.select("set_id", "block", low, high).distinct()
 
@@ -190,7 +198,7 @@ def _verify_tile(scheme: Scheme, tile: pa.Table) -> Columns:
 
 def _by_document(described: DataFrame, sets: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
     """Name each component after its first document, and pass that on to all copies of its sets."""
-    own: Column = F.struct(*KEY, "doc_id")
+    own = F.struct(*KEY, "doc_id")
     labelled = sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     leaders = work.store(sets.join(labels, "set_id").groupBy("component").agg(F.min(own).alias("leader")))
     grouped = left_join(labelled, Lookup.measured(leaders, "component")).where("leader IS NOT NULL OR copies > 1")

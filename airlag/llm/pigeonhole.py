@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.llm import arrays
+from airlag.llm.documents import broadcast_if_small
 from airlag.llm.shingles import Bands, Subsets, hashed_sets
 from airlag.llm.tasks import Columns, map_batches
 from airlag.llm.workspace import Workspace
@@ -87,7 +88,8 @@ def candidate_lists(contested: DataFrame, scheme: Scheme, work: Workspace) -> Da
     shared = work.store(lengths.where("subsets > 0 AND subsets + deletions > 1"))
     hits = work.store(postings.join(shared, "key"))
     probes = work.store(_cheapest_probes(hits))
-    posted = hits.select(_list_of(F.col("whole")), "set_id").join(probes.select("list").distinct(), "list")
+    probed = broadcast_if_small(work.store(probes.select("list").distinct()))
+    posted = hits.select(_list_of(F.col("whole")), "set_id").join(probed, "list")
     return work.store(posted.unionByName(probes).groupBy("set_id").agg(F.collect_set("list").alias("lists")))
 
 
