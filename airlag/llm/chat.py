@@ -6,7 +6,7 @@ once and finds, by binary search in the token offsets, the tokens that each of t
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -105,7 +105,7 @@ def format_chats(
 def masked_text() -> Column:
     """For a row of :func:`format_chats`, the rendered text under the loss mask, still escaped."""
 
-    def edge(step: int):
+    def edge(step: int) -> Callable[[Column, Column], Column]:
         def at_edge(_: Column, index: Column) -> Column:
             return F.get("loss_mask", index) & ~F.coalesce(F.get("loss_mask", index + step), F.lit(False))
 

@@ -15,7 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.llm import arrays
@@ -48,7 +48,7 @@ def exact_top_k(
     smaller id, and all candidates where there are fewer than ``k``. Both inputs have ``vec_id, embedding``;
     :func:`airlag.llm.vectors.usable_vectors` says which rows take part. Shorter vectors end in zeros.
 
-    ``pivots`` bounds what reaches the driver, and a task solves about ``block_queries`` queries against
+    ``pivots`` bounds what is collected, and a task solves about ``block_queries`` queries against
     ``slice_rows`` candidates. These and the seed affect only the speed.
     """
     spark = candidates.sparkSession
@@ -170,7 +170,7 @@ def _parts(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
 
 def _dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Put a row in one part of its own side, and repeat it for every part of the other side."""
-    part: Column = F.pmod(F.xxhash64("vec_id"), f"{own}s").cast("int")
+    part = F.pmod(F.xxhash64("vec_id"), f"{own}s").cast("int")
     return rows.select("group", part.alias(own), every(F.col(f"{other}s")).alias(other), "vec_id", "vector", "cell", "distance")
 
 
@@ -213,6 +213,8 @@ class _Best:
         return np.flatnonzero(~self.filled[:, -1] | (self.scores[:, -1] <= ceilings.clip(min=_LONG.min)))
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, allowed: np.ndarray) -> None:
+        better = ~self.filled[queries, -1] | (scores.max(axis=1) >= self.scores[queries, -1])
+        queries, scores, allowed = queries[better], scores[better], allowed[better]
         for slab in arrays.slabs(np.full(len(queries), len(ids)), self._CELLS_AT_ONCE):
             kept, offered = (self.scores, self.ids, self.filled), np.broadcast_arrays(scores[slab], ids, allowed[slab])
             merged = [np.hstack([old[queries[slab]], new]) for old, new in zip(kept, offered)]

@@ -44,7 +44,7 @@ class PermutationIndex:
     ) -> Self:
         """Index every usable, non-zero vector of ``vec_id, embedding`` under its ``depth`` nearest pivots.
 
-        The ``pivots`` are a sample of at most that many vectors, and all that is fitted or reaches the driver.
+        The ``pivots`` are a sample of at most that many vectors, and all that is fitted or collected.
         :func:`airlag.llm.vectors.usable_vectors` says which rows take part. Shorter vectors end in zeros.
         """
         spark = embeddings.sparkSession

@@ -22,8 +22,9 @@ def usable_vectors(embeddings: DataFrame, *, allow_zero: bool = True) -> DataFra
 
 
 def sample_pivots(vectors: DataFrame, count: int, seed: int) -> pa.ChunkedArray:
-    """At most ``count`` different vectors, picked by hash. Nothing else reaches the driver."""
-    distinct = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(2 * count).select("vector").distinct()
+    """Collect at most ``count`` different vectors of a stored table, picked by hash."""
+    drawn = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(vectors.count(), 1))) < 2 * count + 64
+    distinct = vectors.where(drawn).select("vector").distinct()
     return distinct.orderBy(F.xxhash64("vector", F.lit(seed))).limit(count).toArrow()["vector"]
 
 
