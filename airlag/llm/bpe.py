@@ -9,7 +9,7 @@ tokenizer file says, cut at all remaining forced boundaries, and merged side by
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any, Self
@@ -18,10 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airlag.llm import arrays
 from airlag.llm.bpe_merges import Merges, UnsupportedTokenizerError, byte_symbols
+from airlag.llm.documents import unused_name
 from airlag.llm.tasks import map_column, share
 
 # Steps that treat a text the same way if it is first cut before its words.
@@ -83,6 +85,20 @@ class BytePairCodec:
 
         return docs.withColumn(output, map_column(docs.sparkSession, ids, decode, "string"))
 
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``token_ids`` and ``decoded`` as the two steps would, in one Python worker rather than two."""
+        codec, both = share(docs.sparkSession, self), unused_name()
+
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(_Encoder(codec.value).encode, batches):
+                decoded = _decode(ids, codec.value.spellings, codec.value.separator)
+                yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
+
+        layout = "struct<token_ids: array<int>, decoded: string>"
+        results = map_column(docs.sparkSession, docs[text].cast("string"), there_and_back, layout)
+        fields = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
+        return docs.withColumn(both, results).withColumns(fields).drop(both)
+
 
 class _Encoder:
     """Encodes the batches of one task, and remembers a bounded number of pieces from batch to batch."""
@@ -132,7 +148,7 @@ class _Encoder:
         return arrays.list_array(ids.astype(np.int32), np.diff(offsets[[0, *piece_ends]]))
 
 
-def _splitter(front_end: Tokenizer):
+def _splitter(front_end: Tokenizer) -> Callable[[str], list[str]]:
     """A function from a text to its normalized words, written in byte symbols."""
     normalize = front_end.normalizer.normalize_str if front_end.normalizer is not None else str
     pre_tokenize = front_end.pre_tokenizer.pre_tokenize_str

@@ -67,7 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the number of its ids and digests of both results."""
     codec = BytePairCodec.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).select(
+    return codec.round_trip(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -72,7 +72,7 @@ def test_decoding_skips_what_is_no_token_and_replaces_broken_characters(spark):
 @pytest.mark.parametrize("texts", [[], [None], [""], [" \n"]])
 def test_tables_without_any_word_are_encoded(spark, texts):
     codec = BytePairCodec.from_file(tokenizer_file(BPE_FILE))
-    assert [row.decoded for row in codec.decode(codec.encode(table(spark, enumerate(texts)))).collect()] == [""] * len(texts)
+    assert [row.decoded for row in codec.round_trip(table(spark, enumerate(texts))).collect()] == [""] * len(texts)
 
 
 @pytest.mark.parametrize("normalizer", [{"type": "Strip", "strip_left": True, "strip_right": True}, {"type": "Replace", "pattern": {"String": " "}, "content": ""}])
