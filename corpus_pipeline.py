@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of in
 that the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from airlag.llm.mixing import mix_sources
 from airlag.llm.quality import filter_quality, trusted_by_labels
 from airlag.llm.queries import BPE_FILE, SOURCE_WEIGHTS
 from airlag.llm.tokenizer_files import tokenizer_file
+from airlag.session import build_session
 from airlag.sources.outputs import OutputFolder
 from airlag.sources.tables import read_table
 
@@ -44,7 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row of the mix its token ids, their number, and the text that they decode to."""
     codec = BytePairCodec.from_file(tokenizer_file(BPE_FILE))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return codec.decode(codec.encode(docs)).select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded")
+    return codec.round_trip(docs).select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded")
 
 
 STAGES = [
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
