@@ -11,35 +11,30 @@ leaves open are paired with all their candidates. A family of near copies theref
 its pairs, and long lists are cut into parts of bounded size.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlag.llm import arrays
+from airlag.llm import line_sets
 from airlag.llm.documents import KEY, attach, broadcast_if_small, keyed, unused_name
-from airlag.llm.similarity import Threshold, Values
+from airlag.llm.similarity import Threshold
 from airlag.llm.tasks import Columns, map_batches, map_partitions, whole_runs
 from airlag.llm.words import WORD, Words
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
 
-# A line is known and ordered by its document's id and its place: the document's variant in the upper
-# 32 bits and the line's number in the lower.
 _LINE = ["id", "place"]
 _PARTNER = ["partner_id", "partner_place"]
-_TRAITS = ["size", "position", "low_bits", "high_bits"]
 _SKETCHES = """digest long, second_digest long, id long, place long, size long, low_bits long,
     high_bits long, prefix array<long>"""
 _SCREENED = """token long, salt int, salts int, id long, place long, size long, position int, low_bits long,
     high_bits long, partner_id long, partner_place long, doubt long"""
-_PAIRS_AT_ONCE = 2**17
-_NO_PARTNER = np.iinfo(np.int64).max
 
 
 def dedup_lines(
@@ -67,18 +62,13 @@ def dedup_lines(
     texts = keyed(docs, "text").drop("doc_id")
     with Workspace(spark, "line-dedup") as work:
         levels = spark.sparkContext.broadcast(_frequency_levels(texts, count_cells))
-        sketches = map_batches(texts, partial(_sketch_lines, rule, levels), _SKETCHES)
+        sketches = map_batches(texts, partial(line_sets.sketch_lines, rule, levels), _SKETCHES)
         earliest = F.min(F.struct(*_LINE, "size", "low_bits", "high_bits", "prefix")).alias("line")
         firsts = work.store(sketches.groupBy("digest", "second_digest").agg(earliest).select("line.*"))
         levels.unpersist()
 
-        entries = work.store(_screen(firsts, rule, list_rows, work))
-        wording = work.store(_wording(texts, work.store(_numbers_by_document(entries))))
-        likeliest = F.min(F.struct("doubt", *_PARTNER)).alias("best")
-        first_tries = entries.where(F.col("doubt").isNotNull()).groupBy(*_LINE).agg(likeliest)
-        matched = work.store(_verify(first_tries.select(*_LINE, "best.*"), wording, rule))
-        matched_later = _verify(_all_candidates(entries, matched, rule), wording, rule)
-        kept = settle(_numbers_by_document(firsts.join(matched.union(matched_later), _LINE, "left_anti")))
+        matched = _LineJoin(rule, list_rows, work).later_matches(firsts, texts)
+        kept = settle(_numbers_by_document(firsts.join(matched, _LINE, "left_anti")))
     return _rewrite(docs, kept, drop_emptied)
 
 
@@ -101,131 +91,75 @@ def _frequency_levels(texts: DataFrame, cells: int) -> np.ndarray:
     return levels
 
 
-def _sketch_lines(rule: Threshold, levels: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """For each line with words: 128 bits that identify its set, 128 parity bits, and its rarest words."""
-    lines = pc.split_pattern(batch["text"], "\n")
-    words = Words.lowered(lines.flatten())
-    hashes = words.hashes()
-    rarest_first = np.argsort(hashes)
-    level = levels.value[hashes[rarest_first] % len(levels.value)]
-    rarest_first = rarest_first[np.argsort(level, kind="stable")]
-    rank = np.empty_like(rarest_first)
-    rank[rarest_first] = np.arange(len(rank))
-    members, sizes = _sorted_sets(rank[words.codes], words.counts)
-    hashes = hashes[rarest_first]
-
-    lines_per_text, worded = arrays.list_lengths(lines), sizes > 0
-    ids, variants = (np.repeat(key, lines_per_text)[worded] for key in arrays.numbers(batch, *KEY))
-    sizes = sizes[worded]
-    prefix_sizes = sizes - rule.smallest_partner(sizes) + 1
-    prefixes = members[arrays.ranges(arrays.offsets_of(sizes)[:-1], prefix_sizes)]
-    bit, is_high = np.uint64(1) << (hashes >> 58), (hashes >> 57) & 1
-    return {
-        "digest": arrays.reduce_rows(hashes[members], sizes),
-        "second_digest": arrays.reduce_rows(arrays.scramble(hashes)[members], sizes),
-        "id": ids,
-        "place": variants.astype(np.int64) << 32 | arrays.ranges(0, lines_per_text)[worded],
-        "size": sizes,
-        "low_bits": arrays.reduce_rows((bit * (1 - is_high))[members], sizes, np.bitwise_xor),
-        "high_bits": arrays.reduce_rows((bit * is_high)[members], sizes, np.bitwise_xor),
-        "prefix": arrays.list_array(hashes[prefixes].view(np.int64), prefix_sizes),
-    }
-
-
-def _sorted_sets(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct codes of each row in ascending order, and how many each row has."""
-    tagged = np.repeat(np.arange(len(lengths)) << 32, lengths) | codes
-    tagged.sort()
-    distinct = arrays.run_starts(tagged)
-    return tagged[distinct] & 0xFFFFFFFF, arrays.reduce_rows(distinct, lengths)
-
-
-def _bit_difference(one: Mapping[str, Values], other: Mapping[str, Values], count_bits: Callable) -> Values:
-    """Each word flips one of 128 bits, so two sets differ in at least as many words as bits."""
-    low, high = (count_bits(one[half], other[half]) for half in ("low_bits", "high_bits"))
-    return low + high
-
-
-def _may_match(
-    rule: Threshold, one: Mapping[str, Values], other: Mapping[str, Values], difference: Values
-) -> Values:
-    """The filters for two entries of a list.
-
-    In the list of the first word that two lines share, their overlap lies in what is left of each from that
-    position on. As that is no more than either's size, this is the length filter too.
-    """
-    both_sizes = one["size"] + other["size"]
-    return (
-        rule.met_by(one["size"] - one["position"], both_sizes)
-        & rule.met_by(other["size"] - other["position"], both_sizes)
-        & rule.allows(difference, both_sizes)
-    )
-
-
-def _screen(firsts: DataFrame, rule: Threshold, list_rows: int, work: Workspace) -> DataFrame:
-    """The list entries that may have a partner, each with its likeliest earlier one in the same part."""
-    entries = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    parts = entries.groupBy("token").agg(F.ceil(F.count("*") / list_rows).cast("int").alias("salts"))
-    entries = left_join(entries, Lookup.measured(work.store(parts.where("salts > 1")), "token"))
-    entries = entries.fillna({"salts": 1}).withColumn("salt", F.pmod(F.hash(*_LINE), "salts"))
-    lists = entries.repartition("token", "salt").sortWithinPartitions("token", "salt")
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_screen_lists(rule, batch) for batch in whole_runs(batches, "token", "salt"))
-
-    return map_partitions(lists, screen, _SCREENED)
-
-
-def _screen_lists(rule: Threshold, batch: pa.RecordBatch) -> Columns:
-    columns = dict(zip(batch.schema.names, arrays.numbers(batch, *batch.schema.names)))
-    list_start = np.cumsum(arrays.run_starts(columns["token"], columns["salt"])) << 44
-    shortest_first = np.argsort(list_start + columns["size"])
-    columns = {name: column[shortest_first] for name, column in columns.items()}
-    ids, places, sizes = columns["id"], columns["place"], columns["size"]
-
-    # An entry meets the entries after it, up to the longest that its length and position admit.
-    following = np.arange(1, len(sizes) + 1)
-    longest = rule.largest_partner(sizes, sizes - columns["position"])
-    meetings = (np.searchsorted(list_start + sizes, list_start + longest, "right") - following).clip(min=0)
-
-    needed, best = columns["salts"] > 1, np.full(len(sizes), _NO_PARTNER)
-    for slab in arrays.slabs(meetings, _PAIRS_AT_ONCE):
-        short = np.repeat(following[slab] - 1, meetings[slab])
-        long = arrays.ranges(following[slab], meetings[slab])
-        one, other = ({name: columns[name][side] for name in _TRAITS} for side in (short, long))
-        difference = _bit_difference(one, other, lambda a, b: np.bitwise_count((a ^ b).view(np.uint64)))
-        difference = difference.astype(np.int64)
-        passed = _may_match(rule, one, other, difference)
-        short, long = short[passed], long[passed]
-        needed[short] = needed[long] = True
-        in_order = np.where(ids[short] == ids[long], places[short] < places[long], ids[short] < ids[long])
-        earlier, later = np.where(in_order, short, long), np.where(in_order, long, short)
-        doubt = 1000 * difference[passed] // (sizes[short] + sizes[long])
-        np.minimum.at(best, later, doubt << 32 | earlier)
-
-    best = best[needed]
-    alone = best == _NO_PARTNER
-    partner = np.where(alone, 0, best & 0xFFFFFFFF)
-    return {name: column[needed] for name, column in columns.items()} | {
-        "partner_id": pa.array(ids[partner], mask=alone),
-        "partner_place": pa.array(places[partner], mask=alone),
-        "doubt": pa.array(best >> 32, mask=alone),
-    }
-
-
-def _all_candidates(entries: DataFrame, matched: DataFrame, rule: Threshold) -> DataFrame:
-    """Pair each line that is still open with every earlier line that passes the filters, in any part."""
-    unsure = entries.where("doubt IS NOT NULL OR salts > 1").join(matched, _LINE, "left_anti")
-    visitors = unsure.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    ours, theirs = (
-        side.select("token", "salt", F.struct(*_LINE, *_TRAITS).alias(name))
-        for side, name in ((visitors, "one"), (entries, "other"))
-    )
-    one, other = F.col("one"), F.col("other")
-    difference = _bit_difference(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    earlier = F.struct(other["id"], other["place"]) < F.struct(one["id"], one["place"])
-    pairs = ours.join(theirs, ["token", "salt"]).where(_may_match(rule, one, other, difference) & earlier)
-    return pairs.select("one.id", "one.place", "other.id", "other.place").toDF(*_LINE, *_PARTNER).distinct()
+@dataclass(frozen=True)
+class _LineJoin:
+    """The self-join of distinct lines. Adaptive execution splits its joins on a popular word or partner."""
+
+    rule: Threshold
+    list_rows: int
+    work: Workspace
+
+    def later_matches(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+        """The lines that match an earlier one."""
+        store = self.work.store
+        entries = self._screen(sketches.select("*", F.posexplode("prefix").alias("position", "token")))
+        wording = store(_wording(texts, store(_numbers_by_document(entries))))
+        matched = self._try_likeliest(entries, wording)
+        unsure = store(entries.where("doubt IS NOT NULL OR salts > 1").join(matched, _LINE, "left_anti"))
+
+        # Each part of a huge family leaves its earliest line open. These meet each other until they are few.
+        before = math.inf
+        while self.list_rows < (longest := _longest_list(unsure)) <= before / 2:
+            found = self._try_likeliest(self._screen(unsure.where("salts > 1")), wording)
+            matched, unsure = matched.union(found), store(unsure.join(found, _LINE, "left_anti"))
+            before = longest
+        return matched.union(self._verify(self._all_candidates(unsure, entries, wording), wording))
+
+    def _screen(self, entries: DataFrame) -> DataFrame:
+        """The list entries that may have a partner, each with its likeliest earlier one in the same part."""
+        entries = entries.select("token", *_LINE, "size", "position", "low_bits", "high_bits")
+        parts = entries.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
+        entries = left_join(entries, Lookup.measured(self.work.store(parts.where("salts > 1")), "token"))
+        entries = entries.fillna({"salts": 1}).withColumn("salt", F.pmod(F.hash(*_LINE), "salts"))
+        screen = partial(line_sets.screen_lists, self.rule)
+
+        def screen_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return map(screen, whole_runs(batches, "token", "salt"))
+
+        lists = entries.repartition("token", "salt").sortWithinPartitions("token", "salt")
+        return self.work.store(map_partitions(lists, screen_all, _SCREENED))
+
+    def _try_likeliest(self, entries: DataFrame, wording: DataFrame) -> DataFrame:
+        likeliest = F.min(F.struct("doubt", *_PARTNER)).alias("best")
+        pairs = entries.where(F.col("doubt").isNotNull()).groupBy(*_LINE).agg(likeliest)
+        return self.work.store(self._verify(pairs.select(*_LINE, "best.*"), wording))
+
+    def _all_candidates(self, unsure: DataFrame, entries: DataFrame, wording: DataFrame) -> DataFrame:
+        """Pair each open entry with every earlier line that passes the filters, in any part of its list."""
+        visited = broadcast_if_small(self.work.store(unsure.select("token").distinct()))
+        residents = entries.join(visited, "token")
+        involved = wording.join(residents, _LINE, "left_semi")
+        bitmaps = map_batches(involved, line_sets.wide_bitmaps, "id long, place long, bits array<long>")
+        bitmaps = broadcast_if_small(self.work.store(bitmaps))
+
+        traits = F.struct(*_LINE, "size", "position", "bits")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+        ours = unsure.join(bitmaps, _LINE).select("token", every_part, traits.alias("one"))
+        theirs = residents.join(bitmaps, _LINE).select("token", "salt", traits.alias("other"))
+        flipped = [f"bit_count(one.bits[{at}] ^ other.bits[{at}])" for at in range(line_sets.WIDE_BITMAP)]
+        passes = line_sets.may_match(self.rule, F.col("one"), F.col("other"), F.expr(" + ".join(flipped)))
+        earlier = F.expr("(other.id, other.place) < (one.id, one.place)")
+        pairs = ours.join(theirs, ["token", "salt"]).where(earlier & passes)
+        return pairs.select("one.id", "one.place", "other.id", "other.place").toDF(*_LINE, *_PARTNER).distinct()
+
+    def _verify(self, pairs: DataFrame, wording: DataFrame) -> DataFrame:
+        worded = pairs.join(wording.toDF(*_PARTNER, "partner_line"), _PARTNER).join(wording, _LINE)
+        verify = partial(line_sets.true_matches, self.rule)
+        return map_batches(worded.select(*_LINE, "line", "partner_line"), verify, "id long, place long")
+
+
+def _longest_list(entries: DataFrame) -> int:
+    return entries.groupBy("token").count().agg(F.max("count")).first()[0] or 0
 
 
 def _numbers_by_document(lines: DataFrame) -> DataFrame:
@@ -242,20 +176,6 @@ def _wording(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.select("id", place.alias("place"), F.get("all", "number").alias("line"))
 
 
-def _verify(pairs: DataFrame, wording: DataFrame, rule: Threshold) -> DataFrame:
-    """The lines that truly match their partner. Adaptive execution splits the join on a popular partner."""
-
-    def matching(batch: pa.RecordBatch) -> Columns:
-        both = pa.concat_arrays([batch["line"], batch["partner_line"]])
-        words = Words.lowered(both.take(np.arange(len(both)).reshape(2, -1).T.ravel()))
-        both_sizes = _sorted_sets(words.codes, words.counts)[1].reshape(-1, 2).sum(axis=1)
-        union = _sorted_sets(words.codes, words.counts.reshape(-1, 2).sum(axis=1))[1]
-        return batch.filter(rule.met_by(both_sizes - union, both_sizes))
-
-    worded = pairs.join(wording.toDF(*_PARTNER, "partner_line"), _PARTNER).join(wording, _LINE)
-    return map_batches(worded.select(*_LINE, "line", "partner_line"), matching, "id long, place long")
-
-
 def _rewrite(docs: DataFrame, kept: DataFrame, drop_emptied: bool) -> DataFrame:
     rows, verdict = attach(docs, kept, "text")
     if drop_emptied:

@@ -53,6 +53,12 @@ def test_shuffle_joins_and_tiny_batches_give_the_same_result(spark, tight_limits
     assert dict(tuples(cleaned.select("doc_id", "text"))) == cleaned_by_brute_force(docs, 0.8)
 
 
+def test_a_family_far_larger_than_a_part_of_its_lists_keeps_only_its_first_line(spark):
+    shared = " ".join(f"w{number}" for number in range(20))
+    docs = table(spark, [(doc_id, f"{shared} own{doc_id}") for doc_id in range(20_000)])
+    assert tuples(dedup_lines(docs, drop_emptied=True, list_rows=20).select("doc_id")) == [(0,)]
+
+
 def test_the_query_cleans_the_whole_table(spark, small_dir):
     docs = tuples(read_table(spark, small_dir, "documents").select("doc_id", "text"))
     assert dict(tuples(deduplicated_lines(spark, small_dir).select("doc_id", "text"))) == cleaned_by_brute_force(docs, 0.8)
