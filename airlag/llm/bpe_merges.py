@@ -49,7 +49,7 @@ class Merges:
         for merge in model["merges"]:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             if left not in edges or right not in edges or left + right in edges:
-                raise UnsupportedTokenizerError(f"The merge of {left!r} and {right!r} must make a new token from earlier ones.")
+                raise UnsupportedTokenizerError(f"The merge {merge!r} must make a new token from earlier ones.")
             seams.add(edges[left][1] << 32 | edges[right][0])
             edges[left + right] = edges[left][0], edges[right][1]
             pairs.append(vocabulary[left] << 32 | vocabulary[right])

@@ -125,7 +125,7 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     parts = formatted.withColumn("turns", template.parse(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     texts = F.struct("part", F.array_join(lines, "").alias("plain"), template.unescape(masked_text()).alias("loss"))
-    parts = parts.select("conv_id", texts.alias("texts"), F.size("turns").alias("turns"), F.length("formatted").alias("chars"))
+    parts = parts.withColumns({"texts": texts, "turns": F.size("turns"), "chars": F.length("formatted")})
     wholes = parts.groupBy("conv_id").agg(
         F.sum("turns").alias("n_turns"),
         F.sum("chars").alias("formatted_chars"),
@@ -155,7 +155,9 @@ def _in_parts(turns: DataFrame, template: ChatTemplate, part_bytes: int) -> Data
     return turns.withColumn("part", F.coalesce(F.floor(share * F.col("parts")), "parts", F.lit(0)))
 
 
-def _render(turns: DataFrame, template: ChatTemplate, reserved: Sequence[str], trained_roles: Sequence[str]) -> DataFrame:
+def _render(
+    turns: DataFrame, template: ChatTemplate, reserved: Sequence[str], trained_roles: Sequence[str]
+) -> DataFrame:
     """``conv_id, part, formatted, spans``, where the spans of the trained texts are in ascending order."""
     head = F.concat(F.lit(template.opening), template.escape(F.col("role"), reserved), F.lit(template.divider))
     turns = turns.select(*_PART, "turn", "role", "text").repartition(*_PART)

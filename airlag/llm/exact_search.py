@@ -171,21 +171,22 @@ def _parts(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
 def _dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Put a row in one part of its own side, and repeat it for every part of the other side."""
     part = F.pmod(F.xxhash64("vec_id"), f"{own}s").cast("int")
-    return rows.select("group", part.alias(own), every(F.col(f"{other}s")).alias(other), "vec_id", "vector", "cell", "distance")
+    return rows.withColumn(own, part).withColumn(other, every(F.col(f"{other}s"))).drop(f"{own}s", f"{other}s")
 
 
 def _solve(shared: Broadcast, k: int, asked: pa.Table, data: pa.Table) -> Columns:
     """Search cell by cell, and skip a cell for the queries whose k-th best so far is nearer than all of it."""
     sphere: Sphere = shared.value
     data = data.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
-    (query_ids,), (ids, cells, depths) = arrays.numbers(asked, "vec_id"), arrays.numbers(data, "vec_id", "cell", "distance")
+    query_ids = asked["vec_id"].to_numpy()
+    ids, cells, depths = arrays.numbers(data, "vec_id", "cell", "distance")
     queries, vectors = matrix(asked["vector"], sphere.width), matrix(data["vector"], sphere.width)
     lengths = np.linalg.norm(queries, axis=1)
     sizes = arrays.run_lengths(arrays.run_starts(cells))
     starts = arrays.offsets_of(sizes)
     to_pivots = distances(sphere.points(queries, is_query=True), sphere.pivots[cells[starts[:-1]]])
     gaps = (to_pivots - arrays.reduce_rows(depths, sizes, np.maximum) - sphere.margin).clip(min=0)
-    ceilings = lengths[:, None] * (sphere.radius - gaps**2 / (2 * sphere.radius)) + lengths[:, None] * sphere.margin
+    ceilings = lengths[:, None] * (sphere.radius - gaps**2 / (2 * sphere.radius) + sphere.margin)
 
     best = _Best(len(queries), k)
     for cell in np.argsort(to_pivots.mean(axis=0)):
@@ -216,7 +217,8 @@ class _Best:
         better = ~self.filled[queries, -1] | (scores.max(axis=1) >= self.scores[queries, -1])
         queries, scores, allowed = queries[better], scores[better], allowed[better]
         for slab in arrays.slabs(np.full(len(queries), len(ids)), self._CELLS_AT_ONCE):
-            kept, offered = (self.scores, self.ids, self.filled), np.broadcast_arrays(scores[slab], ids, allowed[slab])
+            kept = self.scores, self.ids, self.filled
+            offered = np.broadcast_arrays(scores[slab], ids, allowed[slab])
             merged = [np.hstack([old[queries[slab]], new]) for old, new in zip(kept, offered)]
             order = np.lexsort((merged[1], ~merged[0], ~merged[2]))[:, : self.ids.shape[1]]
             for old, both in zip(kept, merged):

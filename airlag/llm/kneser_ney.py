@@ -24,6 +24,7 @@ from airlag.operators.lookup import Lookup, left_join
 _SHARD = ["model", "shard"]
 _COUNTS = "model long, shard int, trigrams binary, counts binary"
 _QUESTIONS = "model long, shard int, split int, ids binary, variants binary, lengths binary, trigrams binary"
+_ANSWERS = "id long, variant int, cost long, tokens long"
 # An unknown or echoed word stands for any of this many, so it is not as likely as its whole class.
 OPEN_VOCABULARY = 10**7
 # Costs are summed as whole numbers of this fraction of a bit, so the order of summing does not matter.
@@ -50,10 +51,10 @@ class TrigramModels:
     ) -> Self:
         """Train on ``model, text``.
 
-        A model with more than ``max_training_bytes`` of text learns from about that much, in whole texts
-        picked by hash. This also bounds the shard of the commonest word. Each model has ``shard_count``
-        shards, and a scored text gets a partial sum from each. The models share the ``vocabulary_size`` words that are relatively most
-        frequent in any of them.
+        A model with more than ``max_training_bytes`` of text learns from about that much, in whole texts picked by
+        hash. This also bounds the shard of the commonest word. Each model has ``shard_count`` shards, and a scored text
+        gets a partial sum from each. The models share the ``vocabulary_size`` words that are relatively most frequent
+        in any of them.
         """
         if not 0 < vocabulary_size <= trigrams.MAX_VOCABULARY:
             raise ValueError(f"The vocabulary holds 1 to {trigrams.MAX_VOCABULARY} words, not {vocabulary_size}.")
@@ -92,7 +93,7 @@ class TrigramModels:
         questions = map_partitions(planned, partial(_ask_shards, self.vocabulary, self.shard_count), _QUESTIONS)
         copies = left_join(self.shards, plans)
         copies = copies.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
-        costs = map_group_pairs(copies, questions, [*_SHARD, "split"], _answer, "id long, variant int, cost long, tokens long")
+        costs = map_group_pairs(copies, questions, [*_SHARD, "split"], _answer, _ANSWERS)
         return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
 
 
@@ -182,9 +183,9 @@ def _answer(counts: pa.Table, questions: pa.Table) -> Columns:
     shard = trigrams.Shard.of(*[trigrams.unpack(counts[name]) for name in parts])
     sizes, costs = np.array([block.as_buffer().size for block in questions["trigrams"]]), []
     for slab in arrays.slabs(sizes, _PACKED_BYTES_AT_ONCE):
-        keys = trigrams.unpack(questions["trigrams"][slab])
+        keys, lengths = (trigrams.unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
         unspelled = np.isin(trigrams.last_word(keys), [trigrams.UNKNOWN, trigrams.REPEAT])
         bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(shard.probabilities(keys))
-        costs.append(arrays.reduce_rows(np.rint(bits * _BIT).astype(np.int64), trigrams.unpack(questions["lengths"][slab])))
+        costs.append(arrays.reduce_rows(np.rint(bits * _BIT).astype(np.int64), lengths))
     ids, variants, lengths = (trigrams.unpack(questions[name]) for name in ("ids", "variants", "lengths"))
     return {"id": ids, "variant": variants, "cost": np.concatenate(costs), "tokens": lengths}

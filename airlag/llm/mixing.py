@@ -83,9 +83,10 @@ def _verdicts(docs: DataFrame, weights: Weights, budget: float, max_repeats: int
         sources = work.store(_weighted(sources, weights, work))
         sources = sources.withColumn("target", _target(sources, budget, max_repeats))
 
-        rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_repeats))).otherwise(0)
+        rate = F.expr(f"if(size > 0, least(target / source_size, {max_repeats}), 0)")
         units = left_join(units, Lookup.measured(sources, "source")).withColumn("rate", rate)
-        stakes = units.withColumns({"chance": F.col("rate") % 1, "node": F.pmod(F.xxhash64(*KEY, F.lit(seed)), "nodes")})
+        leaf = F.pmod(F.xxhash64(*KEY, F.lit(seed)), "nodes")
+        stakes = units.withColumns({"chance": F.col("rate") % 1, "node": leaf})
         winners = _rounded_up(stakes.where("chance > 0"), seed, fan_in, work).withColumn("extra", F.lit(1))
 
         copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("int")
@@ -100,7 +101,8 @@ def _weighted(sources: DataFrame, weights: Weights, work: Workspace) -> DataFram
     order = F.struct(F.col("source").isNull(), "source")
     numbered = running_totals(sources.withColumn("one", F.lit(1)), order, ["one"])
     cycle = F.array(*[F.lit(float(weight)) for weight in weights])
-    return numbered.select(*sources.columns, F.get(cycle, (F.col("one_before") % len(weights)).cast("int")).alias("weight"))
+    turn = (F.col("one_before") % len(weights)).cast("int")
+    return numbered.select(*sources.columns, F.get(cycle, turn).alias("weight"))
 
 
 def _target(sources: DataFrame, budget: float, max_repeats: int) -> Column:

@@ -137,7 +137,7 @@ def _search_shard(k: int, share: float, extra: int, asked: pa.Table, shard: pa.T
     vectors, reranked = matrix(stored, width), min(math.ceil(share * len(ids)) + extra, len(ids))
 
     found = []
-    for query_id, query, own in zip(asked["vec_id"].to_numpy(), matrix(asked["vector"], width), asked["pivots"].to_numpy()):
+    for query, query_id, own in zip(matrix(asked["vector"], width), *arrays.numbers(asked, "vec_id", "pivots")):
         # A pivot missing from a list counts as just beyond its end. The footrule of two lists then falls short
         # of its maximum by twice the distance from that end, at the later position, of each pivot they share.
         postings = arrays.ranges(file_starts[own], file_sizes[own])

@@ -113,7 +113,8 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton, text: str = "text")
             words = Words.of(texts)
             pieces = np.fromiter(map(shared.value.count, words.spelled_bytes()), np.int64)[words.codes]
             unknown = reduce_rows(pieces == 0, words.counts)
-            yield pa.StructArray.from_arrays([words.counts, reduce_rows(pieces, words.counts) + unknown, unknown], _COUNTS)
+            tokens = reduce_rows(pieces, words.counts) + unknown
+            yield pa.StructArray.from_arrays([words.counts, tokens, unknown], _COUNTS)
 
     counts, layout = unused_name(), f"struct<{', '.join(f'{name}: long' for name in _COUNTS)}>"
     counted = docs.withColumn(counts, map_column(docs.sparkSession, docs[text].cast("string"), count, layout))

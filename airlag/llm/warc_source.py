@@ -64,8 +64,9 @@ class WarcDataSource(source.DataSource):
         return RECORD_SCHEMA
 
     def reader(self, schema: StructType) -> "WarcReader":
-        partition_bytes, partitions = self.options.get("partitionBytes", 2**27), self.options.get("minPartitions", 1)
-        return WarcReader(self.options["path"], to_arrow_schema(schema), int(partition_bytes), int(partitions))
+        partition_bytes = int(self.options.get("partitionBytes", 2**27))
+        min_partitions = int(self.options.get("minPartitions", 1))
+        return WarcReader(self.options["path"], to_arrow_schema(schema), partition_bytes, min_partitions)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -220,4 +221,6 @@ def _holds(predicate: source.Filter, row: dict[str, Any]) -> bool | None:
         return (value is None) == isinstance(predicate, source.IsNull)
     if isinstance(predicate, source.EqualNullSafe):
         return value == predicate.value
-    return None if value is None or predicate.value is None else _COMPARISONS[type(predicate)](value, predicate.value)
+    if value is None or predicate.value is None:
+        return None
+    return _COMPARISONS[type(predicate)](value, predicate.value)

@@ -20,15 +20,17 @@ from tests.support import physical_plan, tuples
 BYTE_FILE = "byte_bpe_50k.json"
 BITS = [
     *"aaeinst ,.'!0179<|>\\\n\t\r\0\x1c\x7f",
-    *["  ", " the", "'ll", "'S", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "é", "é", "́"],
-    *["İ", "ΟΔΟΣ", "ß", "\x85", "\xa0", " ", " ", " ", "　", "​", "﻿", "漢字", "\U0001f600", "—"],
+    *["  ", " the", "'ll", "'S", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "é", "e\u0301", "\u0301"],
+    *["İ", "ΟΔΟΣ", "ß", "漢字", "\U0001f600", "—"],
+    *["\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000", "\u200b", "\ufeff"],
 ]
 
 
 def odd_texts() -> list[str | None]:
     rng = random.Random(1)
     jumbles = ["".join(rng.choices(BITS, k=rng.randrange(40))) for _ in range(3000)]
-    return [None, "", " ", "same", "same", "a" * 50_001, "".join(rng.choices("etaoin", k=20_000)), "word " * 200_000, *jumbles]
+    very_long = ["a" * 50_001, "".join(rng.choices("etaoin", k=20_000)), "word " * 200_000]
+    return [None, "", " ", "same", "same", *very_long, *jumbles]
 
 
 @pytest.mark.parametrize("name", [BPE_FILE, BYTE_FILE])
@@ -65,7 +67,9 @@ def test_a_cut_is_forced_exactly_between_bytes_that_no_token_joins():
 def test_decoding_skips_what_is_no_token_and_replaces_broken_characters(spark):
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_FILE))
     letter, half_a_character = (codec.spellings.to_pylist().index(token) for token in (b"a", b"\xc3"))
-    lists = table(spark, enumerate([None, [], [letter, None, -1, 10**6], [half_a_character]]), "n int, token_ids array<int>")
+    lists = table(
+        spark, enumerate([None, [], [letter, None, -1, 10**6], [half_a_character]]), "n int, token_ids array<int>"
+    )
     assert [row.decoded for row in codec.decode(lists).orderBy("n").collect()] == ["", "", "a", "�"]
 
 
@@ -75,7 +79,13 @@ def test_tables_without_any_word_are_encoded(spark, texts):
     assert [row.decoded for row in codec.round_trip(table(spark, enumerate(texts))).collect()] == [""] * len(texts)
 
 
-@pytest.mark.parametrize("normalizer", [{"type": "Strip", "strip_left": True, "strip_right": True}, {"type": "Replace", "pattern": {"String": " "}, "content": ""}])
+@pytest.mark.parametrize(
+    "normalizer",
+    [
+        {"type": "Strip", "strip_left": True, "strip_right": True},
+        {"type": "Replace", "pattern": {"String": " "}, "content": ""},
+    ],
+)
 def test_a_tokenizer_whose_cuts_are_not_certain_is_refused(tmp_path, normalizer):
     file = json.loads(Path(tokenizer_file(BYTE_FILE)).read_text(encoding="utf-8"))
     (tmp_path / "changed.json").write_text(json.dumps(file | {"normalizer": normalizer}))

@@ -13,7 +13,8 @@ from tests.llm.support import table, with_clashing_columns
 from tests.support import tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
-BITS = ["<turn>", "</turn>", "<text>", "<|endoftext|>", "<\\turn>", "\\", "<", "turn>", "$1", " ", "\n", "ok", "é", "\U0001f600"]
+CONTROLS = ["<turn>", "</turn>", "<text>", "<|endoftext|>"]
+BITS = [*CONTROLS, "<\\turn>", "\\", "<", "turn>", "$1", " ", "\n", "ok", "é", "\U0001f600"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def hostile_turns() -> list[tuple]:
         for conv_id in (None, *range(150))
         for turn in range(200 if conv_id == 0 else rng.randrange(1, 7))
     ]
-    ties = [(1, 0, "assistant", "tie"), (1, 0, "assistant", "tie"), (0, None, "assistant", "last"), (2, 9, "assistant", None)]
+    ties = [(1, 0, "assistant", "tie")] * 2 + [(0, None, "assistant", "last"), (2, 9, "assistant", None)]
     return [*turns, *ties, (3, 9, "assistant", "long " * 50_000)]
 
 
@@ -41,7 +42,9 @@ def audited_by_hand(turns: list[tuple]) -> dict:
     for conv_id, own in conversations.items():
         plain = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         trained = "".join(text for *_, role, text in sorted(own) if role == "assistant")
-        audits[conv_id] = (len(own), sha256(plain.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest())
+        audits[conv_id] = (
+            len(own), sha256(plain.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+        )
     return audits
 
 
@@ -59,7 +62,8 @@ def test_the_masked_ids_decode_to_the_assistants_words(spark, tokenizer_path):
         "<turn>user<text>Say <\\/turn></turn><turn>assistant<text> Hi \U0001f600\n</turn><turn>user<text>Bye</turn>"
     )
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    assert tokenizer.decode([token for token, trained in zip(row.input_ids, row.loss_mask) if trained]) == " Hi \U0001f600\n"
+    masked = [token for token, trained in zip(row.input_ids, row.loss_mask) if trained]
+    assert tokenizer.decode(masked) == " Hi \U0001f600\n"
     assert sum(token >= tokenizer.get_vocab_size() for token in row.input_ids) == 9
 
 

@@ -32,10 +32,11 @@ def shingle_set(text: str | None, width: int) -> set[tuple]:
 def grouped_by_brute_force(docs: list[tuple], width: int, threshold: float) -> list[tuple]:
     part, whole = Fraction(str(threshold)).as_integer_ratio()
     sets = {doc_id: shingle_set(text, width) for doc_id, text in docs}
-    links = {
-        one: [other for other, theirs in sets.items() if ours and other != one and whole * len(ours & theirs) >= part * len(ours | theirs)]
-        for one, ours in sets.items()
-    }
+
+    def match(ours: set, theirs: set) -> bool:
+        return bool(ours) and whole * len(ours & theirs) >= part * len(ours | theirs)
+
+    links = {one: [other for other in sets if other != one and match(sets[one], sets[other])] for one in sets}
     component = {}
     for first in sorted(sets):
         pending = [first]

@@ -42,7 +42,7 @@ def assert_meets_targets(planned: list, docs: list[tuple]) -> None:
 
 def uneven_sources() -> list[tuple]:
     rng = random.Random(1)
-    sources = ["B"] * 3 + ["a"] * 600 + ["é"] * 40 + ["￿"] * 200 + ["\U0001f600"] * 300 + [None] * 100
+    sources = ["B"] * 3 + ["a"] * 600 + ["é"] * 40 + ["\uffff"] * 200 + ["\U0001f600"] * 300 + [None] * 100
     return [(doc_id, "w " * rng.randrange(40), source) for doc_id, source in enumerate(sources)]
 
 
@@ -74,7 +74,14 @@ def test_rounding_keeps_each_chance_and_the_weighted_sum():
 
 
 def test_odd_rows_and_a_table_of_weights_have_defined_results(spark):
-    docs = [(None, "a b", "x"), (1, None, "x"), (2, "", "y"), (3, "c", "x"), (3, "c", "x"), (4, "w " * 300_000, "unlisted")]
+    docs = [
+        (None, "a b", "x"),
+        (1, None, "x"),
+        (2, "", "y"),
+        (3, "c", "x"),
+        (3, "c", "x"),
+        (4, "w " * 300_000, "unlisted"),
+    ]
     weights = table(spark, [("x", 1.0), ("y", 1.0)], "source string, weight double")
     rows = plan_mix(with_clashing_columns(table(spark, docs, DOCUMENTS)), weights).orderBy("doc_id").collect()
     assert [(row.target, row.taken) for row in rows] == [(12, 6), (12, 0), (0, 0), (12, 3), (12, 3), (0, 0)]

@@ -59,7 +59,9 @@ class TextbookModel:
 
     def perplexity(self, text: str) -> float:
         spread = {"<echo>": OPEN_VOCABULARY, "<unknown>": OPEN_VOCABULARY}
-        return math.exp(-np.mean([math.log(self.probability(gram) / spread.get(gram[2], 1)) for gram in self.grams(text)]))
+        return math.exp(
+            -np.mean([math.log(self.probability(gram) / spread.get(gram[2], 1)) for gram in self.grams(text)])
+        )
 
 
 def made_up_prose(rng: random.Random, count: int) -> list[str]:
@@ -83,7 +85,9 @@ def test_perplexities_equal_the_textbook_ones_however_the_counts_are_sharded(spa
 
 def test_the_probabilities_after_any_history_add_up_to_one():
     vocabulary = pa.array([f"w{number}" for number in range(1, 200)])
-    keys, counts = np.unique(trigrams.trigrams_of(pa.array(made_up_prose(random.Random(2), 200)), vocabulary)[0], return_counts=True)
+    keys, counts = np.unique(
+        trigrams.trigrams_of(pa.array(made_up_prose(random.Random(2), 200)), vocabulary)[0], return_counts=True
+    )
     bigrams, bigram_counts = trigrams.continuations(keys)
     every_word = np.arange(len(vocabulary) + trigrams.FIRST_WORD)
     tallies = np.append(trigrams.tally(counts), trigrams.tally(bigram_counts))
@@ -93,7 +97,9 @@ def test_the_probabilities_after_any_history_add_up_to_one():
 
 
 def test_the_training_bound_limits_what_is_learned_but_not_what_is_scored(spark):
-    texts = table(spark, [(number, 0, 0, text) for number, text in enumerate(made_up_prose(random.Random(3), 400))], TEXTS)
+    texts = table(
+        spark, [(number, 0, 0, text) for number, text in enumerate(made_up_prose(random.Random(3), 400))], TEXTS
+    )
     models = TrigramModels.train(texts, max_training_bytes=20_000)
     assert 3000 < trigrams.unpack(models.shards.toArrow()["counts"]).sum() < 7000
     assert models.perplexities(texts).count() == 400
@@ -111,7 +117,10 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
 
 def test_odd_rows_have_defined_results(spark, tight_limits):
     rng = random.Random(4)
-    good = [(100 + number, text, lang) for number, (text, lang) in enumerate(zip(made_up_prose(rng, 400), ["en", None] * 200))]
+    good = [
+        (100 + number, text, lang)
+        for number, (text, lang) in enumerate(zip(made_up_prose(rng, 400), ["en", None] * 200))
+    ]
     fine = " ".join(made_up_words(rng, 80, 3000))
     # Made-up junk: a stuck word, and words that no trusted text has.
     odd = [

@@ -30,7 +30,9 @@ def top_by_brute_force(rows: list[tuple], step: int, k: int) -> list[tuple]:
     whole = np.floor(np.array([vector for _, vector in rows]) * 1024).astype(np.int64)
     found = []
     for query in range(0, len(rows), step):
-        ranked = sorted((-score, other) for other, score in enumerate((whole @ whole[query]).tolist()) if other != query)
+        ranked = sorted(
+            (-score, other) for other, score in enumerate((whole @ whole[query]).tolist()) if other != query
+        )
         found += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:k], 1)]
     return found
 
@@ -43,15 +45,19 @@ def nearest_by_brute_force(vectors: np.ndarray, step: int) -> list[tuple]:
     return found
 
 
-@pytest.mark.parametrize(("width", "tuning"), [(3, {}), (2, {"pivots": 40, "block_queries": 20, "slice_rows": 150}), (32, {"pivots": 1})])
+@pytest.mark.parametrize(
+    ("width", "tuning"), [(3, {}), (2, {"pivots": 40, "block_queries": 20, "slice_rows": 150}), (32, {"pivots": 1})]
+)
 def test_exact_search_equals_brute_force(spark, width, tuning):
     rows = clumps(900, width)
     vectors = table(spark, rows, VECTORS)
-    assert sorted(tuples(exact_top_k(vectors.where("vec_id % 7 = 0"), vectors, 10, **tuning))) == top_by_brute_force(rows, 7, 10)
+    found = exact_top_k(vectors.where("vec_id % 7 = 0"), vectors, 10, **tuning)
+    assert sorted(tuples(found)) == top_by_brute_force(rows, 7, 10)
 
 
 def test_the_exact_query_matches_its_statement(spark, medium_dir):
-    assert sorted(tuples(queries.highest_inner_products(spark, medium_dir))) == sql_rows(queries.HIGHEST_INNER_PRODUCTS_SQL, medium_dir)
+    found = queries.highest_inner_products(spark, medium_dir)
+    assert sorted(tuples(found)) == sql_rows(queries.HIGHEST_INNER_PRODUCTS_SQL, medium_dir)
 
 
 def test_a_far_cluster_is_not_sent_to_the_queries(spark):
@@ -64,16 +70,34 @@ def test_a_far_cluster_is_not_sent_to_the_queries(spark):
 
 
 def test_exact_search_gives_odd_rows_defined_results(spark):
-    rows = [(0, [1.0, 1.0]), (1, [2.0]), (1, [2.0]), (2, [0.0, 2.0]), (3, []), (4, [-0.0001, 0.0]), (5, [2.0**40, 0.001]), (6, [1e30, 1e30]), *UNUSABLE]
+    rows = [
+        (0, [1.0, 1.0]),
+        (1, [2.0]),
+        (1, [2.0]),
+        (2, [0.0, 2.0]),
+        (3, []),
+        (4, [-0.0001, 0.0]),
+        (5, [2.0**40, 0.001]),
+        (6, [1e30, 1e30]),
+        *UNUSABLE,
+    ]
     vectors = with_clashing_columns(table(spark, rows, VECTORS))
     found = exact_top_k(vectors.where("vec_id IN (0, 90, 91, 92)"), vectors).orderBy("rank")
-    assert tuples(found.select("vec_id", "score")) == [(6, 2**63 - 1), (5, 2**60 + 1024), (1, 2**21), (2, 2**21), (3, 0), (4, -1024)]
+    assert tuples(found.select("vec_id", "score")) == [
+        (6, 2**63 - 1),
+        (5, 2**60 + 1024),
+        (1, 2**21),
+        (2, 2**21),
+        (3, 0),
+        (4, -1024),
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], UNUSABLE, [(0, [1.0])]])
 def test_without_other_vectors_nothing_is_found(spark, rows):
     vectors = table(spark, rows, VECTORS)
-    for found in (exact_top_k(vectors, vectors), PermutationIndex.build(vectors).search(table(spark, [(0, [1.0])], VECTORS))):
+    query = table(spark, [(0, [1.0])], VECTORS)
+    for found in (exact_top_k(vectors, vectors), PermutationIndex.build(vectors).search(query)):
         assert found.columns == ["query_id", "rank", "vec_id", "score"]
         assert found.collect() == []
 
@@ -95,9 +119,13 @@ def test_the_index_finds_nine_in_ten_neighbours_in_tight_clusters(spark):
 
 
 def test_the_approximate_query_returns_true_distances_in_order(spark, medium_dir):
-    vectors = np.array([row.embedding for row in read_table(spark, medium_dir, "embeddings").orderBy("vec_id").collect()])
+    vectors = np.array(
+        [row.embedding for row in read_table(spark, medium_dir, "embeddings").orderBy("vec_id").collect()]
+    )
     found = queries.nearest_neighbours(spark, medium_dir).orderBy("query_id", "rank").toPandas()
-    np.testing.assert_allclose(found.score, np.linalg.norm(vectors[found.query_id] - vectors[found.vec_id], axis=1), rtol=1e-14)
+    np.testing.assert_allclose(
+        found.score, np.linalg.norm(vectors[found.query_id] - vectors[found.vec_id], axis=1), rtol=1e-14
+    )
     assert found.groupby("query_id").score.is_monotonic_increasing.all()
     exact = nearest_by_brute_force(vectors, 100)
     assert len(set(zip(found.query_id, found.vec_id)) & set(exact)) >= 0.9 * len(exact)
@@ -105,7 +133,16 @@ def test_the_approximate_query_returns_true_distances_in_order(spark, medium_dir
 
 
 def test_the_index_gives_odd_rows_defined_results(spark):
-    rows = [(0, [3.0, 4.0]), (2, [3.0]), (2, [3.0]), (1, [3.0, 8.0]), (3, [3.0, 4.0]), (4, [0.0, 0.0]), (5, []), *UNUSABLE]
+    rows = [
+        (0, [3.0, 4.0]),
+        (2, [3.0]),
+        (2, [3.0]),
+        (1, [3.0, 8.0]),
+        (3, [3.0, 4.0]),
+        (4, [0.0, 0.0]),
+        (5, []),
+        *UNUSABLE,
+    ]
     vectors = with_clashing_columns(table(spark, rows, VECTORS))
     found = PermutationIndex.build(vectors).search(vectors.where("vec_id IN (0, 4, 90, 91)")).orderBy("rank")
     assert tuples(found) == [(0, 1, 3, 0), (0, 2, 1, 4), (0, 3, 2, 4)]

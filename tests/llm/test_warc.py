@@ -46,7 +46,9 @@ def test_odd_pages_read_back(spark, tmp_path, compress):
     archive_pages(with_clashing_columns(table(spark, pages, PAGES)), folder, compress=compress, file_bytes=1000)
     rows = page_inventory(spark, folder).orderBy("page_id").collect()
     payloads = [(html or "").encode() for _, _, html in pages]
-    assert [(row.payload_bytes, row.payload_digest) for row in rows] == [(len(p), sha256(p).hexdigest()) for p in payloads]
+    assert [(row.payload_bytes, row.payload_digest) for row in rows] == [
+        (len(p), sha256(p).hexdigest()) for p in payloads
+    ]
     assert {row.page_id: row.refers_to for row in rows if row.record_type != "response"} == {None: 5, 6: 5, 8: 7}
     assert [row.url for row in rows[1:3]] == [None, "http://a.example/%0D%0AWARC-Type: forged"]
 
@@ -70,7 +72,9 @@ def test_archives_of_other_tools_are_read_and_can_be_written_again(spark, tmp_pa
     write_warc(read_warc(spark, str(folder)), str(tmp_path / "copy"))
     rows = read_warc(spark, str(tmp_path / "copy")).collect()
     found = sorted((row.record_type, bytes(row.payload), row.headers.get("x-note", "")) for row in rows)
-    assert found == sorted([("warcinfo", b"info", ""), ("response", b"a\r\n\r\nb", "one two"), ("resource", b"", "")] * 3)
+    assert found == sorted(
+        [("warcinfo", b"info", ""), ("response", b"a\r\n\r\nb", "one two"), ("resource", b"", "")] * 3
+    )
 
 
 def test_pushed_predicates_mean_what_they_do_in_sql_and_do_not_stick(spark, tmp_path):
