@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write files also take an
-``output_dir``, and use a fresh folder under ``spark.checkpoint.dir`` without one. A query that SQL can
+``output_dir``, and use a fresh folder under ``spark.airlag.resultsDir`` without one. A query that SQL can
 state is followed by that statement, in DuckDB's dialect, and the tests hold the two together.
 """

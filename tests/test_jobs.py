@@ -55,7 +55,9 @@ def test_the_whole_study_and_a_capped_rerun(spark, tmp_path, output, capsys):
         return read_report(output.path(f"reports/{name}"))
 
     assert tuple(summary)[:8] == (3202, 3200, 800, 14, 3, 1, 1, 6)
-    assert [tuple(row.values()) for row in read_report(output.path("summaries/quarantine"))] == [("flights", "bad_number", "2")]
+    assert [
+        tuple(row.values()) for row in read_report(output.path("summaries/quarantine"))
+    ] == [("flights", "bad_number", "2")]
     assert names_in(output.path("reports")) == STUDY_REPORTS
     assert names_in(output.path("models")) == {"baseline_majority", "logistic_regression", "random_forest"}
     assert all(read_report(output.path(f"charts/{name}")) for name in names_in(output.path("charts")))

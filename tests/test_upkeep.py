@@ -34,7 +34,9 @@ def test_an_id_needs_more_than_half_of_its_services(spark, tmp_path, output):
     assert repaired[1] == repaired[4] == ("HUB", "AAA", 2 / 3, None)
     assert [repaired[row_id][::2] for row_id in (3, 9, 11)] == [("22222", 0.5), ("33333", 0), ("1111", None)]
     assert repaired[14] == ("HUB", "HUB", 2 / 3, 2 / 3)
-    report = [(row["airport_id"], row["code"], row["flights"]) for row in read_report(output.path("reports/airport_ids"))]
+    report = [
+        (row["airport_id"], row["code"], row["flights"]) for row in read_report(output.path("reports/airport_ids"))
+    ]
     assert report == [("11111", "HUB", "3"), ("22222", "", "2"), ("33333", "", "1")]
     assert len(output.read_table("tables/repaired_flights").columns) == 32 + 2
 
@@ -42,9 +44,11 @@ def test_an_id_needs_more_than_half_of_its_services(spark, tmp_path, output):
 def test_later_profiles_are_placed_in_the_space_of_the_fit(spark, small_dir):
     def profiles(months: str) -> pd.DataFrame:
         statement = clusters.AIRPORT_FEATURES_SQL.replace("GROUP BY", f"WHERE {months} GROUP BY")
-        return run_sql(statement, small_dir).to_pandas().set_index("origin_airport").sort_index()[list(PROFILE_FEATURES)]
+        table = run_sql(statement, small_dir).to_pandas()
+        return table.set_index("origin_airport").sort_index()[list(PROFILE_FEATURES)]
 
-    placed = upkeep.airport_placement_job(spark, small_dir).toPandas().set_index(["period", "origin_airport"]).sort_index()
+    placed = upkeep.airport_placement_job(spark, small_dir).toPandas()
+    placed = placed.set_index(["period", "origin_airport"]).sort_index()
     periods = {"fit": profiles("month <= 6"), "later": profiles("month > 6")}
     mean, deviation = periods["fit"].mean(), periods["fit"].std(ddof=0).replace(0, 1)
     scaled = {period: (table - mean) / deviation for period, table in periods.items()}
@@ -63,7 +67,9 @@ def test_later_profiles_are_placed_in_the_space_of_the_fit(spark, small_dir):
 
 def test_history_holds_earlier_training_days_only_and_is_saved_for_new_flights(spark, tmp_path, output):
     days = [(1, 31, 30), (2, 1, 0), (2, 1, 60), (10, 1, 999), (11, 1, 999)]
-    data_dir = write_tables(tmp_path, flights=numbered([flight(month=m, day=d, arrival_delay=delay) for m, d, delay in days]))
+    data_dir = write_tables(
+        tmp_path, flights=numbered([flight(month=m, day=d, arrival_delay=delay) for m, d, delay in days])
+    )
     figures = ("route_flights", "route_delayed_rate", "route_avg_delay")
     rows = upkeep.delay_history_job(spark, data_dir, output.root).orderBy("row_id").select(*figures)
     assert tuples(rows) == [(0, None, None), (1, 1, 30), (1, 1, 30), (3, 2 / 3, 30), (3, 2 / 3, 30)]
@@ -74,7 +80,9 @@ def test_history_holds_earlier_training_days_only_and_is_saved_for_new_flights(s
 
 
 def test_drift_of_numbers_texts_and_nothing(spark, tmp_path, output):
-    baseline = [flight(distance=miles, airline=code) for miles, code in [(100, "A1"), (200, "A1"), (300, "A1"), (400, "B2")]]
+    baseline = [
+        flight(distance=miles, airline=code) for miles, code in [(100, "A1"), (200, "A1"), (300, "A1"), (400, "B2")]
+    ]
     later = [flight(month=10, distance=350, airline="B2"), flight(month=10, distance=900, airline="C3")]
     planned = [flight(month=None, distance=None)]
     data_dir = write_tables(tmp_path, flights=numbered(baseline + later), upcoming_flights=numbered(planned))
@@ -82,7 +90,8 @@ def test_drift_of_numbers_texts_and_nothing(spark, tmp_path, output):
     assert len(drift) == 14 + 12
     assert drift["flights", 10, "distance"] == drift["flights", 10, "airline"] == (2, 0, 0.75)
     assert drift["flights", 10, "day"] == (2, 0, 0)
-    assert drift["upcoming_flights", None, "distance"] == drift["upcoming_flights", None, "distance_category"] == (1, 1, None)
+    for feature in ("distance", "distance_category"):
+        assert drift["upcoming_flights", None, feature] == (1, 1, None)
     written = [float(row["drift"] or -1) for row in read_report(output.path("reports/drift"))]
     assert written == sorted(written, reverse=True)
 
@@ -94,7 +103,9 @@ def test_corrected_probabilities_are_true_chances_in_the_same_order(spark, mediu
     assert len(parts["test"]) == np.ceil(len(rows) / 4)
     assert len(parts["calibration"]) == np.ceil((len(rows) - len(parts["test"])) / 4)
     assert rows.sort_values("raw_probability").calibrated_probability.is_monotonic_increasing
-    assert parts["calibration"].calibrated_probability.mean() == pytest.approx(parts["calibration"].is_delayed.mean(), abs=1e-4)
+    assert parts["calibration"].calibrated_probability.mean() == pytest.approx(
+        parts["calibration"].is_delayed.mean(), abs=1e-4
+    )
 
     test = parts["test"]
     errors = (test.calibrated_probability - test.is_delayed).groupby(np.floor(test.calibrated_probability * 10)).sum()
