@@ -35,7 +35,7 @@ def plan_mix(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 42,
-    fan_in: int = 20_000,
+    fan_in: int = 1000,
 ) -> DataFrame:
     """Decide how often the mix takes each document.
 
@@ -62,7 +62,7 @@ def mix_sources(
     budget: float = 1.0,
     max_repeats: int = 3,
     seed: int = 42,
-    fan_in: int = 20_000,
+    fan_in: int = 1000,
 ) -> DataFrame:
     """The mix of :func:`plan_mix` itself: each row of ``docs``, unchanged, as often as it is taken."""
     verdicts = _verdicts(docs, weights, budget, max_repeats, seed, fan_in)
