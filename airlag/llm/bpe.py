@@ -25,6 +25,7 @@ from airlag.llm import arrays
 from airlag.llm.bpe_merges import Merges, UnsupportedTokenizerError, byte_symbols
 from airlag.llm.documents import unused_name
 from airlag.llm.tasks import map_column, share
+from airlag.llm.words import flat_bytes
 
 # Steps that treat a text the same way if it is first cut before its words.
 _WORD_LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel", "Digits"}
@@ -32,6 +33,7 @@ _WORD_LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split",
 _PROBE = ["It's", " a ", " cut,", " 12", " 3\n", " 'll", " ...", " \u0301x\t", " Y"]
 # The bytes that start a white space character in UTF-8, and other control bytes.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
 _REMEMBERED_BYTES = 2**25
 _NEW_PIECES_AT_ONCE = 2**14
 
@@ -157,21 +159,15 @@ def _splitter(front_end: Tokenizer) -> Callable[[str], list[str]]:
 
 def _cut_before_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """Cut before every space that a visible character follows. Returns the pieces and their number per text."""
-    texts = pa.concat_arrays([texts.fill_null("")])
-    _, offsets, buffer = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
-    data = np.frombuffer(buffer, np.uint8, offsets[-1])
+    data, offsets = flat_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
     cuts[offsets] = True
     cuts = np.flatnonzero(cuts).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pieces, np.diff(np.searchsorted(cuts, offsets))
 
 
-_BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
-
-
 def _bytes_of(token: str) -> bytes:
     """The bytes that byte symbols stand for. Any other string, such as a special token, stands for itself."""
     if set(map(ord, set(token))) <= _BYTE_OF_SYMBOL.keys():
@@ -193,7 +189,7 @@ def _require_word_local(file: dict[str, Any], front_end: Tokenizer) -> None:
     """Refuse tokenizers for which a cut before a word is not certain, rather than encode them differently."""
     steps = set(re.findall(r'"type": "(\w+)"', json.dumps([file["normalizer"], file["pre_tokenizer"]])))
     if "ByteLevel" not in steps or steps - _WORD_LOCAL_STEPS:
-        raise UnsupportedTokenizerError(f"The tokenizer must be byte-level and use no steps but {sorted(_WORD_LOCAL_STEPS)}.")
+        raise UnsupportedTokenizerError(f"Steps must include ByteLevel and be among {sorted(_WORD_LOCAL_STEPS)}.")
     split = _splitter(front_end)
     if split("".join(_PROBE)) != [word for piece in _PROBE for word in split(piece)]:
         raise UnsupportedTokenizerError("The tokenizer's words must not reach across the space before a word.")
@@ -201,5 +197,6 @@ def _require_word_local(file: dict[str, Any], front_end: Tokenizer) -> None:
         raise UnsupportedTokenizerError("The tokenizer must have a byte-level decoder or none.")
     for token in file["added_tokens"]:
         normalized = token["normalized"] and file["normalizer"]
-        if " " in token["content"] or normalized or any(token[o] for o in ("single_word", "lstrip", "rstrip")):
-            raise UnsupportedTokenizerError(f"The added token {token['content']!r} must match literally and hold no space.")
+        looks_around = token["single_word"] or token["lstrip"] or token["rstrip"]
+        if " " in token["content"] or normalized or looks_around:
+            raise UnsupportedTokenizerError(f"{token['content']!r} must match literally and hold no space.")

@@ -25,16 +25,15 @@ from airlag.llm import line_sets
 from airlag.llm.documents import KEY, attach, broadcast_if_small, keyed, unused_name
 from airlag.llm.similarity import Threshold
 from airlag.llm.tasks import Columns, map_batches, map_partitions, whole_runs
-from airlag.llm.words import WORD, Words
+from airlag.llm.words import WORD
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
 
 _LINE = ["id", "place"]
 _PARTNER = ["partner_id", "partner_place"]
-_SKETCHES = """digest long, second_digest long, id long, place long, size long, low_bits long,
-    high_bits long, prefix array<long>"""
-_SCREENED = """token long, salt int, salts int, id long, place long, size long, position int, low_bits long,
-    high_bits long, partner_id long, partner_place long, doubt long"""
+_SKETCHES = "digest long, second_digest long, id long, place long, packed binary, prefix array<long>, rare int"
+_SCREENED = """list long, salts int, position int, packed binary, id long, place long, size long,
+    partner_id long, partner_place long, doubt long"""
 
 
 def dedup_lines(
@@ -62,8 +61,8 @@ def dedup_lines(
     texts = keyed(docs, "text").drop("doc_id")
     with Workspace(spark, "line-dedup") as work:
         levels = spark.sparkContext.broadcast(_frequency_levels(texts, count_cells))
-        sketches = map_batches(texts, partial(line_sets.sketch_lines, rule, levels), _SKETCHES)
-        earliest = F.min(F.struct(*_LINE, "size", "low_bits", "high_bits", "prefix")).alias("line")
+        sketches = map_batches(texts, partial(line_sets.sketch_lines, rule, levels, list_rows), _SKETCHES)
+        earliest = F.min(F.struct(*_LINE, "packed", "prefix", "rare")).alias("line")
         firsts = work.store(sketches.groupBy("digest", "second_digest").agg(earliest).select("line.*"))
         levels.unpersist()
 
@@ -74,17 +73,8 @@ def dedup_lines(
 
 def _frequency_levels(texts: DataFrame, cells: int) -> np.ndarray:
     """The logarithm of each cell's word count. Words that share a cell seem commoner, which is harmless."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(cells, np.int64)
-        for batch in batches:
-            words = Words.lowered(batch["text"])
-            np.add.at(counts, words.hashes() % cells, np.bincount(words.codes, minlength=len(words.spellings)))
-        used = np.flatnonzero(counts)
-        yield {"cell": used, "words": counts[used]}
-
-    counts = map_partitions(texts.select("text"), count, "cell int, words long")
-    level = F.least(F.ceil(3 * F.log2(F.sum("words"))), F.lit(127)).cast("tinyint")
+    counts = map_partitions(texts.select("text"), partial(line_sets.count_words, cells), "cell int, words long")
+    level = F.least(F.ceil(line_sets.LEVELS_PER_DOUBLING * F.log2(F.sum("words"))), F.lit(127)).cast("tinyint")
     found = settle(counts.groupBy("cell").agg(level.alias("level")).where("level > 0")).toArrow()
     levels = np.zeros(cells, np.int8)
     levels[found["cell"].to_numpy()] = found["level"].to_numpy()
@@ -102,7 +92,8 @@ class _LineJoin:
     def later_matches(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """The lines that match an earlier one."""
         store = self.work.store
-        entries = self._screen(sketches.select("*", F.posexplode("prefix").alias("position", "token")))
+        listed = sketches.select("packed", "rare", F.posexplode("prefix").alias("position", "token"))
+        entries = self._screen(listed, listed.where("position >= rare"))
         wording = store(_wording(texts, store(_numbers_by_document(entries))))
         matched = self._try_likeliest(entries, wording)
         unsure = store(entries.where("doubt IS NOT NULL OR salts > 1").join(matched, _LINE, "left_anti"))
@@ -110,24 +101,30 @@ class _LineJoin:
         # Each part of a huge family leaves its earliest line open. These meet each other until they are few.
         before = math.inf
         while self.list_rows < (longest := _longest_list(unsure)) <= before / 2:
-            found = self._try_likeliest(self._screen(unsure.where("salts > 1")), wording)
+            survivors = unsure.where("salts > 1")
+            found = self._try_likeliest(self._screen(survivors, survivors), wording)
             matched, unsure = matched.union(found), store(unsure.join(found, _LINE, "left_anti"))
             before = longest
         return matched.union(self._verify(self._all_candidates(unsure, entries, wording), wording))
 
-    def _screen(self, entries: DataFrame) -> DataFrame:
-        """The list entries that may have a partner, each with its likeliest earlier one in the same part."""
-        entries = entries.select("token", *_LINE, "size", "position", "low_bits", "high_bits")
-        parts = entries.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
-        entries = left_join(entries, Lookup.measured(self.work.store(parts.where("salts > 1")), "token"))
-        entries = entries.fillna({"salts": 1}).withColumn("salt", F.pmod(F.hash(*_LINE), "salts"))
-        screen = partial(line_sets.screen_lists, self.rule)
+    def _screen(self, entries: DataFrame, common: DataFrame) -> DataFrame:
+        """The list entries that may have a partner, each with its likeliest earlier one in the same part.
+
+        ``common`` holds the entries of all lists that can be long enough to be cut.
+        """
+        parts = common.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
+        parts = Lookup.measured(self.work.store(parts.where("salts > 1")), "token")
+        entries = left_join(entries.select("token", "position", "packed"), parts).fillna({"salts": 1})
+        screen, salt = partial(line_sets.screen_lists, self.rule), F.expr("if(salts > 1, pmod(hash(packed), salts), 0)")
 
         def screen_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return map(screen, whole_runs(batches, "token", "salt"))
+            return map(screen, whole_runs(batches, "list"))
 
-        lists = entries.repartition("token", "salt").sortWithinPartitions("token", "salt")
-        return self.work.store(map_partitions(lists, screen_all, _SCREENED))
+        # With word and salt in one number, Spark can use its radix sort.
+        lists = entries.select(F.col("token").bitwiseXOR(salt).alias("list"), "salts", "position", "packed")
+        screened = map_partitions(lists.repartition("list").sortWithinPartitions("list"), screen_all, _SCREENED)
+        screened = screened.withColumns({"salt": salt, "token": F.col("list").bitwiseXOR(salt)})
+        return self.work.store(screened.drop("list"))
 
     def _try_likeliest(self, entries: DataFrame, wording: DataFrame) -> DataFrame:
         likeliest = F.min(F.struct("doubt", *_PARTNER)).alias("best")

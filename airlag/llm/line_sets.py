@@ -5,7 +5,7 @@ the upper 32 bits and the line's number in the lower. A parity bitmap has one bi
 set, so two sets differ in at least as many words as their bitmaps do in bits.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +16,46 @@ from airlag.llm import arrays
 from airlag.llm.documents import KEY
 from airlag.llm.similarity import Threshold, Values
 from airlag.llm.tasks import Columns
-from airlag.llm.words import Words
+from airlag.llm.words import Words, rough_hashes, flat_bytes
 
 # The length, in 64-bit numbers, of the wide bitmaps that only the few undecided lines get.
 WIDE_BITMAP = 16
 
+# A word's level is this many times the binary logarithm of its count, rounded up.
+LEVELS_PER_DOUBLING = 3
+
+# What every list entry of a line carries, packed into one value because that is cheaper to move.
+_PACKED = ("id", "place", "size", "low_bits", "high_bits")
 _TRAITS = ("size", "position", "low_bits", "high_bits")
 _PAIRS_AT_ONCE = 2**17
 _NO_PARTNER = np.iinfo(np.int64).max
 
 
-def sketch_lines(rule: Threshold, levels: Broadcast, batch: pa.RecordBatch) -> Columns:
-    """For each line with words: 128 bits that identify its set, 128 parity bits, and its rarest words."""
+def count_words(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The number of words that fall into each cell of a hashed table."""
+    counts = np.zeros(cells, np.int64)
+    for batch in batches:
+        np.add.at(counts, _cells_of(pc.ascii_lower(batch["text"]), cells), 1)
+    used = np.flatnonzero(counts)
+    yield {"cell": used, "words": counts[used]}
+
+
+def sketch_lines(rule: Threshold, levels: Broadcast, list_rows: int, batch: pa.RecordBatch) -> Columns:
+    """For each line with words: 128 bits that identify its set, 128 parity bits, and its rarest words.
+
+    The first ``rare`` words of that prefix occur at most ``list_rows`` times in the corpus.
+    """
     lines = pc.split_pattern(batch["text"], "\n")
     words = Words.lowered(lines.flatten())
     hashes = words.hashes()
+    level, is_word = np.zeros(len(hashes), np.int8), np.diff(flat_bytes(words.spellings)[1]) > 0
+    level[is_word] = levels.value[_cells_of(words.spellings, len(levels.value))]
     rarest_first = np.argsort(hashes)
-    level = levels.value[hashes[rarest_first] % len(levels.value)]
-    rarest_first = rarest_first[np.argsort(level, kind="stable")]
+    rarest_first = rarest_first[np.argsort(level[rarest_first], kind="stable")]
     rank = np.empty_like(rarest_first)
     rank[rarest_first] = np.arange(len(rank))
     members, sizes = _sorted_sets(rank[words.codes], words.counts)
-    hashes = hashes[rarest_first]
+    hashes, is_rare = hashes[rarest_first], level[rarest_first] <= LEVELS_PER_DOUBLING * np.log2(list_rows)
 
     lines_per_text, worded = arrays.list_lengths(lines), sizes > 0
     ids, variants = (np.repeat(key, lines_per_text)[worded] for key in arrays.numbers(batch, *KEY))
@@ -45,15 +63,20 @@ def sketch_lines(rule: Threshold, levels: Broadcast, batch: pa.RecordBatch) -> C
     prefix_sizes = sizes - rule.smallest_partner(sizes) + 1
     prefixes = members[arrays.ranges(arrays.offsets_of(sizes)[:-1], prefix_sizes)]
     bit, is_high = np.uint64(1) << (hashes >> 58), (hashes >> 57) & 1
-    return {
-        "digest": arrays.reduce_rows(hashes[members], sizes),
-        "second_digest": arrays.reduce_rows(arrays.scramble(hashes)[members], sizes),
+    line = {
         "id": ids,
         "place": variants.astype(np.int64) << 32 | arrays.ranges(0, lines_per_text)[worded],
         "size": sizes,
         "low_bits": arrays.reduce_rows((bit * (1 - is_high))[members], sizes, np.bitwise_xor),
         "high_bits": arrays.reduce_rows((bit * is_high)[members], sizes, np.bitwise_xor),
+    }
+    packed = pa.py_buffer(np.column_stack([line[name].astype(np.int64) for name in _PACKED]))
+    return line | {
+        "digest": arrays.reduce_rows(hashes[members], sizes),
+        "second_digest": arrays.reduce_rows(arrays.scramble(hashes)[members], sizes),
+        "packed": pa.Array.from_buffers(pa.binary(8 * len(_PACKED)), len(sizes), [None, packed]),
         "prefix": arrays.list_array(hashes[prefixes].view(np.int64), prefix_sizes),
+        "rare": arrays.reduce_rows(is_rare[prefixes], prefix_sizes),
     }
 
 
@@ -75,8 +98,10 @@ def may_match(
 
 def screen_lists(rule: Threshold, batch: pa.RecordBatch) -> Columns:
     """The entries of whole lists that may have a partner, each with its likeliest earlier one, if any."""
-    columns = dict(zip(batch.schema.names, arrays.numbers(batch, *batch.schema.names)))
-    list_start = np.cumsum(arrays.run_starts(columns["token"], columns["salt"])) << 44
+    lists, salts, positions = arrays.numbers(batch, "list", "salts", "position")
+    unpacked = flat_bytes(batch["packed"])[0].view(np.int64).reshape(-1, len(_PACKED)).T
+    columns = dict(zip(_PACKED, unpacked), salts=salts, position=positions)
+    list_start = np.cumsum(arrays.run_starts(lists)) << 44
     shortest_first = np.argsort(list_start + columns["size"])
     columns = {name: column[shortest_first] for name, column in columns.items()}
     ids, places, sizes = columns["id"], columns["place"], columns["size"]
@@ -105,6 +130,8 @@ def screen_lists(rule: Threshold, batch: pa.RecordBatch) -> Columns:
     alone = best == _NO_PARTNER
     partner = np.where(alone, 0, best & 0xFFFFFFFF)
     return {name: column[needed] for name, column in columns.items()} | {
+        "list": lists[needed],
+        "packed": batch["packed"].take(shortest_first[needed]),
         "partner_id": pa.array(ids[partner], mask=alone),
         "partner_place": pa.array(places[partner], mask=alone),
         "doubt": pa.array(best >> 32, mask=alone),
@@ -131,6 +158,10 @@ def true_matches(rule: Threshold, batch: pa.RecordBatch) -> Columns:
     return batch.filter(rule.met_by(both_sizes - union, both_sizes))
 
 
+def _cells_of(texts: pa.StringArray, cells: int) -> np.ndarray:
+    return (rough_hashes(texts) >> 33).view(np.int64) * cells >> 31
+
+
 def _sorted_sets(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes of each row in ascending order, and how many each row has."""
     tagged = np.repeat(np.arange(len(lengths)) << 32, lengths) | codes

@@ -8,12 +8,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from airlag.llm.arrays import list_lengths, reduce_rows
+from airlag.llm.arrays import list_lengths, reduce_rows, scramble
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def flat_bytes(texts: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, and where each value starts and the last one ends. A null is empty."""
+    _, offsets, data = pa.concat_arrays([texts.fill_null("")]).buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def rough_hashes(texts: pa.StringArray) -> np.ndarray:
+    """For every word, a hash of its length and its first and last eight bytes, without building the words."""
+    data, _ = flat_bytes(pc.binary_join_element_wise(texts, "", " " * 8))
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    lengths = (ends - starts).view(np.uint64)
+    head = eight_bytes[starts] << 8 * (8 - lengths.clip(max=8))
+    tail = eight_bytes[np.maximum(ends - 8, starts)] * (lengths > 8)
+    return scramble(scramble(head + lengths) + tail)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Work that depends on a word alone is done once per spelling."""

@@ -3,12 +3,21 @@
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 from airlag.llm.line_dedup import dedup_lines
 from airlag.llm.queries import deduplicated_lines
+from airlag.llm.words import rough_hashes
 from airlag.sources.tables import read_table
-from tests.llm.support import clashing_columns_survive, edited, lowered_words, made_up_words, table, with_clashing_columns
+from tests.llm.support import (
+    clashing_columns_survive,
+    edited,
+    lowered_words,
+    made_up_words,
+    table,
+    with_clashing_columns,
+)
 from tests.support import tuples
 
 
@@ -38,7 +47,8 @@ def families_of_lines(seed: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("threshold", "tuning"), [(0.8, {}), (0.8, {"list_rows": 4, "count_cells": 7}), (0.55, {"list_rows": 30}), (1.0, {})]
+    ("threshold", "tuning"),
+    [(0.8, {}), (0.8, {"list_rows": 4, "count_cells": 7}), (0.55, {"list_rows": 30}), (1.0, {})],
 )
 def test_exactly_the_lines_with_an_earlier_match_go(spark, threshold, tuning):
     docs = families_of_lines(seed=len(tuning))
@@ -61,7 +71,8 @@ def test_a_family_far_larger_than_a_part_of_its_lists_keeps_only_its_first_line(
 
 def test_the_query_cleans_the_whole_table(spark, small_dir):
     docs = tuples(read_table(spark, small_dir, "documents").select("doc_id", "text"))
-    assert dict(tuples(deduplicated_lines(spark, small_dir).select("doc_id", "text"))) == cleaned_by_brute_force(docs, 0.8)
+    cleaned = deduplicated_lines(spark, small_dir)
+    assert dict(tuples(cleaned.select("doc_id", "text"))) == cleaned_by_brute_force(docs, 0.8)
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -95,8 +106,16 @@ def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     assert sorted(row.doc_id for row in dedup_lines(docs, drop_emptied=True).collect()) == [1, 3, 4, 5]
 
 
-def test_no_documents_give_no_rows(spark):
-    assert dedup_lines(table(spark, [])).collect() == []
+@pytest.mark.parametrize("docs", [[], [(1, None)], [(1, " \n")]])
+def test_a_table_without_any_word_comes_back_unchanged(spark, docs):
+    assert tuples(dedup_lines(table(spark, docs)).select("doc_id", "text")) == docs
+
+
+def test_the_rough_hash_of_a_word_does_not_depend_on_its_surroundings():
+    spellings = ["a", "\0", "é", "1234567", "12345678", "123456789", "x" * 40]
+    alone = rough_hashes(pa.array(spellings)).tolist()
+    assert len(set(alone)) == len(spellings)
+    assert rough_hashes(pa.array([None, "\t".join(spellings), "", " \n".join(spellings)])).tolist() == alone * 2
 
 
 def test_a_threshold_must_be_a_similarity(spark):
