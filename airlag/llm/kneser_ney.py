@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airlag.llm import arrays, trigrams
 from airlag.llm.documents import KEY
+from airlag.llm.packing import packed_row, unpack
 from airlag.llm.tasks import Columns, map_group_pairs, map_groups, map_partitions
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
@@ -136,20 +137,16 @@ def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Iterator[pa.Rec
         keys, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary.value)[0], return_counts=True)
         if len(keys):
             for shard, own in _deal(keys, shards):
-                yield {"model": [model], "shard": [shard]} | _packed(trigrams=keys[own], counts=counts[own])
-
-
-def _packed(**columns: np.ndarray) -> Columns:
-    return {name: [trigrams.pack(values)] for name, values in columns.items()}
+                yield {"model": [model], "shard": [shard]} | packed_row(trigrams=keys[own], counts=counts[own])
 
 
 def _merge_counts(tokens: int, blocks: pa.Table) -> Columns:
-    keys, index = np.unique(trigrams.unpack(blocks["trigrams"]), return_inverse=True)
-    counts = np.bincount(index, trigrams.unpack(blocks["counts"])).astype(np.int64)
+    keys, index = np.unique(unpack(blocks["trigrams"]), return_inverse=True)
+    counts = np.bincount(index, unpack(blocks["counts"])).astype(np.int64)
     bigrams, bigram_counts = trigrams.continuations(keys)
     return (
         {name: blocks[name][:1] for name in _SHARD}
-        | _packed(trigrams=keys, counts=counts)
+        | packed_row(trigrams=keys, counts=counts)
         | {
             "tallies": [np.append(trigrams.tally(counts), trigrams.tally(bigram_counts))],
             "preceding_words": [np.bincount(bigrams & 0xFFFF, minlength=tokens)],
@@ -159,7 +156,7 @@ def _merge_counts(tokens: int, blocks: pa.Table) -> Columns:
 
 def _sum_statistics(shards: pa.Table) -> Columns:
     totals = {name: shards[name].to_numpy().sum() for name in ("tallies", "preceding_words")}
-    return {"model": shards["model"][:1]} | _packed(**totals)
+    return {"model": shards["model"][:1]} | packed_row(**totals)
 
 
 def _ask_shards(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -172,7 +169,7 @@ def _ask_shards(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordB
             if len(own):
                 starts = arrays.run_starts(owners[own])
                 asking = owners[own[starts]]
-                yield {"model": [model], "shard": [shard], "split": [split]} | _packed(
+                yield {"model": [model], "shard": [shard], "split": [split]} | packed_row(
                     ids=ids[asking], variants=variants[asking], lengths=arrays.run_lengths(starts), trigrams=keys[own]
                 )
 
@@ -180,12 +177,12 @@ def _ask_shards(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordB
 def _answer(counts: pa.Table, questions: pa.Table) -> Columns:
     """What each document's trigrams in this shard cost."""
     parts = ("trigrams", "counts", "tallies", "preceding_words")
-    shard = trigrams.Shard.of(*[trigrams.unpack(counts[name]) for name in parts])
+    shard = trigrams.Shard.of(*[unpack(counts[name]) for name in parts])
     sizes, costs = np.array([block.as_buffer().size for block in questions["trigrams"]]), []
     for slab in arrays.slabs(sizes, _PACKED_BYTES_AT_ONCE):
-        keys, lengths = (trigrams.unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
+        keys, lengths = (unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
         unspelled = np.isin(trigrams.last_word(keys), [trigrams.UNKNOWN, trigrams.REPEAT])
         bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(shard.probabilities(keys))
         costs.append(arrays.reduce_rows(np.rint(bits * _BIT).astype(np.int64), lengths))
-    ids, variants, lengths = (trigrams.unpack(questions[name]) for name in ("ids", "variants", "lengths"))
+    ids, variants, lengths = (unpack(questions[name]) for name in ("ids", "variants", "lengths"))
     return {"id": ids, "variant": variants, "cost": np.concatenate(costs), "tokens": lengths}

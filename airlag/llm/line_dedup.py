@@ -12,28 +12,30 @@ its pairs, and long lists are cut into parts of bounded size.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.llm import line_sets
 from airlag.llm.documents import KEY, attach, broadcast_if_small, keyed, unused_name
+from airlag.llm.line_sets import LINE_TRAITS
 from airlag.llm.similarity import Threshold
-from airlag.llm.tasks import Columns, map_batches, map_partitions, whole_runs
+from airlag.llm.tasks import map_batches, map_groups, map_partitions
 from airlag.llm.words import WORD
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
+from airlag.session import cores
 
 _LINE = ["id", "place"]
 _PARTNER = ["partner_id", "partner_place"]
-_SKETCHES = "digest long, second_digest long, id long, place long, packed binary, prefix array<long>, rare int"
-_SCREENED = """list long, salts int, position int, packed binary, id long, place long, size long,
-    partner_id long, partner_place long, doubt long"""
+_LINE_SCHEMA = "id long, place long, size long, low_bits long, high_bits long"
+_SKETCHES = f"{_LINE_SCHEMA}, digest long, second_digest long, prefix array<long>, rare int"
+_SCREENED = f"{_LINE_SCHEMA}, list long, salts int, position int, partner_id long, partner_place long, doubt long"
+_SALT = "pmod(hash(id, place), salts)"
+_BUCKET_ENTRIES = 200_000
 
 
 def dedup_lines(
@@ -62,7 +64,7 @@ def dedup_lines(
     with Workspace(spark, "line-dedup") as work:
         levels = spark.sparkContext.broadcast(_frequency_levels(texts, count_cells))
         sketches = map_batches(texts, partial(line_sets.sketch_lines, rule, levels, list_rows), _SKETCHES)
-        earliest = F.min(F.struct(*_LINE, "packed", "prefix", "rare")).alias("line")
+        earliest = F.min(F.struct(*LINE_TRAITS, "prefix", "rare")).alias("line")
         firsts = work.store(sketches.groupBy("digest", "second_digest").agg(earliest).select("line.*"))
         levels.unpersist()
 
@@ -92,8 +94,7 @@ class _LineJoin:
     def later_matches(self, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """The lines that match an earlier one."""
         store = self.work.store
-        listed = sketches.select("packed", "rare", F.posexplode("prefix").alias("position", "token"))
-        entries = self._screen(listed, listed.where("position >= rare"))
+        entries = self._screen_prefixes(sketches)
         wording = store(_wording(texts, store(_numbers_by_document(entries))))
         matched = self._try_likeliest(entries, wording)
         unsure = store(entries.where("doubt IS NOT NULL OR salts > 1").join(matched, _LINE, "left_anti"))
@@ -102,29 +103,31 @@ class _LineJoin:
         before = math.inf
         while self.list_rows < (longest := _longest_list(unsure)) <= before / 2:
             survivors = unsure.where("salts > 1")
-            found = self._try_likeliest(self._screen(survivors, survivors), wording)
+            found = self._try_likeliest(self._screen(self._in_parts(survivors), survivors.count()), wording)
             matched, unsure = matched.union(found), store(unsure.join(found, _LINE, "left_anti"))
             before = longest
         return matched.union(self._verify(self._all_candidates(unsure, entries, wording), wording))
 
-    def _screen(self, entries: DataFrame, common: DataFrame) -> DataFrame:
-        """The list entries that may have a partner, each with its likeliest earlier one in the same part.
+    def _screen_prefixes(self, sketches: DataFrame) -> DataFrame:
+        """Screen the lists of all prefix words. Those of rare words are short, and need not be measured."""
+        rare = sketches.selectExpr(*LINE_TRAITS, "0 AS position", "1 AS salts", "slice(prefix, 1, rare) AS lists")
+        words = sketches.select("*", F.posexplode("prefix").alias("position", "token"))
+        (entries,) = sketches.agg(F.sum(F.size("prefix"))).first()
+        return self._screen(rare.unionByName(self._in_parts(words.where("position >= rare"))), entries or 0)
 
-        ``common`` holds the entries of all lists that can be long enough to be cut.
-        """
-        parts = common.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
+    def _in_parts(self, entries: DataFrame) -> DataFrame:
+        """Cut the long lists of entries into ``salts`` parts. A part is known by its word and salt in one number."""
+        parts = entries.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
         parts = Lookup.measured(self.work.store(parts.where("salts > 1")), "token")
-        entries = left_join(entries.select("token", "position", "packed"), parts).fillna({"salts": 1})
-        screen, salt = partial(line_sets.screen_lists, self.rule), F.expr("if(salts > 1, pmod(hash(packed), salts), 0)")
-
-        def screen_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return map(screen, whole_runs(batches, "list"))
-
-        # With word and salt in one number, Spark can use its radix sort.
-        lists = entries.select(F.col("token").bitwiseXOR(salt).alias("list"), "salts", "position", "packed")
-        screened = map_partitions(lists.repartition("list").sortWithinPartitions("list"), screen_all, _SCREENED)
-        screened = screened.withColumns({"salt": salt, "token": F.col("list").bitwiseXOR(salt)})
-        return self.work.store(screened.drop("list"))
+        entries = left_join(entries.select("token", "position", *LINE_TRAITS), parts).fillna({"salts": 1})
+        return entries.withColumn("lists", F.expr(f"array(token ^ {_SALT})")).drop("token")
+
+    def _screen(self, lines: DataFrame, entries: int) -> DataFrame:
+        """The list entries that may have a partner, each with its likeliest earlier one in the same part."""
+        deal = partial(line_sets.deal_entries, entries // _BUCKET_ENTRIES + cores(lines.sparkSession))
+        blocks = map_partitions(lines, deal, "bucket long, entries binary")
+        screened = map_groups(blocks, ["bucket"], partial(line_sets.screen_lists, self.rule), _SCREENED)
+        return self.work.store(screened.selectExpr("*", f"{_SALT} AS salt", f"list ^ {_SALT} AS token").drop("list"))
 
     def _try_likeliest(self, entries: DataFrame, wording: DataFrame) -> DataFrame:
         likeliest = F.min(F.struct("doubt", *_PARTNER)).alias("best")

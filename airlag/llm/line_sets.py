@@ -5,6 +5,7 @@ the upper 32 bits and the line's number in the lower. A parity bitmap has one bi
 set, so two sets differ in at least as many words as their bitmaps do in bits.
 """
 
+import itertools
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,9 +25,15 @@ WIDE_BITMAP = 16
 # A word's level is this many times the binary logarithm of its count, rounded up.
 LEVELS_PER_DOUBLING = 3
 
-# What every list entry of a line carries, packed into one value because that is cheaper to move.
-_PACKED = ("id", "place", "size", "low_bits", "high_bits")
-_TRAITS = ("size", "position", "low_bits", "high_bits")
+# What every list entry of a line carries.
+LINE_TRAITS = ("id", "place", "size", "low_bits", "high_bits")
+
+_ENTRY = np.dtype(
+    [(name, "<i8") for name in ("list", "id", "place", "low_bits", "high_bits")]
+    + [(name, "<i4") for name in ("size", "position", "salts")]
+)
+_BATCHES_PER_DEAL = 2
+_FILTERED_ON = ("size", "position", "low_bits", "high_bits")
 _PAIRS_AT_ONCE = 2**17
 _NO_PARTNER = np.iinfo(np.int64).max
 
@@ -63,18 +70,14 @@ def sketch_lines(rule: Threshold, levels: Broadcast, list_rows: int, batch: pa.R
     prefix_sizes = sizes - rule.smallest_partner(sizes) + 1
     prefixes = members[arrays.ranges(arrays.offsets_of(sizes)[:-1], prefix_sizes)]
     bit, is_high = np.uint64(1) << (hashes >> 58), (hashes >> 57) & 1
-    line = {
+    return {
+        "digest": arrays.reduce_rows(hashes[members], sizes),
+        "second_digest": arrays.reduce_rows(arrays.scramble(hashes)[members], sizes),
         "id": ids,
         "place": variants.astype(np.int64) << 32 | arrays.ranges(0, lines_per_text)[worded],
         "size": sizes,
         "low_bits": arrays.reduce_rows((bit * (1 - is_high))[members], sizes, np.bitwise_xor),
         "high_bits": arrays.reduce_rows((bit * is_high)[members], sizes, np.bitwise_xor),
-    }
-    packed = pa.py_buffer(np.column_stack([line[name].astype(np.int64) for name in _PACKED]))
-    return line | {
-        "digest": arrays.reduce_rows(hashes[members], sizes),
-        "second_digest": arrays.reduce_rows(arrays.scramble(hashes)[members], sizes),
-        "packed": pa.Array.from_buffers(pa.binary(8 * len(_PACKED)), len(sizes), [None, packed]),
         "prefix": arrays.list_array(hashes[prefixes].view(np.int64), prefix_sizes),
         "rare": arrays.reduce_rows(is_rare[prefixes], prefix_sizes),
     }
@@ -96,26 +99,44 @@ def may_match(
     )
 
 
-def screen_lists(rule: Threshold, batch: pa.RecordBatch) -> Columns:
-    """The entries of whole lists that may have a partner, each with its likeliest earlier one, if any."""
-    lists, salts, positions = arrays.numbers(batch, "list", "salts", "position")
-    unpacked = flat_bytes(batch["packed"])[0].view(np.int64).reshape(-1, len(_PACKED)).T
-    columns = dict(zip(_PACKED, unpacked), salts=salts, position=positions)
-    list_start = np.cumsum(arrays.run_starts(lists)) << 44
-    shortest_first = np.argsort(list_start + columns["size"])
-    columns = {name: column[shortest_first] for name, column in columns.items()}
+def deal_entries(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Enter each line into its ``lists``, from its ``position`` on, and deal the entries to buckets in blocks."""
+    while some := list(itertools.islice(batches, _BATCHES_PER_DEAL)):
+        batch = pa.concat_batches(some)
+        lists, lengths = batch["lists"].flatten().to_numpy(), arrays.list_lengths(batch["lists"])
+        bucket = arrays.scramble(lists) % buckets
+        order = np.argsort(bucket)
+        lines, entries = arrays.owners_of(lengths)[order], np.empty(len(order), _ENTRY)
+        entries["list"] = lists[order]
+        entries["position"] = arrays.ranges(batch["position"].to_numpy(), lengths)[order]
+        for name in ("salts", *LINE_TRAITS):
+            entries[name] = batch[name].to_numpy()[lines]
+        starts = np.flatnonzero(arrays.run_starts(bucket[order]))
+        # With the same byte of all entries side by side, the shuffle compresses what is constant.
+        blocks = np.split(entries.view(np.uint8).reshape(-1, _ENTRY.itemsize), starts)[1:]
+        yield {"bucket": bucket[order[starts]], "entries": [block.T.tobytes() for block in blocks]}
+
+
+def screen_lists(rule: Threshold, bucket: pa.Table) -> Columns:
+    """The entries of a bucket's lists that may have a partner, each with its likeliest earlier one, if any."""
+    blocks = [np.frombuffer(block.as_buffer(), np.uint8).reshape(_ENTRY.itemsize, -1) for block in bucket["entries"]]
+    entries = np.frombuffer(b"".join(block.T.tobytes() for block in blocks), _ENTRY)
+    by_list = np.argsort(entries["list"])
+    list_start = np.cumsum(arrays.run_starts(entries["list"][by_list])) << 36
+    entries = entries.take(by_list[np.argsort(list_start + entries["size"][by_list])])
+    columns = {name: entries[name].astype(np.int64) for name in _ENTRY.names}
     ids, places, sizes = columns["id"], columns["place"], columns["size"]
 
     # An entry meets the entries after it, up to the longest that its length and position admit.
     following = np.arange(1, len(sizes) + 1)
-    longest = rule.largest_partner(sizes, sizes - columns["position"])
+    longest = rule.largest_partner(sizes, sizes - columns["position"]).clip(max=2**32)
     meetings = (np.searchsorted(list_start + sizes, list_start + longest, "right") - following).clip(min=0)
 
     needed, best = columns["salts"] > 1, np.full(len(sizes), _NO_PARTNER)
     for slab in arrays.slabs(meetings, _PAIRS_AT_ONCE):
         short = np.repeat(following[slab] - 1, meetings[slab])
         long = arrays.ranges(following[slab], meetings[slab])
-        one, other = ({name: columns[name][side] for name in _TRAITS} for side in (short, long))
+        one, other = ({name: columns[name][side] for name in _FILTERED_ON} for side in (short, long))
         flipped = [(one[half] ^ other[half]).view(np.uint64) for half in ("low_bits", "high_bits")]
         difference = np.add(*map(np.bitwise_count, flipped), dtype=np.int64)
         passed = may_match(rule, one, other, difference)
@@ -130,8 +151,6 @@ def screen_lists(rule: Threshold, batch: pa.RecordBatch) -> Columns:
     alone = best == _NO_PARTNER
     partner = np.where(alone, 0, best & 0xFFFFFFFF)
     return {name: column[needed] for name, column in columns.items()} | {
-        "list": lists[needed],
-        "packed": batch["packed"].take(shortest_first[needed]),
         "partner_id": pa.array(ids[partner], mask=alone),
         "partner_place": pa.array(places[partner], mask=alone),
         "doubt": pa.array(best >> 32, mask=alone),

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airlag.llm.arrays import numbers, run_starts
-
 Columns = Mapping[str, Any]
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
@@ -97,19 +95,6 @@ def map_group_pairs(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
-def whole_runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew so that rows with equal keys are in the same batch."""
-    pending = None
-    for batch in batches:
-        batch = batch if pending is None else pa.concat_batches([pending, batch])
-        last_run = np.flatnonzero(run_starts(*numbers(batch, *keys)))[-1]
-        if last_run:
-            yield batch.slice(0, last_run)
-        pending = batch.slice(last_run)
-    if pending is not None:
-        yield pending
-
-
 def _layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -11,7 +11,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 from airlag.llm import arrays
 from airlag.llm.words import Words
@@ -59,21 +58,6 @@ def last_word(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 16 & 0xFFFF
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, which takes a trigram to about three bytes."""
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T
-    entropy_only = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
-    stream = zstandard.ZstdCompressor(compression_params=entropy_only).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The integers of all packed values in a column, one after another."""
-    planes = [np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1) for packed in column]
-    return np.concatenate([np.ascontiguousarray(one.T).view("<i8").ravel() for one in planes])
-
-
 def continuations(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bigrams ``v << 16 | w`` of sorted distinct trigrams, and how many different words precede each."""
     starts = arrays.run_starts(trigrams >> 16)

@@ -14,8 +14,8 @@ from airlag.llm.arrays import list_lengths, reduce_rows, scramble
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def flat_bytes(texts: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values, and where each value starts and the last one ends. A null is empty."""
+def flat_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text starts and the last one ends. A null text is empty."""
     _, offsets, data = pa.concat_arrays([texts.fill_null("")]).buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
