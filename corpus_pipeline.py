@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``.
+that the stage before it kept. All but the last return the columns that they were given, extra ones of any name
+included. No stage cuts a long text, an empty table stays empty, and a null ``doc_id`` counts as the largest.
 """
 
 import argparse
@@ -9,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlag.functions.general import quoted
 from airlag.llm.bpe import BytePairCodec
 from airlag.llm.jaccard_join import drop_near_duplicates
 from airlag.llm.line_dedup import dedup_lines
@@ -22,29 +24,47 @@ from airlag.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that surprise a language model of the well-labelled ones."""
+    """Drop the documents that surprise a language model of the well-labelled ones.
+
+    Null texts and those without words go too. A null language is one of its own, a language without trusted text
+    keeps all its documents, and repeated rows stay or go together.
+    """
     return filter_quality(docs, trusted_by_labels(read_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that this leaves without words."""
-    cleaned = dedup_lines(docs, drop_emptied=True)
-    n_chars = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars).select(docs.columns)
+    """Remove the lines that nearly repeat an earlier one, and the documents that this leaves without words.
+
+    ``n_chars`` follows a changed text. Null and empty texts pass unchanged, and repeated rows are cleaned alike.
+    """
+    others = F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
+    cleaned = dedup_lines(docs.select("doc_id", "text", others), drop_emptied=True)
+    n_chars = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return cleaned.select([changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Null texts and those without words are in no group and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their weights; a repeat keeps its ``doc_id``."""
+    """Drop and repeat documents until the sources have their weights; a repeat keeps its ``doc_id``.
+
+    A null source is one of its own. Null texts and those without words go, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row of the mix its token ids, their number, and the text that they decode to."""
+    """Give each row of the mix its token ids, their number, and the text that they decode to.
+
+    A null text is encoded as the empty one. Every row gives one row, and extra columns are left out.
+    """
     codec = BytePairCodec.from_file(tokenizer_file(BPE_FILE))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return codec.round_trip(docs).select("doc_id", "lang", "source", n_tokens, "token_ids", "decoded")
