@@ -19,10 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlag.errors import MissingInputError
 from airlag.llm import arrays
 from airlag.llm.tasks import Columns, map_batches, map_group_pairs, map_groups
 from airlag.llm.vectors import best_per_query, distances, every, matrix, sample_pivots, usable_vectors
 from airlag.llm.workspace import Workspace, settle
+from airlag.sources.outputs import OutputFolder
 
 # A shard holds its vectors in id order and, pivot after pivot, the slots and positions of its postings.
 _SHARDS = """shard int, ids array<long>, vectors array<array<double>>, file_sizes array<int>, slots array<int>,
@@ -57,6 +59,21 @@ class PermutationIndex:
             shards = map_groups(dealt, ["shard"], partial(_invert, chosen, depth), _SHARDS)
             return cls(chosen, depth, settle(shards), shard_count)
 
+    def save(self, folder: OutputFolder) -> None:
+        """Write the index. Its manifest is blank meanwhile, so that a half-replaced one cannot load."""
+        folder.write_document("manifest", {})
+        folder.write_table("shards", self.shards)
+        layout = {"depth": self.depth, "shard_count": self.shard_count}
+        folder.write_document("manifest", layout | {"pivots": self.pivots.value.tolist()})
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> Self:
+        """Read a saved index, which holds its vectors too."""
+        if not (saved := folder.read_document("manifest")):
+            raise MissingInputError(f"The index at {folder.root} was not saved completely.")
+        pivots = folder.spark.sparkContext.broadcast(np.array(saved["pivots"], ndmin=2))
+        return cls(pivots, saved["depth"], folder.read_table("shards"), saved["shard_count"])
+
     def search(
         self,
         queries: DataFrame,

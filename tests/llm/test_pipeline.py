@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from airlag.llm.queries import BPE_FILE
 from airlag.llm.tokenizer_files import tokenizer_file
 from airlag.scratch import shared_folder
+from tests.llm.support import table, with_clashing_columns
 
 
 def run_on(spark, folder: Path, documents: pa.Table, labels: pa.Table) -> dict[str, list[dict]]:
@@ -66,6 +68,31 @@ def test_the_decisions_of_every_stage_take_effect(spark, medium_dir, tmp_path):
     assert all(path.name.startswith("rdd-") for path in left_behind)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("quality_classifier", [None, 3, 3, 4]),
+        ("line_dedup", [1, 2, 3, 3, 4]),
+        ("jaccard_join", [1, 2, 3, 4]),
+        ("source_mixing", [None, 3, 3, 4]),
+        ("bpe", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_gives_odd_rows_a_defined_result(spark, small_dir, stage, kept):
+    # Made up: nulls in every column, an empty text, a repeated row, its copy without an id, and a long text.
+    texts = [(None, "a b"), (1, None), (2, ""), (3, "a b"), (3, "a b"), (4, " ".join(map(str, range(50_000))))]
+    docs = table(spark, texts).selectExpr(
+        "*", "STRING(doc_id) AS lang", "STRING(NULL) AS source", "BIGINT(NULL) AS n_chars", "'own' AS removed_lines"
+    )
+    docs = with_clashing_columns(docs)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, small_dir)
+    rows = result.orderBy("doc_id").collect()
+    assert [row.doc_id for row in rows] == kept
+    if stage != "bpe":
+        assert result.dtypes == docs.dtypes
+        assert set(rows) <= set(docs.collect())
+
+
 def test_no_documents_pass_through_all_stages(spark, small_dir, tmp_path):
     documents, labels = (pq.read_table(f"{small_dir}/{name}.parquet")[:0] for name in ("documents", "labels"))
     assert not any(run_on(spark, tmp_path, documents, labels).values())

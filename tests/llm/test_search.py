@@ -118,6 +118,13 @@ def test_the_index_finds_nine_in_ten_neighbours_in_tight_clusters(spark):
     assert recall(found, table(spark, exact, "query_id long, vec_id long")) >= 0.9
 
 
+def test_a_saved_index_finds_what_it_found_before(spark, output):
+    vectors = table(spark, clumps(500, 8), VECTORS)
+    index, asked = PermutationIndex.build(vectors, shard_rows=200), vectors.where("vec_id < 20")
+    index.save(output)
+    assert set(tuples(PermutationIndex.load(output).search(asked))) == set(tuples(index.search(asked)))
+
+
 def test_the_approximate_query_returns_true_distances_in_order(spark, medium_dir):
     vectors = np.array(
         [row.embedding for row in read_table(spark, medium_dir, "embeddings").orderBy("vec_id").collect()]
