@@ -90,7 +90,10 @@ def test_pushed_predicates_mean_what_they_do_in_sql_and_do_not_stick(spark, tmp_
         for found in (read_warc(spark, str(tmp_path), where=condition), records.where(condition)):
             assert sorted(row.record_type for row in found.collect()) == expected
     responses = read_warc(spark, str(tmp_path), where="record_type = 'response'")
-    assert "EqualTo(record_type,response)" in physical_plan(responses, "simple")
+    # Spark does not print what it pushes into a Python source, but it no longer tests it itself.
+    assert "response" not in physical_plan(responses, "simple")
+    assert "response" in physical_plan(records.where("record_type = 'response'"), "simple")
+    assert responses.count() == 1
     assert records.where("record_type = 'response'").union(records.where("content_length < 5")).count() == 3
 
 
