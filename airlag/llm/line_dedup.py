@@ -35,7 +35,7 @@ _LINE_SCHEMA = "id long, place long, size long, low_bits long, high_bits long"
 _SKETCHES = f"{_LINE_SCHEMA}, digest long, second_digest long, prefix array<long>, rare int"
 _SCREENED = f"{_LINE_SCHEMA}, list long, salts int, position int, partner_id long, partner_place long, doubt long"
 _SALT = "pmod(hash(id, place), salts)"
-_BUCKET_ENTRIES = 200_000
+_BUCKET_ENTRIES = 50_000
 
 
 def dedup_lines(

@@ -17,7 +17,7 @@ from airlag.llm import arrays
 from airlag.llm.documents import KEY
 from airlag.llm.similarity import Threshold, Values
 from airlag.llm.tasks import Columns
-from airlag.llm.words import Words, rough_hashes, flat_bytes
+from airlag.llm.words import Words, flat_bytes, rough_hashes
 
 # The length, in 64-bit numbers, of the wide bitmaps that only the few undecided lines get.
 WIDE_BITMAP = 16
