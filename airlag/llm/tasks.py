@@ -1,6 +1,8 @@
 """Run NumPy and Arrow code over the batches or groups that Spark deals out."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -43,6 +45,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield from _table(columns, layout).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -63,6 +66,7 @@ def map_column(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from work(batches)
+        _release_memory()
 
     return F.arrow_udf(run, result_type)(column)
 
@@ -86,15 +90,24 @@ def map_group_pairs(
     layout = _layout(schema)
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
-        if ours.num_rows and theirs.num_rows:
-            return _table(work(ours, theirs), layout)
-        return layout.empty_table()
+        if not (ours.num_rows and theirs.num_rows):
+            return layout.empty_table()
+        result = _table(work(ours, theirs), layout)
+        _release_memory()
+        return result
 
     # Fresh columns keep the two sides apart where they derive from the same table.
     right = right.select([F.col(name).alias(name) for name in right.columns])
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's allocator and the C library's would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def _layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
