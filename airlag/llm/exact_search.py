@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlag.llm import arrays
-from airlag.llm.tasks import Columns, map_batches, map_group_pairs, share
-from airlag.llm.vectors import best_per_query, distances, every, matrix, sample_pivots, usable_vectors
+from airlag.llm.tasks import Columns, every, map_batches, map_group_pairs, share
+from airlag.llm.vectors import best_per_query, distances, matrix, sample_pivots, usable_vectors
 from airlag.llm.workspace import Workspace, settle
 from airlag.session import small_table
 

@@ -1,30 +1,33 @@
 """Train word trigram models as sharded count tables, and score documents by joining them to the shards.
 
-Trigrams are dealt to shards by their middle word and cross the network in compressed blocks rather than as
-rows. Only the vocabulary, whose size is a parameter, is collected.
+Every trigram of the training texts is counted. The counts are dealt to parts of bounded size, whose number
+grows with the text (:class:`airlag.llm.trigrams.Layout`), and the trigrams to be scored travel to them in
+compressed blocks rather than as rows. Nothing larger than the vocabulary is collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlag.llm import arrays, trigrams
 from airlag.llm.documents import KEY
 from airlag.llm.packing import packed_row, unpack
-from airlag.llm.tasks import Columns, map_group_pairs, map_groups, map_partitions
+from airlag.llm.tasks import Columns, every, map_group_pairs, map_groups, map_partitions
+from airlag.llm.trigrams import Layout
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
+from airlag.session import small_table
 
-_SHARD = ["model", "shard"]
-_COUNTS = "model long, shard int, trigrams binary, counts binary"
-_QUESTIONS = "model long, shard int, split int, ids binary, variants binary, lengths binary, trigrams binary"
+_PART = ["model", "part"]
+_ORDERS = ("trigram", "bigram", "unigram")
+_QUESTIONS = "model long, part int, ids binary, variants binary, lengths binary, trigrams binary"
 _ANSWERS = "id long, variant int, cost long, tokens long"
 # An unknown or echoed word stands for any of this many, so it is not as likely as its whole class.
 OPEN_VOCABULARY = 10**7
@@ -38,68 +41,55 @@ class TrigramModels:
     """One interpolated modified Kneser-Ney model for each value of a long column ``model``."""
 
     vocabulary: Broadcast
-    shards: DataFrame
-    shard_count: int
+    layout: Layout
+    parts: DataFrame
 
     @classmethod
     def train(
-        cls,
-        texts: DataFrame,
-        *,
-        vocabulary_size: int = 50_000,
-        max_training_bytes: int = 2**28,
-        shard_count: int = 16,
+        cls, texts: DataFrame, *, vocabulary_size: int = 50_000, part_tokens: int = 2**21, min_shards: int = 16
     ) -> Self:
-        """Train on ``model, text``.
+        """Train on all rows of ``model, text``, which are read several times and should be stored.
 
-        A model with more than ``max_training_bytes`` of text learns from about that much, in whole texts picked by
-        hash. This also bounds the shard of the commonest word. Each model has ``shard_count`` shards, and a scored text
-        gets a partial sum from each. The models share the ``vocabulary_size`` words that are relatively most frequent
-        in any of them.
+        The models share the ``vocabulary_size`` words that are relatively most frequent in any of them, and count
+        every other word as one unknown word. A part holds the trigrams of about ``part_tokens`` tokens, and there
+        are at least ``min_shards`` parts; both affect only the speed.
         """
         if not 0 < vocabulary_size <= trigrams.MAX_VOCABULARY:
             raise ValueError(f"The vocabulary holds 1 to {trigrams.MAX_VOCABULARY} words, not {vocabulary_size}.")
-        with Workspace(texts.sparkSession, "trigram-training") as work:
-            used = F.least("bytes", F.lit(max_training_bytes))
-            plans = _volumes(texts).select("model", (used / F.col("bytes")).alias("share"), used.alias("bytes"))
-            plans = Lookup.measured(work.store(plans), "model")
-            draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(2**40)) / 2**40
-            sample = left_join(texts.select("model", "text"), plans).where(draw < F.col("share"))
-            vocabulary = texts.sparkSession.sparkContext.broadcast(_vocabulary(sample, vocabulary_size))
-
-            counts = map_partitions(sample, partial(_count_trigrams, vocabulary, shard_count), _COUNTS)
-            merge = partial(_merge_counts, len(vocabulary.value) + trigrams.FIRST_WORD)
-            statistics = "tallies array<long>, preceding_words array<long>"
-            merged = work.store(map_groups(counts, _SHARD, merge, f"{_COUNTS}, {statistics}"))
-            totals = map_groups(
-                merged.select("model", "tallies", "preceding_words"),
-                ["model"],
-                _sum_statistics,
-                "model long, tallies binary, preceding_words binary",
-            )
-            totals = Lookup.measured(work.store(totals), "model")
-            shards = settle(left_join(merged.drop("tallies", "preceding_words"), totals))
-            return cls(vocabulary, shards, shard_count)
+        texts = texts.select("model", "text")
+        vocabulary = texts.sparkSession.sparkContext.broadcast(_vocabulary(texts, vocabulary_size))
+        uses = _tokens_per(texts, vocabulary, "word", trigrams.middle_word)
+        uses = settle(uses.groupBy("word").agg(F.max("tokens").alias("tokens"))).toArrow()
+        layout = Layout.of(*arrays.numbers(uses, "word", "tokens"), part_tokens, min_shards)
 
-    def perplexities(self, texts: DataFrame, *, split_bytes: int = 2**29) -> DataFrame:
+        with Workspace(texts.sparkSession, "trigram-training") as work:
+            count = partial(_count_trigrams, vocabulary, layout)
+            third = map_partitions(texts, count, "model long, part int, gram long, count long")
+            third = work.store(third.groupBy(*_PART, "gram").agg(F.sum("count").alias("count")))
+            # The lower orders count the different words that an n-gram follows, not its occurrences.
+            second = work.store(third.groupBy("model", F.shiftright("gram", 16).alias("gram")).count())
+            first = second.groupBy("model", F.col("gram").bitwiseAND(0xFFFF).alias("gram")).count()
+            return cls(vocabulary, layout, settle(_assemble(third, second, first, layout)))
+
+    def perplexities(self, texts: DataFrame, *, split_tokens: int = 2**23) -> DataFrame:
         """``id, variant, perplexity`` per token, the end of the text included, from ``id, variant, model, text``.
 
-        Texts without words or without a trained model get no row. Every ``split_bytes`` of a model's texts
-        meet their own copy of its shards, so no word, however common, makes a task grow with the corpus.
+        Texts without words or without a trained model get no row. A part is copied once for every
+        ``split_tokens`` that ask for it, so no word or passage, however common, makes a task grow with the corpus.
         """
-        plans = _volumes(texts).join(self.shards.where("shard = 0").select("model"), "model")
-        splits = F.ceil(F.col("bytes") / split_bytes).cast("int").alias("splits")
-        plans = Lookup.measured(settle(plans.select("model", splits)), "model")
-        planned = left_join(texts.select(*KEY, "model", "text"), plans).where(F.col("splits").isNotNull())
-        questions = map_partitions(planned, partial(_ask_shards, self.vocabulary, self.shard_count), _QUESTIONS)
-        copies = left_join(self.shards, plans)
-        copies = copies.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
-        costs = map_group_pairs(copies, questions, [*_SHARD, "split"], _answer, _ANSWERS)
-        return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
-
+        demand = _tokens_per(texts, self.vocabulary, "part", self.layout.parts_of)
+        splits = demand.select(*_PART, F.ceil(F.col("tokens") / split_tokens).cast("int").alias("splits"))
+        popular = Lookup.measured(settle(splits.where("splits > 1")), *_PART)
+        copies = F.coalesce("splits", F.lit(1))
 
-def _volumes(texts: DataFrame) -> DataFrame:
-    return texts.groupBy("model").agg(F.sum(F.octet_length("text")).alias("bytes")).where("bytes > 0")
+        ask = partial(_ask_parts, self.vocabulary, self.layout)
+        questions = map_partitions(texts.select(*KEY, "model", "text"), ask, _QUESTIONS)
+        # A task that is run again asks the same copy, in whatever order its rows come.
+        questions = left_join(questions, popular).withColumn("split", F.spark_partition_id() % copies)
+        counts = left_join(self.parts, popular).withColumn("split", every(copies))
+        answer = partial(_answer, len(self.vocabulary.value) + trigrams.FIRST_WORD)
+        costs = map_group_pairs(counts, questions, [*_PART, "split"], answer, _ANSWERS)
+        return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
 
 
 def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -109,7 +99,7 @@ def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
             yield model, batch.filter(models == model)
 
 
-def _vocabulary(sample: DataFrame, size: int) -> pa.StringArray:
+def _vocabulary(texts: DataFrame, size: int) -> pa.StringArray:
     """The most frequent words. Those seen only once are left out, which teaches the share of unknown words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -119,70 +109,88 @@ def _vocabulary(sample: DataFrame, size: int) -> pa.StringArray:
             weight = 2**50 // batch["bytes"][0].as_py()
             yield {"word": words.spellings, "uses": counts, "weight": counts * weight}
 
-    counts = map_partitions(sample, count, "word string, uses long, weight long")
+    volumes = settle(texts.groupBy("model").agg(F.sum(F.octet_length("text")).alias("bytes")))
+    measured = left_join(texts, Lookup.measured(volumes, "model")).where("bytes > 0")
+    counts = map_partitions(measured, count, "word string, uses long, weight long")
     totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("weight").alias("weight"))
     commonest = totals.where("uses > 1").orderBy(F.desc("weight"), "word").limit(size)
     return settle(commonest).toArrow()["word"].combine_chunks()
 
 
-def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The ascending indices of the trigrams that belong to each shard."""
-    shard = ((keys >> 32) % shards).astype(np.uint16)
-    bounds = np.cumsum(np.bincount(shard, minlength=shards))[:-1]
-    return enumerate(np.split(np.argsort(shard, kind="stable"), bounds))
+def _tokens_per(
+    texts: DataFrame, vocabulary: Broadcast, name: str, number_of: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Each model's ``tokens``, grouped by a number that their trigram decides and that is called ``name``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for model, batch in _by_model(batches):
+            tokens = np.bincount(number_of(trigrams.trigrams_of(batch["text"], vocabulary.value)[0]))
+            used = np.flatnonzero(tokens)
+            yield {"model": np.full(len(used), model), name: used, "tokens": tokens[used]}
+
+    counts = map_partitions(texts.select("model", "text"), count, f"model long, {name} int, tokens long")
+    return counts.groupBy("model", name).agg(F.sum("tokens").alias("tokens"))
 
 
-def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_trigrams(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for model, batch in _by_model(batches):
         keys, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary.value)[0], return_counts=True)
-        if len(keys):
-            for shard, own in _deal(keys, shards):
-                yield {"model": [model], "shard": [shard]} | packed_row(trigrams=keys[own], counts=counts[own])
+        yield {"model": np.full(len(keys), model), "part": layout.parts_of(keys), "gram": keys, "count": counts}
+
+
+def _assemble(third: DataFrame, second: DataFrame, first: DataFrame, layout: Layout) -> DataFrame:
+    """A row per part of each model: its trigrams, its shard's bigrams, and the model's unigrams and tallies."""
+    models = _packed(first, "unigram", "model")
+    models = models.join(_tallied(third, "trigram"), "model").join(_tallied(second, "bigram"), "model")
+    # There are no more shards than word numbers, which bounds this broadcast.
+    spans = F.broadcast(small_table(third.sparkSession, layout.spans(), "shard int, first int, last int"))
+    shards = models.withColumn("shard", every(layout.shards)).join(spans, "shard")
+    second = second.withColumn("shard", (F.shiftright("gram", 16) % layout.shards).cast("int"))
+    shards = shards.join(_packed(second, "bigram", "model", "shard"), ["model", "shard"], "left")
+    parts = shards.withColumn("part", F.explode(F.sequence("first", "last"))).drop("shard", "first", "last")
+    return parts.join(_packed(third, "trigram", *_PART), _PART, "left")
+
+
+def _tallied(counts: DataFrame, order: str) -> DataFrame:
+    tally = F.array(*[F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)])
+    return counts.groupBy("model").agg(tally.alias(f"{order}_tally"))
 
 
-def _merge_counts(tokens: int, blocks: pa.Table) -> Columns:
-    keys, index = np.unique(unpack(blocks["trigrams"]), return_inverse=True)
-    counts = np.bincount(index, unpack(blocks["counts"])).astype(np.int64)
-    bigrams, bigram_counts = trigrams.continuations(keys)
-    return (
-        {name: blocks[name][:1] for name in _SHARD}
-        | packed_row(trigrams=keys, counts=counts)
-        | {
-            "tallies": [np.append(trigrams.tally(counts), trigrams.tally(bigram_counts))],
-            "preceding_words": [np.bincount(bigrams & 0xFFFF, minlength=tokens)],
-        }
-    )
+def _packed(counts: DataFrame, order: str, *keys: str) -> DataFrame:
+    """The sorted n-grams of each group in one block, and their counts in another."""
 
+    def pack_group(group: pa.Table) -> Columns:
+        grams, times = arrays.numbers(group, "gram", "count")
+        ascending = np.argsort(grams)
+        blocks = {f"{order}s": grams[ascending], f"{order}_counts": times[ascending]}
+        return {key: group[key][:1] for key in keys} | packed_row(**blocks)
 
-def _sum_statistics(shards: pa.Table) -> Columns:
-    totals = {name: shards[name].to_numpy().sum() for name in ("tallies", "preceding_words")}
-    return {"model": shards["model"][:1]} | packed_row(**totals)
+    key_types = ", ".join(f"{key} {counts.schema[key].dataType.simpleString()}" for key in keys)
+    return map_groups(counts, keys, pack_group, f"{key_types}, {order}s binary, {order}_counts binary")
 
 
-def _ask_shards(vocabulary: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _ask_parts(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for model, batch in _by_model(batches):
         keys, lengths = trigrams.trigrams_of(batch["text"], vocabulary.value)
         (ids, variants), owners = arrays.numbers(batch, *KEY), arrays.owners_of(lengths)
-        # A task that is run again asks the same copy, in whatever order its rows come.
-        split = TaskContext.get().partitionId() % batch["splits"][0].as_py()
-        for shard, own in _deal(keys, shards):
-            if len(own):
-                starts = arrays.run_starts(owners[own])
-                asking = owners[own[starts]]
-                yield {"model": [model], "shard": [shard], "split": [split]} | packed_row(
-                    ids=ids[asking], variants=variants[asking], lengths=arrays.run_lengths(starts), trigrams=keys[own]
-                )
-
-
-def _answer(counts: pa.Table, questions: pa.Table) -> Columns:
-    """What each document's trigrams in this shard cost."""
-    parts = ("trigrams", "counts", "tallies", "preceding_words")
-    shard = trigrams.Shard.of(*[unpack(counts[name]) for name in parts])
+        for part, own in layout.deal(keys):
+            starts = arrays.run_starts(owners[own])
+            asking = owners[own[starts]]
+            yield {"model": [model], "part": [part]} | packed_row(
+                ids=ids[asking], variants=variants[asking], lengths=arrays.run_lengths(starts), trigrams=keys[own]
+            )
+
+
+def _answer(words: int, counts: pa.Table, questions: pa.Table) -> Columns:
+    """What each document's trigrams in this part cost."""
+    tables = [[unpack(counts[name]) for name in (f"{order}s", f"{order}_counts")] for order in _ORDERS]
+    tallies = [counts[f"{order}_tally"][0].values.to_numpy() for order in _ORDERS[:2]]
+    part = trigrams.Part.of(*tables, *tallies, words)
     sizes, costs = np.array([block.as_buffer().size for block in questions["trigrams"]]), []
     for slab in arrays.slabs(sizes, _PACKED_BYTES_AT_ONCE):
         keys, lengths = (unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
         unspelled = np.isin(trigrams.last_word(keys), [trigrams.UNKNOWN, trigrams.REPEAT])
-        bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(shard.probabilities(keys))
+        bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(part.probabilities(keys))
         costs.append(arrays.reduce_rows(np.rint(bits * _BIT).astype(np.int64), lengths))
     ids, variants, lengths = (unpack(questions[name]) for name in ("ids", "variants", "lengths"))
     return {"id": ids, "variant": variants, "cost": np.concatenate(costs), "tokens": lengths}

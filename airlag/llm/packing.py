@@ -15,9 +15,10 @@ def pack(values: np.ndarray) -> bytes:
 
 
 def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The integers of all packed values in a column, one after another."""
-    planes = [np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1) for packed in column]
-    return np.concatenate([np.ascontiguousarray(one.T).view("<i8").ravel() for one in planes])
+    """The integers of all packed values in a column, one after another. A null holds none."""
+    blocks = [zstandard.decompress(packed.as_buffer()) for packed in column.drop_null()]
+    values = [np.frombuffer(block, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel() for block in blocks]
+    return np.concatenate(values) if values else np.empty(0, np.int64)
 
 
 def packed_row(**columns: np.ndarray) -> dict[str, list[bytes]]:

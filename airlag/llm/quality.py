@@ -27,7 +27,7 @@ def score_quality(
     half. No model thus scores a text that it has seen, and trusted documents show what good unseen text
     looks like. The cutoff is ``slack`` times the exact ``quantile`` of their perplexities in the language;
     the slack spares the tail of good documents that a bare quantile would cut off. ``training`` goes to
-    :meth:`TrigramModels.train`, whose ``max_training_bytes`` bounds the labelled text that a model learns.
+    :meth:`TrigramModels.train`, which counts all trusted text, however much there is.
 
     A null text or one without words has no perplexity and is rejected. A null language is a language of its
     own. Where a language lacks trusted text in either half, it has no cutoff and its documents are kept. For

@@ -1,10 +1,13 @@
 """Trigram keys and the arithmetic of interpolated modified Kneser-Ney smoothing, inside a task.
 
 The trigram ``u v w`` is the integer ``v << 32 | w << 16 | u``. All counts that P(w | u v) needs above the
-unigram level share the middle word ``v``, so a shard that owns ``v`` can answer alone. The formulas are
-those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling", 1998.
+unigram level share the middle word ``v``, and those of the top order share ``u`` too, so a part that owns ``u v``
+and knows the bigrams ``v << 16 | w`` can answer alone. The formulas are those of Chen and Goodman, "An Empirical
+Study of Smoothing Techniques for Language Modeling", 1998.
 """
 
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,8 +18,12 @@ import pyarrow.compute as pc
 from airlag.llm import arrays
 from airlag.llm.words import Words
 
+# Ascending n-grams, and the count of each.
+Counts = Sequence[np.ndarray]
+
+_WORD_NUMBERS = 2**16
 START, END, UNKNOWN, REPEAT, FIRST_WORD = range(5)
-MAX_VOCABULARY = 2**16 - FIRST_WORD
+MAX_VOCABULARY = _WORD_NUMBERS - FIRST_WORD
 
 _HISTORY_BITS = 0xFFFF_0000_FFFF
 # Discounts for counts of 0, 1, 2 and 3 or more, where there is too little text to estimate them.
@@ -58,10 +65,47 @@ def last_word(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 16 & 0xFFFF
 
 
-def continuations(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams ``v << 16 | w`` of sorted distinct trigrams, and how many different words precede each."""
-    starts = arrays.run_starts(trigrams >> 16)
-    return trigrams[starts] >> 16, arrays.run_lengths(starts)
+def middle_word(trigrams: np.ndarray) -> np.ndarray:
+    """The word just before the predicted one."""
+    return trigrams >> 32
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where trigrams are kept: the middle word picks a shard, and the first word one of that shard's parts."""
+
+    part_counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, uses: np.ndarray, part_tokens: int, min_shards: int) -> Self:
+        """From how often words are in the middle. A shard gets a part for every ``part_tokens`` of its uses."""
+        shards = min(max(math.ceil(uses.sum() / part_tokens), min_shards), _WORD_NUMBERS)
+        loads = np.bincount(words % shards, uses, shards)
+        return cls(np.ceil(loads / part_tokens).clip(1, _WORD_NUMBERS).astype(np.int64))
+
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return len(self.part_counts)
+
+    def spans(self) -> list[tuple[int, int, int]]:
+        """Each shard with its first and last part."""
+        offsets = arrays.offsets_of(self.part_counts).tolist()
+        return [(shard, offsets[shard], offsets[shard + 1] - 1) for shard in range(self.shards)]
+
+    def parts_of(self, trigrams: np.ndarray) -> np.ndarray:
+        """The part that owns each trigram."""
+        shard = middle_word(trigrams) % self.shards
+        return arrays.offsets_of(self.part_counts)[shard] + (trigrams & 0xFFFF) % self.part_counts[shard]
+
+    def deal(self, trigrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The parts that own any of the trigrams, each with the ascending indices of its own."""
+        parts = self.parts_of(trigrams)
+        sizes = np.bincount(parts)
+        owning = np.flatnonzero(sizes)
+        # NumPy sorts narrow integers in linear time.
+        by_part = np.argsort(parts.astype(np.min_scalar_type(len(sizes))), kind="stable")
+        return zip(owning.tolist(), np.split(by_part, np.cumsum(sizes[owning])[:-1]))
 
 
 def tally(counts: np.ndarray) -> np.ndarray:
@@ -101,6 +145,8 @@ class _Order:
         return cls(grams, counts - taken, distinct, np.bincount(history, counts), np.bincount(history, taken))
 
     def interpolate(self, grams: np.ndarray, histories: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        if not len(self.grams):
+            return lower
         gram, gram_seen = arrays.find(self.grams, grams)
         history, history_seen = arrays.find(self.histories, histories)
         mixed = (self.kept[gram] * gram_seen + self.freed[history] * lower) / self.totals[history]
@@ -108,25 +154,27 @@ class _Order:
 
 
 @dataclass(frozen=True)
-class Shard:
-    """The part of a model that predicts what follows certain words."""
+class Part:
+    """The part of a model that predicts what follows certain pairs of words."""
 
     third: _Order
     second: _Order
     first: np.ndarray
 
     @classmethod
-    def of(cls, trigrams: np.ndarray, counts: np.ndarray, tallies: np.ndarray, preceding_words: np.ndarray) -> Self:
-        """From the shard's sorted trigram counts and the whole model's trigram and bigram tallies."""
-        bigrams, bigram_counts = continuations(trigrams)
-        third = _Order.of(trigrams, trigrams & _HISTORY_BITS, counts, discounts(tallies[:4]))
-        second = _Order.of(bigrams, bigrams >> 16, bigram_counts, discounts(tallies[4:]))
-        return cls(third, second, unigram_probabilities(preceding_words))
+    def of(
+        cls, third: Counts, second: Counts, first: Counts, third_tally: np.ndarray, second_tally: np.ndarray, words: int
+    ) -> Self:
+        """From the counts of each order that it needs, the whole model's tallies and its number of words."""
+        (trigrams, trigram_counts), (bigrams, bigram_counts) = third, second
+        return cls(
+            _Order.of(trigrams, trigrams & _HISTORY_BITS, trigram_counts, discounts(third_tally)),
+            _Order.of(bigrams, bigrams >> 16, bigram_counts, discounts(second_tally)),
+            unigram_probabilities(np.bincount(*first, minlength=words).astype(np.int64)),
+        )
 
     def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The probability of each trigram's last word after the other two."""
-        if not len(self.third.grams):
-            return self.first[last_word(trigrams)]
         distinct, index = np.unique(trigrams, return_inverse=True)
         lower = self.second.interpolate(distinct >> 16, distinct >> 32, self.first[last_word(distinct)])
         return self.third.interpolate(distinct, distinct & _HISTORY_BITS, lower)[index]

@@ -49,8 +49,3 @@ def best_per_query(found: DataFrame, k: int, order: Column) -> DataFrame:
     """
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def every(count: int | Column) -> Column:
-    """Repeats a row once for each number from 0 up to ``count``."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))

@@ -69,16 +69,16 @@ def made_up_prose(rng: random.Random, count: int) -> list[str]:
     return [" ".join(made_up_words(rng, rng.randrange(1, 120), 3000)) + "." for _ in range(count)]
 
 
-@pytest.mark.parametrize(("shard_count", "split_bytes"), [(1, 2**20), (16, 2000)])
-def test_perplexities_equal_the_textbook_ones_however_the_counts_are_sharded(spark, shard_count, split_bytes):
+@pytest.mark.parametrize(("part_tokens", "split_tokens"), [(2**20, 2**20), (150, 25)])
+def test_perplexities_equal_the_textbook_ones_however_the_counts_are_sharded(spark, part_tokens, split_tokens):
     rng = random.Random(1)
     training, scored = made_up_prose(rng, 300), made_up_prose(rng, 60) + ["w1 w1 w1", "never seen"]
 
     def as_table(texts: list[str]):
         return table(spark, [(number, 0, number % 2, text) for number, text in enumerate(texts)], TEXTS)
 
-    models = TrigramModels.train(as_table(training), vocabulary_size=700, shard_count=shard_count)
-    found = models.perplexities(as_table(scored), split_bytes=split_bytes).orderBy("id").collect()
+    models = TrigramModels.train(as_table(training), vocabulary_size=700, part_tokens=part_tokens, min_shards=1)
+    found = models.perplexities(as_table(scored).repartition(3, "id"), split_tokens=split_tokens).orderBy("id").collect()
     textbook = [TextbookModel(training[model::2], models.vocabulary.value.to_pylist()) for model in (0, 1)]
     expected = [textbook[number % 2].perplexity(text) for number, text in enumerate(scored)]
     np.testing.assert_allclose([row.perplexity for row in found], expected, rtol=1e-6)
@@ -89,21 +89,22 @@ def test_the_probabilities_after_any_history_add_up_to_one():
     keys, counts = np.unique(
         trigrams.trigrams_of(pa.array(made_up_prose(random.Random(2), 200)), vocabulary)[0], return_counts=True
     )
-    bigrams, bigram_counts = trigrams.continuations(keys)
+    second = np.unique(keys >> 16, return_counts=True)
+    lowest = np.unique(second[0] & 0xFFFF, return_counts=True)
     every_word = np.arange(len(vocabulary) + trigrams.FIRST_WORD)
-    tallies = np.append(trigrams.tally(counts), trigrams.tally(bigram_counts))
-    shard = trigrams.Shard.of(keys, counts, tallies, np.bincount(bigrams & 0xFFFF, minlength=len(every_word)))
+    tallies = trigrams.tally(counts), trigrams.tally(second[1])
+    part = trigrams.Part.of((keys, counts), second, lowest, *tallies, len(every_word))
     for first, middle in [(0, 0), (4, 5), (190, 4), (190, 191), (1, 1)]:
-        assert shard.probabilities(middle << 32 | every_word << 16 | first).sum() == pytest.approx(1)
+        assert part.probabilities(middle << 32 | every_word << 16 | first).sum() == pytest.approx(1)
 
 
-def test_the_training_bound_limits_what_is_learned_but_not_what_is_scored(spark):
-    texts = table(
-        spark, [(number, 0, 0, text) for number, text in enumerate(made_up_prose(random.Random(3), 400))], TEXTS
-    )
-    models = TrigramModels.train(texts, max_training_bytes=20_000)
-    assert 3000 < unpack(models.shards.toArrow()["counts"]).sum() < 7000
-    assert models.perplexities(texts).count() == 400
+def test_all_text_is_counted_in_parts_that_stay_small_although_one_word_is_half_of_it(spark):
+    rng = random.Random(3)
+    texts = [(number, 0, 0, " ".join(f"the w{rng.randrange(1000)}" for _ in range(50))) for number in range(200)]
+    models = TrigramModels.train(table(spark, texts, TEXTS), part_tokens=500, min_shards=1)
+    counts = models.parts.toArrow()["trigram_counts"]
+    assert unpack(counts).sum() == 200 * 101
+    assert max(unpack(counts[row : row + 1]).sum() for row in range(len(counts))) < 750
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
