@@ -14,6 +14,7 @@ from airlag.functions.general import sum_or_zero
 from airlag.learning.counts import value_counts
 from airlag.operators.distribution import equal_width_bins
 from airlag.operators.running import running_totals
+from airlag.scratch import materialize
 from airlag.session import small_table
 
 # A model predicts a late arrival above this probability.
@@ -89,12 +90,17 @@ def confusion_matrix(metrics: DataFrame, *keep: str) -> DataFrame:
     return metrics.selectExpr(*keep, cells).select("actual", "predicted", *keep, "flights", "actual_total")
 
 
-def roc_curve(tally: DataFrame) -> DataFrame:
-    """One point per distinct score, from the highest down, after a point 0 that flags nothing."""
+def roc_curve(tally: DataFrame, *, corners_only: bool = False) -> DataFrame:
+    """One point per distinct score, from the highest down, after a point 0 that flags nothing.
+
+    ``corners_only`` draws the same curve without the points on a straight line between their neighbours.
+    """
     schema = "score double, positives bigint, negatives bigint, step int"
     start = small_table(tally.sparkSession, [(None, 0, 0, 0)], schema)
     steps = tally.selectExpr("score", "positives", "negatives", "1 AS step").union(start)
     running = running_totals(steps, F.col("score").desc_nulls_first(), ["step", "positives", "negatives"])
+    if corners_only:
+        running = running_totals(_corners(running), "place", ["step"])
     return running.selectExpr(
         "step_through AS point",
         "score AS threshold",
@@ -137,6 +143,14 @@ def feature_separation(rows: DataFrame, features: Sequence[str] = NUMERIC_FEATUR
     )
 
 
+def _corners(running: DataFrame) -> DataFrame:
+    """Both ends of a curve and the points at which it turns, with their ``place`` among all its points."""
+    points = materialize(running.withColumnRenamed("step_through", "place").drop("step_before", "step_total"))
+    following = points.selectExpr("place - 1 AS place", "positives AS next_positives", "negatives AS next_negatives")
+    straight = "try_multiply(positives, next_negatives) = try_multiply(negatives, next_positives)"
+    return points.join(following, "place", "left").where(f"place = 0 OR ({straight}) IS NOT TRUE")
+
+
 def _with_groups(tallies: DataFrame, group: str, names: Sequence[str | None]) -> DataFrame:
     """Make sure that these groups occur, by adding entries that count nothing."""
     schema = f"{group} string, score double, positives bigint, negatives bigint"
