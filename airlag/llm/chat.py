@@ -6,8 +6,11 @@ once and finds, by binary search in the token offsets, the tokens that each of t
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +23,14 @@ from airlag.llm import arrays
 from airlag.llm.tasks import Columns, map_partitions
 from airlag.llm.workspace import settle
 from airlag.operators.lookup import Lookup, left_join
+from airlag.operators.running import running_totals
 
 _PART = ["conv_id", "part"]
+_TURN = ["turn", "role", "text"]
 _FORMATTED = """conv_id long, part long, formatted string, input_ids array<int>, token_starts array<int>,
     token_ends array<int>, loss_mask array<boolean>"""
+_AUDITS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_AUDITS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -83,7 +90,7 @@ def format_chats(
     points. The mask covers exactly the texts of the ``trained_roles``, because control strings are special
     tokens that no token reaches across. Those that the tokenizer file lacks get the next free ids.
 
-    A conversation is one row, part 0, unless it is larger than ``part_bytes``. Then it is cut by turn number
+    A conversation is one row, part 0, unless it is larger than ``part_bytes``. Then it is cut between turns
     into parts of about that size, whose texts, ids and masks concatenate to those of the whole.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are repeated turns. A null
@@ -119,40 +126,59 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     """Read the output of :func:`format_chats` back, to compare it with what went in.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each turn's role and text, both followed by a line feed;
-    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. A digest
-    cannot be computed in pieces, so the plain text of a conversation's parts meets in one row here.
+    ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. The parts
+    of a conversation stream through its digests in order, so it is never held whole.
     """
     parts = formatted.withColumn("turns", template.parse(F.col("formatted")))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    texts = F.struct("part", F.array_join(lines, "").alias("plain"), template.unescape(masked_text()).alias("loss"))
-    parts = parts.withColumns({"texts": texts, "turns": F.size("turns"), "chars": F.length("formatted")})
-    wholes = parts.groupBy("conv_id").agg(
-        F.sum("turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("texts")).alias("texts"),
-    )
-    plain, loss = F.array_join("texts.plain", ""), F.array_join("texts.loss", "")
-    return wholes.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(plain, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+    parts = parts.select(
+        *_PART,
+        F.size("turns").alias("turns"),
+        F.array_join(lines, "").alias("plain"),
+        template.unescape(masked_text()).alias("loss"),
+        F.length("formatted").alias("chars"),
     )
 
+    def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        audits = (_audit(conv_id, own) for conv_id, own in groupby(rows, itemgetter("conv_id")))
+        while done := list(islice(audits, _AUDITS_AT_ONCE)):
+            yield {name: [row[name] for row in done] for name in done[0]}
+
+    return map_partitions(parts.repartition("conv_id").sortWithinPartitions(*_PART), audit, _AUDITS)
+
+
+def _audit(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    plain, loss = sha256(), sha256()
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        plain.update(part["plain"].encode())
+        loss.update(part["loss"].encode())
+        totals["n_turns"] += part["turns"]
+        totals["loss_chars"] += len(part["loss"])
+        totals["formatted_chars"] += part["chars"]
+    return totals | {"conv_id": conv_id, "turns_sha256": plain.hexdigest(), "loss_sha256": loss.hexdigest()}
+
 
 def _in_parts(turns: DataFrame, template: ChatTemplate, part_bytes: int) -> DataFrame:
+    """Give each turn the ``part`` in which it starts. A row stands for ``repeats`` equal turns of that part."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, text)
     size = F.octet_length("role") + F.octet_length("text") + len("".join(template.markers))
-    number = F.col("turn").cast("double")
-    extents = turns.groupBy("conv_id").agg(
-        F.ceil(F.sum(size) / part_bytes).alias("parts"), F.min(number).alias("first"), F.max(number).alias("last")
-    )
-    turns = left_join(turns, Lookup.measured(settle(extents.where("parts > 1")), "conv_id"))
-    share = (number - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    return turns.withColumn("part", F.coalesce(F.floor(share * F.col("parts")), "parts", F.lit(0)))
+    large = turns.groupBy("conv_id").agg((F.sum(size) > part_bytes).alias("large")).where("large")
+    turns = left_join(turns, Lookup.measured(settle(large), "conv_id"))
+    whole = turns.where("large IS NULL").selectExpr("conv_id", *_TURN, "0L AS part", "1 AS repeats")
+
+    runs = turns.where("large").groupBy("conv_id", *_TURN).agg(F.sum(size).alias("bytes"))
+    runs = running_totals(runs, F.struct(F.isnull("turn"), *_TURN), ["bytes"], by=["conv_id"])
+    start, end = F.col("bytes_before"), F.col("bytes_through")
+    reached = F.sequence(F.floor(start / part_bytes), F.floor((end - size) / part_bytes))
+
+    def started_before(part: Column) -> Column:
+        return F.ceil(F.greatest(F.least(part * part_bytes, end) - start, F.lit(0)) / size)
+
+    repeats = (started_before(F.col("part") + 1) - started_before(F.col("part"))).cast("int")
+    return whole.union(runs.withColumn("part", F.explode(reached)).select("conv_id", *_TURN, "part", repeats))
 
 
 def _render(
@@ -160,7 +186,7 @@ def _render(
 ) -> DataFrame:
     """``conv_id, part, formatted, spans``, where the spans of the trained texts are in ascending order."""
     head = F.concat(F.lit(template.opening), template.escape(F.col("role"), reserved), F.lit(template.divider))
-    turns = turns.select(*_PART, "turn", "role", "text").repartition(*_PART)
+    turns = turns.repartition(*_PART).withColumn("repeat", F.explode(F.array_repeat(F.lit(0), "repeats")))
     turns = turns.withColumn("body", template.escape(F.col("text"), reserved))
     turns = turns.withColumn("written", F.concat(head, "body", F.lit(template.closing)))
     in_order = Window.partitionBy(*_PART).orderBy(F.col("turn").asc_nulls_last(), "role", "text")

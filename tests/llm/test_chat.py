@@ -76,6 +76,15 @@ def test_the_parts_of_a_large_conversation_concatenate_to_the_whole(spark, token
         assert [item for part in parts for item in part[name]] == list(whole[name])
 
 
+def test_parts_stay_small_however_the_turns_are_numbered_or_repeated(spark, tokenizer_path, tight_limits):
+    outlier = [(1, turn, "assistant", f"turn {turn}") for turn in (*range(200), 2**62)]
+    unnumbered = [(None, None, "assistant", f"line {number}") for number in range(200)]
+    turns = [*outlier, *unnumbered, (2, 0, "user", "first"), *[(2, 1, "assistant", "again")] * 200]
+    formatted = format_chats(table(spark, turns, TURNS), tokenizer_path, part_bytes=500)
+    assert max(len(row.formatted) for row in formatted.collect()) < 560
+    assert {row[0]: row[1:5] for row in tuples(audit_chats(formatted))} == audited_by_hand(turns)
+
+
 def test_no_turns_give_no_rows(spark, tokenizer_path):
     assert audit_chats(format_chats(table(spark, [], TURNS), tokenizer_path)).collect() == []
 
