@@ -1,8 +1,8 @@
 """Train word trigram models as sharded count tables, and score documents by joining them to the shards.
 
 Every trigram of the training texts is counted. The counts are dealt to parts of bounded size, whose number
-grows with the text (:class:`airlag.llm.trigrams.Layout`), and the trigrams to be scored travel to them in
-compressed blocks rather than as rows. Nothing larger than the vocabulary is collected.
+grows with the text (:class:`airlag.llm.trigrams.Layout`). N-grams cross the network in compressed blocks rather
+than as rows, and nothing larger than the vocabulary is collected.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from airlag.llm import arrays, trigrams
 from airlag.llm.documents import KEY
 from airlag.llm.packing import packed_row, unpack
-from airlag.llm.tasks import Columns, every, map_group_pairs, map_groups, map_partitions
+from airlag.llm.tasks import Columns, every, fold_groups, map_group_pairs, map_partitions
 from airlag.llm.trigrams import Layout
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
 from airlag.session import small_table
 
-_PART = ["model", "part"]
+_SHARD, _PART = ["model", "shard"], ["model", "part"]
 _ORDERS = ("trigram", "bigram", "unigram")
+_BLOCKS = "model long, shard int, part int, grams binary, counts binary"
 _QUESTIONS = "model long, part int, ids binary, variants binary, lengths binary, trigrams binary"
 _ANSWERS = "id long, variant int, cost long, tokens long"
 # An unknown or echoed word stands for any of this many, so it is not as likely as its whole class.
@@ -46,7 +47,7 @@ class TrigramModels:
 
     @classmethod
     def train(
-        cls, texts: DataFrame, *, vocabulary_size: int = 50_000, part_tokens: int = 2**21, min_shards: int = 16
+        cls, texts: DataFrame, *, vocabulary_size: int = 50_000, part_tokens: int = 2**21, min_shards: int = 8
     ) -> Self:
         """Train on all rows of ``model, text``, which are read several times and should be stored.
 
@@ -63,12 +64,10 @@ class TrigramModels:
         layout = Layout.of(*arrays.numbers(uses, "word", "tokens"), part_tokens, min_shards)
 
         with Workspace(texts.sparkSession, "trigram-training") as work:
-            count = partial(_count_trigrams, vocabulary, layout)
-            third = map_partitions(texts, count, "model long, part int, gram long, count long")
-            third = work.store(third.groupBy(*_PART, "gram").agg(F.sum("count").alias("count")))
-            # The lower orders count the different words that an n-gram follows, not its occurrences.
-            second = work.store(third.groupBy("model", F.shiftright("gram", 16).alias("gram")).count())
-            first = second.groupBy("model", F.col("gram").bitwiseAND(0xFFFF).alias("gram")).count()
+            blocks = map_partitions(texts, partial(_count_trigrams, vocabulary, layout), _BLOCKS)
+            third = work.store(_summed(blocks, [*_SHARD, "part"], "trigram", shorten=lambda grams: grams >> 16))
+            second = work.store(_summed(third, _SHARD, "bigram", shorten=lambda grams: grams & 0xFFFF))
+            first = _summed(second, ["model"], "unigram", shorten=np.zeros_like)
             return cls(vocabulary, layout, settle(_assemble(third, second, first, layout)))
 
     def perplexities(self, texts: DataFrame, *, split_tokens: int = 2**23) -> DataFrame:
@@ -135,38 +134,45 @@ def _tokens_per(
 def _count_trigrams(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for model, batch in _by_model(batches):
         keys, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary.value)[0], return_counts=True)
-        yield {"model": np.full(len(keys), model), "part": layout.parts_of(keys), "gram": keys, "count": counts}
+        for part, own in layout.deal(keys):
+            home = {"model": [model], "shard": layout.shards_of(keys[own[:1]]), "part": [part]}
+            yield home | packed_row(grams=keys[own], counts=counts[own])
+
+
+def _summed(blocks: DataFrame, keys: list[str], order: str, shorten: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add up each group's blocks of ``grams, counts`` to one table and its tally, named after their ``order``.
+
+    The next lower order counts the different words that an n-gram follows. So ``grams, counts`` come back as a block
+    for that order, in which each n-gram counts once after ``shorten`` has taken off its first word.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
+        grams = counts = np.empty(0, np.int64)
+        for batch in batches:
+            grams, index = np.unique(np.append(grams, unpack(batch["grams"])), return_inverse=True)
+            counts = np.bincount(index, np.append(counts, unpack(batch["counts"]))).astype(np.int64)
+        shorter, continuations = np.unique(shorten(grams), return_counts=True)
+        tables = packed_row(**{f"{order}s": grams, f"{order}_counts": counts}, grams=shorter, counts=continuations)
+        return tables | {f"{order}_tally": [trigrams.tally(counts)]}
+
+    results = f"{order}s binary, {order}_counts binary, {order}_tally array<long>, grams binary, counts binary"
+    return fold_groups(blocks.select(*keys, "grams", "counts"), keys, add_up, results)
 
 
 def _assemble(third: DataFrame, second: DataFrame, first: DataFrame, layout: Layout) -> DataFrame:
-    """A row per part of each model: its trigrams, its shard's bigrams, and the model's unigrams and tallies."""
-    models = _packed(first, "unigram", "model")
-    models = models.join(_tallied(third, "trigram"), "model").join(_tallied(second, "bigram"), "model")
+    """A row for every part of each model: its trigrams, its shard's bigrams, and the model's unigrams and tallies."""
+    models = first.select("model", "unigrams", "unigram_counts")
+    models = models.join(_tallied(third, "trigram_tally"), "model").join(_tallied(second, "bigram_tally"), "model")
     # There are no more shards than word numbers, which bounds this broadcast.
     spans = F.broadcast(small_table(third.sparkSession, layout.spans(), "shard int, first int, last int"))
     shards = models.withColumn("shard", every(layout.shards)).join(spans, "shard")
-    second = second.withColumn("shard", (F.shiftright("gram", 16) % layout.shards).cast("int"))
-    shards = shards.join(_packed(second, "bigram", "model", "shard"), ["model", "shard"], "left")
+    shards = shards.join(second.select(*_SHARD, "bigrams", "bigram_counts").hint("merge"), _SHARD, "left")
     parts = shards.withColumn("part", F.explode(F.sequence("first", "last"))).drop("shard", "first", "last")
-    return parts.join(_packed(third, "trigram", *_PART), _PART, "left")
-
-
-def _tallied(counts: DataFrame, order: str) -> DataFrame:
-    tally = F.array(*[F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)])
-    return counts.groupBy("model").agg(tally.alias(f"{order}_tally"))
-
-
-def _packed(counts: DataFrame, order: str, *keys: str) -> DataFrame:
-    """The sorted n-grams of each group in one block, and their counts in another."""
+    return parts.join(third.select(*_PART, "trigrams", "trigram_counts").hint("merge"), _PART, "left")
 
-    def pack_group(group: pa.Table) -> Columns:
-        grams, times = arrays.numbers(group, "gram", "count")
-        ascending = np.argsort(grams)
-        blocks = {f"{order}s": grams[ascending], f"{order}_counts": times[ascending]}
-        return {key: group[key][:1] for key in keys} | packed_row(**blocks)
 
-    key_types = ", ".join(f"{key} {counts.schema[key].dataType.simpleString()}" for key in keys)
-    return map_groups(counts, keys, pack_group, f"{key_types}, {order}s binary, {order}_counts binary")
+def _tallied(tables: DataFrame, tally: str) -> DataFrame:
+    return tables.groupBy("model").agg(F.array(*[F.sum(F.col(tally)[index]) for index in range(4)]).alias(tally))
 
 
 def _ask_parts(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

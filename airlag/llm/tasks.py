@@ -84,6 +84,21 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: _table(work(group), layout), schema)
 
 
+def fold_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[Iterator[pa.RecordBatch]], Columns], results: str
+) -> DataFrame:
+    """Turn each group into one row of its keys and ``results``. It comes in batches, and need not fit in memory."""
+    bound_batches(rows.sparkSession)
+    schema = StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(results)])
+    layout = to_arrow_schema(schema)
+
+    def run(values: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = {key: [value.as_py()] for key, value in zip(keys, values)}
+        yield from _table({**group, **work(batches)}, layout).to_batches()
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def map_group_pairs(
     left: DataFrame,
     right: DataFrame,

@@ -93,9 +93,13 @@ class Layout:
         offsets = arrays.offsets_of(self.part_counts).tolist()
         return [(shard, offsets[shard], offsets[shard + 1] - 1) for shard in range(self.shards)]
 
+    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
+        """The shard that owns each trigram."""
+        return middle_word(trigrams) % self.shards
+
     def parts_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The part that owns each trigram."""
-        shard = middle_word(trigrams) % self.shards
+        shard = self.shards_of(trigrams)
         return arrays.offsets_of(self.part_counts)[shard] + (trigrams & 0xFFFF) % self.part_counts[shard]
 
     def deal(self, trigrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
