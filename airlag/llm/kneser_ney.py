@@ -86,7 +86,7 @@ class TrigramModels:
         # A task that is run again asks the same copy, in whatever order its rows come.
         questions = left_join(questions, popular).withColumn("split", F.spark_partition_id() % copies)
         counts = left_join(self.parts, popular).withColumn("split", every(copies))
-        answer = partial(_answer, len(self.vocabulary.value) + trigrams.FIRST_WORD)
+        answer = partial(_answer, self.layout, len(self.vocabulary.value) + trigrams.FIRST_WORD)
         costs = map_group_pairs(counts, questions, [*_PART, "split"], answer, _ANSWERS)
         return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
 
@@ -167,7 +167,7 @@ def _assemble(third: DataFrame, second: DataFrame, first: DataFrame, layout: Lay
     spans = F.broadcast(small_table(third.sparkSession, layout.spans(), "shard int, first int, last int"))
     shards = models.withColumn("shard", every(layout.shards)).join(spans, "shard")
     shards = shards.join(second.select(*_SHARD, "bigrams", "bigram_counts").hint("merge"), _SHARD, "left")
-    parts = shards.withColumn("part", F.explode(F.sequence("first", "last"))).drop("shard", "first", "last")
+    parts = shards.withColumn("part", F.explode(F.sequence("first", "last"))).drop("first", "last")
     return parts.join(third.select(*_PART, "trigrams", "trigram_counts").hint("merge"), _PART, "left")
 
 
@@ -181,20 +181,21 @@ def _ask_parts(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.Recor
         (ids, variants), owners = arrays.numbers(batch, *KEY), arrays.owners_of(lengths)
         for part, own in layout.deal(keys):
             starts = arrays.run_starts(owners[own])
-            asking = owners[own[starts]]
+            asking, asked = owners[own[starts]], layout.abridged(keys[own])
             yield {"model": [model], "part": [part]} | packed_row(
-                ids=ids[asking], variants=variants[asking], lengths=arrays.run_lengths(starts), trigrams=keys[own]
+                ids=ids[asking], variants=variants[asking], lengths=arrays.run_lengths(starts), trigrams=asked
             )
 
 
-def _answer(words: int, counts: pa.Table, questions: pa.Table) -> Columns:
+def _answer(layout: Layout, words: int, counts: pa.Table, questions: pa.Table) -> Columns:
     """What each document's trigrams in this part cost."""
     tables = [[unpack(counts[name]) for name in (f"{order}s", f"{order}_counts")] for order in _ORDERS]
     tallies = [counts[f"{order}_tally"][0].values.to_numpy() for order in _ORDERS[:2]]
     part = trigrams.Part.of(*tables, *tallies, words)
     sizes, costs = np.array([block.as_buffer().size for block in questions["trigrams"]]), []
     for slab in arrays.slabs(sizes, _PACKED_BYTES_AT_ONCE):
-        keys, lengths = (unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
+        asked, lengths = (unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
+        keys = layout.restored(asked, counts["shard"][0].as_py())
         unspelled = np.isin(trigrams.last_word(keys), [trigrams.UNKNOWN, trigrams.REPEAT])
         bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(part.probabilities(keys))
         costs.append(arrays.reduce_rows(np.rint(bits * _BIT).astype(np.int64), lengths))

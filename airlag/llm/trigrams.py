@@ -102,6 +102,14 @@ class Layout:
         shard = self.shards_of(trigrams)
         return arrays.offsets_of(self.part_counts)[shard] + (trigrams & 0xFFFF) % self.part_counts[shard]
 
+    def abridged(self, trigrams: np.ndarray) -> np.ndarray:
+        """Trigrams less what their shard tells of the middle word, which pack into fewer bytes."""
+        return middle_word(trigrams) // self.shards << 32 | trigrams & 0xFFFF_FFFF
+
+    def restored(self, abridged: np.ndarray, shard: int) -> np.ndarray:
+        """Undo :meth:`abridged` for the trigrams of one shard."""
+        return (middle_word(abridged) * self.shards + shard) << 32 | abridged & 0xFFFF_FFFF
+
     def deal(self, trigrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The parts that own any of the trigrams, each with the ascending indices of its own."""
         parts = self.parts_of(trigrams)
