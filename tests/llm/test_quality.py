@@ -78,7 +78,8 @@ def test_perplexities_equal_the_textbook_ones_however_the_counts_are_sharded(spa
         return table(spark, [(number, 0, number % 2, text) for number, text in enumerate(texts)], TEXTS)
 
     models = TrigramModels.train(as_table(training), vocabulary_size=700, part_tokens=part_tokens, min_shards=1)
-    found = models.perplexities(as_table(scored).repartition(3, "id"), split_tokens=split_tokens).orderBy("id").collect()
+    spread = as_table(scored).repartition(3, "id")
+    found = models.perplexities(spread, split_tokens=split_tokens).orderBy("id").collect()
     textbook = [TextbookModel(training[model::2], models.vocabulary.value.to_pylist()) for model in (0, 1)]
     expected = [textbook[number % 2].perplexity(text) for number, text in enumerate(scored)]
     np.testing.assert_allclose([row.perplexity for row in found], expected, rtol=1e-6)
