@@ -113,6 +113,18 @@ def test_silhouettes_are_exact_across_tiles_with_singletons_and_copies(spark):
     assert list(result.score[-5:]) == [0] * 5
 
 
+def test_equal_points_weigh_as_many_even_where_they_leave_blocks_empty(spark, tight_limits):
+    coordinates, labels = blobs(4, 3, 2, spread=0.7)
+    copies = [60, 1, 2, 1, 30, 1, 1, 1, 5]
+    points = plane_points(spark, np.repeat(coordinates, copies, axis=0), np.repeat(labels, copies), partitions=3)
+    scores = point_silhouettes(points.rows, points.count, ["label"], block_points=10)
+    result = points.rows.join(scores, "point_id").toPandas()
+    expected = silhouettes(np.stack(result.coordinates), result.label)
+    assert len(result) == sum(copies)
+    np.testing.assert_allclose(result.score, expected, atol=1e-12)
+    assert mean_silhouettes(points.rows, points.count, ["label"]) == pytest.approx([expected.mean()])
+
+
 @pytest.mark.parametrize("tolerance", [0.02, 0.001])
 def test_the_estimated_silhouette_keeps_its_tolerance(spark, tolerance):
     points = plane_points(spark, *blobs(4000, 1500, 500, spread=0.4))
