@@ -9,7 +9,7 @@ tokenizer file says, cut at all remaining forced boundaries, and merged side by
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any, Self
@@ -19,23 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airlag.llm import arrays
 from airlag.llm.bpe_merges import Merges, UnsupportedTokenizerError, byte_symbols
 from airlag.llm.documents import unused_name
+from airlag.llm.pieces import PieceMemory, cut_before_words, front_end_of, objection_to_cuts, splitter
 from airlag.llm.tasks import map_column, share
-from airlag.llm.words import flat_bytes
-
-# Steps that treat a text the same way if it is first cut before its words.
-_WORD_LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel", "Digits"}
-# Made up to show whether the patterns of those steps look across such a cut.
-_PROBE = ["It's", " a ", " cut,", " 12", " 3\n", " 'll", " ...", " \u0301x\t", " Y"]
-# The bytes that start a white space character in UTF-8, and other control bytes.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
 _BYTE_OF_SYMBOL = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
-_REMEMBERED_BYTES = 2**25
-_NEW_PIECES_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -43,23 +34,38 @@ class BytePairCodec:
     """A tokenizer file, ready to encode and decode columns."""
 
     merges: Merges
-    front_end: str  # The file without its vocabulary, from which a task builds normalizer and pre-tokenizer.
+    front_end: str
     special_ids: dict[str, int]
     spellings: pa.BinaryArray  # What each id decodes to.
     separator: bytes
 
     @classmethod
     def from_file(cls, path: str) -> Self:
-        """Read a ``tokenizers`` JSON file. Its truncation, padding and post-processor are not used."""
-        file = json.loads(Path(path).read_text(encoding="utf-8"))
-        steps = {name: file[name] for name in ("normalizer", "pre_tokenizer")}
-        front_end = json.dumps(steps | {"model": {"type": "BPE", "vocab": {}, "merges": []}})
-        _require_word_local(file, Tokenizer.from_str(front_end))
+        """Read a ``tokenizers`` JSON file. Its truncation, padding and post-processor are not used.
+
+        A tokenizer for which a cut before a word is not certain is refused, rather than encoded differently.
+        """
+        return cls.of(json.loads(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def of(cls, file: dict[str, Any]) -> Self:
+        """Like :meth:`from_file`, from the parsed file."""
+        if objection := objection_to_cuts(file):
+            raise UnsupportedTokenizerError(objection)
+        if file["decoder"] and file["decoder"]["type"] != "ByteLevel":
+            raise UnsupportedTokenizerError("The tokenizer must have a byte-level decoder or none.")
         special_ids = {token["content"]: token["id"] for token in file["added_tokens"]}
         tokens = {index: token for token, index in (file["model"]["vocab"] | special_ids).items()}
         spell = _bytes_of if file["decoder"] else str.encode
         spellings = pa.array([spell(tokens[index]) if index in tokens else None for index in range(max(tokens) + 1)])
-        return cls(Merges.of(file["model"]), front_end, special_ids, spellings, b"" if file["decoder"] else b" ")
+        separator = b"" if file["decoder"] else b" "
+        return cls(Merges.of(file["model"]), front_end_of(file), special_ids, spellings, separator)
+
+    def token_bytes(self) -> np.ndarray:
+        """For each id, the length of its spelling. A special token counts as it is written in a text."""
+        lengths = pc.binary_length(self.spellings).fill_null(0).to_numpy().copy()
+        lengths[list(self.special_ids.values())] = [len(special.encode()) for special in self.special_ids]
+        return lengths
 
     def encode(self, docs: DataFrame, text: str = "text", output: str = "token_ids") -> DataFrame:
         """Add the ids of each whole text, without special tokens around them.
@@ -70,7 +76,7 @@ class BytePairCodec:
         codec = share(docs.sparkSession, self)
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Encoder(codec.value).encode, batches)
+            return map(BatchEncoder(codec.value).encode, batches)
 
         return docs.withColumn(output, map_column(docs.sparkSession, docs[text].cast("string"), encode, "array<int>"))
 
@@ -92,7 +98,7 @@ class BytePairCodec:
         codec, both = share(docs.sparkSession, self), unused_name()
 
         def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for ids in map(_Encoder(codec.value).encode, batches):
+            for ids in map(BatchEncoder(codec.value).encode, batches):
                 decoded = _decode(ids, codec.value.spellings, codec.value.separator)
                 yield pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])
 
@@ -102,37 +108,21 @@ class BytePairCodec:
         return docs.withColumn(both, results).withColumns(fields).drop(both)
 
 
-class _Encoder:
+class BatchEncoder:
     """Encodes the batches of one task, and remembers a bounded number of pieces from batch to batch."""
 
     def __init__(self, codec: BytePairCodec) -> None:
-        self.codec, self.front_end = codec, Tokenizer.from_str(codec.front_end)
+        self.codec, self.split = codec, splitter(codec.front_end)
         longest_first = sorted(codec.special_ids, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._forget()
+        self.memory = PieceMemory(self._encode_new, pa.int32())
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        pieces, counts = _cut_before_words(texts)
-        pieces = pieces.dictionary_encode()
-        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        pieces, counts = cut_before_words(texts, self.codec.special_ids)
+        encoded = self.memory.tokens_of(pieces)
         return arrays.list_array(encoded.flatten(), arrays.reduce_rows(arrays.list_lengths(encoded), counts))
 
-    def _forget(self) -> None:
-        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def _look_up(self, pieces: pa.StringArray) -> pa.ListArray:
-        if self.pieces.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        index = pc.index_in(pieces, self.pieces).fill_null(-1).to_numpy().copy()
-        new = pieces.filter(index < 0)
-        index[index < 0] = len(self.pieces) + np.arange(len(new))
-        starts = range(0, len(new), _NEW_PIECES_AT_ONCE)
-        encoded = [self._encode_new(new.slice(start, _NEW_PIECES_AT_ONCE)) for start in starts]
-        self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, *encoded])
-        return self.ids.take(index)
-
     def _encode_new(self, pieces: pa.StringArray) -> pa.ListArray:
-        split = _splitter(self.front_end)
         words, piece_ends, specials = [], [], {}
         for piece in pieces.to_numpy(zero_copy_only=False):
             for number, part in enumerate(self.special.split(piece)):
@@ -141,7 +131,7 @@ class _Encoder:
                     specials[len(words)] = self.codec.special_ids[part]
                     words.append("x")
                 else:
-                    words += split(part)
+                    words += self.split(part)
             piece_ends.append(len(words))
         data = np.frombuffer(_bytes_of("".join(words)), np.uint8)
         ids, counts = self.codec.merges.encode(data, np.fromiter(map(len, words), np.int64))
@@ -150,24 +140,6 @@ class _Encoder:
         return arrays.list_array(ids.astype(np.int32), np.diff(offsets[[0, *piece_ends]]))
 
 
-def _splitter(front_end: Tokenizer) -> Callable[[str], list[str]]:
-    """A function from a text to its normalized words, written in byte symbols."""
-    normalize = front_end.normalizer.normalize_str if front_end.normalizer is not None else str
-    pre_tokenize = front_end.pre_tokenizer.pre_tokenize_str
-    return lambda text: [word for word, _ in pre_tokenize(normalize(text))]
-
-
-def _cut_before_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before every space that a visible character follows. Returns the pieces and their number per text."""
-    data, offsets = flat_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & ~_MAY_START_SPACE[data[1:]]
-    cuts[offsets] = True
-    cuts = np.flatnonzero(cuts).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, np.diff(np.searchsorted(cuts, offsets))
-
-
 def _bytes_of(token: str) -> bytes:
     """The bytes that byte symbols stand for. Any other string, such as a special token, stands for itself."""
     if set(map(ord, set(token))) <= _BYTE_OF_SYMBOL.keys():
@@ -183,20 +155,3 @@ def _decode(lists: pa.ListArray, spellings: pa.BinaryArray, separator: bytes) ->
         tokens, counts = tokens.drop_null(), arrays.reduce_rows(known, counts)
     joined = pc.binary_join(arrays.list_array(tokens, counts), separator)
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
-
-
-def _require_word_local(file: dict[str, Any], front_end: Tokenizer) -> None:
-    """Refuse tokenizers for which a cut before a word is not certain, rather than encode them differently."""
-    steps = set(re.findall(r'"type": "(\w+)"', json.dumps([file["normalizer"], file["pre_tokenizer"]])))
-    if "ByteLevel" not in steps or steps - _WORD_LOCAL_STEPS:
-        raise UnsupportedTokenizerError(f"Steps must include ByteLevel and be among {sorted(_WORD_LOCAL_STEPS)}.")
-    split = _splitter(front_end)
-    if split("".join(_PROBE)) != [word for piece in _PROBE for word in split(piece)]:
-        raise UnsupportedTokenizerError("The tokenizer's words must not reach across the space before a word.")
-    if file["decoder"] and file["decoder"]["type"] != "ByteLevel":
-        raise UnsupportedTokenizerError("The tokenizer must have a byte-level decoder or none.")
-    for token in file["added_tokens"]:
-        normalized = token["normalized"] and file["normalizer"]
-        looks_around = token["single_word"] or token["lstrip"] or token["rstrip"]
-        if " " in token["content"] or normalized or looks_around:
-            raise UnsupportedTokenizerError(f"{token['content']!r} must match literally and hold no space.")

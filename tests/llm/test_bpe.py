@@ -6,11 +6,12 @@ from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from airlag.llm.bpe import BytePairCodec
-from airlag.llm.bpe_merges import UnsupportedTokenizerError
+from airlag.llm.bpe import BatchEncoder, BytePairCodec
+from airlag.llm.bpe_merges import UnsupportedTokenizerError, byte_symbols
 from airlag.llm.queries import BPE_FILE, bpe_round_trip
 from airlag.llm.tokenizer_files import tokenizer_file
 from airlag.sources.tables import read_table
@@ -64,6 +65,18 @@ def test_a_cut_is_forced_exactly_between_bytes_that_no_token_joins():
     assert codec.merges.forced_cuts(np.array(list(b"th\0e"))).tolist() == [True, False, True, True]
 
 
+def test_spaces_stay_together_before_a_special_token_and_at_the_end_of_a_text():
+    file = json.loads(Path(tokenizer_file(BYTE_FILE)).read_text(encoding="utf-8"))
+    space, model = byte_symbols()[ord(" ")], file["model"]
+    model["vocab"] |= {token["content"]: token["id"] for token in file["added_tokens"]}
+    model["vocab"][space * 2] = len(model["vocab"])
+    model["merges"].append(f"{space} {space}" if isinstance(model["merges"][0], str) else [space, space])
+    texts, library = ["a  <|endoftext|>", "a  ", "b"], Tokenizer.from_str(json.dumps(file))
+    encoded = BatchEncoder(BytePairCodec.of(file)).encode(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoded.value_lengths().to_pylist() == [3, 2, 1]
+
+
 def test_decoding_skips_what_is_no_token_and_replaces_broken_characters(spark):
     codec = BytePairCodec.from_file(tokenizer_file(BYTE_FILE))
     letter, half_a_character = (codec.spellings.to_pylist().index(token) for token in (b"a", b"\xc3"))
