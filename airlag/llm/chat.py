@@ -4,23 +4,21 @@ Spark renders each conversation and notes where its trained turns lie. A task th
 once and finds, by binary search in the token offsets, the tokens that each of those spans covers.
 """
 
-import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from airlag.llm import arrays
-from airlag.llm.tasks import Columns, map_partitions
+from airlag.llm.offsets import OffsetTokenizer, Tokens, code_point_starts
+from airlag.llm.tasks import Columns, map_partitions, share
 from airlag.llm.workspace import settle
 from airlag.operators.lookup import Lookup, left_join
 from airlag.operators.running import running_totals
@@ -96,16 +94,14 @@ def format_chats(
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are repeated turns. A null
     role or text is empty, and the rows with a null ``conv_id`` are one conversation.
     """
-    file = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
-    reserved = [token["content"] for token in file["added_tokens"] if token["special"]]
-    tokenizer = Tokenizer.from_str(json.dumps(file | dict.fromkeys(["truncation", "padding", "post_processor"])))
-    tokenizer.add_special_tokens(template.markers)
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    tokenizer = OffsetTokenizer.from_file(tokenizer_path, template.markers)
+    shared = share(turns.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_encode(shared.value, batch) for batch in batches)
+        encoder = shared.value.encoder()
+        return (_encode(encoder, batch) for batch in batches)
 
-    rendered = _render(_in_parts(turns, template, part_bytes), template, reserved, trained_roles)
+    rendered = _render(_in_parts(turns, template, part_bytes), template, tokenizer.specials, trained_roles)
     return map_partitions(rendered, encode, _FORMATTED)
 
 
@@ -200,18 +196,18 @@ def _render(
     )
 
 
-def _encode(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Columns:
-    ids, starts, ends, masks = [], [], [], []
-    for formatted, spans in zip(batch["formatted"].to_pylist(), batch["spans"].to_pylist()):
-        encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = (np.array(side, np.int32) for side in zip(*encoding.offsets))
-        first = np.searchsorted(token_ends, [span["start"] for span in spans], "right")
-        beyond = np.searchsorted(token_starts, [span["end"] for span in spans], "left")
-        mask = np.zeros(len(encoding), bool)
-        mask[arrays.ranges(first, beyond - first)] = True
-        ids.append(np.array(encoding.ids, np.int32))
-        starts.append(token_starts)
-        ends.append(token_ends)
-        masks.append(mask)
-    encoded = {"input_ids": ids, "token_starts": starts, "token_ends": ends, "loss_mask": masks}
-    return {name: batch[name] for name in (*_PART, "formatted")} | encoded
+def _encode(encoder: Callable[[pa.StringArray], Tokens], batch: pa.RecordBatch) -> Columns:
+    """Offsets run on through the batch, so that one binary search places the spans of all its conversations."""
+    tokens, origins = encoder(batch["formatted"]), code_point_starts(batch["formatted"])
+    span_origins = np.repeat(origins, arrays.list_lengths(batch["spans"]))
+    span_starts, span_ends = (side.to_numpy() + span_origins for side in batch["spans"].flatten().flatten())
+    first = np.searchsorted(tokens.ends, span_starts, "right")
+    beyond = np.searchsorted(tokens.starts, span_ends, "left")
+    mask = np.zeros(len(tokens.ids), bool)
+    mask[arrays.ranges(first, beyond - first)] = True
+
+    token_origins = np.repeat(origins, tokens.counts)
+    starts, ends = tokens.starts - token_origins, tokens.ends - token_origins
+    encoded = {"input_ids": tokens.ids, "token_starts": starts, "token_ends": ends, "loss_mask": mask}
+    lists = {name: arrays.list_array(values, tokens.counts) for name, values in encoded.items()}
+    return {name: batch[name] for name in (*_PART, "formatted")} | lists
