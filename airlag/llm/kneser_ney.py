@@ -74,18 +74,18 @@ class TrigramModels:
         """``id, variant, perplexity`` per token, the end of the text included, from ``id, variant, model, text``.
 
         Texts without words or without a trained model get no row. A part is copied once for every
-        ``split_tokens`` that ask for it, so no word or passage, however common, makes a task grow with the corpus.
+        ``split_tokens`` that ask for it, so no word or passage, however common, makes a task grow with the corpus,
+        and a part that no text asks for is not moved.
         """
         demand = _tokens_per(texts, self.vocabulary, "part", self.layout.parts_of)
         splits = demand.select(*_PART, F.ceil(F.col("tokens") / split_tokens).cast("int").alias("splits"))
-        popular = Lookup.measured(settle(splits.where("splits > 1")), *_PART)
-        copies = F.coalesce("splits", F.lit(1))
+        wanted = Lookup.measured(settle(splits), *_PART)
 
         ask = partial(_ask_parts, self.vocabulary, self.layout)
         questions = map_partitions(texts.select(*KEY, "model", "text"), ask, _QUESTIONS)
         # A task that is run again asks the same copy, in whatever order its rows come.
-        questions = left_join(questions, popular).withColumn("split", F.spark_partition_id() % copies)
-        counts = left_join(self.parts, popular).withColumn("split", every(copies))
+        questions = left_join(questions, wanted).withColumn("split", F.spark_partition_id() % F.col("splits"))
+        counts = left_join(self.parts, wanted).withColumn("split", every(F.col("splits")))
         answer = partial(_answer, self.layout, len(self.vocabulary.value) + trigrams.FIRST_WORD)
         costs = map_group_pairs(counts, questions, [*_PART, "split"], answer, _ANSWERS)
         return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
