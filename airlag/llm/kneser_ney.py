@@ -2,17 +2,18 @@
 
 Every trigram of the training texts is counted. The counts are dealt to parts of bounded size, whose number
 grows with the text (:class:`airlag.llm.trigrams.Layout`). N-grams cross the network in compressed blocks rather
-than as rows, and nothing larger than the vocabulary is collected.
+than as rows. The vocabulary and the unigram counts are sharded too (:mod:`airlag.llm.vocabulary`), and only a number
+for each shard is collected.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,54 +22,57 @@ from airlag.llm.documents import KEY
 from airlag.llm.packing import packed_row, unpack
 from airlag.llm.tasks import Columns, every, fold_groups, map_group_pairs, map_partitions
 from airlag.llm.trigrams import Layout
+from airlag.llm.vocabulary import Vocabulary, shards_of
 from airlag.llm.workspace import Workspace, settle
 from airlag.operators.lookup import Lookup, left_join
 from airlag.session import small_table
 
 _SHARD, _PART = ["model", "shard"], ["model", "part"]
-_ORDERS = ("trigram", "bigram", "unigram")
+_ORDERS = {"trigram": 3, "bigram": 2, "unigram": 1}
 _BLOCKS = "model long, shard int, part int, grams binary, counts binary"
-_QUESTIONS = "model long, part int, ids binary, variants binary, lengths binary, trigrams binary"
+_UNIGRAM_BLOCKS = "model long, shard int, grams binary, counts binary"
+_QUESTIONS = (
+    "model long, part int, size long, ids binary, variants binary, lengths binary, "
+    "first binary, middle binary, last binary, unigram_counts binary"
+)
 _ANSWERS = "id long, variant int, cost long, tokens long"
 # An unknown or echoed word stands for any of this many, so it is not as likely as its whole class.
 OPEN_VOCABULARY = 10**7
 # Costs are summed as whole numbers of this fraction of a bit, so the order of summing does not matter.
 _BIT = 2**20
-_PACKED_BYTES_AT_ONCE = 2**20
+_TOKENS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class TrigramModels:
     """One interpolated modified Kneser-Ney model for each value of a long column ``model``."""
 
-    vocabulary: Broadcast
+    vocabulary: Vocabulary
+    unigrams: DataFrame
     layout: Layout
     parts: DataFrame
 
     @classmethod
-    def train(
-        cls, texts: DataFrame, *, vocabulary_size: int = 50_000, part_tokens: int = 2**21, min_shards: int = 8
-    ) -> Self:
-        """Train on all rows of ``model, text``, which are read several times and should be stored.
-
-        The models share the ``vocabulary_size`` words that are relatively most frequent in any of them, and count
-        every other word as one unknown word. A part holds the trigrams of about ``part_tokens`` tokens, and there
-        are at least ``min_shards`` parts; both affect only the speed.
+    def train(cls, texts: DataFrame, *, part_tokens: int = 2**21, min_shards: int = 8) -> Self:
+        """Train on all rows of ``model, text``, which are read twice and should be stored.
+
+        The models share all words that occur more than once in the texts, and count every other word as one unknown
+        word. A part holds the trigrams of about ``part_tokens`` tokens, and there are at least ``min_shards`` parts;
+        both affect only the speed.
         """
-        if not 0 < vocabulary_size <= trigrams.MAX_VOCABULARY:
-            raise ValueError(f"The vocabulary holds 1 to {trigrams.MAX_VOCABULARY} words, not {vocabulary_size}.")
         texts = texts.select("model", "text")
-        vocabulary = texts.sparkSession.sparkContext.broadcast(_vocabulary(texts, vocabulary_size))
-        uses = _tokens_per(texts, vocabulary, "word", trigrams.middle_word)
-        uses = settle(uses.groupBy("word").agg(F.max("tokens").alias("tokens"))).toArrow()
-        layout = Layout.of(*arrays.numbers(uses, "word", "tokens"), part_tokens, min_shards)
-
+        vocabulary = Vocabulary.of(texts, part_tokens, min_shards)
         with Workspace(texts.sparkSession, "trigram-training") as work:
-            blocks = map_partitions(texts, partial(_count_trigrams, vocabulary, layout), _BLOCKS)
-            third = work.store(_summed(blocks, [*_SHARD, "part"], "trigram", shorten=lambda grams: grams >> 16))
-            second = work.store(_summed(third, _SHARD, "bigram", shorten=lambda grams: grams & 0xFFFF))
-            first = _summed(second, ["model"], "unigram", shorten=np.zeros_like)
-            return cls(vocabulary, layout, settle(_assemble(third, second, first, layout)))
+            with Workspace(texts.sparkSession, "numbered-text") as text_work:
+                numbered = vocabulary.numbered(texts, text_work, part_tokens)
+                layout = _lay_out(numbered, part_tokens, min_shards)
+                blocks = map_partitions(numbered, partial(_count_trigrams, layout), _BLOCKS)
+                third = work.store(_summed(blocks, [*_SHARD, "part"], "trigram"))
+            second = work.store(_summed(third, _SHARD, "bigram"))
+            deal = partial(_deal_unigrams, vocabulary.shards)
+            last_words = map_partitions(second.select("model", "grams", "counts"), deal, _UNIGRAM_BLOCKS)
+            first = settle(_summed(last_words, _SHARD, "unigram").drop("grams", "counts"))
+            return cls(vocabulary, first.drop("unigram_tally"), layout, settle(_assemble(third, second, first, layout)))
 
     def perplexities(self, texts: DataFrame, *, split_tokens: int = 2**23) -> DataFrame:
         """``id, variant, perplexity`` per token, the end of the text included, from ``id, variant, model, text``.
@@ -77,93 +81,95 @@ class TrigramModels:
         ``split_tokens`` that ask for it, so no word or passage, however common, makes a task grow with the corpus,
         and a part that no text asks for is not moved.
         """
-        demand = _tokens_per(texts, self.vocabulary, "part", self.layout.parts_of)
-        splits = demand.select(*_PART, F.ceil(F.col("tokens") / split_tokens).cast("int").alias("splits"))
-        wanted = Lookup.measured(settle(splits), *_PART)
+        with Workspace(texts.sparkSession, "trigram-scoring") as work:
+            numbered = self.vocabulary.numbered(texts.select(*KEY, "model", "text"), work, split_tokens, self.unigrams)
+            demand = _tokens_per_part(numbered, self.layout)
+            splits = demand.select(*_PART, F.ceil(F.col("tokens") / split_tokens).cast("int").alias("splits"))
+            wanted = Lookup.measured(settle(splits), *_PART)
+
+            questions = map_partitions(numbered, partial(_ask_parts, self.layout), _QUESTIONS)
+            # A task that is run again asks the same copy, in whatever order its rows come.
+            questions = left_join(questions, wanted).withColumn("split", F.pmod(F.hash("ids", "variants"), "splits"))
+            counts = left_join(self.parts, wanted).withColumn("split", every(F.col("splits")))
+            answer = partial(_answer, self.layout, self.vocabulary.size + trigrams.FIRST_WORD)
+            costs = map_group_pairs(counts, questions, [*_PART, "split"], answer, _ANSWERS)
+            return settle(costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity")))
 
-        ask = partial(_ask_parts, self.vocabulary, self.layout)
-        questions = map_partitions(texts.select(*KEY, "model", "text"), ask, _QUESTIONS)
-        # A task that is run again asks the same copy, in whatever order its rows come.
-        questions = left_join(questions, wanted).withColumn("split", F.spark_partition_id() % F.col("splits"))
-        counts = left_join(self.parts, wanted).withColumn("split", every(F.col("splits")))
-        answer = partial(_answer, self.layout, len(self.vocabulary.value) + trigrams.FIRST_WORD)
-        costs = map_group_pairs(counts, questions, [*_PART, "split"], answer, _ANSWERS)
-        return costs.groupBy(*KEY).agg(F.pow(2, F.sum("cost") / F.sum("tokens") / _BIT).alias("perplexity"))
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
-def _by_model(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        models = batch["model"].to_numpy()
-        for model in np.unique(models):
-            yield model, batch.filter(models == model)
 
+def _unpacked(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """Each row's model, followed by the integers of its packed columns."""
+    for block in _rows(batches):
+        yield block["model"][0].as_py(), *(unpack(block[name]) for name in names)
 
-def _vocabulary(texts: DataFrame, size: int) -> pa.StringArray:
-    """The most frequent words. Those seen only once are left out, which teaches the share of unknown words."""
+
+def _tokens_per_part(numbered: DataFrame, layout: Layout) -> DataFrame:
+    """How many ``tokens`` of each model fall to each part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, batch in _by_model(batches):
-            words = trigrams.words_of(batch["text"])
-            counts = np.bincount(words.codes, minlength=len(words.spellings))
-            weight = 2**50 // batch["bytes"][0].as_py()
-            yield {"word": words.spellings, "uses": counts, "weight": counts * weight}
+        for model, words, tokens in _unpacked(batches, "words", "tokens"):
+            loads = np.bincount(layout.parts_of(trigrams.trigrams_of(words[tokens])))
+            used = np.flatnonzero(loads)
+            yield {"model": np.full(len(used), model), "part": used, "tokens": loads[used]}
 
-    volumes = settle(texts.groupBy("model").agg(F.sum(F.octet_length("text")).alias("bytes")))
-    measured = left_join(texts, Lookup.measured(volumes, "model")).where("bytes > 0")
-    counts = map_partitions(measured, count, "word string, uses long, weight long")
-    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("weight").alias("weight"))
-    commonest = totals.where("uses > 1").orderBy(F.desc("weight"), "word").limit(size)
-    return settle(commonest).toArrow()["word"].combine_chunks()
+    counts = map_partitions(numbered.select("model", "words", "tokens"), count, "model long, part int, tokens long")
+    return counts.groupBy(*_PART).agg(F.sum("tokens").alias("tokens"))
 
 
-def _tokens_per(
-    texts: DataFrame, vocabulary: Broadcast, name: str, number_of: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Each model's ``tokens``, grouped by a number that their trigram decides and that is called ``name``."""
+def _lay_out(numbered: DataFrame, part_tokens: int, min_shards: int) -> Layout:
+    """Enough shards for the largest model. A shard gets a part for every ``part_tokens`` that any model has in it."""
+    (largest,) = numbered.groupBy("model").agg(F.sum("size").alias("tokens")).agg(F.max("tokens")).first()
+    shards = max(math.ceil((largest or 1) / part_tokens), min_shards)
+    loads = _tokens_per_part(numbered, Layout(np.ones(shards, np.int64)))
+    part_counts = np.ones(shards, np.int64)
+    for shard, tokens in loads.groupBy("part").agg(F.max("tokens")).collect():
+        part_counts[shard] = math.ceil(tokens / part_tokens)
+    return Layout(part_counts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for model, batch in _by_model(batches):
-            tokens = np.bincount(number_of(trigrams.trigrams_of(batch["text"], vocabulary.value)[0]))
-            used = np.flatnonzero(tokens)
-            yield {"model": np.full(len(used), model), name: used, "tokens": tokens[used]}
 
-    counts = map_partitions(texts.select("model", "text"), count, f"model long, {name} int, tokens long")
-    return counts.groupBy("model", name).agg(F.sum("tokens").alias("tokens"))
+def _count_trigrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for model, words, tokens in _unpacked(batches, "words", "tokens"):
+        grams, counts = trigrams.counted(trigrams.trigrams_of(words[tokens]))
+        for part, own in trigrams.deal(layout.parts_of(grams)):
+            home = {"model": [model], "shard": layout.shards_of(grams[own[:1]]), "part": [part]}
+            yield home | trigrams.packed_counts(grams[own], counts[own])
 
 
-def _count_trigrams(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for model, batch in _by_model(batches):
-        keys, counts = np.unique(trigrams.trigrams_of(batch["text"], vocabulary.value)[0], return_counts=True)
-        for part, own in layout.deal(keys):
-            home = {"model": [model], "shard": layout.shards_of(keys[own[:1]]), "part": [part]}
-            yield home | packed_row(grams=keys[own], counts=counts[own])
+def _deal_unigrams(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in _rows(batches):
+        grams, counts = trigrams.unpack_grams(block["grams"], 1), unpack(block["counts"])
+        for shard, own in trigrams.deal(shards_of(grams.ravel(), shards)):
+            yield {"model": block["model"], "shard": [shard]} | trigrams.packed_counts(grams[own], counts[own])
 
 
-def _summed(blocks: DataFrame, keys: list[str], order: str, shorten: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _summed(blocks: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Add up each group's blocks of ``grams, counts`` to one table and its tally, named after their ``order``.
 
     The next lower order counts the different words that an n-gram follows. So ``grams, counts`` come back as a block
-    for that order, in which each n-gram counts once after ``shorten`` has taken off its first word.
+    for that order, in which each n-gram counts once without its first word.
     """
+    width = _ORDERS[order]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Columns:
-        grams = counts = np.empty(0, np.int64)
+        grams, counts = np.empty((0, width), np.int64), np.empty(0, np.int64)
         for batch in batches:
-            grams, index = np.unique(np.append(grams, unpack(batch["grams"])), return_inverse=True)
-            counts = np.bincount(index, np.append(counts, unpack(batch["counts"]))).astype(np.int64)
-        shorter, continuations = np.unique(shorten(grams), return_counts=True)
-        tables = packed_row(**{f"{order}s": grams, f"{order}_counts": counts}, grams=shorter, counts=continuations)
-        return tables | {f"{order}_tally": [trigrams.tally(counts)]}
+            grams = np.concatenate([grams, trigrams.unpack_grams(batch["grams"], width)])
+            grams, counts = trigrams.counted(grams, np.append(counts, unpack(batch["counts"])))
+        own = trigrams.packed_counts(grams, counts, (f"{order}s", f"{order}_counts"))
+        lower = trigrams.packed_counts(*trigrams.counted(grams[:, 1:]))
+        return own | lower | {f"{order}_tally": [trigrams.tally(counts)]}
 
     results = f"{order}s binary, {order}_counts binary, {order}_tally array<long>, grams binary, counts binary"
     return fold_groups(blocks.select(*keys, "grams", "counts"), keys, add_up, results)
 
 
 def _assemble(third: DataFrame, second: DataFrame, first: DataFrame, layout: Layout) -> DataFrame:
-    """A row for every part of each model: its trigrams, its shard's bigrams, and the model's unigrams and tallies."""
-    models = first.select("model", "unigrams", "unigram_counts")
+    """A row for every part of each model: its trigrams, its shard's bigrams, and the model's tallies."""
+    models = _tallied(first, "unigram_tally")
     models = models.join(_tallied(third, "trigram_tally"), "model").join(_tallied(second, "bigram_tally"), "model")
-    # There are no more shards than word numbers, which bounds this broadcast.
     spans = F.broadcast(small_table(third.sparkSession, layout.spans(), "shard int, first int, last int"))
     shards = models.withColumn("shard", every(layout.shards)).join(spans, "shard")
     shards = shards.join(second.select(*_SHARD, "bigrams", "bigram_counts").hint("merge"), _SHARD, "left")
@@ -172,32 +178,44 @@ def _assemble(third: DataFrame, second: DataFrame, first: DataFrame, layout: Lay
 
 
 def _tallied(tables: DataFrame, tally: str) -> DataFrame:
-    return tables.groupBy("model").agg(F.array(*[F.sum(F.col(tally)[index]) for index in range(4)]).alias(tally))
-
-
-def _ask_parts(vocabulary: Broadcast, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for model, batch in _by_model(batches):
-        keys, lengths = trigrams.trigrams_of(batch["text"], vocabulary.value)
-        (ids, variants), owners = arrays.numbers(batch, *KEY), arrays.owners_of(lengths)
-        for part, own in layout.deal(keys):
-            starts = arrays.run_starts(owners[own])
-            asking, asked = owners[own[starts]], layout.abridged(keys[own])
-            yield {"model": [model], "part": [part]} | packed_row(
-                ids=ids[asking], variants=variants[asking], lengths=arrays.run_lengths(starts), trigrams=asked
+    sums = [F.sum(F.col(tally)[index]) for index in range(trigrams.TALLY_LENGTH)]
+    return tables.groupBy("model").agg(F.array(*sums).alias(tally))
+
+
+def _ask_parts(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each block's trigrams for each part, with the unigram counts of their different last words in ascending order."""
+    blocks = _unpacked(batches, *KEY, "lengths", "tokens", "words", "unigram_counts")
+    for model, ids, variants, lengths, tokens, words, unigram_counts in blocks:
+        grams, owners = trigrams.trigrams_of(words[tokens]), arrays.owners_of(lengths)
+        for part, own in trigrams.deal(layout.parts_of(grams)):
+            starts, last = arrays.run_starts(owners[own]), np.sort(tokens[own])
+            asking = owners[own[starts]]
+            yield {"model": [model], "part": [part], "size": [len(own)]} | packed_row(
+                ids=ids[asking],
+                variants=variants[asking],
+                lengths=arrays.run_lengths(starts),
+                unigram_counts=unigram_counts[last[arrays.run_starts(last)]],
+                **layout.abridged(grams[own]),
             )
 
 
 def _answer(layout: Layout, words: int, counts: pa.Table, questions: pa.Table) -> Columns:
     """What each document's trigrams in this part cost."""
-    tables = [[unpack(counts[name]) for name in (f"{order}s", f"{order}_counts")] for order in _ORDERS]
-    tallies = [counts[f"{order}_tally"][0].values.to_numpy() for order in _ORDERS[:2]]
-    part = trigrams.Part.of(*tables, *tallies, words)
-    sizes, costs = np.array([block.as_buffer().size for block in questions["trigrams"]]), []
-    for slab in arrays.slabs(sizes, _PACKED_BYTES_AT_ONCE):
-        asked, lengths = (unpack(questions[name][slab]) for name in ("trigrams", "lengths"))
-        keys = layout.restored(asked, counts["shard"][0].as_py())
-        unspelled = np.isin(trigrams.last_word(keys), [trigrams.UNKNOWN, trigrams.REPEAT])
-        bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(part.probabilities(keys))
+    *tallies, unigram_tally = (counts[f"{order}_tally"][0].values.to_numpy() for order in _ORDERS)
+    tables = (
+        (trigrams.unpack_grams(counts[f"{order}s"], _ORDERS[order]), unpack(counts[f"{order}_counts"]))
+        for order in ("trigram", "bigram")
+    )
+    part = trigrams.Part.of(*tables, *tallies)
+    sizes, costs = questions["size"].to_numpy(), []
+    for slab in arrays.slabs(sizes, _TOKENS_AT_ONCE):
+        names = ("first", "middle", "last", "lengths", "unigram_counts")
+        first, middle, last, lengths, unigram_counts = (unpack(questions[name][slab]) for name in names)
+        _, told = np.unique(arrays.owners_of(sizes[slab]) * (last.max() + 1) + last, return_inverse=True)
+        lowest = trigrams.unigram_probabilities(unigram_counts, unigram_tally, words)[told]
+        grams = layout.restored(first, middle, last, counts["shard"][0].as_py())
+        unspelled = np.isin(last, [trigrams.UNKNOWN, trigrams.REPEAT])
+        bits = unspelled * np.log2(OPEN_VOCABULARY) - np.log2(part.probabilities(grams, lowest))
         costs.append(arrays.reduce_rows(np.rint(bits * _BIT).astype(np.int64), lengths))
     ids, variants, lengths = (unpack(questions[name]) for name in ("ids", "variants", "lengths"))
     return {"id": ids, "variant": variants, "cost": np.concatenate(costs), "tokens": lengths}

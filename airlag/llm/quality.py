@@ -55,7 +55,7 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, quantile: float, slack: float
             models = TrigramModels.train(training_work.store(examples), **training)
         # The halves ask different models. Scored in turn, only one has its n-grams on the executors' disks at a time.
         asking = rows.withColumn("model", F.xxhash64("lang", 1 - half))
-        first, second = (work.store(models.perplexities(asking.where(half == number))) for number in range(2))
+        first, second = (models.perplexities(asking.where(half == number)) for number in range(2))
         perplexities = first.union(second)
 
         worded = F.coalesce(F.col("text").rlike(WORD), F.lit(False)).alias("worded")

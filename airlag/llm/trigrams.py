@@ -1,12 +1,11 @@
 """Trigram keys and the arithmetic of interpolated modified Kneser-Ney smoothing, inside a task.
 
-The trigram ``u v w`` is the integer ``v << 32 | w << 16 | u``. All counts that P(w | u v) needs above the
-unigram level share the middle word ``v``, and those of the top order share ``u`` too, so a part that owns ``u v``
-and knows the bigrams ``v << 16 | w`` can answer alone. The formulas are those of Chen and Goodman, "An Empirical
-Study of Smoothing Techniques for Language Modeling", 1998.
+N-grams are rows of word numbers, such as ``u v w``, and are looked up by 64-bit hashes. All counts that P(w | u v)
+needs above the unigram level share the middle word ``v``, and those of the top order share ``u`` too, so a part that
+owns ``u v``, knows the bigrams ``v w`` and is told the unigram count of ``w`` can answer alone. The formulas are those
+of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling", 1998.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -16,16 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from airlag.llm import arrays
+from airlag.llm.packing import pack, unpack
 from airlag.llm.words import Words
 
-# Ascending n-grams, and the count of each.
+# Different n-grams, and the count of each.
 Counts = Sequence[np.ndarray]
 
-_WORD_NUMBERS = 2**16
 START, END, UNKNOWN, REPEAT, FIRST_WORD = range(5)
-MAX_VOCABULARY = _WORD_NUMBERS - FIRST_WORD
+TALLY_LENGTH = 6
 
-_HISTORY_BITS = 0xFFFF_0000_FFFF
 # Discounts for counts of 0, 1, 2 and 3 or more, where there is too little text to estimate them.
 _PLAIN_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 
@@ -38,36 +36,81 @@ def words_of(texts: pa.StringArray) -> Words:
     return Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.counts)
 
 
-def trigrams_of(texts: pa.StringArray, vocabulary: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each word and at the end of each text with words, and their number per text.
+def tokens_of(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A token for each word and an ``END`` for each text with words, and the number of tokens per text.
 
-    A word outside the vocabulary reads as ``UNKNOWN``, and one that echoes the word before as ``REPEAT``.
+    ``numbers`` has the token of each spelling. A word that echoes the word before reads as ``REPEAT``.
     """
-    words = words_of(texts)
-    known = pc.index_in(words.spellings, vocabulary).fill_null(UNKNOWN - FIRST_WORD)
-    tokens = (known.to_numpy().astype(np.int64) + FIRST_WORD)[words.codes]
+    tokens = numbers[words.codes]
     worded, ends = words.counts > 0, np.cumsum(words.counts)
     fresh = arrays.run_starts(words.codes)
     fresh[(ends - words.counts)[worded]] = True
     tokens[~fresh] = REPEAT
+    return np.insert(tokens, ends[worded], END), words.counts + worded
 
-    last, counts = np.insert(tokens, ends[worded], END), words.counts + worded
-    starts = arrays.offsets_of(counts)[:-1][worded]
-    middle = np.roll(last, 1)
+
+def trigrams_of(tokens: np.ndarray) -> np.ndarray:
+    """The trigram that ends at each token of whole texts."""
+    middle = np.roll(tokens, 1)
+    starts = middle == END
     middle[starts] = START
     first = np.roll(middle, 1)
     first[starts] = START
-    return middle << 32 | last << 16 | first, counts
+    return np.column_stack([first, middle, tokens])
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram."""
+    keys = np.zeros(len(grams), np.uint64)
+    for words in grams.T:
+        keys = _extended(keys, words)
+    return keys
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return arrays.scramble(keys + words.astype(np.uint64))
+
+
+def counted(grams: np.ndarray, counts: np.ndarray | None = None) -> Counts:
+    """The different n-grams with the sums of their counts. Without ``counts``, every row counts once."""
+    keys = keys_of(grams)
+    order = np.argsort(keys)
+    starts = arrays.run_starts(keys[order])
+    rows = arrays.run_lengths(starts)
+    return grams[order[starts]], rows if counts is None else arrays.reduce_rows(counts[order], rows)
+
+
+def packed_counts(
+    grams: np.ndarray, counts: np.ndarray, names: Sequence[str] = ("grams", "counts")
+) -> dict[str, list[bytes]]:
+    """One row of n-grams and their counts. They are sorted by their last two words, which then pack as small steps."""
+    span, places = grams.max(initial=0) + 1, np.zeros(len(grams), np.int64)
+    for words in grams.T[-2:]:
+        places = places * span + words
+    order = np.argsort(places)
+    columns = grams.take(order, axis=0).T.copy()
+    columns[-2:] = np.diff(columns[-2:], prepend=0) % span
+    return dict(zip(names, ([pack(np.append(span, columns))], [pack(counts[order])])))
 
 
-def last_word(trigrams: np.ndarray) -> np.ndarray:
-    """The word that each trigram predicts."""
-    return trigrams >> 16 & 0xFFFF
+def unpack_grams(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The n-grams of ``width`` words in all rows of :func:`packed_counts`, one after another. A null holds none."""
+    column, blocks = column.drop_null(), [np.empty((0, width), np.int64)]
+    for row in range(len(column)):
+        values = unpack(column[row : row + 1])
+        span, columns = values[0], values[1:].reshape(width, -1)
+        columns[-2:] = columns[-2:].cumsum(axis=1) % span
+        blocks.append(columns.T)
+    return np.concatenate(blocks)
 
 
-def middle_word(trigrams: np.ndarray) -> np.ndarray:
-    """The word just before the predicted one."""
-    return trigrams >> 32
+def deal(homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The different shards or parts in ``homes``, each with the ascending indices at which it stands."""
+    sizes = np.bincount(homes)
+    owning = np.flatnonzero(sizes)
+    # NumPy sorts narrow integers in linear time.
+    by_home = np.argsort(homes.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    return zip(owning.tolist(), np.split(by_home, np.cumsum(sizes[owning])[:-1]))
 
 
 @dataclass(frozen=True)
@@ -76,13 +119,6 @@ class Layout:
 
     part_counts: np.ndarray
 
-    @classmethod
-    def of(cls, words: np.ndarray, uses: np.ndarray, part_tokens: int, min_shards: int) -> Self:
-        """From how often words are in the middle. A shard gets a part for every ``part_tokens`` of its uses."""
-        shards = min(max(math.ceil(uses.sum() / part_tokens), min_shards), _WORD_NUMBERS)
-        loads = np.bincount(words % shards, uses, shards)
-        return cls(np.ceil(loads / part_tokens).clip(1, _WORD_NUMBERS).astype(np.int64))
-
     @property
     def shards(self) -> int:
         """The number of shards."""
@@ -95,38 +131,30 @@ class Layout:
 
     def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard that owns each trigram."""
-        return middle_word(trigrams) % self.shards
+        return trigrams[:, 1] % self.shards
 
     def parts_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The part that owns each trigram."""
         shard = self.shards_of(trigrams)
-        return arrays.offsets_of(self.part_counts)[shard] + (trigrams & 0xFFFF) % self.part_counts[shard]
+        return arrays.offsets_of(self.part_counts)[shard] + trigrams[:, 0] % self.part_counts[shard]
 
-    def abridged(self, trigrams: np.ndarray) -> np.ndarray:
-        """Trigrams less what their shard tells of the middle word, which pack into fewer bytes."""
-        return middle_word(trigrams) // self.shards << 32 | trigrams & 0xFFFF_FFFF
+    def abridged(self, trigrams: np.ndarray) -> dict[str, np.ndarray]:
+        """The words of trigrams less what their shard tells of the middle one, which pack into fewer bytes."""
+        return {"first": trigrams[:, 0], "middle": trigrams[:, 1] // self.shards, "last": trigrams[:, 2]}
 
-    def restored(self, abridged: np.ndarray, shard: int) -> np.ndarray:
+    def restored(self, first: np.ndarray, middle: np.ndarray, last: np.ndarray, shard: int) -> np.ndarray:
         """Undo :meth:`abridged` for the trigrams of one shard."""
-        return (middle_word(abridged) * self.shards + shard) << 32 | abridged & 0xFFFF_FFFF
-
-    def deal(self, trigrams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The parts that own any of the trigrams, each with the ascending indices of its own."""
-        parts = self.parts_of(trigrams)
-        sizes = np.bincount(parts)
-        owning = np.flatnonzero(sizes)
-        # NumPy sorts narrow integers in linear time.
-        by_part = np.argsort(parts.astype(np.min_scalar_type(len(sizes))), kind="stable")
-        return zip(owning.tolist(), np.split(by_part, np.cumsum(sizes[owning])[:-1]))
+        return np.column_stack([first, middle * self.shards + shard, last])
 
 
 def tally(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 1, 2, 3 and 4."""
-    return np.bincount(counts.clip(max=5), minlength=6)[1:5]
+    """How many of the counts are 1, 2, 3 and 4, how many are higher, and the sum of all."""
+    return np.append(np.bincount(counts.clip(max=5), minlength=6)[1:], counts.sum())
 
 
 def discounts(tallies: np.ndarray) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and 3 or more, from the :func:`tally` of one order."""
+    tallies = tallies[:4]
     if not tallies.all():
         return _PLAIN_DISCOUNTS
     count, singles = np.arange(1, 4), tallies[0] / (tallies[0] + 2 * tallies[1])
@@ -134,10 +162,21 @@ def discounts(tallies: np.ndarray) -> np.ndarray:
     return np.append(0, estimated) if (estimated > 0).all() else _PLAIN_DISCOUNTS
 
 
-def unigram_probabilities(preceding_words: np.ndarray) -> np.ndarray:
-    """The lowest order, from the number of different words before each word, over a uniform floor."""
-    taken = discounts(tally(preceding_words))[preceding_words.clip(max=3)]
-    return (preceding_words - taken + taken.mean()) / preceding_words.sum()
+def unigram_probabilities(preceding_words: np.ndarray, tallies: np.ndarray, words: int) -> np.ndarray:
+    """The lowest order, from the number of different words before each word, over a uniform floor.
+
+    ``tallies`` and the number of ``words`` are those of the whole model.
+    """
+    by_count = discounts(tallies)
+    freed = by_count[[1, 2, 3, 3, 3]] @ tallies[:-1]
+    return (preceding_words - by_count[preceding_words.clip(max=3)] + freed / words) / tallies[-1]
+
+
+def _find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`airlag.llm.arrays.find` for scattered keys, which are found faster in ascending order."""
+    distinct, back = np.unique(wanted, return_inverse=True)
+    index, found = arrays.find(sorted_keys, distinct)
+    return index[back], found[back]
 
 
 @dataclass(frozen=True)
@@ -151,16 +190,19 @@ class _Order:
     freed: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, histories: np.ndarray, counts: np.ndarray, by_count: np.ndarray) -> Self:
-        taken = by_count[counts.clip(max=3)]
+    def of(cls, grams: np.ndarray, counts: np.ndarray, by_count: np.ndarray) -> Self:
+        taken, histories = by_count[counts.clip(max=3)], keys_of(grams[:, :-1])
         distinct, history = np.unique(histories, return_inverse=True)
-        return cls(grams, counts - taken, distinct, np.bincount(history, counts), np.bincount(history, taken))
+        keys = _extended(histories, grams[:, -1])
+        order, kept = np.argsort(keys), counts - taken
+        return cls(keys[order], kept[order], distinct, np.bincount(history, counts), np.bincount(history, taken))
 
-    def interpolate(self, grams: np.ndarray, histories: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         if not len(self.grams):
             return lower
-        gram, gram_seen = arrays.find(self.grams, grams)
-        history, history_seen = arrays.find(self.histories, histories)
+        histories = keys_of(grams[:, :-1])
+        gram, gram_seen = _find(self.grams, _extended(histories, grams[:, -1]))
+        history, history_seen = _find(self.histories, histories)
         mixed = (self.kept[gram] * gram_seen + self.freed[history] * lower) / self.totals[history]
         return np.where(history_seen, mixed, lower)
 
@@ -171,22 +213,12 @@ class Part:
 
     third: _Order
     second: _Order
-    first: np.ndarray
 
     @classmethod
-    def of(
-        cls, third: Counts, second: Counts, first: Counts, third_tally: np.ndarray, second_tally: np.ndarray, words: int
-    ) -> Self:
-        """From the counts of each order that it needs, the whole model's tallies and its number of words."""
-        (trigrams, trigram_counts), (bigrams, bigram_counts) = third, second
-        return cls(
-            _Order.of(trigrams, trigrams & _HISTORY_BITS, trigram_counts, discounts(third_tally)),
-            _Order.of(bigrams, bigrams >> 16, bigram_counts, discounts(second_tally)),
-            unigram_probabilities(np.bincount(*first, minlength=words).astype(np.int64)),
-        )
-
-    def probabilities(self, trigrams: np.ndarray) -> np.ndarray:
-        """The probability of each trigram's last word after the other two."""
-        distinct, index = np.unique(trigrams, return_inverse=True)
-        lower = self.second.interpolate(distinct >> 16, distinct >> 32, self.first[last_word(distinct)])
-        return self.third.interpolate(distinct, distinct & _HISTORY_BITS, lower)[index]
+    def of(cls, third: Counts, second: Counts, third_tally: np.ndarray, second_tally: np.ndarray) -> Self:
+        """From the trigrams and bigrams that it needs, and the whole model's tallies."""
+        return cls(_Order.of(*third, discounts(third_tally)), _Order.of(*second, discounts(second_tally)))
+
+    def probabilities(self, trigrams: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+        """The probability of each trigram's last word after the other two, given its :func:`unigram_probabilities`."""
+        return self.third.interpolate(trigrams, self.second.interpolate(trigrams[:, 1:], lowest))

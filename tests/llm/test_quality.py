@@ -20,6 +20,14 @@ TEXTS = "id long, variant int, model long, text string"
 DOCUMENTS = "doc_id long, text string, lang string"
 
 
+def bare_words(text: str) -> list[str]:
+    return [word[:-1] if word[-1] in ".,;:!?" else word for word in text.split()]
+
+
+def repeated_words(texts: list[str]) -> list[str]:
+    return [word for word, uses in Counter(word for text in texts for word in bare_words(text)).items() if uses > 1]
+
+
 class TextbookModel:
     """Interpolated modified Kneser-Ney with dictionaries."""
 
@@ -42,7 +50,7 @@ class TextbookModel:
         return [0, 0.5, 1, 1.5]
 
     def grams(self, text: str) -> list[tuple]:
-        words = [word[:-1] if word[-1] in ".,;:!?" else word for word in text.split()]
+        words = bare_words(text)
         tokens = [
             "<echo>" if word == before else word if word in self.vocabulary else "<unknown>"
             for before, word in zip([None, *words], words)
@@ -77,26 +85,46 @@ def test_perplexities_equal_the_textbook_ones_however_the_counts_are_sharded(spa
     def as_table(texts: list[str]):
         return table(spark, [(number, 0, number % 2, text) for number, text in enumerate(texts)], TEXTS)
 
-    models = TrigramModels.train(as_table(training), vocabulary_size=700, part_tokens=part_tokens, min_shards=1)
+    models = TrigramModels.train(as_table(training), part_tokens=part_tokens, min_shards=1)
     spread = as_table(scored).repartition(3, "id")
     found = models.perplexities(spread, split_tokens=split_tokens).orderBy("id").collect()
-    textbook = [TextbookModel(training[model::2], models.vocabulary.value.to_pylist()) for model in (0, 1)]
+    textbook = [TextbookModel(training[model::2], repeated_words(training)) for model in (0, 1)]
     expected = [textbook[number % 2].perplexity(text) for number, text in enumerate(scored)]
     np.testing.assert_allclose([row.perplexity for row in found], expected, rtol=1e-6)
 
 
+def assert_textbook_perplexities(spark, training: list[str], scored: list[str]) -> None:
+    def as_table(texts: list[str]):
+        return table(spark, [(number, 0, 0, text) for number, text in enumerate(texts)], TEXTS)
+
+    found = TrigramModels.train(as_table(training)).perplexities(as_table(scored)).orderBy("id").collect()
+    textbook = TextbookModel(training, repeated_words(training))
+    np.testing.assert_allclose([row.perplexity for row in found], list(map(textbook.perplexity, scored)), rtol=1e-6)
+
+
+def test_every_repeated_word_has_its_own_counts_however_many_there_are(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 50)) for start in range(0, 70_000, 50)]
+    scored = [*texts[::200], texts[-1], "w9999 w69999 once w3 never"]
+    assert_textbook_perplexities(spark, [*texts, *texts, "w1 once w2"], scored)
+
+
+def test_a_model_without_any_repeated_word_still_scores(spark):
+    assert_textbook_perplexities(spark, ["each word once", "and no more"], ["each word", "other other words"])
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
-    vocabulary = pa.array([f"w{number}" for number in range(1, 200)])
-    keys, counts = np.unique(
-        trigrams.trigrams_of(pa.array(made_up_prose(random.Random(2), 200)), vocabulary)[0], return_counts=True
-    )
-    second = np.unique(keys >> 16, return_counts=True)
-    lowest = np.unique(second[0] & 0xFFFF, return_counts=True)
-    every_word = np.arange(len(vocabulary) + trigrams.FIRST_WORD)
-    tallies = trigrams.tally(counts), trigrams.tally(second[1])
-    part = trigrams.Part.of((keys, counts), second, lowest, *tallies, len(every_word))
+    vocabulary = {f"w{number}": trigrams.FIRST_WORD + number - 1 for number in range(1, 200)}
+    words = trigrams.words_of(pa.array(made_up_prose(random.Random(2), 200)))
+    numbers = np.array([vocabulary.get(word, trigrams.UNKNOWN) for word in words.spellings.to_pylist()])
+    third = trigrams.counted(trigrams.trigrams_of(trigrams.tokens_of(words, numbers)[0]))
+    second = trigrams.counted(third[0][:, 1:])
+    every_word = range(len(vocabulary) + trigrams.FIRST_WORD)
+    preceding = np.bincount(second[0][:, 1], minlength=len(every_word))
+    lowest = trigrams.unigram_probabilities(preceding, trigrams.tally(preceding), len(every_word))
+    part = trigrams.Part.of(third, second, trigrams.tally(third[1]), trigrams.tally(second[1]))
     for first, middle in [(0, 0), (4, 5), (190, 4), (190, 191), (1, 1)]:
-        assert part.probabilities(middle << 32 | every_word << 16 | first).sum() == pytest.approx(1)
+        grams = np.array([(first, middle, word) for word in every_word])
+        assert part.probabilities(grams, lowest).sum() == pytest.approx(1)
 
 
 def test_all_text_is_counted_in_parts_that_stay_small_although_one_word_is_half_of_it(spark):
@@ -106,6 +134,9 @@ def test_all_text_is_counted_in_parts_that_stay_small_although_one_word_is_half_
     counts = models.parts.toArrow()["trigram_counts"]
     assert unpack(counts).sum() == 200 * 101
     assert max(unpack(counts[row : row + 1]).sum() for row in range(len(counts))) < 750
+    for shards in (models.vocabulary.table.toArrow()["hashes"], models.unigrams.toArrow()["unigram_counts"]):
+        assert len(unpack(shards)) >= len(repeated_words([text for *_, text in texts]))
+        assert max(len(unpack(shards[row : row + 1])) for row in range(len(shards))) < 750
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
