@@ -44,7 +44,7 @@ def dedup_lines(
     *,
     drop_emptied: bool = False,
     count_cells: int = 2**22,
-    list_rows: int = 500,
+    list_rows: int = 10_000,
 ) -> DataFrame:
     """Remove the lines whose words have a Jaccard similarity of ``threshold`` or more with an earlier line.
 
@@ -57,7 +57,7 @@ def dedup_lines(
     repeated rows and other columns are treated as :mod:`airlag.llm.documents` describes.
 
     ``count_cells`` is the size of the hashed table of word counts, which is broadcast at one byte a cell.
-    ``list_rows`` is the size of the parts of a long list. Both affect only the speed.
+    ``list_rows`` is the length up to which a task screens a list whole. Both affect only the speed.
     """
     spark, rule = docs.sparkSession, Threshold.of(threshold)
     texts = keyed(docs, "text").drop("doc_id")

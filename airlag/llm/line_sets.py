@@ -34,7 +34,10 @@ _ENTRY = np.dtype(
 )
 _BATCHES_PER_DEAL = 2
 _FILTERED_ON = ("size", "position", "low_bits", "high_bits")
-_PAIRS_AT_ONCE = 2**17
+_PAIRS_AT_ONCE = 2**16
+_NEIGHBOURS = 32
+# The bitmaps of unrelated long lines differ in about 64 bits, which says nothing about their words.
+_TELLING_BITS = 32
 _NO_PARTNER = np.iinfo(np.int64).max
 
 
@@ -128,25 +131,10 @@ def screen_lists(rule: Threshold, bucket: pa.Table) -> Columns:
     ids, places, sizes = columns["id"], columns["place"], columns["size"]
 
     # An entry meets the entries after it, up to the longest that its length and position admit.
-    following = np.arange(1, len(sizes) + 1)
     longest = rule.largest_partner(sizes, sizes - columns["position"]).clip(max=2**32)
-    meetings = (np.searchsorted(list_start + sizes, list_start + longest, "right") - following).clip(min=0)
-
-    needed, best = columns["salts"] > 1, np.full(len(sizes), _NO_PARTNER)
-    for slab in arrays.slabs(meetings, _PAIRS_AT_ONCE):
-        short = np.repeat(following[slab] - 1, meetings[slab])
-        long = arrays.ranges(following[slab], meetings[slab])
-        one, other = ({name: columns[name][side] for name in _FILTERED_ON} for side in (short, long))
-        flipped = [(one[half] ^ other[half]).view(np.uint64) for half in ("low_bits", "high_bits")]
-        difference = np.add(*map(np.bitwise_count, flipped), dtype=np.int64)
-        passed = may_match(rule, one, other, difference)
-        short, long = short[passed], long[passed]
-        needed[short] = needed[long] = True
-        in_order = np.where(ids[short] == ids[long], places[short] < places[long], ids[short] < ids[long])
-        earlier, later = np.where(in_order, short, long), np.where(in_order, long, short)
-        doubt = 1000 * difference[passed] // (sizes[short] + sizes[long])
-        np.minimum.at(best, later, doubt << 32 | earlier)
+    paired, best = _find_partners(rule, columns, np.searchsorted(list_start + sizes, list_start + longest, "right"))
 
+    needed = paired | (columns["salts"] > 1)
     best = best[needed]
     alone = best == _NO_PARTNER
     partner = np.where(alone, 0, best & 0xFFFFFFFF)
@@ -177,6 +165,44 @@ def true_matches(rule: Threshold, batch: pa.RecordBatch) -> Columns:
     return batch.filter(rule.met_by(both_sizes - union, both_sizes))
 
 
+def _find_partners(rule: Threshold, entries: Columns, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries pass the filters with another, and each one's likeliest earlier partner with its doubt.
+
+    An entry is compared with those after it and before its end, its neighbours first. Two entries that both
+    have a close partner by then need not meet, so a family of near copies does not cost all of its pairs.
+    """
+    ids, places, sizes = entries["id"], entries["place"], entries["size"]
+    halves = [entries[half].view(np.uint64) for half in ("low_bits", "high_bits")]
+    most_flips = rule.largest_difference(sizes).clip(max=128).astype(np.uint8)
+    paired, settled = np.zeros((2, len(sizes)), bool)
+    best = np.full(len(sizes), _NO_PARTNER)
+
+    def compare(ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
+        firsts = np.searchsorted(theirs, starts[ours])
+        meetings = (np.searchsorted(theirs, stops[ours]) - firsts).clip(min=0)
+        for slab in arrays.slabs(meetings, _PAIRS_AT_ONCE):
+            short, long = np.repeat(ours[slab], meetings[slab]), theirs[arrays.ranges(firsts[slab], meetings[slab])]
+            flips = np.add(*(np.bitwise_count(half[short] ^ half[long]) for half in halves))
+            near = np.flatnonzero(flips <= most_flips[short])
+            one, other = ({name: entries[name][side[near]] for name in _FILTERED_ON} for side in (short, long))
+            passed = near[may_match(rule, one, other, flips[near].astype(np.int64))]
+            short, long, difference = short[passed], long[passed], flips[passed].astype(np.int64)
+            paired[short] = paired[long] = True
+            in_order = np.where(ids[short] == ids[long], places[short] < places[long], ids[short] < ids[long])
+            earlier, later = np.where(in_order, short, long), np.where(in_order, long, short)
+            both_sizes = sizes[short] + sizes[long]
+            np.minimum.at(best, later, 1000 * difference // both_sizes << 32 | earlier)
+            settled[later[(difference <= _TELLING_BITS) & rule.allows(2 * difference, both_sizes)]] = True
+
+    everyone = np.arange(len(sizes))
+    beyond = np.minimum(ends, everyone + 1 + _NEIGHBOURS)
+    compare(everyone, everyone, everyone + 1, beyond)
+    seeking, found = np.flatnonzero(~settled), np.flatnonzero(settled)
+    compare(seeking, everyone, beyond, ends)
+    compare(found, seeking, beyond, ends)
+    return paired, best
+
+
 def _cells_of(texts: pa.StringArray, cells: int) -> np.ndarray:
     return (rough_hashes(texts) >> 33).view(np.int64) * cells >> 31
 

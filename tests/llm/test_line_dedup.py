@@ -6,7 +6,7 @@ from fractions import Fraction
 import pyarrow as pa
 import pytest
 
-from airlag.llm.line_dedup import dedup_lines
+from airlag.llm.line_dedup import _LineJoin, dedup_lines
 from airlag.llm.queries import deduplicated_lines
 from airlag.llm.words import rough_hashes
 from airlag.sources.tables import read_table
@@ -69,6 +69,35 @@ def test_a_family_far_larger_than_a_part_of_its_lists_keeps_only_its_first_line(
     assert tuples(dedup_lines(docs, drop_emptied=True, list_rows=20).select("doc_id")) == [(0,)]
 
 
+def lines_of_common_words(count: int, vocabulary: int) -> list[tuple]:
+    """Unrelated lines without a rare word, and a near copy of every hundredth."""
+    rng = random.Random(count)
+    lines = [[f"w{number}" for number in rng.sample(range(vocabulary), 15)] for _ in range(count)]
+    lines += [rng.sample(line, 12) for line in lines[::100]]
+    rng.shuffle(lines)
+    return list(enumerate(map(" ".join, lines)))
+
+
+@pytest.fixture
+def joined_entries(monkeypatch) -> list[int]:
+    """For each run, the number of rows that its open entries send into the join with whole lists."""
+    sent, all_candidates = [], _LineJoin._all_candidates
+
+    def counting(self, unsure, *others):
+        sent.append(unsure.selectExpr("nvl(sum(salts), 0)").first()[0])
+        return all_candidates(self, unsure, *others)
+
+    monkeypatch.setattr(_LineJoin, "_all_candidates", counting)
+    return sent
+
+
+def test_unrelated_lines_of_common_words_are_ruled_out_without_a_join(spark, joined_entries):
+    docs = lines_of_common_words(2500, vocabulary=50)
+    cleaned = dedup_lines(table(spark, docs))
+    assert joined_entries[0] < len(docs) / 10
+    assert dict(tuples(cleaned.select("doc_id", "text"))) == cleaned_by_brute_force(docs, 0.8)
+
+
 def test_the_query_cleans_the_whole_table(spark, small_dir):
     docs = tuples(read_table(spark, small_dir, "documents").select("doc_id", "text"))
     cleaned = deduplicated_lines(spark, small_dir)
