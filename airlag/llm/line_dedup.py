@@ -3,6 +3,7 @@
 1. Words are counted over the corpus, and each line's set of words is ordered from rare to common.
 2. Lines with equal sets collapse to the first of them before anything is paired.
 3. Matching sets share a word among their first few (prefix filter), so a line is listed under those only.
+   A list too long for one task is divided by the second word that its lines can share.
 4. Within a list, pairs must pass the length and positional filters and a check of their parity bitmaps.
 5. Surviving pairs are verified on the words themselves.
 
@@ -32,10 +33,11 @@ from airlag.session import cores
 _LINE = ["id", "place"]
 _PARTNER = ["partner_id", "partner_place"]
 _LINE_SCHEMA = "id long, place long, size long, low_bits long, high_bits long"
-_SKETCHES = f"{_LINE_SCHEMA}, digest long, second_digest long, prefix array<long>, rare int"
+_SKETCHES = f"{_LINE_SCHEMA}, digest long, second_digest long, prefix array<long>, next_word long, rare int"
 _SCREENED = f"{_LINE_SCHEMA}, list long, salts int, position int, partner_id long, partner_place long, doubt long"
 _SALT = "pmod(hash(id, place), salts)"
 _BUCKET_ENTRIES = 50_000
+_DIVISIONS_PER_PART = 16
 
 
 def dedup_lines(
@@ -64,7 +66,7 @@ def dedup_lines(
     with Workspace(spark, "line-dedup") as work:
         levels = spark.sparkContext.broadcast(_frequency_levels(texts, count_cells))
         sketches = map_batches(texts, partial(line_sets.sketch_lines, rule, levels, list_rows), _SKETCHES)
-        earliest = F.min(F.struct(*LINE_TRAITS, "prefix", "rare")).alias("line")
+        earliest = F.min(F.struct(*LINE_TRAITS, "prefix", "next_word", "rare")).alias("line")
         firsts = work.store(sketches.groupBy("digest", "second_digest").agg(earliest).select("line.*"))
         levels.unpersist()
 
@@ -113,12 +115,29 @@ class _LineJoin:
         rare = sketches.selectExpr(*LINE_TRAITS, "0 AS position", "1 AS salts", "slice(prefix, 1, rare) AS lists")
         words = sketches.select("*", F.posexplode("prefix").alias("position", "token"))
         (entries,) = sketches.agg(F.sum(F.size("prefix"))).first()
-        return self._screen(rare.unionByName(self._in_parts(words.where("position >= rare"))), entries or 0)
+        common = self._in_parts(self._by_second_word(words.where("position >= rare")))
+        return self._screen(rare.unionByName(common), entries or 0)
+
+    def _by_second_word(self, entries: DataFrame) -> DataFrame:
+        """Divide the long lists into shorter ones that need not meet each other, each with a ``token`` of its own.
+
+        The second word that matching lines share is at most one beyond either's prefix. An entry goes to the
+        division of each such word after its own, so it has no more copies than that, however long its list is.
+        """
+        later = "slice(array_append(prefix, next_word), position + 2, size(prefix))"
+        measured = left_join(entries, self._long_lists(entries))
+        words = measured.selectExpr("token", "position", "salts", *LINE_TRAITS, f"nvl2(salts, {later}, NULL) AS later")
+        divisions = f"transform(later, word -> xxhash64(token, pmod(word, {_DIVISIONS_PER_PART}L * salts)))"
+        return words.withColumn("token", F.explode(F.expr(f"nvl(array_distinct({divisions}), array(token))")))
+
+    def _long_lists(self, entries: DataFrame) -> Lookup:
+        """The lists that are too long for one task, with their number of parts as ``salts``."""
+        parts = entries.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
+        return Lookup.measured(self.work.store(parts.where("salts > 1")), "token")
 
     def _in_parts(self, entries: DataFrame) -> DataFrame:
         """Cut the long lists of entries into ``salts`` parts. A part is known by its word and salt in one number."""
-        parts = entries.groupBy("token").agg(F.ceil(F.count("*") / self.list_rows).cast("int").alias("salts"))
-        parts = Lookup.measured(self.work.store(parts.where("salts > 1")), "token")
+        parts = self._long_lists(entries)
         entries = left_join(entries.select("token", "position", *LINE_TRAITS), parts).fillna({"salts": 1})
         return entries.withColumn("lists", F.expr(f"array(token ^ {_SALT})")).drop("token")
 

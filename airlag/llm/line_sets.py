@@ -32,7 +32,9 @@ _ENTRY = np.dtype(
     [(name, "<i8") for name in ("list", "id", "place", "low_bits", "high_bits")]
     + [(name, "<i4") for name in ("size", "position", "salts")]
 )
-_BATCHES_PER_DEAL = 2
+# With more buckets, more batches are dealt at once: blocks of few entries would not compress.
+_BATCHES_PER_DEAL = (2, 16)
+_BUCKETS_PER_BATCH = 400
 _FILTERED_ON = ("size", "position", "low_bits", "high_bits")
 _PAIRS_AT_ONCE = 2**16
 _NEIGHBOURS = 32
@@ -53,7 +55,8 @@ def count_words(cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
 def sketch_lines(rule: Threshold, levels: Broadcast, list_rows: int, batch: pa.RecordBatch) -> Columns:
     """For each line with words: 128 bits that identify its set, 128 parity bits, and its rarest words.
 
-    The first ``rare`` words of that prefix occur at most ``list_rows`` times in the corpus.
+    The first ``rare`` words of that prefix occur at most ``list_rows`` times in the corpus. ``next_word``
+    follows the prefix. It is 0 if there is none, which is when one shared word can be enough for a match.
     """
     lines = pc.split_pattern(batch["text"], "\n")
     words = Words.lowered(lines.flatten())
@@ -71,7 +74,8 @@ def sketch_lines(rule: Threshold, levels: Broadcast, list_rows: int, batch: pa.R
     ids, variants = (np.repeat(key, lines_per_text)[worded] for key in arrays.numbers(batch, *KEY))
     sizes = sizes[worded]
     prefix_sizes = sizes - rule.smallest_partner(sizes) + 1
-    prefixes = members[arrays.ranges(arrays.offsets_of(sizes)[:-1], prefix_sizes)]
+    starts = arrays.offsets_of(sizes)[:-1]
+    prefixes = members[arrays.ranges(starts, prefix_sizes)]
     bit, is_high = np.uint64(1) << (hashes >> 58), (hashes >> 57) & 1
     return {
         "digest": arrays.reduce_rows(hashes[members], sizes),
@@ -82,6 +86,7 @@ def sketch_lines(rule: Threshold, levels: Broadcast, list_rows: int, batch: pa.R
         "low_bits": arrays.reduce_rows((bit * (1 - is_high))[members], sizes, np.bitwise_xor),
         "high_bits": arrays.reduce_rows((bit * is_high)[members], sizes, np.bitwise_xor),
         "prefix": arrays.list_array(hashes[prefixes].view(np.int64), prefix_sizes),
+        "next_word": hashes[members.take(starts + prefix_sizes, mode="clip")] * (prefix_sizes < sizes),
         "rare": arrays.reduce_rows(is_rare[prefixes], prefix_sizes),
     }
 
@@ -104,7 +109,8 @@ def may_match(
 
 def deal_entries(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Enter each line into its ``lists``, from its ``position`` on, and deal the entries to buckets in blocks."""
-    while some := list(itertools.islice(batches, _BATCHES_PER_DEAL)):
+    at_once = np.clip(buckets // _BUCKETS_PER_BATCH, *_BATCHES_PER_DEAL)
+    while some := list(itertools.islice(batches, at_once)):
         batch = pa.concat_batches(some)
         lists, lengths = batch["lists"].flatten().to_numpy(), arrays.list_lengths(batch["lists"])
         bucket = arrays.scramble(lists) % buckets
