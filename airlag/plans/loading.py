@@ -68,9 +68,9 @@ def code_directory(airlines: DataFrame, airports: DataFrame) -> DataFrame:
     return carriers.unionByName(places, allowMissingColumns=True)
 
 
-def export_csv(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
-    """Write rows as a folder of CSV files and return them as read back; only empty text turns null."""
-    output.write_csv(name, rows)
+def export_csv(rows: DataFrame, output: OutputFolder, name: str, compressed: bool = False) -> DataFrame:
+    """Write rows as a folder of CSV files, plain or gzipped, and return them as read back; empty text turns null."""
+    output.write_csv(name, rows, compressed)
     return read_csv(output.spark, output.path(name), rows.schema, EXPORTED).rows
 
 

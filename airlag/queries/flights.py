@@ -56,11 +56,16 @@ _EXPORT_CHECK_COLUMNS = (
 )
 
 
-def export_enriched_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all enriched columns as CSV; return the ones most easily damaged, as read from the files."""
+def export_enriched_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compressed: bool = True
+) -> DataFrame:
+    """Export all enriched columns as CSV; return the ones most easily damaged, as read from the files.
+
+    Every line repeats the details of its carrier and airports, so the files are gzipped unless told otherwise.
+    """
     output = OutputFolder.given_or_new(spark, output_dir, "export")
     enriched = enrich(*read_tables(spark, data_dir, *_STAR))
-    return export_csv(enriched, output, "enriched_flights").select(*_EXPORT_CHECK_COLUMNS)
+    return export_csv(enriched, output, "enriched_flights", compressed).select(*_EXPORT_CHECK_COLUMNS)
 
 
 EXPORTED_FLIGHTS_SQL = f"""
