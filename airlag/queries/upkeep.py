@@ -62,7 +62,7 @@ _HISTORY_FIGURES = ", ".join(
     for name in GROUPINGS
 )
 _HISTORY_WINDOWS = ", ".join(
-    f"{name}_past AS (PARTITION BY {column} ORDER BY era RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    f"{name}_past AS (PARTITION BY {column} ORDER BY era RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)"
     for name, column in GROUPINGS.items()
 )
 DELAY_HISTORY_SQL = f"""
