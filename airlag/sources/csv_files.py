export_enriched_csv: read back only what the result needs

Symptom: Reading the export back cost more than twice as much CPU as joining and writing it.
Evidence: On 5.07 million flights the read-back took 103 CPU seconds against 43 for the write. It treated the files as an unknown delivery: a job fetched the header, every number was converted to vet it, the returned ones were converted again, and file metadata was copied into each record.
Fix: Files written from a table take their header from its schema and convert only the numbers in use, once; non-finite doubles are still set aside, by their spelling. File names are fetched only for the quarantine.
Effect: at 1 GB of input CPU 1764 -> 1257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9387 -> 5964 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.03 -> 31.03 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2058 -> 1151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 5.14 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from airlag.conventions import ROW_ID
 from airlag.errors import MissingInputError
@@ -33,6 +33,8 @@ CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 QUOTED_FIELD = '(?:"[^"]*+")++'
 
 _MISSHAPEN, _REJECTION = "_misshapen_record", "_rejection"
+# How Spark writes the doubles that are not finite.
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 @dataclass(frozen=True)
@@ -40,26 +42,42 @@ class Dialect:
     """What counts as missing, and whether quoted text may hold line breaks.
 
     A file with line breaks in its text cannot be split among tasks, so it should be of moderate size.
+
+    ``from_table`` is only for files that Spark wrote from a table with exactly the declared schema. Their header
+    is known and their numbers are well formed, so a number is converted only if its column is used.
     """
 
     missing_values: tuple[str, ...] = MISSING_VALUES
     line_breaks: bool = False
+    from_table: bool = False
 
 
 DELIVERED = Dialect()
-EXPORTED = Dialect(missing_values=("",), line_breaks=True)
+EXPORTED = Dialect(missing_values=("",), line_breaks=True, from_table=True)
 
 
 @dataclass(frozen=True)
 class CsvInput:
-    """Parsed records. One that cannot be read as it is written is set aside, never changed to fit."""
+    """Parsed records. One that cannot be read as it is written is set aside, never changed to fit.
+
+    ``rows`` never selects ``file_column``: a scan that is asked for it copies all of a file's metadata into
+    every record.
+    """
 
-    records: DataFrame
+    parsed: DataFrame
+    file_column: str = "_metadata.file_name"
+
+    @property
+    def records(self) -> DataFrame:
+        """All records, the rejected ones with their file, verdict and line."""
+        rejection = F.struct(F.col(self.file_column).alias("file_name"), f"{_REJECTION}.*")
+        located = self.parsed.withColumn(_REJECTION, F.when(F.col(_REJECTION).isNotNull(), rejection))
+        return located.drop(self.file_column)
 
     @property
     def rows(self) -> DataFrame:
         """The typed rows of the readable records. Fields that a short record lacks are null."""
-        return self.records.where(F.col(_REJECTION).isNull()).drop(_REJECTION)
+        return self.parsed.where(F.col(_REJECTION).isNull()).drop(_REJECTION, self.file_column)
 
     @property
     def quarantine(self) -> DataFrame:
@@ -73,7 +91,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, dialect: Dialec
     Columns may come in any order or be absent, and undeclared ones stay text. A number must be finite, and a
     whole number may be written as ``12.0`` but not as ``12.5``.
     """
-    return CsvInput(_parse(_read_text(spark, path, dialect), schema, dialect))
+    return CsvInput(_parse(_read_text(spark, path, schema, dialect), schema, dialect))
 
 
 def read_numbered_csv(
@@ -87,7 +105,7 @@ def read_numbered_csv(
     """
     if max_records < 0:
         raise ValueError(f"The row limit must not be negative, but is {max_records}.")
-    text = _read_text(spark, path, dialect)
+    text = _read_text(spark, path, schema, dialect)
     if max_records:
         text = _first_files(text, dialect, max_records)
     position = [
@@ -102,8 +120,9 @@ def read_numbered_csv(
     )
     numbered = left_join(rows, Lookup.measured(materialize(offsets), "_file", "_start"))
     row_id = (F.col("_serial") + F.col("_offset")).alias(ROW_ID)
-    records = numbered.select(row_id, "*").drop("_file", "_start", "_serial", "_offset")
-    return CsvInput(records.where(F.col(ROW_ID) <= max_records) if max_records else records)
+    file_name = F.substring_index("_file", "/", -1).alias("_file_name")
+    records = numbered.select(row_id, "*", file_name).drop("_file", "_start", "_serial", "_offset")
+    return CsvInput(records.where(F.col(ROW_ID) <= max_records) if max_records else records, "_file_name")
 
 
 def field_count(line: Column) -> Column:
@@ -118,13 +137,14 @@ def _options(dialect: Dialect) -> dict:
     return CSV_OPTIONS | layout | {"columnNameOfCorruptRecord": _MISSHAPEN}
 
 
-def _read_text(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, schema: StructType, dialect: Dialect) -> DataFrame:
     """Every field as text, followed by the whole record if it has more or fewer fields than the header."""
     with required_input(path):
-        fields = spark.read.options(**_options(dialect)).csv(path).schema
-    if not fields:
-        raise MissingInputError(f"No header found at {path}")
-    return spark.read.options(**_options(dialect)).csv(path, fields.add(_MISSHAPEN, "string"))
+        headers = schema.names if dialect.from_table else spark.read.options(**_options(dialect)).csv(path).columns
+        if not headers:
+            raise MissingInputError(f"No header found at {path}")
+        fields = StructType([StructField(name, StringType()) for name in (*headers, _MISSHAPEN)])
+        return spark.read.options(**_options(dialect)).csv(path, fields)
 
 
 def _first_files(text: DataFrame, dialect: Dialect, records: int) -> DataFrame:
@@ -145,18 +165,21 @@ def _parse(text: DataFrame, schema: StructType, dialect: Dialect, *also: Column)
     fields = {header.lower(): F.col(quoted(header)).cast("string") for header in headers}
     values = {name: F.when(~field.isin(*dialect.missing_values), field) for name, field in fields.items()}
     numbers = {name: _convert(values[name], declared[name]) for name in values if name in declared}
+    well_formed = [name for name in numbers if dialect.from_table and declared[name] in (LongType(), DoubleType())]
+    doubtful = [name for name in numbers if name not in well_formed]
 
     # A lambda keeps all this out of the code generated for the whole stage, which would grow too large to compile.
     # Whatever a lambda is given is interpreted, so it is given none of the fields.
     is_overlong = F.exists(F.array(_MISSHAPEN), lambda record: field_count(record) > len(headers))
-    is_header = F.array(*fields.values()) == F.lit(headers)
-    unreadable = [number.isNull() & values[name].isNotNull() for name, number in numbers.items()]
-    has_letters = _has_letters([(values[name], declared[name]) for name in numbers])
+    is_header = F.lit(False) if well_formed else F.array(*fields.values()) == F.lit(headers)
+    unreadable = [numbers[name].isNull() & values[name].isNotNull() for name in doubtful]
+    unreadable += [values[name].isin(*_NOT_FINITE) for name in well_formed if declared[name] == DoubleType()]
+    has_letters = _has_letters([(values[name], declared[name]) for name in doubtful])
     # One condition without branches lets Spark share each conversion with its typed column.
     is_rejected = F.array_contains(F.array(is_overlong, is_header, has_letters, *unreadable), True)
     verdict = F.when(is_overlong, OVERLONG).when(is_header, REPEATED_HEADER).otherwise(BAD_NUMBER)
     line = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*fields.values()), CSV_OPTIONS))
-    rejection = F.struct("_metadata.file_name", verdict.alias("verdict"), line.alias("line"))
+    rejection = F.struct(verdict.alias("verdict"), line.alias("line"))
     typed = [value.alias(name) for name, value in (values | numbers).items()]
     return text.select(*typed, *also, F.when(is_rejected, rejection).alias(_REJECTION))
 
