@@ -12,6 +12,7 @@ from airlag.operators.traffic import ModelingTable
 from airlag.plans.exploration import explore_delays
 from airlag.plans.loading import with_status
 from airlag.plans.modeling import build_modeling_table
+from airlag.plans.validation import validate
 from airlag.queries import delays, disruptions
 from airlag.sources import schemas
 from airlag.sources.csv_files import read_csv
@@ -34,7 +35,9 @@ def test_reports_push_their_filters_and_read_only_their_columns(spark, small_dir
     assert "ReadSchema: struct<cancelled:bigint,cancellation_reason:string>" in plan
 
 
-@pytest.mark.parametrize(("job", "scans"), [("exploration", 3), ("modeling table", 2), ("repeated rows", 2)])
+@pytest.mark.parametrize(
+    ("job", "scans"), [("exploration", 3), ("modeling table", 2), ("repeated rows", 2), ("validation", 5)]
+)
 def test_jobs_scan_the_flights_no_more_often_than_needed(spark, small_dir, output, job, scans):
     flights, *lookups = read_tables(spark, small_dir, "flights", "airlines", "airports")
     seen = spark.sparkContext.accumulator(0)
@@ -43,6 +46,7 @@ def test_jobs_scan_the_flights_no_more_often_than_needed(spark, small_dir, outpu
         "exploration": lambda: explore_delays(watched, modeling_rows(watched), output),
         "modeling table": lambda: build_modeling_table(watched, flight_lookups(*lookups), output),
         "repeated rows": lambda: repeated_rows(watched).collect(),
+        "validation": lambda: validate({"flights": watched}, output).summary.collect(),
     }[job]()
     assert seen.value == scans * flights.count()
 

@@ -10,10 +10,11 @@ from airlag.cli import main
 from airlag.errors import MissingInputError, RepeatedKeyError
 from airlag.plans.study import run_study
 from airlag.plans.validation import validate
-from airlag.queries import delays, flights, models
+from airlag.queries import delays, flights, models, quality
+from airlag.session import small_table
 from tests import sample_data
 from tests.sample_data import AIRLINES, AIRPORTS, flight, flights_frame, write_csv
-from tests.support import read_report
+from tests.support import assert_matches_sql, column, read_report, tuples
 
 STUDY_REPORTS = {
     "airlines_missing",
@@ -109,6 +110,34 @@ def test_validation_skips_what_absent_columns_cannot_tell(spark, output):
     assert summary.missing_cells == sum(int(row["missing"]) for row in profile)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_validation_writes_reports_that_match_their_statements(spark, request, output, tight_limits, tables):
+    data_dir = request.getfixturevalue(tables)
+    summary = quality.validation_job(spark, data_dir, output.root)
+    assert_matches_sql(summary, quality.VALIDATION_SUMMARY_SQL, data_dir)
+    written = [row["table_name"] for row in read_report(output.path("summaries/validation"))]
+    assert written == column(summary, "table_name") == ["airlines", "airports", "flights"]
+
+    schema = "column_name string, dtype string, missing bigint, missing_pct double, unique_values bigint"
+    for name, column_names in tuples(summary.select("table_name", "column_names")):
+        path = output.path(f"reports/{name}_missing")
+        statement = f"SELECT * EXCLUDE table_name FROM ({quality.COLUMN_PROFILE_SQL}) WHERE table_name = '{name}'"
+        assert_matches_sql(spark.read.csv(path, schema, header=True), statement, data_dir)
+        assert ",".join(row["column_name"] for row in read_report(path)) == column_names
+    path = output.path("reports/arrival_delay_distribution")
+    distribution = spark.read.csv(path, "statistic string, arrival_delay double", header=True)
+    assert_matches_sql(distribution, quality.ARRIVAL_DELAY_DISTRIBUTION_SQL, data_dir)
+
+
+def test_validation_counts_empty_rows_and_repeated_ids_and_rates_only_known_flags(spark, output):
+    rows = [*[(1, None, 1, None, 8.0)] * 3, (1, "", 0, None, -0.0), (None,) * 5, (None,) * 5]
+    table = small_table(spark, rows, "row_id long, airline string, Cancelled int, diverted long, ARRIVAL_DELAY double")
+    summary = validate({"flights": table}, output).summary.drop("column_names")
+    assert tuples(summary) == [("flights", 6, 4, 3, 15, 0.75, None)]
+    figures = dict(row.values() for row in read_report(output.path("reports/arrival_delay_distribution")))
+    assert [figures[name] for name in ("count", "mean", "std", "min", "25%")] == ["4.0", "6.0", "4.0", "0.0", "6.0"]
+
+
 def test_exploration_writes_its_reports_worst_first(spark, small_dir, output):
     worst = delays.delay_exploration_job(spark, small_dir, output.root, min_flights=5)
     assert dict(worst.groupBy("ranking").count().collect()) == {"airline": 15, "airport": 20, "route": 15}
